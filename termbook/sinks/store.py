@@ -67,6 +67,9 @@ class Store:
         stored = StructType(list(schema)).add("_replaces", BooleanType()) if table.keys else schema
         reader = self.spark.read.format(table.format).schema(stored)
         parts = [reader.load(path) for path in paths]
+        if table.partition_by:
+            # Spark moves partition columns to the end, but only in parts that have rows.
+            parts = [part.select(*(f"`{name}`" for name in stored.names)) for part in parts]
         if not table.keys:
             return _union(parts)
         first, *later = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts))
