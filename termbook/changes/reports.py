@@ -15,6 +15,7 @@ from termbook.changes.upsert import (
     monthly_batches,
 )
 from termbook.functions.money import total
+from termbook.functions.scope import is_live
 from termbook.functions.text import agreement_key
 from termbook.operators.joins import attach
 from termbook.reports.layout import AGREEMENT_COLUMNS
@@ -22,10 +23,21 @@ from termbook.reports.levels import agreement_rows
 from termbook.settings import APRIL_2025, OPENING_2025, Settings
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import materialize, run_together, scratch_folder
+from termbook.workspace import materialize, materialize_measured, run_together, scratch_folder
 
 REPORT = "report"
 
+# The ids that a batch refers to are broadcast up to this number, about 16 MB of them.
+MAX_BROADCAST_LINKS = 2_000_000
+
+_NARROWED_BY = {
+    "customer_account": "account_id",
+    "sales_order": "order_id",
+    "order_item": "order_id",
+    "sales_quote": "quote_id",
+    "quote_item": "quote_id",
+}
+
 
 def start_report(store: Store, tables: Tables, settings: Settings) -> None:
     """Store the agreements and their report, for :func:`refresh_report` to keep current."""
@@ -44,18 +56,17 @@ def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: S
     are those of the keys that a changed agreement had before or has now, and no other is rewritten.
     """
     state = store.read(STATE)
-    after = materialize(effective_changes(state, changes))
-    before = state.join(after, "agreement_id", "semi")
-    keys = existing(before.unionByName(after)).select(agreement_key().alias("agreement_key"))
-    keys = keys.distinct()
-    untouched = state.join(after, "agreement_id", "anti").withColumn("agreement_key", agreement_key())
-    neighbours = attach(untouched, keys, "agreement_key", "semi")
+    effective = materialize(effective_changes(state, changes))
 
     def rebuild() -> None:
-        agreements = materialize(existing(neighbours).union(existing(after)))
-        store.replace(REPORT, keys, _report(tables.replacing(agreement=agreements), settings))
-
-    run_together(store.spark, rebuild, lambda: apply_changes(store, after))
+        stored, changed = _keyed(existing(state)), _keyed(existing(effective))
+        keys = stored.join(effective, "agreement_id", "semi").union(changed).select("agreement_key")
+        affected = materialize(attach(stored, keys.distinct(), "agreement_key", "semi"))
+        current = affected.join(effective, "agreement_id", "anti").union(changed)
+        rows = _report(_narrowed(tables, current.where(is_live(settings))), settings)
+        store.replace(REPORT, affected.union(changed).select("agreement_key").distinct(), rows)
+
+    run_together(store.spark, rebuild, lambda: apply_changes(store, effective))
     store.commit()
 
 
@@ -107,3 +118,24 @@ def report_run_diff(
 
 def _report(tables: Tables, settings: Settings) -> DataFrame:
     return agreement_rows(tables, settings).selectExpr(*AGREEMENT_COLUMNS)
+
+
+def _keyed(agreements: DataFrame) -> DataFrame:
+    return agreements.withColumn("agreement_key", agreement_key())
+
+
+def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:
+    """``tables`` with only ``agreements``, and the large tables cut down to what those refer to.
+
+    For a small batch the lines are thereby filtered in their scans instead of being shuffled whole.
+    """
+    links = agreements.join(tables["sales_quote"], "origin_quote_id").select("quote_id")
+    links = links.unionByName(agreements.select("account_id", "order_id"), allowMissingColumns=True)
+    links, counts = materialize_measured(links, links="count(*)")
+    if counts["links"] > MAX_BROADCAST_LINKS:
+        return tables.replacing(agreement=agreements)
+    referred = {
+        name: tables.raw(name).join(F.broadcast(links.select(key)), key, "semi")
+        for name, key in _NARROWED_BY.items()
+    }
+    return tables.replacing(agreement=agreements, **referred)

@@ -14,9 +14,13 @@ from termbook.sources.tables import Source, open_tables
 # Holders added to every product when estimating what its holders buy, to damp small samples.
 _DAMPING = 10
 
-# A link between two products is part of the model if it raises the chance by at least this much.
-# The links of one product add up to at most its holders' mean basket, which bounds their number.
-_MIN_PULL = 0.02
+# Two products are linked if they meet at least twice as often as by chance, and the pull is this
+# strong. The pulls of one product add up to less than 1, so it has at most 200 links.
+_MIN_LIFT = 2
+_MIN_PULL = 0.005
+
+# What being held by every customer would be worth, in pulls.
+_POPULARITY_WEIGHT = 0.2
 
 
 def product_recommendations(
@@ -24,10 +28,11 @@ def product_recommendations(
 ) -> DataFrame:
     """The best further products for every customer, learned from what customers hold.
 
-    A product scores its share among all customers, plus, for each product that the customer holds,
-    how much more common it is among that product's holders. A product without such a link cannot
-    beat the most popular ones that the customer lacks. So only linked and popular products are
-    scored, and the result is still the top of the whole catalogue.
+    A product scores for its popularity and for the pull of each linked product that the customer
+    holds. A pull is the chance of reaching it by picking a holder of the one product and then
+    another of that holder's products. Without a link, no product can beat the most popular ones that
+    the customer lacks. So only linked and popular products are scored, and the result is still the
+    top of the whole catalogue.
     """
     held, accounts = held_products(open_tables(spark, source), settings)
     accounts = max(accounts, 1)
@@ -35,9 +40,11 @@ def product_recommendations(
         "product_id",
         "other_product_id",
         f"other_holders / {accounts} AS share",
-        f"(both_count - holders * share) / (holders + {_DAMPING}) AS pull",
+        "both_count / holders / share AS lift",
+        f"round(weight / (holders + {_DAMPING}), 9) AS pull",
     )
-    linked = held.join(links.where(f"pull >= {_MIN_PULL}"), "product_id").selectExpr(
+    links = links.where(f"lift >= {_MIN_LIFT} AND pull >= {_MIN_PULL}")
+    linked = held.join(links, "product_id").selectExpr(
         "account_id", "other_product_id AS product_id", "share", "pull"
     )
 
@@ -46,7 +53,7 @@ def product_recommendations(
     popular = first_missing(held, ranking, offers).selectExpr("account_id", "product_id", "share", "0D")
 
     candidates = linked.union(popular).groupBy("account_id", "product_id")
-    scored = candidates.agg(F.expr("round(max(share) + sum(pull), 9) AS score"))
+    scored = candidates.agg(F.expr(f"round({_POPULARITY_WEIGHT} * max(share) + sum(pull), 9) AS score"))
     ranked = scored.join(held, ["account_id", "product_id"], "anti").selectExpr(
         "account_id",
         "row_number() OVER (PARTITION BY account_id ORDER BY score DESC, product_id) AS offer_rank",

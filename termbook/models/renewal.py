@@ -29,6 +29,7 @@ FEATURES = {
     "f_term_type": "term_type",
     "f_multi_term": "multi_term_flag",
     "f_follows_on": "string(follows_on)",
+    "f_has_origin": "string(origin_quote_id IS NOT NULL)",
     "f_has_aar": "string(aar_pct IS NOT NULL)",
     "f_aar": "IF(aar_pct IS NULL, NULL, least(greatest(double(aar_pct), -50), 50) / 10)",
     "f_term": "ln(1 + greatest(term_months, 0))",
@@ -71,8 +72,9 @@ def fit_renewal_model(
     prior = spark.range(0, 2, numPartitions=1).selectExpr(
         "double(id) AS label", *(f"0D AS {name}" for name in leading)
     )
-    labelled = examples.selectExpr("double(renewed) AS label", *leading, *FEATURES)
-    stages = [FeatureHasher(inputCols=list(FEATURES), outputCol="traits", numFeatures=4096)]
+    features = [name for name in examples.columns if name in FEATURES]
+    labelled = examples.selectExpr("double(renewed) AS label", *leading, *features)
+    stages = [FeatureHasher(inputCols=features, outputCol="traits", numFeatures=4096)]
     if leading:
         stages.append(VectorAssembler(inputCols=[*leading, "traits"], outputCol="features"))
     regression = LogisticRegression(featuresCol=stages[-1].getOutputCol(), regParam=0.003, tol=1e-4)
@@ -110,7 +112,8 @@ def renewal_price_advice(
     """For each live agreement, the yearly price rise that earns the most expected revenue.
 
     The rise of a past quote is measured like for like: on the seat price of the products it kept,
-    per year of the ending term. The renewal model learns its effect beside the other features.
+    per year of the ending term. The renewal model learns its effect beside the other features,
+    except the agreement's annual percentage: quotes follow that, so it would hide the effect.
     Advice stays between no rise and the 95th percentile of those asked before. Past rises were not
     assigned at random, so the advice is a starting point for a trial and not a proven effect.
     """
@@ -118,7 +121,7 @@ def renewal_price_advice(
     examples = renewal_examples(tables, settings).join(
         _quoted_rises(tables, settings), "agreement_id", "left"
     )
-    examples = materialize(examples)
+    examples = materialize(examples.drop("f_aar", "f_has_aar"))
     past = examples.where(f"renewed IS NOT NULL AND abs(quoted_rise) <= {_PLAUSIBLE_RISE}")
     past = past.selectExpr("*", "greatest(quoted_rise, 0) AS rise", "rise * rise AS rise_squared")
     model = fit_renewal_model(past, model_path, leading=("rise", "rise_squared"))

@@ -27,7 +27,8 @@ def baskets(held: DataFrame) -> DataFrame:
 def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
     """Exact counts of the ordered pairs of products that at least ``min_count`` accounts hold.
 
-    Returns ``product_id``, ``other_product_id``, ``both_count``, ``holders`` and ``other_holders``.
+    Returns ``product_id``, ``other_product_id``, ``both_count``, ``holders``, ``other_holders``, and
+    a ``weight`` to which each expanded basket gives one unit per product, shared among its pairs.
 
     Every such pair occurs outside the ``min_count - 1`` widest baskets. So those, the costliest by
     far, are never expanded: they only confirm pairs found elsewhere. Of the other baskets, equal
@@ -51,7 +52,10 @@ def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
         .selectExpr("*", f"posexplode(slice(products, offset, {_SLICE})) AS (place, low)")
         .selectExpr("*", "explode(slice(products, offset + place + 1, size(products))) AS high")
         .groupBy("low", "high")
-        .agg(F.expr("sum(accounts) AS accounts"))
+        .agg(
+            F.expr("sum(accounts) AS accounts"),
+            F.expr("sum(accounts / (size(products) - 1)) AS weight"),
+        )
     )
     confirmed = (
         pairs.join(products.toDF("low", "low_holders", "low_wide"), "low")
@@ -60,6 +64,7 @@ def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
     )
     return confirmed.where(f"both_count >= {min_count}").selectExpr(
         "both_count",
+        "weight",
         """stack(2, low, high, low_holders, high_holders, high, low, high_holders, low_holders)
            AS (product_id, other_product_id, holders, other_holders)""",
     )

@@ -6,9 +6,18 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from termbook.session import build_session
+from tests.messy import messy_tables
+from tests.support import write_tables
+
+# Each example is a whole batch of rows and takes a Spark query.
+settings.register_profile(
+    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
+settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +27,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "termbook-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1"
             " -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
@@ -39,3 +48,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 def data_dir() -> Path:
     """The folder that holds the sample tables at their three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables that are full of faults."""
+    return write_tables(tmp_path_factory.mktemp("messy"), messy_tables())

@@ -76,7 +76,7 @@ LOOKUP = [
 ]
 
 
-def messy_tables(seed: int, size: int = 400) -> dict[str, list[dict]]:
+def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
     """All source tables, with about ``size`` agreements."""
     draw = random.Random(seed)
 

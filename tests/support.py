@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from termbook.definitions import sql_definition
 from termbook.sources.schemas import SCHEMAS
@@ -44,6 +44,11 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def frame_of(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """``table`` as a DataFrame whose times stay without zone."""
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def rows_of(result: DataFrame) -> list[dict]:
     """All rows of a small result, in its order."""
     return result.toArrow().to_pylist()
