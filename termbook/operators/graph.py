@@ -42,7 +42,7 @@ def find_roots(links: DataFrame) -> DataFrame:
                 "IF(parent IS NULL, root, NULL) AS root",
                 "IF(parent IS NULL, int(depth), NULL) AS depth",
             )
-        known = known.join(climbing.selectExpr("parent AS node"), "node", "semi")
+        known = known.join(climbing.selectExpr("parent AS node").distinct(), "node", "semi")
 
 
 def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:

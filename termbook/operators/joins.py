@@ -1,4 +1,4 @@
-"""Joining a per-key summary back to the rows it describes."""
+"""The two kinds of join in which adaptive execution cannot split a hot key by itself."""
 
 from __future__ import annotations
 
@@ -7,6 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termbook.workspace import estimated_bytes, materialize_measured, shuffle_width
+
+# A table below this size is no burden even for a single task, so its keys are not examined.
+SMALL_TABLE_BYTES = 8 * 1024 * 1024
+
+# A key is hot from about this many rows, and gets a slice for each as many.
+ROWS_PER_SLICE = 100_000
+
+_SAMPLED_PER_SLICE = 100
+_MAX_HOT_KEYS = 10_000
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: str | Sequence[str], how: str = "left"
@@ -24,3 +35,39 @@ def attach(
     condition = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
     joined = rows.join(summary.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
+
+
+def left_join_many(
+    rows: DataFrame, many: DataFrame, keys: Sequence[str], id_column: str
+) -> DataFrame:
+    """A left join to a table in which one key may have a great many rows, each with its own id.
+
+    Spark never splits the optional side of an outer join. So the rows of its hottest keys, found
+    from a sample, are dealt into slices, and the rows that look for them visit every slice. The
+    sample only decides how the work is spread; the result is that of the plain join.
+    """
+    keys = list(keys)
+    hot = _hot_keys(many.selectExpr(*keys))
+    if hot is None:
+        return rows.join(many, keys, "left")
+    dealt = many.join(hot, keys, "left").selectExpr(
+        *many.columns, f"pmod(xxhash64({id_column}), coalesce(_slices, 1)) AS _slice"
+    )
+    visits = rows.join(hot, keys, "left").selectExpr(
+        "*", "explode(sequence(0, coalesce(_slices, 1) - 1)) AS _slice"
+    )
+    joined = visits.join(dealt, [*keys, "_slice"], "left")
+    # A hot key has matches, so a slice that happens to be empty must not yield an unmatched row.
+    return joined.where(f"_slices IS NULL OR {id_column} IS NOT NULL").drop("_slice", "_slices")
+
+
+def _hot_keys(keys: DataFrame) -> DataFrame | None:
+    """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need."""
+    if estimated_bytes(keys) < SMALL_TABLE_BYTES:
+        return None
+    sample = keys.sample(min(_SAMPLED_PER_SLICE / ROWS_PER_SLICE, 1.0), seed=0).dropna()
+    counts = sample.groupBy(*keys.columns).count().where(f"count >= {_SAMPLED_PER_SLICE}")
+    slices = f"least(ceil(count / {_SAMPLED_PER_SLICE}), {4 * shuffle_width(keys)}) AS _slices"
+    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, slices)
+    hot, found = materialize_measured(hottest, keys="count(*)")
+    return F.broadcast(hot) if found["keys"] else None

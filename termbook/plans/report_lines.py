@@ -6,7 +6,8 @@ matching quote line, and the reports count it each time. The ``audits`` package
 effects, and :mod:`termbook.plans.book` values agreements without them.
 
 No two successive joins of the large tables share a key. So each has shuffles of its own, and
-adaptive execution can split a hot account, order, quote or product in any of them.
+adaptive execution can split a hot account, order or product in any of them. The two optional
+joins, to quotes and their lines, slice their hot keys themselves.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from termbook.functions.dates import term_months
 from termbook.functions.money import line_value
 from termbook.functions.scope import in_business_unit, is_live, not_excluded
-from termbook.operators.joins import attach
+from termbook.operators.joins import attach, left_join_many
 from termbook.settings import Settings
 from termbook.sources.tables import Tables
 
@@ -79,7 +80,7 @@ def with_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def with_renewal_quotes(agreements: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each agreement with every quote that would renew it, or with nulls if there is none."""
-    return agreements.join(quotes, "origin_quote_id", "left")
+    return left_join_many(agreements, quotes, ["origin_quote_id"], "quote_id")
 
 
 def with_renewal_items(lines: DataFrame, items: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def with_renewal_items(lines: DataFrame, items: DataFrame) -> DataFrame:
     quoted = items.select(
         "quote_id", "product_id", "quote_item_id", line_value().alias("renewal_value")
     )
-    return lines.join(quoted, ["quote_id", "product_id"], "left")
+    return left_join_many(lines, quoted, ["quote_id", "product_id"], "quote_item_id")
 
 
 def with_terms(rows: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def reported_agreements(tables: Tables, settings: Settings) -> DataFrame:
     ids = ("agreement_id", "order_id", "origin_quote_id")
     headers = _headers(*_in_scope(tables, settings), tables).select(*ids).distinct()
     counted = with_product(tables["order_item"], counted_products(tables, settings))
-    return headers.join(counted, "order_id", "semi")
+    return attach(headers, counted.select("order_id").distinct(), "order_id", "semi")
 
 
 def with_product_flag(

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs. No result depends on them."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed.
 TUNING = {
     # Split a hot join key even where the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Use a hash join instead of two sorts when every partition of one side is measured as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Batches and passes repeat their stages, so keep the generated code and let them share it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -20,3 +22,18 @@ TUNING = {
 def build_session(name: str = "termbook", config: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with :data:`TUNING`, overridden by ``config``."""
     return SparkSession.builder.appName(name).config(map=TUNING | dict(config or {})).getOrCreate()
+
+
+def local_config(cores: int | str = "*", memory: str = "4g") -> dict[str, str]:
+    """Settings for small tables on one machine, where allocating memory takes much of the time."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": f"-Xms{memory} -XX:+UseParallelGC -XX:+AlwaysPreTouch"
+        " -XX:+UseTransparentHugePages",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
+    }

@@ -51,6 +51,11 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, without running a job; huge if it cannot tell."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, to spread rows before a step that expands them."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
-from termbook.session import build_session
+from termbook.session import build_session, local_config
 from tests.messy import messy_tables
 from tests.support import write_tables
 
@@ -26,14 +26,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "termbook-tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={home} -XX:TieredStopAtLevel=1"
-            " -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.shuffle.partitions": "8",
+            **local_config(),
+            # Tests run much generated code once, which the optimizing compiler only slows down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            f" -Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
             # Clocks here skip midnight once a year, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",
         },

@@ -9,7 +9,7 @@ from itertools import combinations, permutations, product
 import pytest
 from pyspark.sql import functions as F
 
-from termbook.operators import ordering
+from termbook.operators import joins, ordering
 from termbook.operators.baskets import baskets, frequent_sets, pair_counts
 from termbook.operators.graph import connected_components, find_roots, link_by_shared_key
 from termbook.operators.ranges import at_each_point, stack_ranges
@@ -50,6 +50,27 @@ def test_block_functions_equal_window_functions(spark, per):
     assert_same_rows(rows_of(got.select(expected.columns)), rows_of(expected))
 
 
+def test_slicing_hot_keys_does_not_change_a_left_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 200)
+    many = spark.range(9000).selectExpr(
+        "id", "CASE WHEN id < 4000 THEN 0 WHEN id < 6000 THEN id % 40 END AS key"
+    )
+    rows = spark.range(100).selectExpr("id AS number", "nullif(id % 50, 7) AS key")
+    in_parallel = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with spark_settings(spark, in_parallel):
+        joined = joins.left_join_many(rows, many, ["key"], "id")
+        got = rows_of(joined.withColumn("task", F.spark_partition_id()))
+
+    hot_rows_per_task = Counter(row["task"] for row in got if row["key"] == 0)
+    assert max(hot_rows_per_task.values()) < hot_rows_per_task.total() / 3
+    got = [{name: row[name] for name in joined.columns} for row in got]
+    assert_same_rows(got, rows_of(rows.join(many, "key", "left")))
+
+
 def test_stacked_ranges_equal_sums_at_every_point(spark):
     draw = random.Random(1)
     ranges = [(draw.choice(["a", None]), *sorted(draw.sample(range(30), 2)), draw.randint(-5, 5)) for _ in range(40)]
