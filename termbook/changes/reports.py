@@ -23,7 +23,13 @@ from termbook.reports.levels import agreement_rows
 from termbook.settings import APRIL_2025, OPENING_2025, Settings
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import materialize, materialize_measured, run_together, scratch_folder
+from termbook.workspace import (
+    is_small,
+    materialize,
+    materialize_measured,
+    run_together,
+    scratch_folder,
+)
 
 REPORT = "report"
 
@@ -129,13 +135,16 @@ def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:
 
     For a small batch the lines are thereby filtered in their scans instead of being shuffled whole.
     """
+    whole = tables.replacing(agreement=agreements)
+    if all(is_small(tables.raw(name)) for name in _NARROWED_BY):
+        return whole
     links = agreements.join(tables["sales_quote"], "origin_quote_id").select("quote_id")
     links = links.unionByName(agreements.select("account_id", "order_id"), allowMissingColumns=True)
     links, counts = materialize_measured(links, links="count(*)")
     if counts["links"] > MAX_BROADCAST_LINKS:
-        return tables.replacing(agreement=agreements)
+        return whole
     referred = {
         name: tables.raw(name).join(F.broadcast(links.select(key)), key, "semi")
         for name, key in _NARROWED_BY.items()
     }
-    return tables.replacing(agreement=agreements, **referred)
+    return whole.replacing(**referred)

@@ -56,7 +56,7 @@ def effective_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 def apply_changes(store: Store, effective: DataFrame) -> None:
     """Write :func:`effective_changes` over the stored rows of their agreements."""
-    store.replace(STATE, effective.select("agreement_id"), effective)
+    store.upsert(STATE, effective, keys=["agreement_id"])
 
 
 def merge_batch(store: Store, changes: DataFrame) -> None:

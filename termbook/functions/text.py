@@ -20,7 +20,8 @@ def agreement_key(number: str = "agreement_num", revision: str = "revision") ->
 
 def name_key(name: str) -> Column:
     """``name`` in lower case with only its letters and decimal digits, in any script."""
-    return F.regexp_replace(F.expr(f"lower({name})"), r"[^\p{L}\p{Nd}]+", "")
+    # Left to itself, a capital sigma is lowered differently before a space.
+    return F.regexp_replace(F.expr(f"lower(replace({name}, 'Σ', 'σ'))"), r"[^\p{L}\p{Nd}]+", "")
 
 
 def is_usable_email(email: str) -> Column:

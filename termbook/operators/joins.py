@@ -7,10 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.workspace import estimated_bytes, materialize_measured, shuffle_width
-
-# A table below this size is no burden even for a single task, so its keys are not examined.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
+from termbook.workspace import is_small, materialize_measured, shuffle_width
 
 # A key is hot from about this many rows, and gets a slice for each as many.
 ROWS_PER_SLICE = 100_000
@@ -63,7 +60,7 @@ def left_join_many(
 
 def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need."""
-    if estimated_bytes(keys) < SMALL_TABLE_BYTES:
+    if is_small(keys):
         return None
     sample = keys.sample(min(_SAMPLED_PER_SLICE / ROWS_PER_SLICE, 1.0), seed=0).dropna()
     counts = sample.groupBy(*keys.columns).count().where(f"count >= {_SAMPLED_PER_SLICE}")

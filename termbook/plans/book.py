@@ -33,12 +33,12 @@ def live_agreements(tables: Tables, settings: Settings) -> DataFrame:
 
 def book(tables: Tables, settings: Settings) -> DataFrame:
     """:func:`booked_agreements` with their ``line_count``, ``value_usd`` and ``annualized_usd``."""
-    return _valued(booked_agreements(tables, settings), tables, settings)
+    return tables.derive(_book, settings)
 
 
 def live_book(tables: Tables, settings: Settings) -> DataFrame:
     """The live rows of :func:`book`."""
-    return _valued(live_agreements(tables, settings), tables, settings)
+    return book(tables, settings).where(is_live(settings))
 
 
 def counted_lines(tables: Tables, settings: Settings, table: str = "order_item") -> DataFrame:
@@ -63,6 +63,10 @@ def seat_prices(agreements: DataFrame, tables: Tables, settings: Settings) -> Da
 
 def holdings(tables: Tables, settings: Settings) -> DataFrame:
     """One row per account and product on its live agreements, whatever the lines are worth."""
+    return tables.derive(_holdings, settings)
+
+
+def _holdings(tables: Tables, settings: Settings) -> DataFrame:
     agreements = live_agreements(tables, settings).where("account_id IS NOT NULL")
     per_product = lines_of(agreements, tables, settings).groupBy("account_id", "product_id")
     return per_product.agg(
@@ -85,7 +89,7 @@ def _agreements(tables: Tables, settings: Settings, condition: Column) -> DataFr
     )
 
 
-def _valued(agreements: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+def _book(tables: Tables, settings: Settings) -> DataFrame:
     """Lines are summed per order first, so a shared or very long order is not multiplied out."""
     lines = counted_lines(tables, settings).where("order_id IS NOT NULL")
     orders = lines.groupBy("order_id").agg(
@@ -93,7 +97,7 @@ def _valued(agreements: DataFrame, tables: Tables, settings: Settings) -> DataFr
         F.expr("sum(line_value) AS order_value"),
         F.expr("sum(quantity) AS seats"),
     )
-    return attach(agreements, orders, "order_id").withColumns(
+    return attach(booked_agreements(tables, settings), orders, "order_id").withColumns(
         {
             "line_count": F.expr("coalesce(line_count, 0)"),
             "value_usd": to_usd("order_value", "fx"),

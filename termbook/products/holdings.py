@@ -12,7 +12,7 @@ from termbook.plans.accounts import with_sector
 from termbook.plans.book import holdings
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
-from termbook.workspace import materialize
+from termbook.workspace import materialize, shuffle_width
 
 CATEGORIES = ("product_class", "gtm_type", "item_type", "product_type")
 
@@ -53,15 +53,17 @@ def product_mix_cube(
 
     ``rolled_up`` has a bit for each category that a row does not group by: 8 for the class, 4 for
     the channel, 2 for the item type and 1 for the product type. Holdings are first reduced to one
-    row per account, and one per product, in each combination. Only those are repeated for the 16
-    groupings, and both exact distinct counts become plain ones.
+    row per account, and one per product, in each combination. Those are repeated for the 16
+    groupings only after the shuffle, and both exact distinct counts become plain ones.
     """
     tables = open_tables(spark, source)
     held = holdings(tables, settings).join(tables["product"], "product_id")
     members = ("account_id", "product_id")
     finest = held.groupingSets([(*CATEGORIES, member) for member in members], *CATEGORIES, *members)
     finest = finest.agg(F.expr("sum(annualized_usd) AS usd"))
-    repeated = finest.selectExpr("*", f"explode(sequence(0, {2 ** len(CATEGORIES) - 1})) AS rolled_up")
+    repeated = finest.repartition(shuffle_width(finest), *members).selectExpr(
+        "*", f"explode(sequence(0, {2 ** len(CATEGORIES) - 1})) AS rolled_up"
+    )
     masked = repeated.withColumns(
         {
             name: F.expr(f"IF(getbit(rolled_up, {bit}) = 0, {name}, NULL)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbook.functions.money import total_or_zero
+from termbook.functions.money import prorate, total_or_zero
 from termbook.operators.joins import attach
 from termbook.operators.ordering import in_blocks, with_row_number
 from termbook.plans.accounts import account_owners, with_unit
@@ -58,6 +58,34 @@ def renewal_call_list(
     return numbered.selectExpr("agreement_id", "owner_id", "call_order", *details)
 
 
+def renewal_alignment(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
+    """What it would take to let all of a customer's live, paid agreements renew on one day.
+
+    ``common_end`` is the end date that carries most of the customer's recurring revenue, the later
+    of equals. Every agreement that ends on another day is listed with the days to extend it by and
+    their price; both are negative where it would be shortened.
+    """
+    live = live_book(open_tables(spark, source), settings)
+    paid = live.where("account_id IS NOT NULL AND annualized_usd > 0")
+    ends = paid.groupBy("account_id", "end_date").agg(F.sum("annualized_usd").alias("usd"))
+    common = ends.groupBy("account_id").agg(
+        F.expr("max_by(end_date, struct(usd, end_date)) AS common_end")
+    )
+    shifted = attach(paid, common, "account_id").withColumn(
+        "shift_days", F.datediff("common_end", "end_date")
+    )
+    return shifted.where("shift_days != 0").select(
+        "agreement_id",
+        "account_id",
+        "end_date",
+        "common_end",
+        "shift_days",
+        prorate("annualized_usd", "shift_days", "365").alias("shift_usd"),
+    )
+
+
 def owner_portfolio(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:

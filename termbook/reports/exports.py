@@ -33,10 +33,10 @@ from termbook.sources.tables import Source, Tables, open_tables
 from termbook.workspace import run_together, scratch_folder
 
 # A folder name for a unit that is safe on any file system. The digest keeps apart names that
-# differ only in case, spaces or accents.
+# differ only in case, spaces or accents, and stands alone for a name that is too long.
 _UNIT_FOLDER = """
-    coalesce(concat(regexp_replace(bu_name, '[^A-Za-z0-9]+', '_'), '-', hex(xxhash64(bu_name))),
-             'unnamed')"""
+    concat_ws('-', IF(length(bu_name) <= 100, regexp_replace(bu_name, '[^A-Za-z0-9]+', '_'), NULL),
+              IF(bu_name IS NULL, 'unnamed', hex(xxhash64(bu_name))))"""
 
 
 def sink_dated_csv(

@@ -122,7 +122,7 @@ def report_publish_restart(
     publish(spark, tables, output, secret, settings.at(months_after(settings.run_date, -1)))
 
     name, sheets = bundle_name(settings), bundle_sheets(tables, settings)
-    BundleWriter(spark, output, name, secret).add(PRODUCT_SHEET, sheets[PRODUCT_SHEET])
+    BundleWriter(spark, output, name, secret).add({PRODUCT_SHEET: sheets[PRODUCT_SHEET]})
     found = _published_sheets(spark, output, secret, attempt=1)
     for attempt in (2, 3):
         write_bundle(spark, sheets, output, name, secret)

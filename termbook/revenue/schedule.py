@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.functions.dates import month_number, month_start
-from termbook.functions.money import prorate, to_cents
+from termbook.functions.money import prorate, to_cents, total
+from termbook.plans.accounts import with_unit
 from termbook.plans.book import COVERS_A_DAY, book, live_book
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
@@ -22,25 +23,7 @@ def revenue_schedule(
     A month earns the difference between two rounded running amounts, so the months add up to the
     value to the cent. Both follow from the dates alone, and the expanded rows are never shuffled.
     """
-    valued = book(open_tables(spark, source), settings)
-    each_month = F.explode(F.sequence(month_number("start_date"), month_number("end_date")))
-    months = (
-        valued.where(f"value_usd IS NOT NULL AND {COVERS_A_DAY}")
-        .withColumn("month", each_month)
-        .withColumn("month_start", month_start("month"))
-        .selectExpr(
-            "*",
-            "greatest(datediff(month_start, start_date), 0) AS days_before",
-            "datediff(least(last_day(month_start), end_date), start_date) + 1 AS days_through",
-        )
-    )
-    earned = months.withColumns(
-        {
-            "before": prorate("value_usd", "days_before", _TERM_DAYS),
-            "through": prorate("value_usd", "days_through", _TERM_DAYS),
-        }
-    )
-    return earned.select(
+    return _earned_by_month(book(open_tables(spark, source), settings)).select(
         "agreement_id",
         "month_start",
         F.expr("days_through - days_before AS covered_days"),
@@ -49,6 +32,24 @@ def revenue_schedule(
     )
 
 
+def revenue_deferred_balance(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
+    """Each unit's deferred revenue rolled forward month by month, for the finance close.
+
+    The opening balance plus the value of the terms that start, less what :func:`revenue_schedule`
+    earns, is the closing balance, to the cent.
+    """
+    tables = open_tables(spark, source)
+    months = _earned_by_month(with_unit(book(tables, settings), tables))
+    return months.groupBy("month_start", "bu_name").agg(
+        total("IF(days_before > 0, value_usd - before, 0)").alias("opening_usd"),
+        total("IF(days_before = 0, value_usd, 0)").alias("started_usd"),
+        total("through - before").alias("earned_usd"),
+        total("value_usd - through").alias("closing_usd"),
+    )
+
+
 def remaining_commitment(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
@@ -68,3 +69,24 @@ def remaining_commitment(
         "later_days",
         prorate("annualized_usd", "later_days", "365").alias("later_usd"),
     )
+
+
+def _earned_by_month(valued: DataFrame) -> DataFrame:
+    """A row per covered month, with the days and amounts earned ``before`` and ``through`` it."""
+    each_month = F.explode(F.sequence(month_number("start_date"), month_number("end_date")))
+    months = (
+        valued.where(f"value_usd IS NOT NULL AND {COVERS_A_DAY}")
+        .withColumn("month", each_month)
+        .withColumn("month_start", month_start("month"))
+        .selectExpr(
+            "*",
+            "greatest(datediff(month_start, start_date), 0) AS days_before",
+            "datediff(least(last_day(month_start), end_date), start_date) + 1 AS days_through",
+        )
+    )
+    return months.withColumns(
+        {
+            "before": prorate("value_usd", "days_before", _TERM_DAYS),
+            "through": prorate("value_usd", "days_through", _TERM_DAYS),
+        }
+    )

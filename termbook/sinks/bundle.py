@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +13,13 @@ from pyspark.sql.types import StructType
 from termbook.sinks.folder import Folder, checked_name
 from termbook.sinks.protection import Key, protect, unprotect
 from termbook.sinks.store import Store
+from termbook.workspace import run_together
+
+_log = logging.getLogger(__name__)
 
 
 class BundleWriter:
-    """Writes the bundle ``<root>/<name>`` sheet by sheet. Readers see nothing until it is published.
+    """Writes the bundle ``<root>/<name>``. Readers see nothing of it until it is published.
 
     A bundle of the same name stays readable until then, and is superseded from then on.
     """
@@ -25,15 +30,21 @@ class BundleWriter:
         self._key = None if secret is None else Key(secret)
         self._schemas: dict[str, dict] = {}
 
-    def add(self, sheet: str, rows: DataFrame) -> None:
-        """Write the next sheet."""
-        self._store.write(sheet, protect(rows, self._key) if self._key else rows)
-        self._schemas[sheet] = rows.schema.jsonValue()
+    def add(self, sheets: Mapping[str, DataFrame]) -> None:
+        """Write the next sheets. They are written side by side and listed in the given order."""
+        writes = (
+            partial(self._store.write, sheet, protect(rows, self._key) if self._key else rows)
+            for sheet, rows in sheets.items()
+        )
+        run_together(self._store.spark, *writes)
+        self._schemas |= {sheet: rows.schema.jsonValue() for sheet, rows in sheets.items()}
 
     def publish(self) -> dict[str, str]:
         """Show the bundle to readers and return the path of each sheet."""
         self._store.commit(schemas=self._schemas, lock=self._key.lock if self._key else None)
-        return {sheet: self._store.paths(sheet)[0] for sheet in self._store.names}
+        paths = {sheet: self._store.paths(sheet)[0] for sheet in self._schemas}
+        _log.info("published %s", paths)
+        return paths
 
 
 class Bundle:
@@ -50,7 +61,7 @@ class Bundle:
     @property
     def sheets(self) -> list[str]:
         """The names of the sheets, in order."""
-        return self._store.names
+        return list(self._store.notes["schemas"])
 
     def read(self, sheet: str, in_order: bool = False) -> DataFrame:
         """The rows of a sheet; at the cost of a sort, ``in_order`` as they were written."""
@@ -72,8 +83,7 @@ def write_bundle(
 ) -> dict[str, str]:
     """Publish ``sheets`` in their order and return their paths. Other bundles are not touched."""
     writer = BundleWriter(spark, root, name, secret)
-    for sheet, rows in sheets.items():
-        writer.add(sheet, rows)
+    writer.add(sheets)
     return writer.publish()
 
 

@@ -2,8 +2,8 @@
 
 Spark writes every change into a new subfolder. A small numbered record then lists the subfolders
 that make up each table, and readers follow the latest record. So a job that stops halfway changes
-nothing that a reader sees, and an update costs as much as the rows it touches. Nothing is deleted
-here; :meth:`Store.unused_folders` tells a retention job what is no longer needed.
+nothing that a reader sees, and an update writes only the rows it touches. Nothing is deleted here;
+:meth:`Store.unused_folders` tells a retention job what is no longer needed.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ from pyspark.sql.types import BooleanType, StructType
 from termbook.operators.joins import attach
 from termbook.sinks.folder import Folder, checked_name
 
-# A table that has grown to more parts than this is rewritten as one, to keep reads cheap.
-MAX_PARTS = 32
+# So many updates are merged into one part, so many of those again, and so on. A table thereby has
+# few parts to read, while a row is rewritten only a logarithmic number of times.
+PARTS_PER_MERGE = 8
 
 
 @dataclass
@@ -31,8 +32,11 @@ class _Table:
     schema: dict
     partition_by: list[str]
     format: str
-    keys: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    updates: int = 0
+    # If set, a row with a non-null ``_marker`` supersedes the rows with its key in earlier parts.
+    # Where ``_marker`` is true, that is all it does.
+    keys: list[str] = field(default_factory=list)
 
 
 class Store:
@@ -53,60 +57,48 @@ class Store:
 
     @property
     def names(self) -> list[str]:
-        """The tables, in the order in which they were first written."""
+        """The names of the tables."""
         return list(self._tables)
 
     def paths(self, name: str) -> list[str]:
-        """The folders that hold the files of a table."""
+        """The folders that hold the files of a table, oldest first."""
         return [f"{self._folder.path}/{part}" for part in self._table(name).parts]
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        table, paths = self._table(name), self.paths(name)
-        schema = StructType.fromJson(table.schema)
-        stored = StructType(list(schema)).add("_replaces", BooleanType()) if table.keys else schema
-        reader = self.spark.read.format(table.format).schema(stored)
-        parts = [reader.load(path) for path in paths]
-        if table.partition_by:
-            # Spark moves partition columns to the end, but only in parts that have rows.
-            parts = [part.select(*(f"`{name}`" for name in stored.names)) for part in parts]
-        if not table.keys:
-            return _union(parts)
-        first, *later = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts))
-        updates = _union(later)
-        newest = updates.where("_replaces").groupBy(*table.keys).agg(F.expr("max(_part) AS _newest"))
-        rows = attach(first.union(updates.where("_replaces IS NULL")), newest, table.keys)
-        return rows.where("_newest IS NULL OR _part >= _newest").selectExpr(*schema.names)
+        """The current rows of a table. Later changes do not affect the returned DataFrame."""
+        table = self._table(name)
+        rows = self._combined(table, self.paths(name))
+        return rows.where("_marker IS NOT TRUE").drop("_marker") if table.keys else rows
 
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
     ) -> None:
         """Make ``rows`` the whole content of a table."""
         table = _Table(rows.schema.jsonValue(), list(partition_by), format)
-        self._add_part(checked_name(name), table, rows)
+        table.parts.append(self._new_part(checked_name(name), table, rows))
         self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a table, creating it if need be."""
-        if name not in self._tables:
-            self.write(name, rows)
-            return
-        table = self._tables[name]
-        self._add_part(name, table, rows)
-        if len(table.parts) > MAX_PARTS:
-            self.write(name, self.read(name), table.partition_by, table.format)
+        """Add ``rows`` to a table."""
+        table = self._table(name)
+        table.parts.append(self._new_part(name, table, rows))
+        table.updates += 1
+        period = PARTS_PER_MERGE
+        while table.updates % period == 0:
+            recent = self._combined(table, self.paths(name)[-PARTS_PER_MERGE:])
+            table.parts[-PARTS_PER_MERGE:] = [self._new_part(name, table, recent.hint("rebalance"))]
+            period *= PARTS_PER_MERGE
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Put ``rows`` in the place of the stored rows with the same ``keys``; nulls match too."""
+        self._use_keys(name, keys)
+        self.append(name, rows.selectExpr("*", "false AS _marker"))
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of all rows that match a row of ``keys``; nulls match too.
-
-        Every row must have its key in ``keys``. A key without rows is thereby removed.
-        """
-        table = self._table(name)
-        if table.keys and table.keys != keys.columns:
-            raise ValueError(f"{name} is updated by {table.keys}, not by {keys.columns}")
-        table.keys = keys.columns
-        markers = keys.selectExpr("*", "true AS _replaces")
-        self.append(name, rows.unionByName(markers, allowMissingColumns=True))
+        """Remove all rows that match a row of ``keys``, nulls included, and add ``rows``."""
+        self._use_keys(name, keys.columns)
+        removals = keys.selectExpr("*", "true AS _marker")
+        self.append(name, rows.unionByName(removals, allowMissingColumns=True))
 
     def start_afresh(self) -> None:
         """Leave all tables and notes so far out of the next commit."""
@@ -123,20 +115,45 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Earlier readers may still be using them."""
         used = {part for table in self._tables.values() for part in table.parts}
-        folder = self._folder
-        parts = (f"{name}/{part}" for name in folder.children() for part in folder.children(name))
-        return [f"{folder.path}/{part}" for part in parts if part not in used]
+        parts = (f"{name}/{part}" for name in self.names for part in self._folder.children(name))
+        return [f"{self._folder.path}/{part}" for part in parts if part not in used]
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
-            raise KeyError(f"{self._folder.path} holds no complete table {name!r}")
+            raise FileNotFoundError(f"{self._folder.path} holds no complete table {name!r}")
         return self._tables[name]
 
-    def _add_part(self, name: str, table: _Table, rows: DataFrame) -> None:
+    def _use_keys(self, name: str, keys: Sequence[str]) -> None:
+        table = self._table(name)
+        if table.keys not in ([], list(keys)):
+            raise ValueError(f"{name} is updated by {table.keys}, not by {keys}")
+        table.keys = list(keys)
+
+    def _new_part(self, name: str, table: _Table, rows: DataFrame) -> str:
         part = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(table.format).partitionBy(table.partition_by)
         writer.option("ignoreNullFields", False).save(f"{self._folder.path}/{part}")
-        table.parts.append(part)
+        return part
+
+    def _combined(self, table: _Table, paths: Sequence[str]) -> DataFrame:
+        """The rows and markers of consecutive parts that no later one of them supersedes."""
+        schema = StructType.fromJson(table.schema)
+        if table.keys:
+            schema.add("_marker", BooleanType())
+        reader = self.spark.read.format(table.format).schema(schema)
+        parts = [reader.load(path) for path in paths]
+        if table.partition_by:
+            # Spark moves partition columns to the end, but only in parts that have rows.
+            parts = [part.selectExpr(*(f"`{name}`" for name in schema.names)) for part in parts]
+        if not table.keys:
+            return reduce(DataFrame.union, parts)
+
+        first, *later = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts))
+        updates = reduce(DataFrame.union, later)
+        newest = updates.where("_marker IS NOT NULL").groupBy(*table.keys)
+        newest = newest.agg(F.expr("max(_part) AS _newest"))
+        rows = attach(first.union(updates), newest, table.keys)
+        return rows.where("_newest IS NULL OR _part >= _newest").drop("_part", "_newest")
 
     def _latest_version(self) -> int:
         """Records are numbered without gaps, so the last is found without listing them all."""
@@ -152,7 +169,3 @@ class Store:
 
 def _record_name(version: int) -> str:
     return f"_commits/{version:06d}.json"
-
-
-def _union(frames: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, frames)

@@ -9,7 +9,9 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from termbook.settings import Settings
 from termbook.sources.schemas import SCHEMAS, conform, empty_to_null
+from termbook.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -85,7 +87,8 @@ class Database:
 class Tables:
     """The source tables by name. ``tables[name]`` has declared types and empty text as null."""
 
-    def __init__(self, load: Callable[[str], DataFrame]) -> None:
+    def __init__(self, load: Callable[[str], DataFrame], share: bool = False) -> None:
+        self._shared: dict[tuple, DataFrame] | None = {} if share else None
         self._raw = cache(load)
         self._clean = cache(lambda name: empty_to_null(self._raw(name)))
 
@@ -104,6 +107,19 @@ class Tables:
         """The same tables with some of them replaced."""
         return Tables(lambda name: frames[name] if name in frames else self._raw(name))
 
+    def sharing(self) -> Tables:
+        """The same tables for a series of jobs, which then compute what they have in common once."""
+        return Tables(self._raw, share=True)
+
+    def derive(self, plan: Callable[[Tables, Settings], DataFrame], settings: Settings) -> DataFrame:
+        """The result of ``plan``: lazy, or kept in scratch space if these tables are shared."""
+        if self._shared is None:
+            return plan(self, settings)
+        key = (plan, repr(settings))
+        if key not in self._shared:
+            self._shared[key] = materialize(plan(self, settings))
+        return self._shared[key]
+
 
 Source = str | os.PathLike | Extracts | Database | Tables | Mapping[str, DataFrame]
 

@@ -16,7 +16,8 @@ from termbook.workspace import scratch_folder
 
 _AT_STAKE = ("account_id", "currency", "total_value")
 _STATE = ("agreement_id", "status", *_AT_STAKE)
-_PRECEDING = f"struct(status, {', '.join(_AT_STAKE)})"
+_IS_ACTIVE = "status = 'Active' AND change_type IS DISTINCT FROM 'D'"
+_PRECEDING = f"struct({_IS_ACTIVE} AS is_active, {', '.join(_AT_STAKE)})"
 
 
 def raise_alerts(changes: DataFrame, agreements: DataFrame, folder: str) -> DataStreamWriter:
@@ -56,7 +57,7 @@ def stream_status_alerts(spark: SparkSession, source: Source) -> DataFrame:
 
 def _alerts(steps: DataFrame) -> DataFrame:
     stopped = "change_type = 'D' OR status IN ('Cancelled', 'Suspended')"
-    return steps.where(f"before.status = 'Active' AND ({stopped})").selectExpr(
+    return steps.where(f"before.is_active AND ({stopped})").selectExpr(
         "change_id",
         "agreement_id",
         "changed_at",

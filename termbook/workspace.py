@@ -16,6 +16,9 @@ from termbook.sinks.folder import Folder
 
 T = TypeVar("T")
 
+# A table below this size is no burden even for a single task, so it is not worth preparing.
+SMALL_BYTES = 8 * 1024 * 1024
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
@@ -51,9 +54,9 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of ``rows``, without running a job; huge if it cannot tell."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark can tell from file sizes, without running a job, that ``rows`` is small."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_BYTES
 
 
 def shuffle_width(rows: DataFrame) -> int:

@@ -25,6 +25,8 @@ NAMES = [
     "Café Dunes",
     "\U00020000 Dunes 7",
     "\U00020001 Dunes 7",
+    "ΟΔΟΣ ΕΝΑ",
+    "ΟΔΟΣΕΝΑ",
     "#Elm \U0001f333",
     " ",
 ]
@@ -126,7 +128,7 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         kind = draw.choice(["I", "U", "U", "U", "U", "D", "D", "d", ""])
         row = draw.choice([agreement(), draw.choice(contents), contents[target % size]])
         return {
-            **({} if kind == "D" else row),
+            **({} if kind == "D" and number % 2 else row),
             "change_id": number,
             "change_type": kind,
             "changed_at": made,
@@ -146,7 +148,7 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
     codes = ["P146", "P3", "p3", "p146", "P17", None, "", *(f"P{n}" for n in range(16, 32))]
     products = len(codes)
     contents = with_copies([agreement() for _ in range(size)])
-    units = ["United Kingdom", "United Kingdom", "UNITED KINGDOM", "a/b=%é*", "007", "", None]
+    units = ["United Kingdom", "United Kingdom", "UNITED KINGDOM", "a/b=%é*" * 99, "007", "", None]
     account_rows = [
         {
             "bu_id": link(len(units)) if number else 0,

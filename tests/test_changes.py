@@ -48,6 +48,7 @@ def test_merging_ignores_order_repeats_and_interruptions(spark, messy, batches,
 
 
 def test_refreshing_ignores_order_repeats_and_interruptions(spark, messy, batches, tmp_path, monkeypatch):
+    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     tables, folder = open_tables(spark, messy), tmp_path / "store"
     reports.start_report(Store(spark, folder), tables, OPENING_2025)
     with pytest.raises(ConnectionError):

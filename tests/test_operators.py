@@ -51,7 +51,7 @@ def test_block_functions_equal_window_functions(spark, per):
 
 
 def test_slicing_hot_keys_does_not_change_a_left_join(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 200)
     many = spark.range(9000).selectExpr(
         "id", "CASE WHEN id < 4000 THEN 0 WHEN id < 6000 THEN id % 40 END AS key"

@@ -7,6 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from termbook import open_tables
 from termbook.jobs import all_jobs
 from termbook.operators.joins import attach
 from termbook.reports.levels import report_agreement_level
@@ -50,6 +51,15 @@ def test_the_book_reads_only_the_tables_and_columns_it_needs(spark, messy):
     assert not scans_of(spark, book, "customer_account")
 
 
+def test_jobs_on_shared_tables_read_the_order_lines_once(spark, messy):
+    tables, jobs = open_tables(spark, messy).sharing(), all_jobs()
+    for first, second in (("agreement_book", "revenue_rollup"), ("product_holdings", "product_mix_cube")):
+        kept = set(jobs[first](spark, tables).inputFiles())
+        result = jobs[second](spark, tables)
+        assert kept <= set(result.inputFiles()) and not scans_of(spark, result, "order_item")
+        assert_matches_definition(result.toArrow(), second, messy)
+
+
 def test_a_hot_key_is_split_when_its_summary_is_attached(spark):
     rows = spark.range(0, 90000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     summary = rows.groupBy("key").agg(F.count("*").alias("size"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import secrets
 from datetime import datetime
 from decimal import Decimal
@@ -13,11 +14,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from termbook.sinks import store as store_module
 from termbook.sinks.dated_csv import read_csv, write_csv
 from termbook.sinks.protection import Key, WrongSecretError, protect, unprotect
 from termbook.sinks.store import Store
-from termbook.workspace import materialize, scratch_folder
+from termbook.workspace import materialize
 from tests.support import assert_same_rows, frame_of, rows_of, spark_settings
 
 AWKWARD = pa.schema(
@@ -51,11 +51,17 @@ def content(store: Store, name: str = "t") -> list[tuple]:
 
 @given(awkward_rows)
 @example([(text, None, None, text) for text in (None, *TRICKY_TEXTS)])
-def test_csv_reads_back_without_loss(spark, rows):
+def test_csv_reads_back_without_loss_in_spark_and_elsewhere(spark, tmp_path_factory, rows):
     written = frame(spark, rows)
-    path = write_csv(written, scratch_folder(spark, "test"), "Report", datetime(2025, 1, 1))
+    path = write_csv(written, tmp_path_factory.mktemp("csv"), "Report", datetime(2025, 1, 1))
     assert_same_rows(rows_of(read_csv(spark, path, written.schema)), rows_of(written))
 
+    records = []
+    for file in Path(path).glob("*.csv"):
+        with file.open(encoding="utf-8", newline="") as lines:
+            records += list(csv.reader(lines))[1:]
+    assert sorted((r[0], r[-1]) for r in records) == sorted((r[0] or "", r[-1] or "") for r in rows)
+
 
 def test_csv_is_dated_headed_and_replaced_by_a_second_run(spark, tmp_path):
     write_csv(pairs(spark, (1, "old")), str(tmp_path), "Report", datetime(2025, 1, 1))
@@ -117,7 +123,7 @@ def test_tables_change_together_and_only_on_commit(spark, tmp_path):
 
     before = Store(spark, tmp_path)
     assert (before.names, content(before), before.notes) == (["t"], [(1, "a")], {"step": 1})
-    assert before.unused_folders() == [store.paths("t")[1], *store.paths("u")]
+    assert before.unused_folders() == [store.paths("t")[1]]
     store.commit()
     after = Store(spark, tmp_path)
     assert (content(after), content(after, "u")) == ([(1, "a"), (2, "b")], [(3, "c")])
@@ -135,12 +141,13 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"by": "first"}
 
 
-@pytest.mark.parametrize("max_parts", [2, 32])
-def test_replacing_keys_adds_changes_and_removes_rows(spark, tmp_path, monkeypatch, max_parts):
-    monkeypatch.setattr(store_module, "MAX_PARTS", max_parts)
+@pytest.mark.parametrize(("per_merge", "parts"), [(2, 3), (8, 6)])
+def test_updates_add_change_and_remove_rows(spark, tmp_path, monkeypatch, per_merge, parts):
+    monkeypatch.setattr("termbook.sinks.store.PARTS_PER_MERGE", per_merge)
     store = Store(spark, tmp_path)
     expected = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
     store.write("t", pairs(spark, *expected))
+    (first_part,) = store.paths("t")
     for keys, rows in [
         ([1, 4], [(1, "e"), (4, "f"), (4, "f")]),
         ([2, None], [(None, "g")]),
@@ -152,7 +159,10 @@ def test_replacing_keys_adds_changes_and_removes_rows(spark, tmp_path, monkeypat
         store.commit()
         expected = sorted([row for row in expected if row[0] not in keys] + rows, key=repr)
         assert content(Store(spark, tmp_path)) == expected
-        assert len(store.paths("t")) <= max_parts
+
+    store.upsert("t", pairs(spark, (4, "i"), (None, "j")), keys=["key"])
+    assert content(store) == [(2, "h"), (3, "c"), (4, "i"), (None, "j")]
+    assert len(store.paths("t")) == parts and store.paths("t")[0] == first_part
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
