@@ -1,4 +1,4 @@
-"""Faults in agreements: bad values, wrong totals, stale revisions, overlaps and missing contacts."""
+"""Faults in agreements: bad values, wrong totals, stale revisions, overlaps, no contact."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def audit_total_value(spark: SparkSession, source: Source) -> DataFrame:
 def audit_stale_revisions(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """Agreements still marked active although their number has a newer revision or a later entry."""
+    """Agreements still active although their number has a newer revision or a later entry."""
     tables = open_tables(spark, source)
     numbers = tables.where("agreement", "agreement_num != ''").groupBy("agreement_num")
     newest = numbers.agg(

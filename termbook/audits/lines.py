@@ -23,8 +23,12 @@ def audit_order_lines(spark: SparkSession, source: Source) -> DataFrame:
     """Order lines that are unpriced, negative, inconsistently priced or entered twice."""
     lines = open_tables(spark, source)["order_item"]
     copies = lines.where("order_id IS NOT NULL").groupBy(*_CONTENT)
-    copies = copies.agg(F.expr("min(order_item_id) AS first_item_id"), F.expr("count(*) AS entries"))
-    valued = attach(lines, copies.where("entries > 1"), _CONTENT).withColumn("line_value", line_value())
+    copies = copies.agg(
+        F.expr("min(order_item_id) AS first_item_id"), F.expr("count(*) AS entries")
+    )
+    valued = attach(lines, copies.where("entries > 1"), _CONTENT).withColumn(
+        "line_value", line_value()
+    )
     findings = ", ".join(f"IF({test}, '{name}', NULL)" for name, test in _FINDINGS.items())
     found = valued.selectExpr("*", f"explode(array({findings})) AS finding")
     return found.where("finding IS NOT NULL").selectExpr(

@@ -58,5 +58,7 @@ def _link_ends(tables: Tables) -> DataFrame:
                 f"struct({number} AS link, {column} AS value,"
                 f" {1 - is_target} AS pointing, {is_target} AS targets)"
             )
-    scans = (tables.raw(name).selectExpr(f"inline(array({', '.join(ends[name])}))") for name in ends)
+    scans = (
+        tables.raw(name).selectExpr(f"inline(array({', '.join(ends[name])}))") for name in ends
+    )
     return reduce(DataFrame.union, scans)

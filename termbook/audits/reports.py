@@ -29,7 +29,9 @@ def audit_dropped_agreements(
         .join(positions.selectExpr("*", "true AS has_position"), "position_id", "left")
     )
     people = tables["contact"].where("person_id IS NOT NULL").select("person_id").distinct()
-    lines = tables["order_item"].join(_counted(counted_products(tables, settings)), "product_id", "left")
+    lines = tables["order_item"].join(
+        _counted(counted_products(tables, settings)), "product_id", "left"
+    )
     lines = lines.groupBy("order_id").agg(
         F.expr("true AS has_lines"), F.expr("bool_or(is_counted) AS has_counted")
     )
@@ -53,7 +55,9 @@ def audit_dropped_agreements(
         "no_counted_product": F.col("has_counted"),
     }
     failures = (F.when(cleared, None).otherwise(name) for name, cleared in hurdles.items())
-    return agreements.select("agreement_id", F.coalesce(*failures, F.lit("reported")).alias("outcome"))
+    return agreements.select(
+        "agreement_id", F.coalesce(*failures, F.lit("reported")).alias("outcome")
+    )
 
 
 def audit_double_counting(
@@ -76,14 +80,16 @@ def audit_double_counting(
         F.expr("CAST(sum(line_value) AS DECIMAL(18,4)) AS single_value"),
         F.expr("CAST(sum(renewal_value * copies) AS DECIMAL(18,4)) AS joined_renewal"),
         F.expr("CAST(sum(renewal_value) AS DECIMAL(18,4)) AS single_renewal"),
-        F.expr("any(copies > 1 AND coalesce(order_item_id, quote_item_id) IS NOT NULL) AS repeated"),
+        F.expr(
+            "any(copies > 1 AND coalesce(order_item_id, quote_item_id) IS NOT NULL) AS repeated"
+        ),
     )
 
 
 def audit_lost_renewal_lines(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """Renewal lines of reported agreements that the reports omit, such as newly offered products."""
+    """Renewal lines of reported agreements that the reports omit, such as new products."""
     tables = open_tables(spark, source)
     offered = (
         reported_agreements(tables, settings)

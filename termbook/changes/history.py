@@ -27,7 +27,9 @@ def agreement_versions(tables: Tables) -> DataFrame:
     """
     state = f"struct({', '.join(TRACKED)})"
     changes = tables["agreement_change"].groupBy("agreement_id", "changed_at")
-    changes = changes.agg(F.expr(f"max_by(IF(change_type = 'D', NULL, {state}), change_id) AS state"))
+    changes = changes.agg(
+        F.expr(f"max_by(IF(change_type = 'D', NULL, {state}), change_id) AS state")
+    )
     first = tables["agreement"].selectExpr(
         "agreement_id", "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at", f"{state} AS state"
     )

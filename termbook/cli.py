@@ -130,7 +130,9 @@ def _parser() -> argparse.ArgumentParser:
     command.set_defaults(command=_publish)
     _add_run_arguments(command)
     command.add_argument("--output", required=True, help="folder of the bundles of all dates")
-    command.add_argument("--lookup", help="headed CSV file (default: the source's lookup_csv table)")
+    command.add_argument(
+        "--lookup", help="headed CSV file (default: the source's lookup_csv table)"
+    )
     command.add_argument("--display", action="store_true", help="write dates and amounts as text")
     protection = command.add_mutually_exclusive_group(required=True)
     protection.add_argument("--secret-file", help="file holding the secret that readers will need")
@@ -164,11 +166,15 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--unit", default=Settings.business_unit, help="(default: %(default)s)")
     command.add_argument("--status", default=Settings.status, help="(default: %(default)s)")
     command.add_argument("--exclude", nargs="+", default=(), metavar="CODE", help="product codes")
-    command.add_argument("--rates", nargs="+", type=_rate, metavar="CODE=USD", help="exchange rates")
+    command.add_argument(
+        "--rates", nargs="+", type=_rate, metavar="CODE=USD", help="exchange rates"
+    )
     command.add_argument("--flag-product", metavar="CODE", help="mark agreements that hold it")
     command.add_argument("--strict", action="store_true", help="fail on a term of zero months")
 
 
 def _add_result_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--secret-file", help="file holding the secret")
-    command.add_argument("--save", metavar="FOLDER", help="write the result there, not to the screen")
+    command.add_argument(
+        "--save", metavar="FOLDER", help="write the result there, not to the screen"
+    )

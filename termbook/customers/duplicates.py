@@ -99,7 +99,9 @@ def customer_master_merge(
     master_contacts = _master_records(contacts, "contact_id")
     people = contacts.where("person_id IS NOT NULL").select("person_id", "master_contact_id")
     people = people.distinct().join(
-        master_contacts.selectExpr("contact_id AS master_contact_id", "person_id AS master_person_id"),
+        master_contacts.selectExpr(
+            "contact_id AS master_contact_id", "person_id AS master_person_id"
+        ),
         "master_contact_id",
     )
     account_map = accounts.select("account_id", "master_account_id")

@@ -32,5 +32,7 @@ def account_groups(
     revenue = live_book(tables, settings).groupBy("account_id")
     revenue = revenue.agg(F.expr("sum(annualized_usd) AS revenue"))
     groups = members.join(revenue, "account_id", "left").groupBy("group_id")
-    groups = groups.agg(F.expr("count(*) AS group_size"), total_or_zero("revenue").alias("group_usd"))
+    groups = groups.agg(
+        F.expr("count(*) AS group_size"), total_or_zero("revenue").alias("group_usd")
+    )
     return attach(members, groups, "group_id")

@@ -68,7 +68,8 @@ def _agreement_list() -> tuple[Column, Column]:
     listed = """
         transform(sort_array(collect_list(struct(end_date, agreement_id, annualized_usd))),
                   row -> struct(row.agreement_id, row.end_date, row.annualized_usd))"""
-    return total_or_zero("annualized_usd").alias("annualized_usd"), F.expr(f"{listed} AS agreements")
+    revenue = total_or_zero("annualized_usd").alias("annualized_usd")
+    return revenue, F.expr(f"{listed} AS agreements")
 
 
 def _export(documents: DataFrame, name: str, output: str | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Plain SQL definitions of the jobs, in DuckDB's dialect, for their default settings.
 
 A definition says what a job returns in the most direct way, with no regard for scale, and the tests
-hold the job to it. Each is a ``<name>.sql`` file in the ``sql`` folder beside the job's code. A line
-``-- uses: a, b`` makes other definitions available to it as tables of those names, and ``$a``
+hold the job to it. Each is a ``<name>.sql`` file in the ``sql`` folder beside the job's code. A
+line ``-- uses: a, b`` makes other definitions available to it as tables of those names, and ``$a``
 inserts a whole definition, to evaluate it over tables that the surrounding query has replaced.
 """
 

@@ -42,7 +42,9 @@ def not_excluded(codes: Sequence[str]) -> Column:
 
     So a product without a code is left out too, unless nothing is excluded at all.
     """
-    return F.expr(f"product_code NOT IN ({', '.join(map(sql_text, ['', *codes]))})" if codes else "true")
+    if not codes:
+        return F.lit(True)
+    return F.expr(f"product_code NOT IN ('', {', '.join(map(sql_text, codes))})")
 
 
 def is_live(settings: Settings) -> Column:

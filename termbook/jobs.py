@@ -26,7 +26,9 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, given in signature.parameters.items() if given.default is given.empty]
+    required = [
+        name for name, given in signature.parameters.items() if given.default is given.empty
+    ]
     return (
         required == ["spark", "source"]
         and signature.return_annotation == DataFrame.__name__

@@ -37,13 +37,17 @@ def forecast_series(series: DataFrame, origins: list[int], known_until: int) ->
         F.expr("sum(IF(age = 0, usd, 0)) AS level"),
         F.expr(f"sum(usd * ({weight})) / ({all_weights}) AS drift"),
     )
-    ahead = fits.selectExpr("*", f"explode(sequence(origin + 1, origin + {HORIZON_MONTHS})) AS month")
+    ahead = fits.selectExpr(
+        "*", f"explode(sequence(origin + 1, origin + {HORIZON_MONTHS})) AS month"
+    )
     return attach(ahead, months, ["bu_name", "month"]).select(
         month_start("origin").alias("origin_month"),
         "bu_name",
         month_start("month").alias("month_start"),
         F.expr(f"IF(month <= {known_until}, coalesce(recurring_usd, 0), NULL) AS actual_usd"),
-        F.expr("round(greatest(level + drift * (month - origin), least(level, 0)), 2) AS forecast_usd"),
+        F.expr(
+            "round(greatest(level + drift * (month - origin), least(level, 0)), 2) AS forecast_usd"
+        ),
     )
 
 

@@ -30,9 +30,9 @@ def product_recommendations(
 
     A product scores for its popularity and for the pull of each linked product that the customer
     holds. A pull is the chance of reaching it by picking a holder of the one product and then
-    another of that holder's products. Without a link, no product can beat the most popular ones that
-    the customer lacks. So only linked and popular products are scored, and the result is still the
-    top of the whole catalogue.
+    another of that holder's products. Without a link, no product can beat the most popular ones
+    that the customer lacks. So only linked and popular products are scored, and the result is still
+    the top of the whole catalogue.
     """
     held, accounts = held_products(open_tables(spark, source), settings)
     accounts = max(accounts, 1)
@@ -50,10 +50,14 @@ def product_recommendations(
 
     shares = held.groupBy("product_id").agg(F.expr(f"count(*) / {accounts} AS share"))
     ranking = with_row_number(in_blocks(shares, F.desc("share"), "product_id"), "place")
-    popular = first_missing(held, ranking, offers).selectExpr("account_id", "product_id", "share", "0D")
+    popular = first_missing(held, ranking, offers).selectExpr(
+        "account_id", "product_id", "share", "0D"
+    )
 
     candidates = linked.union(popular).groupBy("account_id", "product_id")
-    scored = candidates.agg(F.expr(f"round({_POPULARITY_WEIGHT} * max(share) + sum(pull), 9) AS score"))
+    scored = candidates.agg(
+        F.expr(f"round({_POPULARITY_WEIGHT} * max(share) + sum(pull), 9) AS score")
+    )
     ranked = scored.join(held, ["account_id", "product_id"], "anti").selectExpr(
         "account_id",
         "row_number() OVER (PARTITION BY account_id ORDER BY score DESC, product_id) AS offer_rank",

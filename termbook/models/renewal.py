@@ -43,8 +43,10 @@ _RISE_STEP = 0.005
 
 
 def renewal_examples(tables: Tables, settings: Settings) -> DataFrame:
-    """Each booked agreement with its :data:`FEATURES` and, once it has ended, whether it ``renewed``."""
-    earlier = booked_agreements(tables, settings).where(f"account_id IS NOT NULL AND {COVERS_A_DAY}")
+    """Each booked agreement with its features and, once it has ended, whether it ``renewed``."""
+    earlier = booked_agreements(tables, settings).where(
+        f"account_id IS NOT NULL AND {COVERS_A_DAY}"
+    )
     handovers = earlier.selectExpr("account_id", "end_date + 1 AS start_date", "true AS follows_on")
     rows = with_sector(with_outcome(book(tables, settings), tables, settings), tables)
     return attach(rows, handovers.distinct(), ["account_id", "start_date"]).selectExpr(
@@ -61,7 +63,7 @@ def renewal_examples(tables: Tables, settings: Settings) -> DataFrame:
 def fit_renewal_model(
     examples: DataFrame, path: str | None, leading: Sequence[str] = ()
 ) -> PipelineModel:
-    """Fit a logistic regression of ``renewed``, save it at a new ``path`` and return the saved copy.
+    """Fit a logistic regression of ``renewed``, save it at a new ``path`` and load that copy.
 
     Its first coefficients are those of the ``leading`` columns. The other features are hashed, so
     the model has a fixed size and accepts codes it has not seen. One featureless example of each

@@ -43,10 +43,13 @@ def account_segments(
         f"({log} - {moments[f'mean_{name}']}D) / {moments[f'spread_{name}'] or 1}D"
         for name, log in logs.items()
     )
-    points = accounts.withColumn("point", array_to_vector(F.expr(f"array({', '.join(coordinates)})")))
+    points = accounts.withColumn(
+        "point", array_to_vector(F.expr(f"array({', '.join(coordinates)})"))
+    )
     model = KMeans(featuresCol="point", k=segments, seed=1, tol=0.02).fit(points)
 
     centres = model.clusterCenters()
     by_revenue = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))
-    segment = F.lit([by_revenue.index(cluster) for cluster in range(len(centres))])[F.col("prediction")]
+    numbers = [by_revenue.index(cluster) for cluster in range(len(centres))]
+    segment = F.lit(numbers)[F.col("prediction")]
     return model.transform(points).select(*accounts.columns, segment.alias("segment"))

@@ -21,14 +21,17 @@ _SLICE = 32
 
 def baskets(held: DataFrame) -> DataFrame:
     """Each account's ``products`` in ascending order."""
-    return held.groupBy("account_id").agg(F.expr("sort_array(collect_list(product_id)) AS products"))
+    return held.groupBy("account_id").agg(
+        F.expr("sort_array(collect_list(product_id)) AS products")
+    )
 
 
 def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
     """Exact counts of the ordered pairs of products that at least ``min_count`` accounts hold.
 
-    Returns ``product_id``, ``other_product_id``, ``both_count``, ``holders``, ``other_holders``, and
-    a ``weight`` to which each expanded basket gives one unit per product, shared among its pairs.
+    Returns ``product_id``, ``other_product_id``, ``both_count``, ``holders``, ``other_holders``,
+    and a ``weight`` to which each expanded basket gives one unit per product, shared among its
+    pairs.
 
     Every such pair occurs outside the ``min_count - 1`` widest baskets. So those, the costliest by
     far, are never expanded: they only confirm pairs found elsewhere. Of the other baskets, equal
@@ -71,16 +74,18 @@ def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
 
 
 def frequent_sets(held: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """The ``product_ids`` sets of two to ``max_size`` that reach ``min_count`` in ``account_count``.
+    """Sets of two to ``max_size`` ``product_ids`` whose ``account_count`` reaches ``min_count``.
 
-    Sets grow by one product per pass. A basket only follows sets that proved frequent, and only with
-    products that already extended their prefix, so a wide basket never yields all its subsets.
+    Sets grow by one product per pass. A basket only follows sets that proved frequent, and only
+    with products that already extended their prefix, so a wide basket never yields all its subsets.
     MLlib's FP-growth has no limit on size, and would not finish if a few wide baskets overlap.
     """
     common = held.groupBy("product_id").count().where(f"count >= {min_count}")
     weighted = _weighted(baskets(attach(held, common, "product_id", "semi")))
     weighted = materialize(weighted.repartition(shuffle_width(held), "products"))
-    growing = _branch(weighted.selectExpr("slice(products, 1, 0) AS prefix", "products", "accounts"))
+    growing = _branch(
+        weighted.selectExpr("slice(products, 1, 0) AS prefix", "products", "accounts")
+    )
     levels = []
     for _ in range(2, max_size + 1):
         grown = growing.selectExpr("prefix", "explode(products) AS product", "accounts")
@@ -97,22 +102,25 @@ def frequent_sets(held: DataFrame, min_count: int, max_size: int) -> DataFrame:
 def first_missing(
     held: DataFrame, ranking: DataFrame, count: int, per: Sequence[str] = ()
 ) -> DataFrame:
-    """For each account, the first ``count`` rows of ``ranking`` that it lacks, with their ``gap_rank``.
+    """The first ``count`` rows of ``ranking`` that each account lacks, with their ``gap_rank``.
 
-    ``ranking`` gives every held product a ``place`` from 1 within its group ``per``. An account that
-    holds k products finds its gaps within the first k + ``count`` places, so it is never set against
-    the whole ranking.
+    ``ranking`` gives every held product a ``place`` from 1 within its group ``per``. An account
+    that holds k products finds its gaps within the first k + ``count`` places, so it is never set
+    against the whole ranking.
     """
     placed = attach(held, ranking.select(*per, "product_id", "place"), [*per, "product_id"])
     taken = placed.groupBy("account_id", *per).agg(F.expr("collect_list(place) AS taken"))
     gaps = f"slice(array_except(sequence(1, size(taken) + {count}), taken), 1, {count})"
     free = taken.selectExpr("account_id", *per, f"posexplode({gaps}) AS (gap_rank, place)")
-    return attach(free, ranking, [*per, "place"], "inner").withColumn("gap_rank", F.expr("gap_rank + 1"))
+    return attach(free, ranking, [*per, "place"], "inner").withColumn(
+        "gap_rank", F.expr("gap_rank + 1")
+    )
 
 
 def _weighted(accounts: DataFrame) -> DataFrame:
     """The distinct baskets of several products, each with its number of ``accounts``."""
-    return accounts.where("size(products) > 1").groupBy("products").agg(F.expr("count(*) AS accounts"))
+    several = accounts.where("size(products) > 1")
+    return several.groupBy("products").agg(F.expr("count(*) AS accounts"))
 
 
 def _branch(growing: DataFrame) -> DataFrame:

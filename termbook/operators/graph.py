@@ -17,8 +17,6 @@ from termbook.workspace import materialize, materialize_measured
 # Jumps per pass. They share one shuffle of the table they look up, and quadruple the distance.
 _JUMPS = 3
 
-_PASSES_BY_ID = 3
-
 
 def find_roots(links: DataFrame) -> DataFrame:
     """For each ``node`` with its ``parent``, the ``root`` it descends from and its ``depth``.
@@ -63,7 +61,8 @@ def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
 def link_by_shared_key(members: DataFrame) -> DataFrame:
     """Edges that connect all rows of ``(node, key)`` with the same non-null key.
 
-    Each node is tied to the key's lowest node, which takes one edge per row instead of one per pair.
+    Each node is tied to the key's lowest node, which takes one edge per row instead of one per
+    pair.
     """
     members = members.where("key IS NOT NULL")
     hubs = members.groupBy("key").agg(F.expr("min(node) AS other"), F.expr("max(node) AS last"))
@@ -71,12 +70,11 @@ def link_by_shared_key(members: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node that ``(node, other)`` links to a different one, the lowest of its ``component``.
+    """The lowest node of its ``component``, for each node that ``(node, other)`` links up.
 
     The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node takes the label
     of whichever of itself and its neighbours hashes lowest, and edges within a label vanish. That
     removes a constant share of the nodes per pass for any shape of graph, long chains included.
-    The first passes go by the ids themselves, which collapses a star around its lowest node at once.
     """
     relabellings: list[DataFrame] = []
     edges, remaining = _simplified(edges)
@@ -102,14 +100,11 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> str:
-        return node if seed < _PASSES_BY_ID else f"xxhash64({seed}, {node})"
-
     ends = edges.selectExpr(
         "explode(array(node, other)) AS node",
-        f"IF({rank('node')} < {rank('other')}, node, other) AS lower",
+        f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS lower",
     )
-    return ends.groupBy("node").agg(F.expr(f"min_by(lower, {rank('lower')}) AS label"))
+    return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS label"))
 
 
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need."""
     if is_small(keys):
         return None
-    sample = keys.sample(min(_SAMPLED_PER_SLICE / ROWS_PER_SLICE, 1.0), seed=0).dropna()
+    sample = keys.sample(fraction=_SAMPLED_PER_SLICE / ROWS_PER_SLICE, seed=0).dropna()
     counts = sample.groupBy(*keys.columns).count().where(f"count >= {_SAMPLED_PER_SLICE}")
     slices = f"least(ceil(count / {_SAMPLED_PER_SLICE}), {4 * shuffle_width(keys)}) AS _slices"
     hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, slices)

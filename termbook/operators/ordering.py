@@ -7,7 +7,8 @@ of a block can reach beyond it, so that correction has at most two rows per bloc
 number of rows or groups, and is broadcast.
 
 Call :func:`in_blocks` first, with the group columns leading the order. Rows may be filtered
-between the other calls.
+between the other calls. Without groups, Spark warns of a window that has no partition; that window
+runs over one row per block.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
 def with_running_sum(
     blocks: DataFrame, name: str, value: str, per: Sequence[str] = (), total: str | None = None
 ) -> DataFrame:
-    """Add the sum of the non-null ``value`` up to each row of a group, and optionally its ``total``."""
+    """Add a group's running sum of ``value``, which is never null, and optionally its ``total``."""
     sums = blocks.groupBy("_block", *per).agg(F.expr(f"sum({value}) AS _sum"))
     carried = sums.selectExpr(
         "_block",

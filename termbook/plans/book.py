@@ -95,7 +95,6 @@ def _book(tables: Tables, settings: Settings) -> DataFrame:
     orders = lines.groupBy("order_id").agg(
         F.expr("count(*) AS line_count"),
         F.expr("sum(line_value) AS order_value"),
-        F.expr("sum(quantity) AS seats"),
     )
     return attach(booked_agreements(tables, settings), orders, "order_id").withColumns(
         {

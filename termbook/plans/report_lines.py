@@ -69,7 +69,9 @@ def with_order(agreements: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_order_items(agreements: DataFrame, items: DataFrame) -> DataFrame:
     """Each agreement with every line of its order and that line's ``line_value``."""
-    lines = items.select("order_id", "order_item_id", "product_id", line_value().alias("line_value"))
+    lines = items.select(
+        "order_id", "order_item_id", "product_id", line_value().alias("line_value")
+    )
     return agreements.join(lines, "order_id")
 
 

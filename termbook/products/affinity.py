@@ -16,7 +16,7 @@ from termbook.workspace import materialize
 
 
 def held_products(tables: Tables, settings: Settings) -> tuple[DataFrame, int]:
-    """Who holds what, computed once for jobs that read it repeatedly, and the number of accounts."""
+    """Who holds what, computed once for repeated reading, and the number of accounts."""
     held = materialize(holdings(tables, settings).select("account_id", "product_id"))
     return held, held.select("account_id").distinct().count()
 
@@ -62,7 +62,8 @@ def similar_accounts(
 ) -> DataFrame:
     """For each customer, another that shares at least half of the products either holds.
 
-    The similarity shown is exact. Among large baskets the very best peer may occasionally be missed.
+    The similarity shown is exact. Among large baskets the very best peer may occasionally be
+    missed.
     """
     held = holdings(open_tables(spark, source), settings)
     peers = nearest_baskets(baskets(held).where(f"size(products) >= {min_products}"))

@@ -30,7 +30,9 @@ def approx_product_reach(
     unions of those, so a customer who buys in several years counts once.
     """
     tables = open_tables(spark, source)
-    dated = booked_agreements(tables, settings).where("account_id IS NOT NULL AND sub_start IS NOT NULL")
+    dated = booked_agreements(tables, settings).where(
+        "account_id IS NOT NULL AND sub_start IS NOT NULL"
+    )
     years = lines_of(dated, tables, settings).groupBy(
         "product_id", F.year("start_date").alias("start_year")
     )
@@ -47,7 +49,10 @@ def approx_product_reach(
         F.expr("sum(line_count) AS line_count"), F.expr("hll_union_agg(accounts) AS accounts")
     )
     return per_year.unionByName(all_years, allowMissingColumns=True).selectExpr(
-        "product_id", "start_year", "line_count", "hll_sketch_estimate(accounts) AS account_estimate"
+        "product_id",
+        "start_year",
+        "line_count",
+        "hll_sketch_estimate(accounts) AS account_estimate",
     )
 
 

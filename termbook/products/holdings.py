@@ -88,7 +88,8 @@ def cross_sell_gaps(
     peers = held.groupBy("subclass", "product_id").agg(F.expr("count(*) AS peer_count"))
     sectors = held.groupBy("subclass").agg(F.expr("count(DISTINCT account_id) AS accounts"))
     ranking = attach(peers, sectors, "subclass").selectExpr(
-        "*", "row_number() OVER (PARTITION BY subclass ORDER BY peer_count DESC, product_id) AS place"
+        "*",
+        "row_number() OVER (PARTITION BY subclass ORDER BY peer_count DESC, product_id) AS place",
     )
     return first_missing(held, ranking, top, per=["subclass"]).selectExpr(
         "account_id", "gap_rank", "product_id", "peer_count", "peer_count / accounts AS peer_share"

@@ -68,7 +68,9 @@ def price_changes(
     """
     tables = open_tables(spark, source)
     agreements = booked_agreements(tables, settings).where("account_id IS NOT NULL")
-    starts = seat_prices(agreements, tables, settings).groupBy("account_id", "product_id", "start_date")
+    starts = seat_prices(agreements, tables, settings).groupBy(
+        "account_id", "product_id", "start_date"
+    )
     in_time = "OVER (PARTITION BY account_id, product_id ORDER BY start_date)"
     compared = starts.agg(F.expr("max(seat_usd) AS seat_usd")).selectExpr(
         "*",

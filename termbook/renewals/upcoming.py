@@ -101,7 +101,9 @@ def owner_portfolio(
         F.expr("sum(annualized_usd) AS current"),
         F.expr("sum(annualized_renewal_usd) AS offered"),
     )
-    owned = accounts.join(with_owner(account_owners(tables), tables["contact"]), "account_id", "left")
+    owned = accounts.join(
+        with_owner(account_owners(tables), tables["contact"]), "account_id", "left"
+    )
     owners = owned.groupBy("owner_id", "owner_last_name", "owner_first_name").agg(
         F.expr("count(account_id) AS account_count"),
         F.expr("sum(agreements) AS agreement_count"),

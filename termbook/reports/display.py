@@ -47,7 +47,8 @@ def column_widths(
     """
     widths = ", ".join(
         f"struct({sql_text(field.name)} AS column_name,"
-        f" greatest({len(labels.get(field.name, field.name))}, {_longest(field)}) + {padding} AS width)"
+        f" greatest({len(labels.get(field.name, field.name))}, {_longest(field)})"
+        f" + {padding} AS width)"
         for field in table.schema
     )
     return table.selectExpr(f"array({widths}) AS widths").selectExpr("inline(widths)")
@@ -89,7 +90,7 @@ def display_amounts(
 def display_blank_missing(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """The agreement-level report with written dates, and a blank where there is no multi-term end."""
+    """The agreement-level report with written dates, and a blank for no multi-term end."""
     return blank_missing(format_dates(report_agreement_level(spark, source, settings)))
 
 

@@ -88,7 +88,9 @@ def report_all_units(
         "unit", *ascending(*AGREEMENT_ORDER)
     )
     store = Store(spark, f"{output or scratch_folder(spark, 'units')}/{settings.run_stamp}_units")
-    store.write(AGREEMENT_SHEET, ordered.selectExpr("bu_name", *AGREEMENT_COLUMNS, "unit"), ["unit"])
+    store.write(
+        AGREEMENT_SHEET, ordered.selectExpr("bu_name", *AGREEMENT_COLUMNS, "unit"), ["unit"]
+    )
     store.commit()
     return store.read(AGREEMENT_SHEET).drop("unit")
 
@@ -124,7 +126,9 @@ def report_run_history(
     """
     tables = open_tables(spark, source)
     store = Store(spark, output or scratch_folder(spark, "history"))
-    record_runs(store, tables, settings, [months_after(settings.run_date, n) for n in range(months)])
+    record_runs(
+        store, tables, settings, [months_after(settings.run_date, n) for n in range(months)]
+    )
     if rerun_month is not None:
         record_runs(store, tables, settings, [months_after(settings.run_date, rerun_month)])
     runs = store.read("history").groupBy("run_date")

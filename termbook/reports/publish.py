@@ -150,7 +150,8 @@ def _column_totals(sheet: DataFrame, has_money: bool) -> DataFrame:
                        CAST({total} AS DECIMAL(28,4)) AS total)"""
         )
     numbered = sheet.toDF(*(f"c{position}" for position in range(1, len(columns) + 1)))
-    return numbered.selectExpr(f"array({', '.join(columns)}) AS totals").selectExpr("inline(totals)")
+    totalled = numbered.selectExpr(f"array({', '.join(columns)}) AS totals")
+    return totalled.selectExpr("inline(totals)")
 
 
 def _published_sheets(

@@ -54,7 +54,7 @@ def revenue_rollup(
 def customer_concentration(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """All paying customers ranked by live recurring revenue, with the running share of the whole."""
+    """All paying customers ranked by live recurring revenue, with their running share of it."""
     accounts = _per_account(open_tables(spark, source), settings).drop("agreements")
     paying = accounts.where("account_id IS NOT NULL AND annualized_usd > 0")
     blocks = in_blocks(paying, F.desc("annualized_usd"), "account_id")

@@ -11,6 +11,7 @@ from termbook.plans.accounts import with_unit
 from termbook.plans.book import COVERS_A_DAY, book, live_book
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
+from termbook.workspace import shuffle_width
 
 _TERM_DAYS = "datediff(end_date, start_date) + 1"
 
@@ -55,9 +56,10 @@ def remaining_commitment(
 ) -> DataFrame:
     """What each live agreement still commits to: the rest of its term, and a deal's later terms."""
     live = live_book(open_tables(spark, source), settings).where(COVERS_A_DAY)
+    first_day = f"greatest(start_date, DATE '{settings.run_date}')"
     days = live.selectExpr(
         "*",
-        f"datediff(end_date, greatest(start_date, DATE '{settings.run_date}')) + 1 AS remaining_days",
+        f"datediff(end_date, {first_day}) + 1 AS remaining_days",
         """IF(multi_term_flag = 'Y', greatest(datediff(date(multi_term_end), end_date), 0), 0)
            AS later_days""",
     )
@@ -76,6 +78,7 @@ def _earned_by_month(valued: DataFrame) -> DataFrame:
     each_month = F.explode(F.sequence(month_number("start_date"), month_number("end_date")))
     months = (
         valued.where(f"value_usd IS NOT NULL AND {COVERS_A_DAY}")
+        .repartition(shuffle_width(valued), "agreement_id")
         .withColumn("month", each_month)
         .withColumn("month_start", month_start("month"))
         .selectExpr(

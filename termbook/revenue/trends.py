@@ -43,7 +43,7 @@ def revenue_by_month(
 def revenue_movements(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """Each monthly change of a customer's balance: new, returned, churn, expansion or contraction."""
+    """Monthly changes of customers' balances: new, returned, churn, expansion or contraction."""
     steps = _balances(open_tables(spark, source), settings).where(
         f"account_id IS NOT NULL AND start <= {month_number_of(settings.run_date)}"
     )

@@ -74,7 +74,7 @@ class Bundle:
         return unprotect(rows, self._key, StructType.fromJson(self._store.notes["schemas"][sheet]))
 
     def row_count(self, sheet: str) -> DataFrame:
-        """One row with the sheet's ``row_count``, counted from its files without opening the rows."""
+        """One row with the sheet's ``row_count``, counted from its files without unsealing."""
         return self._store.read(sheet).selectExpr("count(*) AS row_count")
 
 

@@ -1,4 +1,4 @@
-"""Encryption of table rows under a caller's secret, done by the executors before anything is written.
+"""Encryption of rows under a caller's secret, done by the executors before they write them.
 
 Each row is sealed as a whole with AES-256-GCM. Sealing values one by one would cost a cipher call
 and 28 bytes each, and their lengths would give away codes such as ``Fixed`` and ``Rolling``. What

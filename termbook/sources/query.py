@@ -22,16 +22,20 @@ AGREEMENTS_BY_UNIT = """
 
 
 def source_sql_query(
-    spark: SparkSession, source: Source, sql: str = AGREEMENTS_BY_UNIT
+    spark: SparkSession,
+    source: Source,
+    sql: str = AGREEMENTS_BY_UNIT,
+    split_column: str | None = None,
 ) -> DataFrame:
     """Run a SQL query against the source; by default, agreements per unit, status and currency.
 
-    A database runs the text itself. For other sources Spark runs it, with the tables bound to
-    their names for this query alone, so that the session's own views are left as they are.
+    A database runs the text itself, and a large result is fetched in parallel by ranges of its
+    ``split_column``. For other sources Spark runs the text, with the tables bound to their names
+    for this query alone, so that the session's own views are left as they are.
     """
     sql = sql.strip().removesuffix(";")
     if isinstance(source, Database):
-        return source.query(spark, sql)
+        return source.query(spark, sql, split_column)
     tables = open_tables(spark, source)
     used = {name: tables[name] for name in SCHEMAS if re.search(rf"\b{name}\b", sql, re.IGNORECASE)}
     if not used:

@@ -60,4 +60,5 @@ def _column_counts(store: Store, name: str) -> DataFrame:
                    {emptied.get(column, 0)}L AS emptied_count)"""
         for column in SALES_TABLES[name].names
     )
-    return store.read(name).selectExpr(f"array({per_column}) AS counts").selectExpr("inline(counts)")
+    counted = store.read(name).selectExpr(f"array({per_column}) AS counts")
+    return counted.selectExpr("inline(counts)")

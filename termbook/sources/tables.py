@@ -57,15 +57,16 @@ class Database:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The rows of ``table`` in its declared types; filters are evaluated by the database."""
         relation = self.relations.get(table, table)
-        rows = self._load(spark, dbtable=relation, **self._split(spark, table, relation))
+        column = self.split_columns.get(table, None if self.text_ids else SCHEMAS[table][0].name)
+        rows = self._load(spark, dbtable=relation, **self._split(spark, relation, column))
         return conform(rows, table, self.text_ids)
 
-    def query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of ``sql``, run by the database."""
-        return self._load(spark, query=sql)
+    def query(self, spark: SparkSession, sql: str, split_column: str | None = None) -> DataFrame:
+        """The result of ``sql``, run by the database; fetched in parallel if it can be split."""
+        relation = f"({sql}\n) selected"
+        return self._load(spark, dbtable=relation, **self._split(spark, relation, split_column))
 
-    def _split(self, spark: SparkSession, table: str, relation: str) -> dict[str, object]:
-        column = self.split_columns.get(table, None if self.text_ids else SCHEMAS[table][0].name)
+    def _split(self, spark: SparkSession, relation: str, column: str | None) -> dict[str, object]:
         if column is None or self.connections == 1:
             return {}
         bounds = self.query(spark, f"SELECT MIN({column}) lo, MAX({column}) hi FROM {relation}")
@@ -108,10 +109,12 @@ class Tables:
         return Tables(lambda name: frames[name] if name in frames else self._raw(name))
 
     def sharing(self) -> Tables:
-        """The same tables for a series of jobs, which then compute what they have in common once."""
+        """The same tables for a series of jobs, which then compute their common parts once."""
         return Tables(self._raw, share=True)
 
-    def derive(self, plan: Callable[[Tables, Settings], DataFrame], settings: Settings) -> DataFrame:
+    def derive(
+        self, plan: Callable[[Tables, Settings], DataFrame], settings: Settings
+    ) -> DataFrame:
         """The result of ``plan``: lazy, or kept in scratch space if these tables are shared."""
         if self._shared is None:
             return plan(self, settings)

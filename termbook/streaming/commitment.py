@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termbook.changes.upsert import STATE, apply_changes, effective_changes, existing, initial_state
-from termbook.functions.money import monthly_commitment, total_or_zero
 from termbook.functions.dates import term_months
+from termbook.functions.money import monthly_commitment, total_or_zero
 from termbook.functions.scope import is_live
 from termbook.operators.joins import attach
 from termbook.settings import APRIL_2025, Settings
@@ -45,7 +45,10 @@ def track_commitment(
             lambda: apply_changes(store, after),
         )
 
-    start = {STATE: initial_state(agreements), "totals": _totals(_contributions(agreements, settings))}
+    start = {
+        STATE: initial_state(agreements),
+        "totals": _totals(_contributions(agreements, settings)),
+    }
     start_tables(changes.sparkSession, folder, **start)
     return exactly_once(changes, folder, update)
 
@@ -62,7 +65,9 @@ def stream_live_commitment(
 
 
 def _contributions(agreements: DataFrame, settings: Settings, sign: int = 1) -> DataFrame:
-    live = agreements.where(is_live(settings)).withColumn("months", term_months("sub_start", "sub_end"))
+    live = agreements.where(is_live(settings)).withColumn(
+        "months", term_months("sub_start", "sub_end")
+    )
     live = live.withColumn("monthly", monthly_commitment("total_value", "months", settings.strict))
     return live.selectExpr(
         *_GROUP,

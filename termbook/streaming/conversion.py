@@ -31,7 +31,9 @@ def match_quotes(
 
     def matches(offered: DataFrame, signed: DataFrame) -> DataFrame:
         latest = f"created_at + INTERVAL {24 * within_days} HOURS"
-        in_time = offered.join(signed, "quote_id").where(f"sub_start BETWEEN created_at AND {latest}")
+        in_time = offered.join(signed, "quote_id").where(
+            f"sub_start BETWEEN created_at AND {latest}"
+        )
         days = "datediff(date(sub_start), date(created_at)) AS days_to_start"
         return in_time.selectExpr("quote_id", "agreement_id", "created_at", days)
 
@@ -48,10 +50,14 @@ def match_quotes(
         )
 
     renewals = quotes.where("origin_quote_id IS NOT NULL AND created_at IS NOT NULL")
-    made = agreements.selectExpr("origin_quote_id AS quote_id", "agreement_id", "sub_start").dropna()
+    made = agreements.selectExpr(
+        "origin_quote_id AS quote_id", "agreement_id", "sub_start"
+    ).dropna()
     arrivals = renewals.select("quote_id", "created_at").unionByName(made, allowMissingColumns=True)
     nothing = no_rows_like(arrivals)
-    start_tables(quotes.sparkSession, folder, arrivals=nothing, conversions=matches(*sides(nothing)))
+    start_tables(
+        quotes.sparkSession, folder, arrivals=nothing, conversions=matches(*sides(nothing))
+    )
     return exactly_once(arrivals, folder, update)
 
 

@@ -30,7 +30,9 @@ def on_days_of(landed: DataFrame, batch: DataFrame) -> DataFrame:
     first, after = span.first()
     if first is None:
         return landed.limit(0)
-    return landed.where(f"changed_at >= TIMESTAMP_NTZ '{first}' AND changed_at < TIMESTAMP_NTZ '{after}'")
+    return landed.where(
+        f"changed_at >= TIMESTAMP_NTZ '{first}' AND changed_at < TIMESTAMP_NTZ '{after}'"
+    )
 
 
 def land_changes(changes: DataFrame, folder: str) -> DataStreamWriter:

@@ -44,7 +44,9 @@ def exactly_once(
             update(store, batch)
             store.commit(batch=number)
 
-    return stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/_progress")
+    return stream.writeStream.foreachBatch(apply).option(
+        "checkpointLocation", f"{folder}/_progress"
+    )
 
 
 class Replay:
@@ -57,7 +59,7 @@ class Replay:
         self._folder = Folder(spark, scratch_folder(spark, "replay"))
 
     def stream(self, table: str) -> DataFrame:
-        """Split ``table`` into deliveries of about equal size and return the stream they will form."""
+        """Split ``table`` into deliveries of about equal size and return their stream."""
         rows = self._tables.raw(table)
         arrival = f"double({_ARRIVAL[table]})"
         shares = [n / self._deliveries for n in range(1, self._deliveries)]
@@ -80,7 +82,7 @@ class Replay:
 
 
 def start_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-    """Commit the starting content of a job's tables, unless the job has run in ``folder`` before."""
+    """Commit the starting content of a job's tables, unless it has run in ``folder`` before."""
     store = Store(spark, folder)
     if not store.version:
         run_together(spark, *(partial(store.write, name, rows) for name, rows in tables.items()))
@@ -89,5 +91,7 @@ def start_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
 
 def no_rows_like(stream: DataFrame) -> DataFrame:
     """An empty table with the columns of ``stream``."""
-    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stream.schema)
+    nulls = (
+        f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in stream.schema
+    )
     return stream.sparkSession.range(1).selectExpr(*nulls).limit(0)

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.functions.scope import ends_after, has_status, in_business_unit, in_scope, is_non_trial
+from termbook.functions.scope import (
+    ends_after,
+    has_status,
+    in_business_unit,
+    in_scope,
+    is_non_trial,
+)
 from termbook.plans.book import counted_lines
 from termbook.plans.report_lines import (
     with_account,
@@ -59,7 +65,7 @@ def filter_excluded_products(
 def filter_report_scope(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
-    """The agreement lines that pass all filters, before any missing owner or contact removes them."""
+    """The agreement lines that pass all filters, whether or not a link is missing."""
     tables = open_tables(spark, source)
     accounts = with_business_unit(tables.raw("customer_account"), tables.raw("business_unit"))
     lines = with_order_items(with_account(tables.raw("agreement"), accounts), tables["order_item"])

@@ -44,11 +44,13 @@ def measure_annualized(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
     """Each agreement line's value per year, in its billing currency."""
-    yearly = money.annualize("line_value", "term_months")
-    return _lines(open_tables(spark, source), settings).drop("fx").withColumn("annualized_doc", yearly)
+    lines = _lines(open_tables(spark, source), settings).drop("fx")
+    return lines.withColumn("annualized_doc", money.annualize("line_value", "term_months"))
 
 
-def measure_usd(spark: SparkSession, source: Source, settings: Settings = OPENING_2025) -> DataFrame:
+def measure_usd(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
     """Each agreement line's value in USD."""
     lines = _lines(open_tables(spark, source), settings).drop("term_months")
     return lines.withColumn("value_usd", money.to_usd("line_value", "fx"))
@@ -76,20 +78,26 @@ def effective_trial_flags(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def term_divisors(spark: SparkSession, source: Source, settings: Settings = OPENING_2025) -> DataFrame:
+def term_divisors(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
     """What each agreement's values are divided by: its term, or nothing if that is zero."""
     return _agreements(open_tables(spark, source), settings).selectExpr(
         "agreement_id", "term_months", "nullif(term_months, 0) AS divisor"
     )
 
 
-def applied_rates(spark: SparkSession, source: Source, settings: Settings = OPENING_2025) -> DataFrame:
+def applied_rates(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
     """The exchange rate that each agreement gets."""
-    return _agreements(open_tables(spark, source), settings).select("agreement_id", "currency", "fx")
+    return _agreements(open_tables(spark, source), settings).select(
+        "agreement_id", "currency", "fx"
+    )
 
 
 def exclusive_ends(spark: SparkSession, source: Source) -> DataFrame:
-    """The time up to which each term is measured: a day after its end, so that the end day counts."""
+    """The time up to which each term is measured: a day after its end, which thus counts."""
     return open_tables(spark, source)["agreement"].select(
         "agreement_id", "sub_end", dates.next_day("sub_end").alias("exclusive_end")
     )
@@ -98,7 +106,9 @@ def exclusive_ends(spark: SparkSession, source: Source) -> DataFrame:
 def months_from_start_to_end(spark: SparkSession, source: Source) -> DataFrame:
     """The unrounded calendar months between each agreement's two dates."""
     months = dates.months_between("sub_end", "sub_start").alias("months")
-    return open_tables(spark, source)["agreement"].select("agreement_id", "sub_start", "sub_end", months)
+    return open_tables(spark, source)["agreement"].select(
+        "agreement_id", "sub_start", "sub_end", months
+    )
 
 
 def rounded_line_values(spark: SparkSession, source: Source) -> DataFrame:
@@ -117,7 +127,7 @@ def implied_prices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def run_clock(spark: SparkSession, source: Source, settings: Settings = OPENING_2025) -> DataFrame:
-    """Each agreement's end against the one run time, with the stamp that names the run's outputs."""
+    """Each agreement's end against the one run time, with the stamp that names its outputs."""
     return open_tables(spark, source)["agreement"].select(
         "agreement_id",
         "sub_end",

@@ -60,12 +60,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, to spread rows before a step that expands them."""
+    """The session's number of shuffle partitions, to spread rows before expanding them."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions at once, so that small ones do not leave the cluster idle."""
+    """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

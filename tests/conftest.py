@@ -15,7 +15,11 @@ from tests.support import write_tables
 
 # Each example is a whole batch of rows and takes a Spark query.
 settings.register_profile(
-    "spark", max_examples=10, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    "spark",
+    max_examples=10,
+    deadline=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 settings.load_profile("spark")
 
@@ -28,8 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             **local_config(),
             # Tests run much generated code once, which the optimizing compiler only slows down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            f" -Dderby.system.home={home}",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"
+            f" -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             # Clocks here skip midnight once a year, which exposes any use of the session's zone.
             "spark.sql.session.timeZone": "America/Santiago",

@@ -30,7 +30,18 @@ NAMES = [
     "#Elm \U0001f333",
     " ",
 ]
-EMAILS = ["a@b.example", " A@B.example ", "a@b", "a@.b", "a@b.", "a@..b", "@b.c", "a b@c.d", "a@b@c.d", "  "]
+EMAILS = [
+    "a@b.example",
+    " A@B.example ",
+    "a@b",
+    "a@.b",
+    "a@b.",
+    "a@..b",
+    "@b.c",
+    "a b@c.d",
+    "a@b@c.d",
+    "  ",
+]
 STARTS = [
     "2022-01-31",
     "2023-01-01",
@@ -44,7 +55,9 @@ STARTS = [
     "2025-02-01",
 ]
 TERM_DAYS = [-40, -1, 0, 0.55, 30, 181, 364, 364, 365, 365, 366, 366.75, 730, 730, 1095]
-AMOUNTS = ["0", "-2.345", "-0.004", "0.005", "100", "100", "250.5", "1200", "1200.0101", "9999999.9999"]
+AMOUNTS = [
+    "0", "-2.345", "-0.004", "0.005", "100", "100", "250.5", "1200", "1200.0101", "9999999.9999"
+]
 STATUSES = ["Active"] * 8 + ["Expired", "Expired", "Cancelled", "Suspended", "active"]
 CHANGE_TIMES = [
     "2024-12-31 23:00:00",
@@ -201,7 +214,9 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         "sales_position": numbered("position_id", positions),
         "contact": numbered("contact_id", with_copies(contact_rows)),
         "product": numbered("product_id", product_rows),
-        "sales_order": [{"order_id": n, "order_type": text("New", "Renewal")} for n in range(orders - 9)],
+        "sales_order": [
+            {"order_id": n, "order_type": text("New", "Renewal")} for n in range(orders - 9)
+        ],
         "order_item": numbered("order_item_id", with_copies(order_lines)),
         "sales_quote": numbered("quote_id", quote_rows),
         "quote_item": numbered("quote_item_id", with_copies(quote_lines)),

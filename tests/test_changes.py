@@ -19,7 +19,9 @@ def batches(spark, tmp_path):
     """The messy feed, shuffled and dealt into three batches."""
     changes = messy_tables()["agreement_change"]
     random.Random(1).shuffle(changes)
-    folders = [write_tables(tmp_path / f"batch{n}", {"agreement_change": changes[n::3]}) for n in range(3)]
+    folders = [
+        write_tables(tmp_path / f"batch{n}", {"agreement_change": changes[n::3]}) for n in range(3)
+    ]
     return [open_tables(spark, folder)["agreement_change"] for folder in folders]
 
 
@@ -47,7 +49,9 @@ def test_merging_ignores_order_repeats_and_interruptions(spark, messy, batches,
     assert_matches_definition(merged.toArrow(), "agreement_upsert", messy)
 
 
-def test_refreshing_ignores_order_repeats_and_interruptions(spark, messy, batches, tmp_path, monkeypatch):
+def test_refreshing_ignores_order_repeats_and_interruptions(
+    spark, messy, batches, tmp_path, monkeypatch
+):
     monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     tables, folder = open_tables(spark, messy), tmp_path / "store"
     reports.start_report(Store(spark, folder), tables, OPENING_2025)
@@ -60,7 +64,9 @@ def test_refreshing_ignores_order_repeats_and_interruptions(spark, messy, batche
         reports.refresh_report(Store(spark, folder), batch, tables, OPENING_2025)
 
     store = Store(spark, folder)
-    assert_matches_definition(store.read(reports.REPORT).toArrow(), "report_incremental_refresh", messy)
+    assert_matches_definition(
+        store.read(reports.REPORT).toArrow(), "report_incremental_refresh", messy
+    )
     assert spark.read.parquet(store.paths(reports.REPORT)[-1]).isEmpty()
 
 
@@ -68,11 +74,23 @@ def test_a_refresh_writes_only_the_rows_that_a_change_touches(spark, messy, tmp_
     tables, store = open_tables(spark, messy), Store(spark, tmp_path / "store")
     reports.start_report(store, tables, OPENING_2025)
     reported = {row["agreement_key"] for row in rows_of(store.read(reports.REPORT))}
-    old = next(a for a in messy_tables()["agreement"] if f"{a['agreement_num']}:{a['revision']}" in reported)
-    stamps = {"change_id": 1, "change_type": "U", "changed_at": "2025-01-05", "received_at": "2025-01-05"}
-    feed = write_tables(tmp_path / "feed", {"agreement_change": [{**old, **stamps, "revision": 99}]})
-
-    reports.refresh_report(store, open_tables(spark, feed)["agreement_change"], tables, OPENING_2025)
-
-    written = {row["agreement_key"] for row in rows_of(spark.read.parquet(store.paths(reports.REPORT)[-1]))}
+    old = next(
+        a
+        for a in messy_tables()["agreement"]
+        if f"{a['agreement_num']}:{a['revision']}" in reported
+    )
+    stamps = {
+        "change_id": 1, "change_type": "U", "changed_at": "2025-01-05", "received_at": "2025-01-05"
+    }
+    feed = write_tables(
+        tmp_path / "feed", {"agreement_change": [{**old, **stamps, "revision": 99}]}
+    )
+
+    reports.refresh_report(
+        store, open_tables(spark, feed)["agreement_change"], tables, OPENING_2025
+    )
+
+    written = {
+        row["agreement_key"] for row in rows_of(spark.read.parquet(store.paths(reports.REPORT)[-1]))
+    }
     assert written == {f"{old['agreement_num']}:{revision}" for revision in (old["revision"], 99)}

@@ -18,17 +18,35 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_publish_and_open(messy, tmp_path, capsys):
-    secret, lookup, bundles = tmp_path / "secret", tmp_path / "lookup.csv", str(tmp_path / "bundles")
+    secret, lookup, bundles = tmp_path / "secret", tmp_path / "lookup.csv", str(
+        tmp_path / "bundles"
+    )
     secret.write_text(secrets.token_hex() + "\n")
     lookup.write_text("code,rank\nP146,1\n")
     protection = ["--secret-file", str(secret)]
 
-    main(["publish", "--extracts", messy, "--lookup", str(lookup), "--output", bundles, *protection, *OPENING])
-    assert list(json.loads(capsys.readouterr().out)) == ["Product Level", "Agreement Level", "Mapping"]
+    main(
+        [
+            "publish",
+            "--extracts",
+            messy,
+            "--lookup",
+            str(lookup),
+            "--output",
+            bundles,
+            *protection,
+            *OPENING,
+        ]
+    )
+    assert list(json.loads(capsys.readouterr().out)) == [
+        "Product Level", "Agreement Level", "Mapping"
+    ]
 
     bundle = ["open", bundles, "20250101_agreements"]
     main([*bundle, "Agreement Level", *protection, "--save", str(tmp_path / "plain")])
-    assert len(pq.read_table(tmp_path / "plain")) == len(defined_result("report_agreement_level", messy))
+    assert len(pq.read_table(tmp_path / "plain")) == len(
+        defined_result("report_agreement_level", messy)
+    )
     main([*bundle, "Mapping", *protection])
     assert "P146" in capsys.readouterr().out
 

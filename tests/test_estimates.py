@@ -66,6 +66,8 @@ def test_similar_accounts_get_their_best_peer(spark, data_dir):
     best = {one: max(similarity(one, other) for other in held if other != one) for one in held}
     rows = rows_of(similar_accounts(spark, data_dir / "sf0.01"))
     for row in rows:
-        assert row["similarity"] == pytest.approx(similarity(row["account_id"], row["peer_account_id"]))
+        assert row["similarity"] == pytest.approx(
+            similarity(row["account_id"], row["peer_account_id"])
+        )
     exact = [row for row in rows if row["similarity"] == pytest.approx(best[row["account_id"]])]
     assert len(exact) >= 0.95 * sum(value >= 0.5 for value in best.values()) > 0

@@ -46,7 +46,9 @@ def exact_term(start: datetime, end: datetime) -> Decimal:
 
 
 def decimals(limit: int, places: int) -> st.SearchStrategy[Decimal]:
-    return st.integers(-limit * 10**places, limit * 10**places).map(lambda n: Decimal(n).scaleb(-places))
+    return st.integers(-limit * 10**places, limit * 10**places).map(
+        lambda n: Decimal(n).scaleb(-places)
+    )
 
 
 def batches(*columns: st.SearchStrategy) -> st.SearchStrategy[list[tuple]]:
@@ -74,7 +76,9 @@ def batches(*columns: st.SearchStrategy) -> st.SearchStrategy[list[tuple]]:
 )
 def test_term_months_examples(spark, start, end, months):
     row = (datetime.fromisoformat(start), end and datetime.fromisoformat(end))
-    assert evaluate(spark, dates.term_months("s", "e"), [row], s=TIME, e=TIME) == [months and Decimal(months)]
+    assert evaluate(spark, dates.term_months("s", "e"), [row], s=TIME, e=TIME) == [
+        months and Decimal(months)
+    ]
 
 
 @given(batches(*[st.datetimes(datetime(1900, 1, 1), datetime(2200, 1, 1))] * 2))
@@ -87,7 +91,8 @@ def test_term_months_is_exact(spark, rows):
 def test_annualize_is_rounded_once(spark, rows):
     types = {"v": MONEY, "m": pa.decimal128(5, 1), "fx": pa.decimal128(9, 6)}
     assert evaluate(spark, money.annualize("v", "m", "fx"), rows, **types) == [
-        rounded(Fraction(v) * Fraction(fx) * 12 / Fraction(m), 2) if m else None for v, m, fx in rows
+        rounded(Fraction(v) * Fraction(fx) * 12 / Fraction(m), 2) if m else None
+        for v, m, fx in rows
     ]
 
 
@@ -134,23 +139,34 @@ def test_agreement_key_keeps_its_colon(spark):
 
 
 def test_amounts_and_dates_are_written_as_readers_expect(spark):
-    amounts = [(Decimal(v),) for v in ("2.5", "-1234.5", "0", "-0.4", "99999999999999.4999")] + [(None,)]
+    amounts = [
+        (Decimal(v),) for v in ("2.5", "-1234.5", "0", "-0.4", "99999999999999.4999")
+    ] + [(None,)]
     written = evaluate(spark, text.display_amount("v"), amounts, v=MONEY)
     assert written == ["3", "-1,235", "-", "0", "99,999,999,999,999", None]
     times = [(datetime(2024, 3, 5, 23, 59),), (datetime(2100, 9, 30),), (None,)]
-    assert evaluate(spark, text.display_date("t"), times, t=TIME) == ["05-Mar-24", "30-Sep-00", None]
+    assert evaluate(spark, text.display_date("t"), times, t=TIME) == [
+        "05-Mar-24", "30-Sep-00", None
+    ]
 
 
 @given(batches(st.text("aé@. \n", max_size=7)))
 def test_usable_email(spark, rows):
     def is_usable(email: str) -> bool:
         before, _, after = email.strip(" ").partition("@")
-        return bool(before) and " " not in before + after and "@" not in after and "." in after[1:-1]
+        is_clean = " " not in before + after and "@" not in after
+        return bool(before) and is_clean and "." in after[1:-1]
 
     rows = [*rows, (" a@b.c ",), ("a@...",)]
-    assert evaluate(spark, text.is_usable_email("e"), rows, e=pa.string()) == [is_usable(*r) for r in rows]
+    assert evaluate(spark, text.is_usable_email("e"), rows, e=pa.string()) == [
+        is_usable(*r) for r in rows
+    ]
 
 
 def test_any_text_survives_as_a_sql_literal(spark):
-    values = ["it's", "back\\slash\\", "\\u0041 \\% \\n", "${spark.app.name}", "two\nlines", "'; --", ""]
-    assert list(spark.range(1).select(*(F.expr(text.sql_text(v)) for v in values)).first()) == values
+    values = [
+        "it's", "back\\slash\\", "\\u0041 \\% \\n", "${spark.app.name}", "two\nlines", "'; --", ""
+    ]
+    assert list(
+        spark.range(1).select(*(F.expr(text.sql_text(v)) for v in values)).first()
+    ) == values

@@ -46,7 +46,9 @@ def test_duplicates_merge_and_their_agreements_follow(spark, tmp_path):
         (4, None, None, None, None, None, None, None),
     ]
     store = Store(spark, output)
-    assert dict(store.read("account_map").collect()) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 8}
+    assert dict(store.read("account_map").collect()) == {
+        1: 1, 2: 1, 3: 1, 4: 1, 5: 5, 6: 6, 7: 7, 8: 8
+    }
     assert dict(store.read("contact_map").collect()) == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7}
 
     accounts = {row["account_id"]: row for row in rows_of(store.read("customer_account"))}

@@ -44,9 +44,10 @@ def test_renewal_likelihood_ranks_last_years_outcomes_without_seeing_them(spark,
     rows = rows_of(renewal_likelihood(spark, sample, model_path=str(tmp_path / "model")))
     assert PipelineModel.load(str(tmp_path / "model")).stages
 
-    outcomes = {r["agreement_id"]: r["outcome"] for r in defined("renewal_outcomes", sample)}
+    outcomes = defined("renewal_outcomes", sample)
+    labels = {row["agreement_id"]: row["outcome"] == "renewed" for row in outcomes}
     expected = {
-        r["agreement_id"]: outcomes.get(r["agreement_id"]) and outcomes[r["agreement_id"]] == "renewed"
+        r["agreement_id"]: labels.get(r["agreement_id"])
         for r in defined("agreement_book", sample)
         if r["end_date"] and r["end_date"] >= date(2024, 1, 1)
     }
@@ -57,13 +58,17 @@ def test_renewal_likelihood_ranks_last_years_outcomes_without_seeing_them(spark,
     lost = np.array([row["probability"] for row in rows if row["renewed"] is False])
     area_under_curve = (renewed[:, None] > lost).mean()
     assert area_under_curve >= 0.65
-    assert mean([*renewed, *lost]) == pytest.approx(len(renewed) / (len(renewed) + len(lost)), abs=0.1)
+    assert mean([*renewed, *lost]) == pytest.approx(
+        len(renewed) / (len(renewed) + len(lost)), abs=0.1
+    )
 
     tables = open_tables(spark, sample)
     learned_from = tables["agreement"].where("date(sub_end) < DATE '2024-01-01'")
     older_quotes = tables["sales_quote"].join(learned_from, "origin_quote_id", "semi")
     all_expired = tables["agreement"].replace("Active", "Expired", "status")
-    blind = renewal_likelihood(spark, tables.replacing(sales_quote=older_quotes, agreement=all_expired))
+    blind = renewal_likelihood(
+        spark, tables.replacing(sales_quote=older_quotes, agreement=all_expired)
+    )
     scores = {row["agreement_id"]: row["probability"] for row in rows_of(blind)}
     assert scores == pytest.approx({row["agreement_id"]: row["probability"] for row in rows})
 
@@ -71,19 +76,27 @@ def test_renewal_likelihood_ranks_last_years_outcomes_without_seeing_them(spark,
 def test_renewal_value_estimate_beats_an_unchanged_value_without_seeing_live_quotes(spark, sample):
     rows = rows_of(renewal_value_estimate(spark, sample))
     copied = ("agreement_id", "annualized_usd", "annualized_renewal_usd")
-    live = [r for r in defined("renewal_book", sample) if r["live"] and (r["annualized_usd"] or 0) > 0]
-    assert_same_rows(*([{name: row[name] for name in copied} for row in side] for side in (rows, live)))
+    live = [
+        r for r in defined("renewal_book", sample) if r["live"] and (r["annualized_usd"] or 0) > 0
+    ]
+    assert_same_rows(
+        *([{name: row[name] for name in copied} for row in side] for side in (rows, live))
+    )
     assert all(0 < row["estimate_usd"] < float("inf") for row in rows)
 
     def median_error(prediction: str) -> float:
         quoted = (row for row in rows if (row["annualized_renewal_usd"] or 0) > 0)
-        return median(abs(float(r[prediction]) / float(r["annualized_renewal_usd"]) - 1) for r in quoted)
+        return median(
+            abs(float(r[prediction]) / float(r["annualized_renewal_usd"]) - 1) for r in quoted
+        )
 
     assert median_error("estimate_usd") < median_error("annualized_usd")
 
     tables = open_tables(spark, sample)
     ids = F.col("agreement_id").isin([row["agreement_id"] for row in rows])
-    other_quotes = tables["sales_quote"].join(tables["agreement"].where(ids), "origin_quote_id", "anti")
+    other_quotes = tables["sales_quote"].join(
+        tables["agreement"].where(ids), "origin_quote_id", "anti"
+    )
     blind = rows_of(renewal_value_estimate(spark, tables.replacing(sales_quote=other_quotes)))
     assert_same_rows(blind, [{**row, "annualized_renewal_usd": None} for row in rows])
 
@@ -92,14 +105,18 @@ def test_recommendations_foresee_added_products_better_than_popularity(spark, sa
     baskets = baskets_in(sample)
     holders = Counter(product for basket in baskets.values() for product in basket)
     offers = defaultdict(list)
-    for row in sorted(rows_of(product_recommendations(spark, sample)), key=lambda r: r["offer_rank"]):
+    for row in sorted(
+        rows_of(product_recommendations(spark, sample)), key=lambda r: r["offer_rank"]
+    ):
         offers[row["account_id"]].append(row)
 
     assert offers.keys() == baskets.keys()
     for account, rows in offers.items():
         assert [row["offer_rank"] for row in rows] == list(range(1, 11))
         assert len({row["product_id"] for row in rows} & (holders.keys() - baskets[account])) == 10
-        assert [row["score"] for row in rows] == sorted((row["score"] for row in rows), reverse=True)
+        assert [row["score"] for row in rows] == sorted(
+            (row["score"] for row in rows), reverse=True
+        )
 
     accounts = {row["agreement_id"]: row["account_id"] for row in defined("agreement_book", sample)}
     added = {
@@ -161,7 +178,9 @@ def test_forecast_beats_repeating_the_last_value(spark, sample):
     series = defaultdict(int)
     for row in defined("revenue_by_month", sample):
         series[row["bu_name"], row["month_start"]] = row["recurring_usd"]
-    assert sorted(map(repr, ((r["origin_month"], r["bu_name"], r["month_start"]) for r in rows))) == sorted(
+    assert sorted(
+        map(repr, ((r["origin_month"], r["bu_name"], r["month_start"]) for r in rows))
+    ) == sorted(
         repr((origin, unit, months_after(origin, ahead)))
         for origin in (date(2024, 1, 1), date(2025, 1, 1))
         for unit in {unit for unit, month in series if month <= origin}
@@ -172,7 +191,9 @@ def test_forecast_beats_repeating_the_last_value(spark, sample):
     assert all(row["actual_usd"] is None for row in rows if row not in trial)
     assert all(row["actual_usd"] == series[row["bu_name"], row["month_start"]] for row in trial)
     error = sum(abs(row["forecast_usd"] - float(row["actual_usd"])) for row in trial)
-    naive = sum(abs(series[row["bu_name"], row["origin_month"]] - row["actual_usd"]) for row in trial)
+    naive = sum(
+        abs(series[row["bu_name"], row["origin_month"]] - row["actual_usd"]) for row in trial
+    )
     assert error < naive
 
 
@@ -204,12 +225,18 @@ def test_price_advice_finds_the_best_rise_of_a_known_demand_curve(spark, tmp_pat
             terms.append((past + n, "Active", "2025-01-01", "2025-12-31"))
         for key, status, start, end in terms:
             ids = {"agreement_id": key, "order_id": key, "origin_quote_id": key}
-            tables["agreement"].append({**ids, "status": status, "sub_start": start, "sub_end": end})
-            tables["order_item"].append({"order_item_id": key, "order_id": key, "unit_price": 1000, **seat})
+            tables["agreement"].append(
+                {**ids, "status": status, "sub_start": start, "sub_end": end}
+            )
+            tables["order_item"].append(
+                {"order_item_id": key, "order_id": key, "unit_price": 1000, **seat}
+            )
         offered = {"renewal_start": "2025-01-01", "renewal_end": "2025-12-31"}
         tables["sales_quote"].append({"quote_id": past + n, "origin_quote_id": n, **offered})
         price = round(1000 * (1 + rise))
-        tables["quote_item"].append({"quote_item_id": n, "quote_id": past + n, "unit_price": price, **seat})
+        tables["quote_item"].append(
+            {"quote_item_id": n, "quote_id": past + n, "unit_price": price, **seat}
+        )
 
     rows = rows_of(renewal_price_advice(spark, write_tables(tmp_path, tables)))
 

@@ -36,7 +36,9 @@ def test_block_functions_equal_window_functions(spark, per):
 
     got = ordering.with_row_number(blocks.where("amount != 2"), "number", per)
     got = ordering.with_running_sum(got, "so_far", "amount", per, total="whole")
-    got = ordering.with_next(ordering.with_previous(got, "before", "label", per), "after", "label", per)
+    got = ordering.with_next(
+        ordering.with_previous(got, "before", "label", per), "after", "label", per
+    )
     group = "PARTITION BY key" if per else ""
     window = f"OVER ({group} ORDER BY label DESC NULLS LAST, id)"
     expected = rows.where("amount != 2").selectExpr(
@@ -73,11 +75,16 @@ def test_slicing_hot_keys_does_not_change_a_left_join(spark, monkeypatch):
 
 def test_stacked_ranges_equal_sums_at_every_point(spark):
     draw = random.Random(1)
-    ranges = [(draw.choice(["a", None]), *sorted(draw.sample(range(30), 2)), draw.randint(-5, 5)) for _ in range(40)]
+    ranges = [
+        (draw.choice(["a", None]), *sorted(draw.sample(range(30), 2)), draw.randint(-5, 5))
+        for _ in range(40)
+    ]
     steps = stack_ranges(
         spark.createDataFrame(ranges, "key string, start int, stop int, v int"), ["key"], total="v"
     )
-    got = {(row.key, row.point): row.total for row in at_each_point(steps, "point", last=35).collect()}
+    got = {
+        (row.key, row.point): row.total for row in at_each_point(steps, "point", last=35).collect()
+    }
     assert got == {
         (key, point): sum(v for k, start, stop, v in ranges if k == key and start <= point < stop)
         for key in ("a", None)
@@ -114,7 +121,9 @@ def test_roots_equal_walking_up(spark, parents):
 
 def test_components_of_a_long_chain_and_a_hot_key(spark):
     chain = random.Random(1).sample(range(300), 300)
-    members = [(node, f"link {place + side}") for place, node in enumerate(chain) for side in (0, 1)]
+    members = [
+        (node, f"link {place + side}") for place, node in enumerate(chain) for side in (0, 1)
+    ]
     members += [(node, "hot") for node in range(1000, 1500)] * 2
     members += [(2000, None), (2001, None), (2002, "alone"), (2002, "alone")]
     edges = link_by_shared_key(spark.createDataFrame(members, "node long, key string"))
@@ -134,11 +143,18 @@ def test_one_edit_pairs_equal_comparing_all_texts(spark):
 
     short = ["".join(word) for size in range(1, 5) for word in product("ab\U00020000", repeat=size)]
     long = "".join(random.Random(1).choices("abc", k=5000))
-    texts = [(0, text) for text in (*short, long, long[:-1] + "z", long[:2500] + long[2501:], "zz" + long)]
+    texts = [
+        (0, text)
+        for text in (*short, long, long[:-1] + "z", long[:2500] + long[2501:], "zz" + long)
+    ]
     texts += [(1, "ab"), (1, "ba")]
-    rows = spark.createDataFrame([(n, *t) for n, t in enumerate(texts)], "text_id long, block int, text string")
+    rows = spark.createDataFrame(
+        [(n, *t) for n, t in enumerate(texts)], "text_id long, block int, text string"
+    )
     assert tuples(one_edit_apart(rows)) == [
-        (i, j) for (i, a), (j, b) in combinations(enumerate(texts), 2) if a[0] == b[0] and is_one_edit(a[1], b[1])
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(texts), 2)
+        if a[0] == b[0] and is_one_edit(a[1], b[1])
     ]
 
 
@@ -160,21 +176,29 @@ def test_pair_counts_equal_counting_all_pairs(spark, min_count):
     holders = Counter(item for basket in contents for item in basket)
     pairs = Counter(pair for basket in contents for pair in permutations(basket, 2))
     counted = pair_counts(holdings_of(spark, contents), min_count)
-    assert tuples(counted.select("product_id", "other_product_id", "both_count", "holders", "other_holders")) == sorted(
-        (a, b, count, holders[a], holders[b]) for (a, b), count in pairs.items() if count >= min_count
+    assert tuples(
+        counted.select("product_id", "other_product_id", "both_count", "holders", "other_holders")
+    ) == sorted(
+        (a, b, count, holders[a], holders[b])
+        for (a, b), count in pairs.items()
+        if count >= min_count
     )
 
 
 def test_frequent_sets_equal_counting_all_subsets(spark):
     contents = random_baskets()
-    subsets = Counter(s for basket in contents for size in (2, 3) for s in combinations(basket, size))
+    subsets = Counter(
+        s for basket in contents for size in (2, 3) for s in combinations(basket, size)
+    )
     expected = sorted((list(subset), count) for subset, count in subsets.items() if count >= 3)
     assert tuples(frequent_sets(holdings_of(spark, contents), min_count=3, max_size=3)) == expected
 
 
 def test_nearest_baskets_are_true_pairs_and_nearly_always_the_best(spark):
     draw = random.Random(1)
-    contents = [set(draw.sample(range(14), draw.randint(3, 8))) for _ in range(150)] + [{0, 1, 2}] * 100
+    contents = [
+        set(draw.sample(range(14), draw.randint(3, 8))) for _ in range(150)
+    ] + [{0, 1, 2}] * 100
     for size in (9, 12, 30, 150) * 15:
         pool = draw.sample(range(100, 2000), 2 * size)
         shift = draw.randint(1, size // 3)
@@ -185,7 +209,9 @@ def test_nearest_baskets_are_true_pairs_and_nearly_always_the_best(spark):
         return len(contents[one] & contents[other]) / len(contents[one] | contents[other])
 
     accounts = range(len(contents))
-    best = {one: max(similarity(one, other) for other in accounts if other != one) for one in accounts}
+    best = {
+        one: max(similarity(one, other) for other in accounts if other != one) for one in accounts
+    }
     found = {}
     for one, peer, value in tuples(nearest_baskets(baskets(holdings_of(spark, contents)))):
         assert one != peer and one not in found and value == similarity(one, peer) >= 0.5

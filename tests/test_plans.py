@@ -34,13 +34,17 @@ def scans_of(spark, result, table: str) -> list[str]:
 def test_report_filters_reach_the_scans(spark, messy):
     report = report_agreement_level(spark, messy)
     pushed = {
-        "agreement": ["EqualTo(status,Active)", "GreaterThan(sub_end,2025-01-01", "IsNull(trial_flag)"],
+        "agreement": [
+            "EqualTo(status,Active)", "GreaterThan(sub_end,2025-01-01", "IsNull(trial_flag)"
+        ],
         "business_unit": ["EqualTo(bu_name,United Kingdom)"],
         "product": ["Not(In(product_code"],
     }
     for table, filters in pushed.items():
         scans = scans_of(spark, report, table)
-        assert scans and all(wanted in scan.split("PushedFilters")[1] for scan in scans for wanted in filters)
+        assert scans and all(
+            wanted in scan.split("PushedFilters")[1] for scan in scans for wanted in filters
+        )
 
 
 def test_the_book_reads_only_the_tables_and_columns_it_needs(spark, messy):
@@ -53,7 +57,9 @@ def test_the_book_reads_only_the_tables_and_columns_it_needs(spark, messy):
 
 def test_jobs_on_shared_tables_read_the_order_lines_once(spark, messy):
     tables, jobs = open_tables(spark, messy).sharing(), all_jobs()
-    for first, second in (("agreement_book", "revenue_rollup"), ("product_holdings", "product_mix_cube")):
+    for first, second in (
+        ("agreement_book", "revenue_rollup"), ("product_holdings", "product_mix_cube")
+    ):
         kept = set(jobs[first](spark, tables).inputFiles())
         result = jobs[second](spark, tables)
         assert kept <= set(result.inputFiles()) and not scans_of(spark, result, "order_item")

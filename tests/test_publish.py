@@ -60,7 +60,9 @@ def test_a_bundle_holds_both_reports_and_the_lookup_and_nothing_readable(spark,
 @pytest.mark.parametrize("protected", [True, False])
 def test_sheets_keep_their_row_order_across_files(spark, tmp_path, protected):
     secret = secrets.token_hex() if protected else None
-    growing = spark.range(0, 600, numPartitions=12).selectExpr("-id AS n", "repeat('x', int(id)) AS pad")
+    growing = spark.range(0, 600, numPartitions=12).selectExpr(
+        "-id AS n", "repeat('x', int(id)) AS pad"
+    )
     write_bundle(spark, {"Sheet": growing}, tmp_path, "b", secret)
     rows = rows_of(Bundle(spark, tmp_path, "b", secret).read("Sheet", in_order=True))
     assert [row["n"] for row in rows] == list(range(0, -600, -1))
@@ -94,7 +96,9 @@ def test_the_rehearsal_shows_only_complete_bundles(spark, messy):
     assert len(found) == 15
     for sheet, definition in SHEETS.items():
         january = defined_result(definition, messy).num_rows
-        assert [found.get((attempt, JANUARY, sheet)) for attempt in (1, 2, 3)] == [None, january, january]
+        assert [found.get((attempt, JANUARY, sheet)) for attempt in (1, 2, 3)] == [
+            None, january, january
+        ]
         (december,) = {found[attempt, "20241201_agreements", sheet] for attempt in (1, 2, 3)}
         assert december > january or sheet == LOOKUP_SHEET
 
@@ -105,7 +109,9 @@ def test_a_lasting_export_is_never_sealed_with_a_secret_nobody_knows(spark, mess
 
 
 def test_each_unit_gets_a_folder_with_only_its_rows(spark, messy, tmp_path):
-    units = {row["bu_name"] for row in rows_of(report_all_units(spark, messy, output=str(tmp_path)))}
+    units = {
+        row["bu_name"] for row in rows_of(report_all_units(spark, messy, output=str(tmp_path)))
+    }
     folders = list((tmp_path / "20250101_units").rglob("unit=*"))
     contents = [set(pq.read_table(folder)["bu_name"].to_pylist()) for folder in folders]
     assert sorted(contents, key=repr) == sorted(({unit} for unit in units), key=repr)
@@ -119,7 +125,9 @@ def test_repeating_a_run_date_replaces_only_that_date(spark, messy, tmp_path):
     fewer = tables.replacing(agreement=tables["agreement"].where("currency = 'GBP'"))
     record_runs(store, tables, OPENING_2025, [kept, changed, emptied])
     record_runs(store, fewer, OPENING_2025, [changed])
-    record_runs(store, tables.replacing(agreement=tables["agreement"].limit(0)), OPENING_2025, [emptied])
+    record_runs(
+        store, tables.replacing(agreement=tables["agreement"].limit(0)), OPENING_2025, [emptied]
+    )
 
     expected = [
         {**row, "run_date": day}
@@ -132,8 +140,13 @@ def test_repeating_a_run_date_replaces_only_that_date(spark, messy, tmp_path):
 def test_profile_pages_hold_the_agreements_of_the_json_profiles(spark, messy, tmp_path):
     customer_profiles(spark, messy, output=str(tmp_path))
     (folder,) = Store(spark, tmp_path).paths("profiles")
-    lines = (line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines())
-    whole = {d["account_id"]: [a["agreement_id"] for a in d["agreements"]] for d in map(json.loads, lines)}
+    lines = (
+        line for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()
+    )
+    whole = {
+        d["account_id"]: [a["agreement_id"] for a in d["agreements"]]
+        for d in map(json.loads, lines)
+    }
 
     paged = {account: [] for account in whole}
     for page in rows_of(customer_profile_pages(spark, messy, page_size=4).orderBy("page_no")):

@@ -52,12 +52,19 @@ CASES = {
     "one day": ({"sub_start": "2024-03-10", "sub_end": "2024-03-10"}, ["- 1000 - - - 1280 - - -"]),
     "reversed": ({"sub_start": "2025-02-01"}, ["-1200 1000 -12000 - - 1280 -15360 - -"]),
     "unknown currency": ({"currency": "CHF"}, ["100 1000 1000 - - 1000 1000 - -"]),
-    "half cent": ({"lines": [{**LINE, "extended_price": "-2.345"}]}, ["100 -2.35 -2.35 - - -3 -3 - -"]),
+    "half cent": (
+        {"lines": [{**LINE, "extended_price": "-2.345"}]}, ["100 -2.35 -2.35 - - -3 -3 - -"]
+    ),
     "quoted": ({"quotes": [TWO_YEARS]}, ["100 1000 1000 2400 1200 1280 1280 3072 1536"]),
-    "two equal quotes": ({"quotes": [TWO_YEARS] * 2}, ["100 2000 2000 4800 2400 2560 2560 6144 3072"]),
+    "two equal quotes": (
+        {"quotes": [TWO_YEARS] * 2}, ["100 2000 2000 4800 2400 2560 2560 6144 3072"]
+    ),
     "two renewal periods": (
         {"quotes": [TWO_YEARS, {**TWO_YEARS, "renewal_end": "2025-12-31"}]},
-        ["100 1000 1000 2400 1200 1280 1280 3072 1536", "100 1000 1000 2400 2400 1280 1280 3072 3072"],
+        [
+            "100 1000 1000 2400 1200 1280 1280 3072 1536",
+            "100 1000 1000 2400 2400 1280 1280 3072 3072",
+        ],
     ),
     "product twice": (
         {"lines": [LINE, {**LINE, "extended_price": 500}], "quotes": [TWO_YEARS]},
@@ -67,7 +74,9 @@ CASES = {
         {"quotes": [{**TWO_YEARS, "product_id": 2}]},
         ["100 1000 1000 - - 1280 1280 - -"],
     ),
-    "two products": ({"lines": [LINE, {**LINE, "product_id": 2}]}, ["100 2000 2000 - - 2560 2560 - -"]),
+    "two products": (
+        {"lines": [LINE, {**LINE, "product_id": 2}]}, ["100 2000 2000 - - 2560 2560 - -"]
+    ),
     "uncounted lines": (
         {"lines": [LINE, {**LINE, "product_id": 3}, {**LINE, "product_id": 4}]},
         ["100 1000 1000 - - 1280 1280 - -"],
@@ -88,12 +97,19 @@ CASES = {
 def cases(tmp_path_factory) -> str:
     """Tables with one agreement per case, numbered with the name of the case."""
     tables = {
-        "business_unit": [{"bu_id": 1, "bu_name": "United Kingdom"}, {"bu_id": 2, "bu_name": "Alpine"}],
+        "business_unit": [
+            {"bu_id": 1, "bu_name": "United Kingdom"}, {"bu_id": 2, "bu_name": "Alpine"}
+        ],
         "customer_account": [{"account_id": n, "bu_id": n, "position_id": 1} for n in (1, 2)],
         "sales_position": [{"position_id": 1, "employee_id": 1}],
         "contact": [{"contact_id": 1, "person_id": 1}],
-        "product": [{"product_id": n, "product_code": f"P{n}" if n < 4 else None} for n in range(1, 5)],
-        **{name: [] for name in ("agreement", "sales_order", "order_item", "sales_quote", "quote_item")},
+        "product": [
+            {"product_id": n, "product_code": f"P{n}" if n < 4 else None} for n in range(1, 5)
+        ],
+        **{
+            name: []
+            for name in ("agreement", "sales_order", "order_item", "sales_quote", "quote_item")
+        },
     }
 
     def add(table: str, id_column: str, **values: object) -> int:

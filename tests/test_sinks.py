@@ -33,7 +33,9 @@ amounts = st.none() | st.integers(1 - 10**18, 10**18 - 1).map(lambda n: Decimal(
 awkward_rows = st.lists(
     st.tuples(texts, amounts, st.none() | st.datetimes(), texts), min_size=30, max_size=60
 )
-TRICKY_TEXTS = ["\r", "a\r", "\r\n", "\n", " ", '"', '""', "\\", '\\"', "#", "NA", "null", "\0", "\ufeff"]
+TRICKY_TEXTS = [
+    "\r", "a\r", "\r\n", "\n", " ", '"', '""', "\\", '\\"', "#", "NA", "null", "\0", "\ufeff"
+]
 
 
 def frame(spark, rows: list[tuple]):
@@ -68,7 +70,9 @@ def test_csv_is_dated_headed_and_replaced_by_a_second_run(spark, tmp_path):
     write_csv(pairs(spark, (2, "other day")), str(tmp_path), "Report", datetime(2025, 1, 2))
     path = write_csv(pairs(spark, (None, 'a "b"')), str(tmp_path), "Report", datetime(2025, 1, 1))
 
-    assert sorted(child.name for child in tmp_path.iterdir()) == ["Report 20250101", "Report 20250102"]
+    assert sorted(child.name for child in tmp_path.iterdir()) == [
+        "Report 20250101", "Report 20250102"
+    ]
     files = [file.read_text().splitlines() for file in Path(path).glob("*.csv")]
     assert {lines[0] for lines in files} == {"key,value"}
     assert [line for lines in files for line in lines[1:]] == [',"a ""b"""']
@@ -86,7 +90,9 @@ def test_protected_rows_read_back_without_loss(spark, rows):
     plain, secret = frame(spark, rows), secrets.token_hex()
     key = Key(secret)
     sealed = materialize(protect(plain, key))
-    assert_same_rows(rows_of(unprotect(sealed, Key.unlock(key.lock, secret), plain.schema)), rows_of(plain))
+    assert_same_rows(
+        rows_of(unprotect(sealed, Key.unlock(key.lock, secret), plain.schema)), rows_of(plain)
+    )
 
 
 def test_protection_hides_equal_rows_and_detects_tampering(spark):

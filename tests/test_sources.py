@@ -48,7 +48,11 @@ def test_a_value_that_does_not_fit_is_named(spark, column, value):
 
 def test_values_that_fit_are_converted(spark):
     given = one_agreement(
-        spark, revision=Decimal("2.0000000000"), total_value=12.1, sub_end=date(2024, 9, 8), aar_pct=""
+        spark,
+        revision=Decimal("2.0000000000"),
+        total_value=12.1,
+        sub_end=date(2024, 9, 8),
+        aar_pct="",
     )
     conformed = conform(given.toDF(*map(str.upper, given.columns)), "agreement")
     assert conformed.dtypes == one_agreement(spark).dtypes
@@ -59,7 +63,9 @@ def test_values_that_fit_are_converted(spark):
 @pytest.mark.parametrize(("format", "options"), [("orc", {}), ("csv", {"header": "true"})])
 def test_extracts_in_other_formats(spark, messy, tmp_path, format, options):
     agreements = open_tables(spark, messy)["agreement"]
-    exactly = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreTrailingWhiteSpace": False}
+    exactly = {
+        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "ignoreTrailingWhiteSpace": False
+    }
     agreements.write.save(f"{tmp_path}/agreement.{format}", format, **options, **exactly)
     extracted = open_tables(spark, Extracts(str(tmp_path), format, options))["agreement"]
     assert_same_rows(rows_of(extracted), rows_of(agreements))
@@ -95,7 +101,9 @@ def database(unpadded) -> Database:
     for name, rows in unpadded.items():
         rows = rows.fillna("").toDF(*map(str.upper, rows.columns))
         comparable_text = ", ".join(f"{column} VARCHAR(4000)" for column in text_columns(rows))
-        rows.write.option("createTableColumnTypes", comparable_text).jdbc(f"{url};create=true", name)
+        rows.write.option("createTableColumnTypes", comparable_text).jdbc(
+            f"{url};create=true", name
+        )
     return Database(url, connections=4)
 
 
@@ -114,15 +122,17 @@ def test_a_database_table_can_stand_under_other_names(spark, database):
 
 
 def test_sql_text_runs_at_the_database(spark, database, unpadded):
-    at_source = source_sql_query(spark, database)
-    assert "Join" not in executed_plan(at_source)
+    at_source = source_sql_query(spark, database, split_column="agreement_count")
+    assert "Join" not in executed_plan(at_source) and "numPartitions=4" in executed_plan(at_source)
     rows = at_source.toDF(*map(str.lower, at_source.columns)).replace("", None)
     assert_same_rows(rows_of(rows), rows_of(source_sql_query(spark, unpadded)))
 
 
 def test_a_login_is_not_shown_with_its_database():
     # The login is made up for this test.
-    assert "made-up" not in repr(Database("jdbc:x://host?password=made-up", {"password": "made-up"}))
+    assert "made-up" not in repr(
+        Database("jdbc:x://host?password=made-up", {"password": "made-up"})
+    )
 
 
 def test_sql_text_may_hold_its_own_steps_braces_and_order(spark, messy):
@@ -153,4 +163,6 @@ def test_any_headed_csv_file_can_be_the_lookup(spark, tmp_path):
         {"code": "NA", "rank": 1, "note": 'a, "b"\nc'},
         {"code": "P2", "rank": None, "note": "back\\slash"},
     ]
-    assert read_lookup(spark, str(file), "code string, rank string, note string").first()["rank"] == "1"
+    assert read_lookup(
+        spark, str(file), "code string, rank string, note string"
+    ).first()["rank"] == "1"

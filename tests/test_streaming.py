@@ -48,7 +48,9 @@ class RoughFeed:
 
         for number, crash in enumerate((None, crash_before_commit, crash_after_commit)):
             for table, rows in self.rows.items():
-                pq.write_table(arrow_table(table, rows[number::3]), self.home / table / f"{number}.parquet")
+                pq.write_table(
+                    arrow_table(table, rows[number::3]), self.home / table / f"{number}.parquet"
+                )
             if crash:
                 with pytest.MonkeyPatch.context() as patch:
                     patch.setattr(Store, "commit", crash)
@@ -70,7 +72,9 @@ def tables(spark, messy):
 
 def test_whole_changes_land_exactly_once(feed, tables):
     store = feed.run(land_changes(feed.stream("agreement_change"), feed.folder))
-    assert_same_rows(rows_of(store.read("changes")), rows_of(tables.raw("agreement_change").distinct()))
+    assert_same_rows(
+        rows_of(store.read("changes")), rows_of(tables.raw("agreement_change").distinct())
+    )
 
 
 def test_late_changes_correct_their_own_day(feed, messy):
@@ -79,24 +83,34 @@ def test_late_changes_correct_their_own_day(feed, messy):
 
 
 def test_commitments_follow_the_winning_changes(feed, tables, messy):
-    job = track_commitment(feed.stream("agreement_change"), tables["agreement"], feed.folder, APRIL_2025)
-    assert_matches_definition(feed.run(job).read("totals").toArrow(), "stream_live_commitment", messy)
+    job = track_commitment(
+        feed.stream("agreement_change"), tables["agreement"], feed.folder, APRIL_2025
+    )
+    assert_matches_definition(
+        feed.run(job).read("totals").toArrow(), "stream_live_commitment", messy
+    )
 
 
 def test_late_changes_add_alter_and_withdraw_alerts(feed, tables, messy):
-    store = feed.run(raise_alerts(feed.stream("agreement_change"), tables["agreement"], feed.folder))
+    store = feed.run(
+        raise_alerts(feed.stream("agreement_change"), tables["agreement"], feed.folder)
+    )
     assert_matches_definition(store.read("alerts").toArrow(), "stream_status_alerts", messy)
 
 
 def test_order_lines_count_once_even_where_batches_split_an_order(feed, tables, messy):
-    store = feed.run(track_order_values(feed.stream("order_item"), tables, feed.folder, OPENING_2025))
+    store = feed.run(
+        track_order_values(feed.stream("order_item"), tables, feed.folder, OPENING_2025)
+    )
     totals = store.read("totals").withColumn("value_usd", to_cents("exact_usd")).drop("exact_usd")
     assert_matches_definition(totals.toArrow(), "stream_order_values", messy)
 
 
 def test_quotes_meet_their_agreements_whichever_comes_first(spark, feed, messy):
     feed.run(match_quotes(feed.stream("sales_quote"), feed.stream("agreement"), feed.folder))
-    assert_matches_definition(read_conversions(spark, feed.folder).toArrow(), "stream_quote_conversion", messy)
+    assert_matches_definition(
+        read_conversions(spark, feed.folder).toArrow(), "stream_quote_conversion", messy
+    )
 
 
 def test_a_replay_takes_several_batches(spark, tables, tmp_path):
