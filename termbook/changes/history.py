@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termbook.functions.dates import months_after
 from termbook.operators.ordering import in_blocks, with_next, with_previous, with_running_sum
 from termbook.operators.ranges import at_each_point, stack_ranges
-from termbook.settings import APRIL_2025, OPENING_2025
+from termbook.settings import OPENING_2025, Settings
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
 from termbook.workspace import materialize, scratch_folder
@@ -66,17 +65,16 @@ def agreement_history(spark: SparkSession, source: Source, output: str | None =
 
 
 def agreement_daily_counts(
-    spark: SparkSession,
-    source: Source,
-    first_day: date = OPENING_2025.run_date,
-    last_day: date = APRIL_2025.run_date,
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025, months: int = 3
 ) -> DataFrame:
     """Per day and status, the agreements at midnight, those still running, and their customers.
 
-    Versions are not repeated per day. Each is a range of days; the ranges are stacked per account,
-    which settles the distinct count, and then per status.
+    The days run from the run date through the first day ``months`` months later. Versions are not
+    repeated per day. Each is a range of days; the ranges are stacked per account, which settles the
+    distinct count, and then per status.
     """
-    days = (last_day - first_day).days + 1
+    first_day = settings.run_date
+    days = (months_after(first_day, months) - first_day).days + 1
 
     def first_midnight_from(time: str) -> str:
         day = f"datediff(date({time} - INTERVAL 1 MICROSECOND), DATE '{first_day}') + 1"

@@ -14,13 +14,14 @@ from termbook.changes.upsert import (
     initial_state,
     monthly_batches,
 )
+from termbook.functions.dates import months_after
 from termbook.functions.money import total
 from termbook.functions.scope import is_live
 from termbook.functions.text import agreement_key
 from termbook.operators.joins import attach
 from termbook.reports.layout import AGREEMENT_COLUMNS
 from termbook.reports.levels import agreement_rows
-from termbook.settings import APRIL_2025, OPENING_2025, Settings
+from termbook.settings import OPENING_2025, Settings
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
 from termbook.workspace import (
@@ -114,12 +115,16 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def report_run_diff(
-    spark: SparkSession, source: Source, old: Settings = OPENING_2025, new: Settings = APRIL_2025
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025, months: int = 3
 ) -> DataFrame:
-    """What changed between the report before the feed and the report after all of it."""
+    """Agreements that were added, removed or changed between two runs of the report.
+
+    The second run has all changes applied, and is made on the first day ``months`` months later.
+    """
+    later = settings.at(months_after(settings.run_date, months))
     tables = open_tables(spark, source)
     changed = tables.replacing(agreement=after_all_changes(tables))
-    return compare_reports(agreement_rows(tables, old), agreement_rows(changed, new))
+    return compare_reports(agreement_rows(tables, settings), agreement_rows(changed, later))
 
 
 def _report(tables: Tables, settings: Settings) -> DataFrame:

@@ -10,12 +10,13 @@ from datetime import datetime
 from decimal import Decimal, InvalidOperation
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from termbook.jobs import all_jobs
 from termbook.reports.publish import publish
 from termbook.session import build_session
-from termbook.settings import STANDARD_RATES, Rates, Settings
+from termbook.settings import Rates, Settings
 from termbook.sinks.bundle import Bundle
 from termbook.sinks.protection import WrongSecretError
 from termbook.sources.lookup import read_lookup
@@ -28,13 +29,17 @@ class UsageError(Exception):
     """The arguments are valid one by one, but do not fit the chosen job or bundle."""
 
 
+# Errors whose message is all that the user needs.
+_EXPLAINED = (UsageError, SchemaError, WrongSecretError, FileNotFoundError, AnalysisException)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, by default that of the process."""
     parser = _parser()
     args = parser.parse_args(argv)
     try:
         args.command(args)
-    except (UsageError, SchemaError, WrongSecretError, FileNotFoundError) as error:
+    except _EXPLAINED as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -59,12 +64,11 @@ def _run(args: argparse.Namespace) -> None:
     if job is None:
         raise UsageError(f"there is no job {args.job!r}; 'termbook jobs' lists them")
     accepted = inspect.signature(job).parameters
-    given = {"output": args.output, "secret": _secret(args)}
-    options = {name: value for name, value in given.items() if value is not None}
-    for name in options.keys() - accepted.keys():
-        raise UsageError(f"{args.job} takes no {name}")
+    options = _given(output=args.output, secret=_secret(args), settings=_settings(args))
+    if unwanted := options.keys() - accepted.keys():
+        raise UsageError(f"{args.job} takes no {' and no '.join(sorted(unwanted))}")
     if "settings" in accepted:
-        options["settings"] = _settings(args)
+        options.setdefault("settings", Settings())
     spark = build_session()
     _deliver(job(spark, _source(spark, args), **options), args)
 
@@ -89,21 +93,27 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
     return Extracts(args.extracts, args.format)
 
 
-def _settings(args: argparse.Namespace) -> Settings:
+def _settings(args: argparse.Namespace) -> Settings | None:
+    """The settings on the command line, or ``None`` if there are none."""
     try:
-        return Settings(
-            as_of=args.as_of or datetime.now(),
+        chosen = _given(
+            as_of=args.as_of,
             business_unit=args.unit,
             status=args.status,
-            excluded_products=tuple(args.exclude),
-            rates=Rates(dict(args.rates)) if args.rates else STANDARD_RATES,
+            excluded_products=args.exclude and tuple(args.exclude),
+            rates=args.rates and Rates(dict(args.rates)),
             flag_product=args.flag_product,
-            strict=args.strict,
+            strict=args.strict or None,
         )
+        return Settings(**chosen) if chosen else None
     except ValueError as error:
         raise UsageError(error) from error
 
 
+def _given(**values: object) -> dict[str, object]:
+    return {name: value for name, value in values.items() if value is not None}
+
+
 def _secret(args: argparse.Namespace) -> str | None:
     """Secrets come from a file, since arguments show in process lists and shell histories."""
     if args.secret_file is None:
@@ -163,9 +173,9 @@ def _add_run_arguments(command: argparse.ArgumentParser) -> None:
     source.add_argument("--database", metavar="FILE", help="JSON with the JDBC url and options")
     command.add_argument("--format", default="parquet", help="of the extracts (default: parquet)")
     command.add_argument("--as-of", type=datetime.fromisoformat, help="run time (default: now)")
-    command.add_argument("--unit", default=Settings.business_unit, help="(default: %(default)s)")
-    command.add_argument("--status", default=Settings.status, help="(default: %(default)s)")
-    command.add_argument("--exclude", nargs="+", default=(), metavar="CODE", help="product codes")
+    command.add_argument("--unit", help=f"(default: {Settings.business_unit})")
+    command.add_argument("--status", help=f"(default: {Settings.status})")
+    command.add_argument("--exclude", nargs="+", metavar="CODE", help="product codes")
     command.add_argument(
         "--rates", nargs="+", type=_rate, metavar="CODE=USD", help="exchange rates"
     )

@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField, TimestampNTZType
 
 from termbook.functions.text import display_amount, display_date, sql_text
-from termbook.reports.layout import DATE_COLUMNS, LABELS, MONEY_COLUMNS
-from termbook.reports.levels import both_reports, report_agreement_level, report_product_level
+from termbook.reports.layout import (
+    AGREEMENT_SHEET,
+    DATE_COLUMNS,
+    LABELS,
+    MONEY_COLUMNS,
+    PRODUCT_SHEET,
+)
+from termbook.reports.levels import report_agreement_level, report_product_level
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
 
@@ -98,7 +104,11 @@ def agg_column_widths(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
     """The width that each column of both reports needs to show its heading and longest value."""
-    reports = both_reports(open_tables(spark, source), settings)
+    tables = open_tables(spark, source)
+    reports = {
+        PRODUCT_SHEET: report_product_level(spark, tables, settings),
+        AGREEMENT_SHEET: report_agreement_level(spark, tables, settings),
+    }
     widths = (
         column_widths(report).selectExpr(f"{sql_text(sheet)} AS sheet", "*")
         for sheet, report in reports.items()

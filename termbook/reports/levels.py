@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,6 @@ from termbook.reports.layout import (
 )
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import materialize
 
 # What makes a row of the agreement-level report. No id is among these, so agreements that are
 # equal in all of them merge. The renewal period is, though it is not shown, so an agreement quoted
@@ -77,15 +77,24 @@ def report_product_level(
     return product_report(_lines(open_tables(spark, source), settings), settings)
 
 
-def both_reports(tables: Tables, settings: Settings) -> dict[str, DataFrame]:
-    """Both reports by sheet name. The source is read and joined once, so they always agree."""
+@contextmanager
+def both_reports(tables: Tables, settings: Settings) -> Iterator[dict[str, DataFrame]]:
+    """Both reports by sheet name, from one reading and joining of the source.
+
+    The lines are cached on the executors while the block runs. They are not written to shared
+    storage, where a stopped run of a protected export would leave them readable.
+    """
     lines = _lines(tables, settings)
     needed = {*LABELS, *AGREEMENT_GRAIN, "renewal_months", "line_value", "renewal_value"}
-    lines = materialize(lines.selectExpr(*(name for name in lines.columns if name in needed)))
-    return {
-        PRODUCT_SHEET: product_report(lines, settings),
-        AGREEMENT_SHEET: agreement_report(lines, settings),
-    }
+    lines = lines.selectExpr(*(name for name in lines.columns if name in needed)).persist()
+    try:
+        lines.count()
+        yield {
+            PRODUCT_SHEET: product_report(lines, settings),
+            AGREEMENT_SHEET: agreement_report(lines, settings),
+        }
+    finally:
+        lines.unpersist()
 
 
 def agreement_report(lines: DataFrame, settings: Settings) -> DataFrame:

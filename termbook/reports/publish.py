@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import secrets
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,17 +29,19 @@ def bundle_name(settings: Settings) -> str:
     return f"{settings.run_stamp}_agreements"
 
 
+@contextmanager
 def bundle_sheets(
     tables: Tables, settings: Settings, lookup: DataFrame | None = None, display: bool = False
-) -> dict[str, DataFrame]:
+) -> Iterator[dict[str, DataFrame]]:
     """The three sheets of a run, in order and under their headings."""
     if lookup is None:
         lookup = parse_lookup(tables["lookup_csv"]).orderBy("record_id").drop("record_id")
-    sheets = {
-        sheet: with_labels(for_display(report) if display else report)
-        for sheet, report in both_reports(tables, settings).items()
-    }
-    return sheets | {LOOKUP_SHEET: lookup}
+    with both_reports(tables, settings) as reports:
+        sheets = {
+            sheet: with_labels(for_display(report) if display else report)
+            for sheet, report in reports.items()
+        }
+        yield sheets | {LOOKUP_SHEET: lookup}
 
 
 def publish(
@@ -62,8 +66,8 @@ def publish(
         display: Publish dates and amounts as text instead of typed values.
     """
     settings = settings or Settings()
-    sheets = bundle_sheets(open_tables(spark, source), settings, lookup, display)
-    return write_bundle(spark, sheets, output, bundle_name(settings), secret)
+    with bundle_sheets(open_tables(spark, source), settings, lookup, display) as sheets:
+        return write_bundle(spark, sheets, output, bundle_name(settings), secret)
 
 
 def control_totals(bundle: Bundle) -> DataFrame:
@@ -121,11 +125,12 @@ def report_publish_restart(
     output, secret = destination(spark, None, None)
     publish(spark, tables, output, secret, settings.at(months_after(settings.run_date, -1)))
 
-    name, sheets = bundle_name(settings), bundle_sheets(tables, settings)
-    BundleWriter(spark, output, name, secret).add({PRODUCT_SHEET: sheets[PRODUCT_SHEET]})
+    with bundle_sheets(tables, settings) as sheets:
+        unfinished = BundleWriter(spark, output, bundle_name(settings), secret)
+        unfinished.add({PRODUCT_SHEET: sheets[PRODUCT_SHEET]})
     found = _published_sheets(spark, output, secret, attempt=1)
     for attempt in (2, 3):
-        write_bundle(spark, sheets, output, name, secret)
+        publish(spark, tables, output, secret, settings)
         found += _published_sheets(spark, output, secret, attempt)
     return reduce(DataFrame.union, found)
 

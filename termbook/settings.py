@@ -76,5 +76,5 @@ OPENING_2025 = Settings(
     excluded_products=tuple(f"P{number}" for number in range(1, 17)),
 )
 
-# The position one quarter later, for the jobs that follow the change feed.
+# The position one quarter later, after a quarter of the change feed.
 APRIL_2025 = OPENING_2025.at(date(2025, 4, 1))

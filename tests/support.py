@@ -111,6 +111,16 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scratch_in(spark: SparkSession, folder: Path) -> Iterator[None]:
+    """Run a block with ``folder`` as the session's shared scratch folder."""
+    with (
+        spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        spark_settings(spark, {"spark.checkpoint.dir": str(folder)}),
+    ):
+        yield
+
+
 def executed_plan(result: DataFrame) -> str:
     """The physical plan; after an action on ``result``, as adaptive execution left it."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -73,6 +73,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     [
         (["no_such_job"], "no job"),
         (["agreement_book", "--output", "somewhere"], "takes no output"),
+        (["audit_order_lines", "--unit", "Alpine"], "takes no settings"),
+        (["agreement_book", "--format", "orc"], "Path does not exist"),
         (["agreement_book", "--rates", "GBP=0"], "rate 0"),
         (["agreement_book", "--rates", "GBP"], "not like"),
     ],

@@ -19,7 +19,7 @@ from termbook.reports.publish import publish, report_publish_restart
 from termbook.sinks.bundle import Bundle, published_bundles, write_bundle
 from termbook.sinks.protection import WrongSecretError
 from termbook.sinks.store import Store
-from tests.support import assert_same_rows, defined_result, rows_of
+from tests.support import assert_same_rows, defined_result, rows_of, scratch_in
 
 JANUARY = "20250101_agreements"
 SHEETS = {
@@ -35,7 +35,8 @@ def files_in(folder: Path) -> dict[Path, bytes]:
 
 def test_a_bundle_holds_both_reports_and_the_lookup_and_nothing_readable(spark, messy, tmp_path):
     secret = secrets.token_hex()
-    paths = publish(spark, messy, str(tmp_path), secret, OPENING_2025)
+    with scratch_in(spark, tmp_path / "scratch"):
+        paths = publish(spark, messy, str(tmp_path), secret, OPENING_2025)
 
     bundle = Bundle(spark, tmp_path, JANUARY, secret)
     assert bundle.sheets == list(paths) == list(SHEETS)

@@ -207,9 +207,10 @@ def test_rows_come_in_published_order(spark, messy, report):
 def test_shared_lines_and_text_ids_give_the_same_report(spark, messy):
     tables = open_tables(spark, Extracts(messy, text_ids=True))
     assert dict(tables["agreement"].dtypes)["account_id"] == "string"
-    shared = both_reports(tables, OPENING_2025)[AGREEMENT_SHEET]
-    assert tuple(shared.columns) == AGREEMENT_COLUMNS
-    assert_same_rows(rows_of(shared), rows_of(report_agreement_level(spark, messy)))
+    with both_reports(tables, OPENING_2025) as reports:
+        shared = rows_of(reports[AGREEMENT_SHEET])
+    assert tuple(shared[0]) == AGREEMENT_COLUMNS
+    assert_same_rows(shared, rows_of(report_agreement_level(spark, messy)))
 
 
 def test_column_widths_skip_nulls_and_zeros(spark):

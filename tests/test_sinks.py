@@ -18,7 +18,7 @@ from termbook.sinks.dated_csv import read_csv, write_csv
 from termbook.sinks.protection import Key, WrongSecretError, protect, unprotect
 from termbook.sinks.store import Store
 from termbook.workspace import materialize
-from tests.support import assert_same_rows, frame_of, rows_of, spark_settings
+from tests.support import assert_same_rows, frame_of, rows_of, scratch_in
 
 AWKWARD = pa.schema(
     {
@@ -172,7 +172,6 @@ def test_updates_add_change_and_remove_rows(spark, tmp_path, monkeypatch, per_me
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
-    with spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
-        with spark_settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-            files = materialize(spark.range(3)).inputFiles()
+    with scratch_in(spark, tmp_path):
+        files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
