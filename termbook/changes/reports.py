@@ -34,6 +34,9 @@ from termbook.workspace import (
 
 REPORT = "report"
 
+# Values that a report row takes unchanged from its agreements.
+ROW_KEY = ["agreement_key", "sub_start", "sub_end", "total_value"]
+
 # The ids that a batch refers to are broadcast up to this number, about 16 MB of them.
 MAX_BROADCAST_LINKS = 2_000_000
 
@@ -59,19 +62,20 @@ def start_report(store: Store, tables: Tables, settings: Settings) -> None:
 def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: Settings) -> None:
     """Apply a batch of changes to the stored agreements and their report, in one commit.
 
-    Only agreements with the same number and revision can share a report row. So the rows to rebuild
-    are those of the keys that a changed agreement had before or has now, and no other is rewritten.
+    Only live agreements that agree in :data:`ROW_KEY` can share a report row. So the rows to
+    rebuild are those of the keys that a changed agreement had before or has now, and no other is
+    rewritten.
     """
     state = store.read(STATE)
     effective = materialize(effective_changes(state, changes))
 
     def rebuild() -> None:
-        stored, changed = _keyed(existing(state)), _keyed(existing(effective))
-        keys = stored.join(effective, "agreement_id", "semi").union(changed).select("agreement_key")
-        affected = materialize(attach(stored, keys.distinct(), "agreement_key", "semi"))
+        stored, changed = _live(state, settings), _live(effective, settings)
+        touched = stored.join(effective, "agreement_id", "semi").union(changed)
+        affected = materialize(attach(stored, touched.select(ROW_KEY).distinct(), ROW_KEY, "semi"))
         current = affected.join(effective, "agreement_id", "anti").union(changed)
-        rows = _report(_narrowed(tables, current.where(is_live(settings))), settings)
-        store.replace(REPORT, affected.union(changed).select("agreement_key").distinct(), rows)
+        rows = _report(_narrowed(tables, current), settings)
+        store.replace(REPORT, affected.select(ROW_KEY).distinct(), rows)
 
     run_together(store.spark, rebuild, lambda: apply_changes(store, effective))
     store.commit()
@@ -131,8 +135,8 @@ def _report(tables: Tables, settings: Settings) -> DataFrame:
     return agreement_rows(tables, settings).selectExpr(*AGREEMENT_COLUMNS)
 
 
-def _keyed(agreements: DataFrame) -> DataFrame:
-    return agreements.withColumn("agreement_key", agreement_key())
+def _live(state: DataFrame, settings: Settings) -> DataFrame:
+    return existing(state).where(is_live(settings)).withColumn("agreement_key", agreement_key())
 
 
 def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:

@@ -75,6 +75,6 @@ def _agreement_list() -> tuple[Column, Column]:
 def _export(documents: DataFrame, name: str, output: str | None) -> DataFrame:
     spark = documents.sparkSession
     store = Store(spark, output or scratch_folder(spark, name))
-    store.write(name, documents, format="json")
+    store.write(name, documents, format="json", options={"ignoreNullFields": False})
     store.commit()
     return store.read(name)

@@ -11,8 +11,8 @@ from termbook.workspace import is_small, materialize_measured, shuffle_width
 
 # A key is hot from about this many rows, and gets a slice for each as many.
 ROWS_PER_SLICE = 100_000
+SAMPLED_PER_SLICE = 100
 
-_SAMPLED_PER_SLICE = 100
 _MAX_HOT_KEYS = 10_000
 
 
@@ -62,9 +62,9 @@ def _hot_keys(keys: DataFrame) -> DataFrame | None:
     """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need."""
     if is_small(keys):
         return None
-    sample = keys.sample(fraction=_SAMPLED_PER_SLICE / ROWS_PER_SLICE, seed=0).dropna()
-    counts = sample.groupBy(*keys.columns).count().where(f"count >= {_SAMPLED_PER_SLICE}")
-    slices = f"least(ceil(count / {_SAMPLED_PER_SLICE}), {4 * shuffle_width(keys)}) AS _slices"
+    sample = keys.sample(fraction=SAMPLED_PER_SLICE / ROWS_PER_SLICE, seed=0).dropna()
+    counts = sample.groupBy(*keys.columns).count().where(f"count >= {SAMPLED_PER_SLICE}")
+    slices = f"least(ceil(count / {SAMPLED_PER_SLICE}), {4 * shuffle_width(keys)}) AS _slices"
     hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, slices)
     hot, found = materialize_measured(hottest, keys="count(*)")
     return F.broadcast(hot) if found["keys"] else None

@@ -13,7 +13,7 @@ WITH terms AS (
            sign(length) * ((20 * abs(length) + month_length) // (2 * month_length)) AS tenths
     FROM terms
 )
-SELECT term_start, term_end, (tenths::BIGINT * 0.1)::DECIMAL(5,1) AS term_months,
+SELECT term_start, term_end, TRY_CAST(tenths::BIGINT * 0.1 AS DECIMAL(5,1)) AS term_months,
        nullif(tenths::BIGINT, 0) AS term_tenths
 FROM measured
 WHERE abs(tenths) < 100000

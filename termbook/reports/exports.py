@@ -48,11 +48,12 @@ def sink_dated_csv(
     """Export both reports as headed CSV named with the run date; return the product level."""
     output = output or scratch_folder(spark, "csv")
     with both_reports(open_tables(spark, source), settings) as reports:
-        sheets = {sheet: with_labels(report) for sheet, report in reports.items()}
-        day = settings.run_date
-        writes = (partial(write_csv, rows, output, sheet, day) for sheet, rows in sheets.items())
-        paths = dict(zip(sheets, run_together(spark, *writes)))
-    written = read_csv(spark, paths[PRODUCT_SHEET], sheets[PRODUCT_SHEET].schema)
+        writes = (
+            partial(write_csv, with_labels(report), output, sheet, settings.run_date)
+            for sheet, report in reports.items()
+        )
+        run_together(spark, *writes)
+    written = read_csv(spark, output, PRODUCT_SHEET, settings.run_date)
     return written.toDF(*reports[PRODUCT_SHEET].columns)
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from termbook.sinks.folder import checked_name
+from termbook.sinks.store import Store
 
 # Standard CSV. Spark's defaults escape with backslashes, trim text and cut times to milliseconds.
 _DIALECT = {
@@ -15,23 +15,31 @@ _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "multiLine": True,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "mode": "FAILFAST",
+    "enforceSchema": False,
 }
-_EXACT_TIME = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_csv(rows: DataFrame, root: str, name: str, day: date) -> str:
-    """Write ``<root>/<name> <yyyyMMdd>``, replacing that day's dataset, and return its path.
+    """Write the dataset ``<root>/<name> <yyyyMMdd>`` and return the folder of its files.
 
-    Each task writes a file of its own, with a header.
+    Each task writes a file of its own, with a header. Once complete, the files take the place of
+    those of an earlier run for that day.
     """
-    path = f"{root}/{checked_name(name)} {day:%Y%m%d}"
-    rows.write.options(**_DIALECT, timestampNTZFormat=_EXACT_TIME).mode("overwrite").csv(path)
-    return path
+    store = _dataset(rows.sparkSession, root, name, day)
+    store.write("csv", rows, format="csv", options=_DIALECT)
+    store.commit()
+    return store.paths("csv")[0]
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a dataset of :func:`write_csv`. A wrong heading or a damaged record fails the read."""
-    strictly = {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-    return spark.read.options(**_DIALECT, **strictly).csv(path, schema=schema)
+def read_csv(spark: SparkSession, root: str, name: str, day: date) -> DataFrame:
+    """A dataset in the types it was written with. A wrong heading or damaged record fails."""
+    return _dataset(spark, root, name, day).read("csv")
+
+
+def _dataset(spark: SparkSession, root: str, name: str, day: date) -> Store:
+    return Store(spark, f"{root}/{checked_name(name)} {day:%Y%m%d}")

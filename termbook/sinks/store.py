@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
@@ -32,6 +32,7 @@ class _Table:
     schema: dict
     partition_by: list[str]
     format: str
+    options: dict
     parts: list[str] = field(default_factory=list)
     updates: int = 0
     # If set, a row with a non-null ``_marker`` supersedes the rows with its key in earlier parts.
@@ -71,10 +72,15 @@ class Store:
         return rows.where("_marker IS NOT TRUE").drop("_marker") if table.keys else rows
 
     def write(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), format: str = "parquet"
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        format: str = "parquet",
+        options: Mapping[str, object] | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of a table."""
-        table = _Table(rows.schema.jsonValue(), list(partition_by), format)
+        """Make ``rows`` the whole content of a table. ``options`` apply to writing and reading."""
+        table = _Table(rows.schema.jsonValue(), list(partition_by), format, dict(options or {}))
         table.parts.append(self._new_part(checked_name(name), table, rows))
         self._tables[name] = table
 
@@ -132,7 +138,7 @@ class Store:
     def _new_part(self, name: str, table: _Table, rows: DataFrame) -> str:
         part = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
         writer = rows.write.format(table.format).partitionBy(table.partition_by)
-        writer.option("ignoreNullFields", False).save(f"{self._folder.path}/{part}")
+        writer.options(**table.options).save(f"{self._folder.path}/{part}")
         return part
 
     def _combined(self, table: _Table, paths: Sequence[str]) -> DataFrame:
@@ -140,7 +146,7 @@ class Store:
         schema = StructType.fromJson(table.schema)
         if table.keys:
             schema.add("_marker", BooleanType())
-        reader = self.spark.read.format(table.format).schema(schema)
+        reader = self.spark.read.format(table.format).options(**table.options).schema(schema)
         parts = [reader.load(path) for path in paths]
         if table.partition_by:
             # Spark moves partition columns to the end, but only in parts that have rows.

@@ -91,3 +91,13 @@ def test_a_hot_key_is_split_when_its_summary_is_attached(spark):
 def test_results_do_not_depend_on_partitioning(spark, messy, job):
     with spark_settings(spark, AS_IF_LARGE):
         assert_matches_definition(all_jobs()[job](spark, messy).toArrow(), job, messy)
+
+
+@pytest.mark.parametrize("job", ["report_agreement_level", "report_product_level"])
+def test_reports_do_not_depend_on_which_keys_are_sliced(spark, messy, monkeypatch, job):
+    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
+    monkeypatch.setattr("termbook.operators.joins.ROWS_PER_SLICE", 2)
+    monkeypatch.setattr("termbook.operators.joins.SAMPLED_PER_SLICE", 1)
+    report = all_jobs()[job](spark, messy)
+    assert "_slice" in executed_plan(report)
+    assert_matches_definition(report.toArrow(), job, messy)

@@ -55,8 +55,9 @@ def content(store: Store, name: str = "t") -> list[tuple]:
 @example([(text, None, None, text) for text in (None, *TRICKY_TEXTS)])
 def test_csv_reads_back_without_loss_in_spark_and_elsewhere(spark, tmp_path_factory, rows):
     written = frame(spark, rows)
-    path = write_csv(written, tmp_path_factory.mktemp("csv"), "Report", datetime(2025, 1, 1))
-    assert_same_rows(rows_of(read_csv(spark, path, written.schema)), rows_of(written))
+    dataset = (tmp_path_factory.mktemp("csv"), "Report", datetime(2025, 1, 1))
+    path = write_csv(written, *dataset)
+    assert_same_rows(rows_of(read_csv(spark, *dataset)), rows_of(written))
 
     records = []
     for file in Path(path).glob("*.csv"):
@@ -76,6 +77,7 @@ def test_csv_is_dated_headed_and_replaced_by_a_second_run(spark, tmp_path):
     files = [file.read_text().splitlines() for file in Path(path).glob("*.csv")]
     assert {lines[0] for lines in files} == {"key,value"}
     assert [line for lines in files for line in lines[1:]] == [',"a ""b"""']
+    assert read_csv(spark, tmp_path, "Report", datetime(2025, 1, 1)).collect() == [(None, 'a "b"')]
 
 
 @pytest.mark.parametrize("name", ["", "..", "../up", "a/b", "_hidden", "*"])
