@@ -10,7 +10,7 @@ from termbook.operators.ordering import in_blocks, with_previous
 from termbook.sinks.store import Store
 from termbook.sources.schemas import empty_to_null
 from termbook.sources.tables import Source, open_tables
-from termbook.streaming.feed import unseen_changes
+from termbook.streaming.feed import append_unseen, days_spanned
 from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
 from termbook.workspace import scratch_folder
 
@@ -29,7 +29,7 @@ def raise_alerts(changes: DataFrame, agreements: DataFrame, folder: str) -> Data
     """
 
     def update(store: Store, batch: DataFrame) -> None:
-        store.append("states", unseen_changes(batch, store.read("states")))
+        append_unseen(store, "states", batch, days_spanned(batch))
         touched = batch.select("agreement_id").distinct()
         states = attach(store.read("states"), touched, "agreement_id", "semi")
         blocks = in_blocks(states, "agreement_id", "changed_at", "change_id")

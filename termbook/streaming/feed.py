@@ -2,57 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from termbook.operators.joins import attach
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, open_tables
 from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
 from termbook.workspace import scratch_folder
 
-_DAY_KEYS = ("date(changed_at) AS change_day", "change_type")
 
+def days_spanned(batch: DataFrame) -> Column:
+    """A condition for the changes that were made within the days that ``batch`` spans.
 
-def unseen_changes(batch: DataFrame, landed: DataFrame) -> DataFrame:
-    """Each change of ``batch`` that is not in ``landed``, once."""
-    return batch.distinct().join(on_days_of(landed, batch), "change_id", "anti")
-
-
-def on_days_of(landed: DataFrame, batch: DataFrame) -> DataFrame:
-    """The landed changes that were made within the days that ``batch`` spans.
-
-    A repeated delivery has the time of the original, so nothing else can matter to the batch. The
-    range reaches the scan, which skips the files of all earlier days.
+    A repeated delivery has the time of the original, so no other landed change can matter to the
+    batch. The range reaches the scan, which skips the files of all earlier days.
     """
     span = batch.selectExpr("string(date(min(changed_at)))", "string(date(max(changed_at)) + 1)")
     first, after = span.first()
     if first is None:
-        return landed.limit(0)
-    return landed.where(
-        f"changed_at >= TIMESTAMP_NTZ '{first}' AND changed_at < TIMESTAMP_NTZ '{after}'"
-    )
+        return F.lit(False)
+    return F.expr(f"changed_at >= TIMESTAMP_NTZ '{first}' AND changed_at < TIMESTAMP_NTZ '{after}'")
+
+
+def append_unseen(store: Store, table: str, batch: DataFrame, days: Column) -> None:
+    """Append each change of ``batch`` once, unless ``table`` already has it within ``days``."""
+    landed = store.read(table).where(days)
+    store.append(table, batch.distinct().join(landed, "change_id", "anti"))
 
 
 def land_changes(changes: DataFrame, folder: str) -> DataStreamWriter:
     """Land a stream of changes, whole and once each, in the table ``changes`` of ``folder``."""
+
+    def update(store: Store, batch: DataFrame) -> None:
+        append_unseen(store, "changes", batch, days_spanned(batch))
+
     start_tables(changes.sparkSession, folder, changes=no_rows_like(changes))
-    return exactly_once(changes, folder, _land)
+    return exactly_once(changes, folder, update)
 
 
 def count_daily_changes(changes: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the table ``days`` of ``folder`` current: changes per day of their making and type.
 
-    The days that a batch touches are recounted from the landed changes, so that a late change
+    The days that a batch spans are recounted from the landed changes, so that a late change
     corrects its own day and the count of distinct agreements stays exact.
     """
 
     def update(store: Store, batch: DataFrame) -> None:
-        _land(store, batch)
-        touched = batch.selectExpr(*_DAY_KEYS).distinct()
-        recounted = _per_day(on_days_of(store.read("changes"), batch))
-        store.replace("days", touched, attach(recounted, touched, touched.columns, "semi"))
+        days = days_spanned(batch)
+        append_unseen(store, "changes", batch, days)
+        recounted = _per_day(store.read("changes").where(days))
+        store.upsert("days", recounted, keys=["change_day", "change_type"])
 
     nothing = no_rows_like(changes)
     start_tables(changes.sparkSession, folder, changes=nothing, days=_per_day(nothing))
@@ -63,7 +63,8 @@ def stream_change_ingest(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the feed through :func:`land_changes`; return each landed change with its delay."""
     replay, folder = Replay(spark, open_tables(spark, source)), scratch_folder(spark, "feed")
     replay.run(land_changes(replay.stream("agreement_change"), folder))
-    delays = Store(spark, folder).read("changes").selectExpr(
+    landed = Store(spark, folder).read("changes")
+    delays = landed.selectExpr(
         "change_id",
         "agreement_id",
         "change_type",
@@ -80,12 +81,8 @@ def stream_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
     return Store(spark, folder).read("days")
 
 
-def _land(store: Store, batch: DataFrame) -> None:
-    store.append("changes", unseen_changes(batch, store.read("changes")))
-
-
 def _per_day(changes: DataFrame) -> DataFrame:
-    return changes.groupBy(*map(F.expr, _DAY_KEYS)).agg(
+    return changes.groupBy(F.expr("date(changed_at) AS change_day"), "change_type").agg(
         F.expr("count(*) AS change_count"),
         F.expr("count(DISTINCT agreement_id) AS agreement_count"),
         F.expr("count_if(received_at > changed_at + INTERVAL 24 HOURS) AS late_count"),

@@ -55,6 +55,18 @@ def test_the_book_reads_only_the_tables_and_columns_it_needs(spark, messy):
     assert not scans_of(spark, book, "customer_account")
 
 
+def test_bucketed_order_lines_are_summed_where_they_lie(spark, messy):
+    tables = open_tables(spark, messy)
+    tables["order_item"].write.bucketBy(4, "order_id").saveAsTable("bucketed_lines")
+    bucketed = {name: tables[name] for name in ("agreement", "product")}
+    book = agreement_book(spark, bucketed | {"order_item": spark.table("bucketed_lines")})
+
+    shuffle = "Exchange hashpartitioning(order_id"
+    assert shuffle in executed_plan(agreement_book(spark, tables))
+    assert shuffle not in executed_plan(book)
+    assert_matches_definition(book.toArrow(), "agreement_book", messy)
+
+
 def test_jobs_on_shared_tables_read_the_order_lines_once(spark, messy):
     tables, jobs = open_tables(spark, messy).sharing(), all_jobs()
     for first, second in (
