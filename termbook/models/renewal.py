@@ -125,15 +125,15 @@ def renewal_price_advice(
     )
     examples = materialize(examples.drop("f_aar", "f_has_aar"))
     past = examples.where(f"renewed IS NOT NULL AND abs(quoted_rise) <= {_PLAUSIBLE_RISE}")
-    past = past.selectExpr("*", "greatest(quoted_rise, 0) AS rise", "rise * rise AS rise_squared")
-    model = fit_renewal_model(past, model_path, leading=("rise", "rise_squared"))
-    linear, quadratic = map(float, model.stages[-1].coefficients.toArray()[:2])
+    past = past.selectExpr("*", "greatest(quoted_rise, 0) AS rise")
+    model = fit_renewal_model(past, model_path, leading=["rise"])
+    slope = float(model.stages[-1].coefficients[0])
     highest = max(past.approxQuantile("rise", [0.95], 0.001), default=0)
 
     live = examples.where("live AND annualized_usd > 0")
-    scored = model.transform(live.selectExpr("*", "0D AS rise", "0D AS rise_squared"))
+    scored = model.transform(live.selectExpr("*", "0D AS rise"))
     scored = scored.withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
-    chance = f"1 / (1 + exp(-(log_odds + {linear}D * r + {quadratic}D * r * r)))"
+    chance = f"1 / (1 + exp(-(log_odds + {slope}D * r)))"
     rises = f"transform(sequence(0, {int(highest / _RISE_STEP)}), n -> double(n * {_RISE_STEP}))"
     options = f"transform({rises}, r -> struct((1 + r) * {chance} AS yield, r, {chance} AS chance))"
     return scored.selectExpr("*", f"{options} AS options", "array_max(options) AS best").selectExpr(

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Split a hot join key even where the split costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Use a hash join instead of two sorts when every partition of one side is measured as small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The JVM never compiles a longer method, and the widest projections would generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Batches and passes repeat their stages, so keep the generated code and let them share it.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
