@@ -9,13 +9,29 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-import termbook
+_JOB_PACKAGES = (
+    "audits",
+    "changes",
+    "customers",
+    "models",
+    "products",
+    "renewals",
+    "reports",
+    "revenue",
+    "sources",
+    "streaming",
+    "tracing",
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that makes a DataFrame from just a session and a source."""
-    found = pkgutil.walk_packages(termbook.__path__, f"{termbook.__name__}.")
-    modules = (importlib.import_module(module.name) for module in found)
+    packages = (importlib.import_module(f"termbook.{name}") for name in _JOB_PACKAGES)
+    modules = (
+        importlib.import_module(module.name)
+        for package in packages
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
     return {
         name: function
         for module in modules

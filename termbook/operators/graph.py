@@ -75,6 +75,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node takes the label
     of whichever of itself and its neighbours hashes lowest, and edges within a label vanish. That
     removes a constant share of the nodes per pass for any shape of graph, long chains included.
+    Every other pass compares the nodes themselves, which ends a star around its lowest node at once.
     """
     relabellings: list[DataFrame] = []
     edges, remaining = _simplified(edges)
@@ -100,11 +101,14 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64({seed}, {node})" if seed % 2 else node
+
     ends = edges.selectExpr(
         "explode(array(node, other)) AS node",
-        f"IF(xxhash64({seed}, node) < xxhash64({seed}, other), node, other) AS lower",
+        f"IF({rank('node')} < {rank('other')}, node, other) AS lower",
     )
-    return ends.groupBy("node").agg(F.expr(f"min_by(lower, xxhash64({seed}, lower)) AS label"))
+    return ends.groupBy("node").agg(F.expr(f"min_by(lower, {rank('lower')}) AS label"))
 
 
 def _preceded_by(later: DataFrame, earlier: DataFrame) -> DataFrame:

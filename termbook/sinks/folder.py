@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -69,5 +71,15 @@ class Folder:
         self._files.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a new subfolder that is removed again at the end of the block."""
+        path = self.make_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._at(name), True)
+            self._files.cancelDeleteOnExit(self._at(name))
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -41,10 +42,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Like a checkpoint this cuts the lineage. Unlike one, the table is columnar and has a true size,
     so later steps prune columns and choose their joins from facts instead of compounded estimates.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """:func:`materialize` for one block, so that a long-running job leaves nothing behind.
+
+    The table is read through ``spark`` if given, rather than the session of ``rows``.
+    """
+    spark = spark or rows.sparkSession
+    with Folder(spark, _shared_root(spark)).temporary(f"step-{uuid.uuid4().hex}") as folder:
+        yield _written(rows, spark, folder)
+
+
+def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
@@ -64,6 +78,22 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Run a block under other session settings."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
