@@ -130,7 +130,7 @@ def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.nda
     order, neighbours, filled = [], iter(()), 0
     for _ in lengths:
         doc = next(neighbours, None)
-        is_seed = doc is None or filled + lengths[doc] >= window
+        is_seed = doc is None or filled == 0 or filled + lengths[doc] > window
         doc = next(in_turn) if doc is None else doc
         order.append(doc)
         unused[doc], filled = False, (filled + lengths[doc]) % window
