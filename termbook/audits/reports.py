@@ -96,7 +96,8 @@ def audit_lost_renewal_lines(
         .join(tables["sales_quote"], "origin_quote_id")
         .join(tables["quote_item"], "quote_id")
     )
-    lost = offered.join(counted_lines(tables, settings), ["order_id", "product_id"], "anti")
+    ordered = counted_lines(tables, settings).select("order_id", "product_id").distinct()
+    lost = attach(offered, ordered, ordered.columns, "anti")
     return lost.join(_counted(counted_products(tables, settings)), "product_id", "left").select(
         "agreement_id",
         "quote_item_id",

@@ -75,7 +75,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The graph is contracted at random (Bögeholz, Brand and Todor, 2020): every node takes the label
     of whichever of itself and its neighbours hashes lowest, and edges within a label vanish. That
     removes a constant share of the nodes per pass for any shape of graph, long chains included.
-    Every other pass compares the nodes themselves, which ends a star around its lowest node at once.
+    Every other pass compares the nodes themselves, which ends a star around its lowest node at
+    once.
     """
     relabellings: list[DataFrame] = []
     edges, remaining = _simplified(edges)

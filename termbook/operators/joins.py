@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termbook.workspace import is_small, materialize_measured, shuffle_width
+from termbook.workspace import shuffle_width
 
 # A key is hot from about this many rows, and gets a slice for each as many.
 ROWS_PER_SLICE = 100_000
@@ -44,9 +44,7 @@ def left_join_many(
     sample only decides how the work is spread; the result is that of the plain join.
     """
     keys = list(keys)
-    hot = _hot_keys(many.selectExpr(*keys))
-    if hot is None:
-        return rows.join(many, keys, "left")
+    hot = _hot_keys(many, keys, id_column)
     dealt = many.join(hot, keys, "left").selectExpr(
         *many.columns, f"pmod(xxhash64({id_column}), coalesce(_slices, 1)) AS _slice"
     )
@@ -58,13 +56,13 @@ def left_join_many(
     return joined.where(f"_slices IS NULL OR {id_column} IS NOT NULL").drop("_slice", "_slices")
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame | None:
-    """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need."""
-    if is_small(keys):
-        return None
-    sample = keys.sample(fraction=SAMPLED_PER_SLICE / ROWS_PER_SLICE, seed=0).dropna()
-    counts = sample.groupBy(*keys.columns).count().where(f"count >= {SAMPLED_PER_SLICE}")
-    slices = f"least(ceil(count / {SAMPLED_PER_SLICE}), {4 * shuffle_width(keys)}) AS _slices"
-    hottest = counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).selectExpr(*keys.columns, slices)
-    hot, found = materialize_measured(hottest, keys="count(*)")
-    return F.broadcast(hot) if found["keys"] else None
+def _hot_keys(many: DataFrame, keys: list[str], id_column: str) -> DataFrame:
+    """A broadcast of a bounded number of the commonest ``keys``, with the ``_slices`` they need.
+
+    The sample goes by a hash of the id, so both sides of the join are sure to see the same one.
+    """
+    drawn = f"pmod(hash({id_column}), {ROWS_PER_SLICE}) < {SAMPLED_PER_SLICE}"
+    counts = many.where(drawn).dropna(subset=keys).groupBy(*keys).count()
+    hottest = counts.where(f"count >= {SAMPLED_PER_SLICE}").orderBy(F.desc("count"), *keys)
+    slices = f"least(ceil(count / {SAMPLED_PER_SLICE}), {4 * shuffle_width(many)}) AS _slices"
+    return F.broadcast(hottest.limit(_MAX_HOT_KEYS).selectExpr(*keys, slices))

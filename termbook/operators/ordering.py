@@ -40,6 +40,26 @@ def in_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     )
 
 
+def with_place(blocks: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 without moving them. No row may have been filtered out."""
+    sizes = blocks.groupBy("_block").count()
+    earlier = sizes.selectExpr("_block", f"sum(count) OVER (ORDER BY _block {_EARLIER}) AS _before")
+    place = f"coalesce(_before, 0) + _position - shiftleft(bigint(_block), 33) + 1 AS {name}"
+    return _with_carried(blocks, earlier, ()).selectExpr(*blocks.columns, place)
+
+
+def with_group_start(
+    placed: DataFrame, place: str, per: Sequence[str], start: str, size: str = "_size"
+) -> DataFrame:
+    """Add the first ``place`` of each row's group as ``start``, and the group's ``size``.
+
+    Only groups of several rows are looked up, so the rows stay where they are if those are few.
+    """
+    groups = placed.groupBy(*per).agg(F.min(place).alias(start), F.count("*").alias(size))
+    found = attach(placed, materialize(groups.where(f"{size} > 1")), per)
+    return found.withColumns({start: F.coalesce(start, place), size: F.coalesce(size, F.lit(1))})
+
+
 def with_running_sum(
     blocks: DataFrame, name: str, value: str, per: Sequence[str] = (), total: str | None = None
 ) -> DataFrame:

@@ -109,22 +109,24 @@ def counted_products(tables: Tables, settings: Settings) -> DataFrame:
 
 
 def agreement_lines(tables: Tables, settings: Settings) -> DataFrame:
-    """One row per live agreement, contact row, counted order line, renewal quote and quote line."""
-    headers = _headers(*_in_scope(tables, settings), tables)
-    quoted = with_terms(with_renewal_quotes(headers, tables["sales_quote"]))
-    return _with_lines(quoted, tables, settings)
+    """One row per live agreement, contact row, counted order line, renewal quote and quote line.
+
+    Order and quote lines meet as bare ids and amounts; names and addresses are added afterwards.
+    """
+    agreements, accounts = _in_scope(tables, settings)
+    lines = _bare_lines(agreements, accounts, tables, settings).drop("order_id", "origin_quote_id")
+    named = _headers(agreements, accounts, tables).join(lines, "agreement_id")
+    return with_product(with_terms(named), counted_products(tables, settings))
 
 
 def agreement_totals(tables: Tables, settings: Settings) -> DataFrame:
     """:func:`agreement_lines` with its values summed per agreement, contact row and renewal period.
 
-    The lines are joined and summed as bare ids and amounts, and names and addresses are added to
-    the sums. So the wide text columns never pass through a shuffle of lines.
+    Names and addresses are added to the sums, so they never pass through a shuffle of lines.
     """
     agreements, accounts = _in_scope(tables, settings)
-    bare = with_account(agreements, accounts).select("agreement_id", "order_id", "origin_quote_id")
     sums = (
-        _with_lines(with_renewal_quotes(bare, tables["sales_quote"]), tables, settings)
+        _bare_lines(agreements, accounts, tables, settings)
         .groupBy("agreement_id", "renewal_start", "renewal_end")
         .agg(F.expr("sum(line_value) AS line_value"), F.expr("sum(renewal_value) AS renewal_value"))
     )
@@ -162,6 +164,12 @@ def _headers(agreements: DataFrame, accounts: DataFrame, tables: Tables) -> Data
     return with_contact(ordered, tables["contact"])
 
 
-def _with_lines(quoted: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
-    lines = with_renewal_items(with_order_items(quoted, tables["order_item"]), tables["quote_item"])
-    return with_product(lines, counted_products(tables, settings))
+def _bare_lines(
+    agreements: DataFrame, accounts: DataFrame, tables: Tables, settings: Settings
+) -> DataFrame:
+    """Both line tables are cut to the counted products first, to keep the largest join small."""
+    counted = counted_products(tables, settings).select("product_id")
+    ordered, quoted = (with_product(tables[name], counted) for name in ("order_item", "quote_item"))
+    bare = with_account(agreements, accounts).select("agreement_id", "order_id", "origin_quote_id")
+    lines = with_order_items(with_renewal_quotes(bare, tables["sales_quote"]), ordered)
+    return with_renewal_items(lines, quoted)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from termbook.functions.money import CENTS
 from termbook.operators.joins import attach
-from termbook.operators.ordering import in_blocks, with_running_sum
+from termbook.operators.ordering import in_blocks, with_group_start, with_place
 from termbook.plans.book import booked_agreements, live_agreements, seat_prices
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
 
 _PEER_GROUP = ("product_id", "start_year")
+_PRICE_ORDER = (*_PEER_GROUP, "seat_usd", "order_item_id")
 _PERCENTILES = {"p10_usd": 10, "median_usd": 50, "p90_usd": 90}
 
 
@@ -21,14 +22,15 @@ def price_benchmarks(
 ) -> DataFrame:
     """The exact 10th, 50th and 90th percentile of seat prices per product and start year.
 
-    Each is a price that was actually agreed. They are read off running counts of the distinct
-    prices; Spark's exact percentile would hold all prices of the base product in one task.
+    Each is a price that was actually agreed. They are picked from the sorted prices by their
+    place; Spark's exact percentile would hold all prices of the base product in one task.
     """
     tables = open_tables(spark, source)
     lines = _with_year(seat_prices(booked_agreements(tables, settings), tables, settings))
-    prices = lines.groupBy(*_PEER_GROUP, "seat_usd").agg(F.expr("count(*) AS lines"))
-    blocks = in_blocks(prices, *_PEER_GROUP, "seat_usd")
-    counted = with_running_sum(blocks, "up_to", "lines", per=_PEER_GROUP, total="line_count")
+    blocks = in_blocks(lines.select(*_PEER_GROUP, "seat_usd", "order_item_id"), *_PRICE_ORDER)
+    placed = with_place(blocks, "place")
+    placed = with_group_start(placed, "place", _PEER_GROUP, start="first", size="line_count")
+    counted = placed.withColumn("up_to", F.expr("place - first + 1"))
     return counted.groupBy(*_PEER_GROUP, "line_count").agg(
         *(
             F.expr(f"min(IF(up_to * 100 >= line_count * {percent}, seat_usd, NULL)) AS {name}")

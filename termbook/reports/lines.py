@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termbook.operators.ordering import in_blocks, with_row_number
+from termbook.operators.ordering import in_blocks, with_group_start, with_place
 from termbook.plans.report_lines import agreement_lines, with_product_flag
 from termbook.reports.layout import LINE_IDS, PRODUCT_ORDER, ascending
 from termbook.settings import OPENING_2025, Settings
@@ -41,7 +41,6 @@ def sort_product_lines(
     """
     lines = agreement_lines(open_tables(spark, source), settings)
     lines = lines.selectExpr(*LINE_IDS, *PRODUCT_ORDER)
-    numbered = with_row_number(in_blocks(lines, *ascending(*PRODUCT_ORDER), *LINE_IDS), "row_no")
-    return with_row_number(numbered, "among_ties", per=PRODUCT_ORDER).selectExpr(
-        *lines.columns, "row_no - among_ties + 1 AS sort_rank", "row_no"
-    )
+    numbered = with_place(in_blocks(lines, *ascending(*PRODUCT_ORDER), *LINE_IDS), "row_no")
+    ranked = with_group_start(numbered, "row_no", PRODUCT_ORDER, start="sort_rank")
+    return ranked.select(*lines.columns, "sort_rank", "row_no")

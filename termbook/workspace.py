@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,13 +18,29 @@ from termbook.sinks.folder import Folder
 
 T = TypeVar("T")
 
-# A table below this size is no burden even for a single task, so it is not worth preparing.
-SMALL_BYTES = 8 * 1024 * 1024
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    return Folder(spark, _shared_root(spark)).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends, or the :func:`scratch_scope` that it is made in.
+    """
+    name = f"{purpose}-{uuid.uuid4().hex}"
+    if scope := _scope.get():
+        return f"{scope}/{name}"
+    return Folder(spark, _shared_root(spark)).make_temporary(name)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, as a long-running job must."""
+    with Folder(spark, _shared_root(spark)).temporary(f"scope-{uuid.uuid4().hex}") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -36,29 +53,16 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and return that table, in ``spark`` if given.
 
     Like a checkpoint this cuts the lineage. Unlike one, the table is columnar and has a true size,
     so later steps prune columns and choose their joins from facts instead of compounded estimates.
     """
-    return _written(rows, rows.sparkSession, scratch_folder(rows.sparkSession, "step"))
-
-
-@contextmanager
-def temporary_table(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
-    """:func:`materialize` for one block, so that a long-running job leaves nothing behind.
-
-    The table is read through ``spark`` if given, rather than the session of ``rows``.
-    """
     spark = spark or rows.sparkSession
-    with Folder(spark, _shared_root(spark)).temporary(f"step-{uuid.uuid4().hex}") as folder:
-        yield _written(rows, spark, folder)
-
-
-def _written(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    path = f"{scratch_folder(spark, 'step')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
@@ -68,11 +72,6 @@ def materialize_measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame
     return materialize(rows.observe(observation, *aggregates)), observation.get
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark can tell from file sizes, without running a job, that ``rows`` is small."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < SMALL_BYTES
-
-
 def shuffle_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions, to spread rows before expanding them."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -97,5 +96,8 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]

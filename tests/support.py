@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from termbook.definitions import sql_definition
 from termbook.sources.schemas import SCHEMAS
+from termbook.workspace import session_settings
 
 Rows = Sequence[Mapping[str, object]]
 
@@ -95,28 +96,12 @@ def assert_matches_definition(result: pa.Table, name: str, folder: str | Path) -
     assert_same_rows(result.to_pylist(), expected.to_pylist())
 
 
-@contextmanager
-def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Run a block under other session settings."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def scratch_in(spark: SparkSession, folder: Path) -> Iterator[None]:
     """Run a block with ``folder`` as the session's shared scratch folder."""
     with (
-        spark_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
-        spark_settings(spark, {"spark.checkpoint.dir": str(folder)}),
+        session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}),
+        session_settings(spark, {"spark.checkpoint.dir": str(folder)}),
     ):
         yield
 

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from termbook import open_tables
 from termbook.jobs import all_jobs
 from termbook.operators.joins import attach
+from termbook.operators.ordering import in_blocks, with_place
 from termbook.reports.levels import report_agreement_level
 from termbook.revenue.position import agreement_book
-from tests.support import assert_matches_definition, executed_plan, spark_settings
+from termbook.workspace import session_settings
+from tests.support import assert_matches_definition, executed_plan, scratch_in
 
 # Makes small tables behave like large ones: nothing is broadcast or merged into one partition.
 AS_IF_LARGE = {
@@ -26,7 +28,7 @@ AS_IF_LARGE = {
 
 
 def scans_of(spark, result, table: str) -> list[str]:
-    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         lines = executed_plan(result).splitlines()
     return [line for line in lines if f"/{table}.parquet" in line]
 
@@ -47,6 +49,24 @@ def test_report_filters_reach_the_scans(spark, messy):
         )
 
 
+@pytest.mark.parametrize("job", ["report_agreement_level", "report_product_level"])
+def test_lines_meet_their_quotes_filtered_and_without_names(spark, messy, tmp_path, job):
+    with scratch_in(spark, tmp_path):
+        plan = all_jobs()[job](spark, messy)._jdf.queryExecution().optimizedPlan()
+    assert not list(tmp_path.iterdir())
+    lines = plan.numberedTreeString().splitlines()
+    (number,) = (n for n, line in enumerate(lines) if re.search("Join .*product_id.*_slice", line))
+    for side in (plan.p(number).left(), plan.p(number).right()):
+        assert "product_code" in side.toString() and "_name" not in side.output().toString()
+
+
+def test_numbering_does_not_shuffle_the_rows_again(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        placed = with_place(in_blocks(spark.range(1, 1000), F.desc("id")), "place")
+        assert all(row.id + row.place == 1000 for row in placed.collect())
+    assert not re.search(r"Sort .*_position", executed_plan(placed))
+
+
 def test_the_book_reads_only_the_tables_and_columns_it_needs(spark, messy):
     book = agreement_book(spark, messy)
     (product,) = scans_of(spark, book, "product")
@@ -81,7 +101,7 @@ def test_jobs_on_shared_tables_read_the_order_lines_once(spark, messy):
 def test_a_hot_key_is_split_when_its_summary_is_attached(spark):
     rows = spark.range(0, 90000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
     summary = rows.groupBy("key").agg(F.count("*").alias("size"))
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         result = attach(rows, summary, "key").selectExpr("sum(size)", "max(id)")
         assert tuple(result.collect()[0]) == (30000**2 + 60000, 89999)
     assert re.search(r"Join\(skew=true\)", executed_plan(result))
@@ -101,13 +121,12 @@ def test_a_hot_key_is_split_when_its_summary_is_attached(spark):
     ],
 )
 def test_results_do_not_depend_on_partitioning(spark, messy, job):
-    with spark_settings(spark, AS_IF_LARGE):
+    with session_settings(spark, AS_IF_LARGE):
         assert_matches_definition(all_jobs()[job](spark, messy).toArrow(), job, messy)
 
 
 @pytest.mark.parametrize("job", ["report_agreement_level", "report_product_level"])
 def test_reports_do_not_depend_on_which_keys_are_sliced(spark, messy, monkeypatch, job):
-    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     monkeypatch.setattr("termbook.operators.joins.ROWS_PER_SLICE", 2)
     monkeypatch.setattr("termbook.operators.joins.SAMPLED_PER_SLICE", 1)
     report = all_jobs()[job](spark, messy)
