@@ -11,8 +11,8 @@ from termbook.changes.upsert import (
     apply_changes,
     effective_changes,
     existing,
-    initial_state,
     monthly_batches,
+    start_state,
 )
 from termbook.functions.dates import months_after
 from termbook.functions.money import total
@@ -22,14 +22,14 @@ from termbook.operators.joins import attach
 from termbook.reports.layout import AGREEMENT_COLUMNS
 from termbook.reports.levels import agreement_rows
 from termbook.settings import OPENING_2025, Settings
-from termbook.sinks.store import Store
+from termbook.sinks.store import Store, hash_of
 from termbook.sources.tables import Source, Tables, open_tables
 from termbook.workspace import (
-    is_small,
     materialize,
     materialize_measured,
     run_together,
     scratch_folder,
+    scratch_scope,
 )
 
 REPORT = "report"
@@ -51,10 +51,11 @@ _NARROWED_BY = {
 
 def start_report(store: Store, tables: Tables, settings: Settings) -> None:
     """Store the agreements and their report, for :func:`refresh_report` to keep current."""
+    report = _report(tables, settings)
     run_together(
         store.spark,
-        lambda: store.write(STATE, initial_state(tables["agreement"])),
-        lambda: store.write(REPORT, _report(tables, settings)),
+        lambda: start_state(store, tables["agreement"]),
+        lambda: store.write(REPORT, report, shard_by=hash_of(report, "agreement_key")),
     )
     store.commit()
 
@@ -63,13 +64,12 @@ def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: S
     """Apply a batch of changes to the stored agreements and their report, in one commit.
 
     Only live agreements that agree in :data:`ROW_KEY` can share a report row. So the rows to
-    rebuild are those of the keys that a changed agreement had before or has now, and no other is
-    rewritten.
+    rebuild are those of the keys that a changed agreement had before or has now, and only their
+    shards are rewritten.
     """
     state = store.read(STATE)
-    effective = materialize(effective_changes(state, changes))
 
-    def rebuild() -> None:
+    def rebuild(effective: DataFrame) -> None:
         stored, changed = _live(state, settings), _live(effective, settings)
         touched = stored.join(effective, "agreement_id", "semi").union(changed)
         affected = materialize(attach(stored, touched.select(ROW_KEY).distinct(), ROW_KEY, "semi"))
@@ -77,7 +77,9 @@ def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: S
         rows = _report(_narrowed(tables, current), settings)
         store.replace(REPORT, affected.select(ROW_KEY).distinct(), rows)
 
-    run_together(store.spark, rebuild, lambda: apply_changes(store, effective))
+    with scratch_scope(store.spark):
+        winners = effective_changes(store, changes)
+        run_together(store.spark, lambda: rebuild(winners), lambda: apply_changes(store, winners))
     store.commit()
 
 
@@ -145,8 +147,6 @@ def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:
     For a small batch the lines are thereby filtered in their scans instead of being shuffled whole.
     """
     whole = tables.replacing(agreement=agreements)
-    if all(is_small(tables.raw(name)) for name in _NARROWED_BY):
-        return whole
     links = agreements.join(tables["sales_quote"], "origin_quote_id").select("quote_id")
     links = links.unionByName(agreements.select("account_id", "order_id"), allowMissingColumns=True)
     links, counts = materialize_measured(links, links="count(*)")

@@ -12,10 +12,10 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbook.sinks.store import Store
+from termbook.sinks.store import Store, hash_of
 from termbook.sources.schemas import SCHEMAS
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import scratch_folder
+from termbook.workspace import materialize, scratch_folder, scratch_scope
 
 STATE = "agreement"
 
@@ -33,6 +33,11 @@ def initial_state(agreements: DataFrame) -> DataFrame:
     )
 
 
+def start_state(store: Store, agreements: DataFrame) -> None:
+    """Store the starting agreements, sharded by their id."""
+    store.write(STATE, initial_state(agreements), shard_by=hash_of(agreements, "agreement_id"))
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The winning change of each agreement, as a state row."""
     values = _COLUMNS[1:]
@@ -44,14 +49,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     )
 
 
-def effective_changes(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """The :func:`latest_changes` of a batch that are newer than what ``state`` holds."""
+def effective_changes(store: Store, changes: DataFrame) -> DataFrame:
+    """A scratch table of the :func:`latest_changes` of a batch that are newer than the stored."""
     version = f"struct({', '.join(_VERSION)})"
-    stored = state.where("last_change_id IS NOT NULL").selectExpr(
-        "agreement_id AS stored_id", f"{version} AS stored_version"
-    )
+    stored = store.read_shards(STATE, changes).where("last_change_id IS NOT NULL")
+    stored = stored.selectExpr("agreement_id AS stored_id", f"{version} AS stored_version")
     is_outdated = F.expr(f"agreement_id = stored_id AND {version} <= stored_version")
-    return latest_changes(changes).join(stored, is_outdated, "anti")
+    return materialize(latest_changes(changes).join(stored, is_outdated, "anti"))
 
 
 def apply_changes(store: Store, effective: DataFrame) -> None:
@@ -61,7 +65,8 @@ def apply_changes(store: Store, effective: DataFrame) -> None:
 
 def merge_batch(store: Store, changes: DataFrame) -> None:
     """Merge one batch into the stored table, wholly or not at all. Repeating it changes nothing."""
-    apply_changes(store, effective_changes(store.read(STATE), changes))
+    with scratch_scope(store.spark):
+        apply_changes(store, effective_changes(store, changes))
     store.commit()
 
 
@@ -93,7 +98,7 @@ def agreement_upsert(spark: SparkSession, source: Source, output: str | None = N
     tables = open_tables(spark, source)
     store = Store(spark, output or scratch_folder(spark, "agreements"))
     if STATE not in store.names:
-        store.write(STATE, initial_state(tables["agreement"]))
+        start_state(store, tables["agreement"])
         store.commit()
     for batch in monthly_batches(tables["agreement_change"]):
         merge_batch(store, batch)

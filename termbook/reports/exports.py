@@ -32,6 +32,9 @@ from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
 from termbook.workspace import run_together, scratch_folder
 
+HISTORY = "history"
+BY_RUN_DATE = "int(date_format(run_date, 'yyyyMMdd'))"
+
 # A folder name for a unit that is safe on any file system. The digest keeps apart names that
 # differ only in case, spaces or accents, and stands alone for a name that is too long.
 _UNIT_FOLDER = """
@@ -104,11 +107,11 @@ def record_runs(store: Store, tables: Tables, settings: Settings, days: Sequence
     run_dates = ", ".join(f"DATE '{day}'" for day in sorted(set(days)))
     each_run = f"explode(array({run_dates})) AS run_date"
     rows = agreement_rows(tables, settings.at(min(days))).selectExpr(*AGREEMENT_COLUMNS, each_run)
-    rows = rows.where("sub_end > CAST(run_date AS TIMESTAMP_NTZ)").hint("rebalance", "run_date")
-    if "history" in store.names:
-        store.replace("history", store.spark.sql(f"SELECT {each_run}"), rows)
+    rows = rows.where("sub_end > CAST(run_date AS TIMESTAMP_NTZ)")
+    if HISTORY in store.names:
+        store.replace(HISTORY, store.spark.sql(f"SELECT {each_run}"), rows)
     else:
-        store.write("history", rows, partition_by=["run_date"])
+        store.write(HISTORY, rows, shard_by=BY_RUN_DATE)
     store.commit()
 
 
@@ -131,7 +134,7 @@ def report_run_history(
     )
     if rerun_month is not None:
         record_runs(store, tables, settings, [months_after(settings.run_date, rerun_month)])
-    runs = store.read("history").groupBy("run_date")
+    runs = store.read(HISTORY).groupBy("run_date")
     return runs.agg(
         F.count("*").alias("row_count"),
         total("annualized_usd").alias("annualized_usd"),

@@ -1,9 +1,9 @@
 """Tables in one folder that change together or not at all.
 
 Spark writes every change into a new subfolder. A small numbered record then lists the subfolders
-that make up each table, and readers follow the latest record. So a job that stops halfway changes
-nothing that a reader sees, and an update writes only the rows it touches. Nothing is deleted here;
-:meth:`Store.unused_folders` tells a retention job what is no longer needed.
+that make up each table, and readers scan those of the latest record. So a job that stops halfway
+changes nothing that a reader sees, and an update rewrites only the shards it touches. Nothing is
+deleted here; :meth:`Store.unused_folders` tells a retention job what is no longer needed.
 """
 
 from __future__ import annotations
@@ -13,18 +13,19 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from termbook.operators.joins import attach
 from termbook.sinks.folder import Folder, checked_name
+from termbook.workspace import shuffle_width
 
-# So many updates are merged into one part, so many of those again, and so on. A table thereby has
-# few parts to read, while a row is rewritten only a logarithmic number of times.
-PARTS_PER_MERGE = 8
+# So many appends are merged into one, so many of those again, and so on. A table thereby has few
+# parts to read, while a row is rewritten only a logarithmic number of times.
+APPENDS_PER_MERGE = 8
+
+_SHARD = "/shard="
 
 
 @dataclass
@@ -33,11 +34,14 @@ class _Table:
     partition_by: list[str]
     format: str
     options: dict
+    shard_by: str | None = None
     parts: list[str] = field(default_factory=list)
-    updates: int = 0
-    # If set, a row with a non-null ``_marker`` supersedes the rows with its key in earlier parts.
-    # Where ``_marker`` is true, that is all it does.
-    keys: list[str] = field(default_factory=list)
+    appends: int = 0
+
+
+def hash_of(rows: DataFrame, *keys: str) -> str:
+    """A ``shard_by`` that deals ``keys`` into as many shards as the session has partitions."""
+    return f"pmod(hash({', '.join(keys)}), {shuffle_width(rows)})"
 
 
 class Store:
@@ -68,8 +72,12 @@ class Store:
     def read(self, name: str) -> DataFrame:
         """The current rows of a table. Later changes do not affect the returned DataFrame."""
         table = self._table(name)
-        rows = self._combined(table, self.paths(name))
-        return rows.where("_marker IS NOT TRUE").drop("_marker") if table.keys else rows
+        return self._scan(table, table.parts)
+
+    def read_shards(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of only those shards of a table in which the rows of ``keys`` would lie."""
+        table = self._table(name)
+        return self._scan(table, self._touched(table, keys))
 
     def write(
         self,
@@ -78,33 +86,41 @@ class Store:
         partition_by: Sequence[str] = (),
         format: str = "parquet",
         options: Mapping[str, object] | None = None,
+        shard_by: str | None = None,
     ) -> None:
-        """Make ``rows`` the whole content of a table. ``options`` apply to writing and reading."""
-        table = _Table(rows.schema.jsonValue(), list(partition_by), format, dict(options or {}))
-        table.parts.append(self._new_part(checked_name(name), table, rows))
+        """Make ``rows`` the whole content of a table. ``options`` apply to writing and reading.
+
+        A table that will be updated takes no ``partition_by`` but a ``shard_by``: an SQL expression
+        of its key that gives a bounded number of integers, such as :func:`hash_of`.
+        """
+        schema, options = rows.schema.jsonValue(), dict(options or {})
+        table = _Table(schema, list(partition_by), format, options, shard_by)
+        table.parts = self._new_parts(checked_name(name), table, rows)
         self._tables[name] = table
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table."""
         table = self._table(name)
-        table.parts.append(self._new_part(name, table, rows))
-        table.updates += 1
-        period = PARTS_PER_MERGE
-        while table.updates % period == 0:
-            recent = self._combined(table, self.paths(name)[-PARTS_PER_MERGE:])
-            table.parts[-PARTS_PER_MERGE:] = [self._new_part(name, table, recent.hint("rebalance"))]
-            period *= PARTS_PER_MERGE
+        self._rewrite(name, [], rows)
+        table.appends += 1
+        period = APPENDS_PER_MERGE
+        while table.appends % period == 0:
+            writes = list(dict.fromkeys(part.partition(_SHARD)[0] for part in table.parts))
+            recent = tuple(writes[-APPENDS_PER_MERGE:])
+            merged = [part for part in table.parts if part.startswith(recent)]
+            self._rewrite(name, merged, self._scan(table, merged).hint("rebalance"))
+            period *= APPENDS_PER_MERGE
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in the place of the stored rows with the same ``keys``; nulls match too."""
-        self._use_keys(name, keys)
-        self.append(name, rows.selectExpr("*", "false AS _marker"))
+        self.replace(name, rows.select(*keys), rows)
 
     def replace(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Remove all rows that match a row of ``keys``, nulls included, and add ``rows``."""
-        self._use_keys(name, keys.columns)
-        removals = keys.selectExpr("*", "true AS _marker")
-        self.append(name, rows.unionByName(removals, allowMissingColumns=True))
+        table = self._table(name)
+        touched = self._touched(table, keys)
+        kept = attach(self._scan(table, touched), keys, keys.columns, "anti")
+        self._rewrite(name, touched, kept.unionByName(rows))
 
     def start_afresh(self) -> None:
         """Leave all tables and notes so far out of the next commit."""
@@ -121,45 +137,49 @@ class Store:
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished writes. Earlier readers may still be using them."""
         used = {part for table in self._tables.values() for part in table.parts}
-        parts = (f"{name}/{part}" for name in self.names for part in self._folder.children(name))
-        return [f"{self._folder.path}/{part}" for part in parts if part not in used]
+        partly_used = {part.partition(_SHARD)[0] for part in used} - used
+        found = {
+            f"{folder}/{child}"
+            for folder in (*self.names, *partly_used)
+            for child in self._folder.children(folder)
+        }
+        return [f"{self._folder.path}/{part}" for part in sorted(found - used - partly_used)]
 
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise FileNotFoundError(f"{self._folder.path} holds no complete table {name!r}")
         return self._tables[name]
 
-    def _use_keys(self, name: str, keys: Sequence[str]) -> None:
-        table = self._table(name)
-        if table.keys not in ([], list(keys)):
-            raise ValueError(f"{name} is updated by {table.keys}, not by {keys}")
-        table.keys = list(keys)
-
-    def _new_part(self, name: str, table: _Table, rows: DataFrame) -> str:
-        part = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.format(table.format).partitionBy(table.partition_by)
-        writer.options(**table.options).save(f"{self._folder.path}/{part}")
-        return part
-
-    def _combined(self, table: _Table, paths: Sequence[str]) -> DataFrame:
-        """The rows and markers of consecutive parts that no later one of them supersedes."""
+    def _touched(self, table: _Table, keys: DataFrame) -> list[str]:
+        if table.shard_by is None:
+            return table.parts
+        # Equal values of different types hash differently.
+        types = {column.name: column.dataType for column in StructType.fromJson(table.schema)}
+        typed = keys.select([keys[key].cast(types[key]) for key in keys.columns if key in types])
+        shards = {str(shard) for (shard,) in typed.selectExpr(table.shard_by).distinct().collect()}
+        return [part for part in table.parts if part.partition(_SHARD)[2] in shards]
+
+    def _rewrite(self, name: str, parts: Sequence[str], rows: DataFrame) -> None:
+        table, superseded = self._table(name), set(parts)
+        kept = [part for part in table.parts if part not in superseded]
+        table.parts = kept + self._new_parts(name, table, rows)
+
+    def _new_parts(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
+        write = f"{name}/v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+        if table.shard_by:
+            rows = rows.selectExpr("*", f"{table.shard_by} AS shard").hint("rebalance", "shard")
+        writer = rows.write.partitionBy(["shard"] if table.shard_by else table.partition_by)
+        writer.format(table.format).options(**table.options).save(f"{self._folder.path}/{write}")
+        if table.shard_by:
+            return [f"{write}/{shard}" for shard in self._folder.children(write)]
+        return [write]
+
+    def _scan(self, table: _Table, parts: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        if table.keys:
-            schema.add("_marker", BooleanType())
         reader = self.spark.read.format(table.format).options(**table.options).schema(schema)
-        parts = [reader.load(path) for path in paths]
-        if table.partition_by:
-            # Spark moves partition columns to the end, but only in parts that have rows.
-            parts = [part.selectExpr(*(f"`{name}`" for name in schema.names)) for part in parts]
-        if not table.keys:
-            return reduce(DataFrame.union, parts)
-
-        first, *later = (part.selectExpr("*", f"{n} AS _part") for n, part in enumerate(parts))
-        updates = reduce(DataFrame.union, later)
-        newest = updates.where("_marker IS NOT NULL").groupBy(*table.keys)
-        newest = newest.agg(F.expr("max(_part) AS _newest"))
-        rows = attach(first.union(updates), newest, table.keys)
-        return rows.where("_newest IS NULL OR _part >= _newest").drop("_part", "_newest")
+        rows = reader.load([f"{self._folder.path}/{part}" for part in parts])
+        # Spark moves partition columns to the end.
+        return rows.select(*(f"`{name}`" for name in schema.names)) if table.partition_by else rows
 
     def _latest_version(self) -> int:
         """Records are numbered without gaps, so the last is found without listing them all."""

@@ -12,7 +12,6 @@ from termbook.sources.schemas import empty_to_null
 from termbook.sources.tables import Source, open_tables
 from termbook.streaming.feed import append_unseen, days_spanned
 from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
-from termbook.workspace import scratch_folder
 
 _AT_STAKE = ("account_id", "currency", "total_value")
 _STATE = ("agreement_id", "status", *_AT_STAKE)
@@ -24,14 +23,14 @@ def raise_alerts(changes: DataFrame, agreements: DataFrame, folder: str) -> Data
     """Keep the table ``alerts`` of ``folder`` current, starting from ``agreements``.
 
     Whether a change alerts depends on the state before it, and a late change can slip in between.
-    So all states are kept, and the alerts of each agreement in a batch are derived again, which
-    may add, alter or withdraw some.
+    So all states are kept, sharded by agreement, and the alerts of each agreement in a batch are
+    derived again, which may add, alter or withdraw some.
     """
 
     def update(store: Store, batch: DataFrame) -> None:
         append_unseen(store, "states", batch, days_spanned(batch))
         touched = batch.select("agreement_id").distinct()
-        states = attach(store.read("states"), touched, "agreement_id", "semi")
+        states = attach(store.read_shards("states", touched), touched, "agreement_id", "semi")
         blocks = in_blocks(states, "agreement_id", "changed_at", "change_id")
         steps = with_previous(blocks, "before", _PRECEDING, per=["agreement_id"])
         store.replace("alerts", touched, _alerts(steps))
@@ -41,18 +40,21 @@ def raise_alerts(changes: DataFrame, agreements: DataFrame, folder: str) -> Data
     start_tables(
         changes.sparkSession,
         folder,
+        keys={"states": "agreement_id", "alerts": "agreement_id"},
         states=nothing.unionByName(agreements.select(*_STATE), allowMissingColumns=True),
         alerts=_alerts(nothing.selectExpr("*", f"{_PRECEDING} AS before")),
     )
     return exactly_once(changes, folder, update)
 
 
-def stream_status_alerts(spark: SparkSession, source: Source) -> DataFrame:
+def stream_status_alerts(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Replay the feed through :func:`raise_alerts`; return the alerts with the value at stake."""
     tables = open_tables(spark, source)
-    replay, folder = Replay(spark, tables), scratch_folder(spark, "alerts")
-    replay.run(raise_alerts(replay.stream("agreement_change"), tables["agreement"], folder))
-    return Store(spark, folder).read("alerts")
+    replay = Replay(spark, tables, output)
+    job = raise_alerts(replay.stream("agreement_change"), tables["agreement"], replay.folder)
+    return replay.run(job).read("alerts")
 
 
 def _alerts(steps: DataFrame) -> DataFrame:

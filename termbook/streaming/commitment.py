@@ -16,7 +16,7 @@ from termbook.sinks.store import Store
 from termbook.sources.schemas import empty_to_null
 from termbook.sources.tables import Source, open_tables
 from termbook.streaming.runner import Replay, exactly_once, start_tables
-from termbook.workspace import materialize, run_together, scratch_folder
+from termbook.workspace import materialize, run_together
 
 _GROUP = ["account_id", "currency"]
 
@@ -31,14 +31,13 @@ def track_commitment(
     """
 
     def update(store: Store, batch: DataFrame) -> None:
-        state = store.read(STATE)
-        after = materialize(effective_changes(state, empty_to_null(batch)))
-        before = state.join(after, "agreement_id", "semi")
-        moves = _contributions(existing(after), settings).union(
-            _contributions(existing(before), settings, sign=-1)
-        )
+        after = effective_changes(store, empty_to_null(batch))
+        before = store.read_shards(STATE, after).join(after, "agreement_id", "semi")
+        taken_back = _contributions(existing(before), settings, sign=-1)
+        moves = materialize(_contributions(existing(after), settings).union(taken_back))
         touched = moves.select(*_GROUP).distinct()
-        totals = _totals(attach(store.read("totals"), touched, _GROUP, "semi").union(moves))
+        earlier = attach(store.read_shards("totals", moves), touched, _GROUP, "semi")
+        totals = _totals(earlier.union(moves))
         run_together(
             store.spark,
             lambda: store.replace("totals", touched, totals),
@@ -49,19 +48,20 @@ def track_commitment(
         STATE: initial_state(agreements),
         "totals": _totals(_contributions(agreements, settings)),
     }
-    start_tables(changes.sparkSession, folder, **start)
+    keys = {STATE: "agreement_id", "totals": "account_id"}
+    start_tables(changes.sparkSession, folder, keys, **start)
     return exactly_once(changes, folder, update)
 
 
 def stream_live_commitment(
-    spark: SparkSession, source: Source, settings: Settings = APRIL_2025
+    spark: SparkSession, source: Source, settings: Settings = APRIL_2025, output: str | None = None
 ) -> DataFrame:
     """Replay the feed through :func:`track_commitment`; return totals per customer and currency."""
     tables = open_tables(spark, source)
-    replay, folder = Replay(spark, tables), scratch_folder(spark, "commitment")
+    replay = Replay(spark, tables, output)
     changes = replay.stream("agreement_change")
-    replay.run(track_commitment(changes, tables["agreement"], folder, settings))
-    return Store(spark, folder).read("totals")
+    job = track_commitment(changes, tables["agreement"], replay.folder, settings)
+    return replay.run(job).read("totals")
 
 
 def _contributions(agreements: DataFrame, settings: Settings, sign: int = 1) -> DataFrame:

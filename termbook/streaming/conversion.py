@@ -10,8 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from termbook.operators.joins import attach
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, open_tables
-from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
-from termbook.workspace import run_together, scratch_folder
+from termbook.streaming.runner import (
+    Replay,
+    exactly_once,
+    no_rows_like,
+    start_tables,
+    within_days_of,
+)
+from termbook.workspace import run_together
 
 
 def match_quotes(
@@ -20,7 +26,7 @@ def match_quotes(
     """Record in ``folder`` each agreement that starts within ``within_days`` of its renewal quote.
 
     Both sides are kept as they arrive. A pair is appended by the batch that brings its later half,
-    so it is found exactly once, however late that is.
+    so it is found exactly once, however late that is. A batch reads only the days within its reach.
     """
 
     def sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +46,12 @@ def match_quotes(
     def update(store: Store, batch: DataFrame) -> None:
         old_quotes, old_agreements = sides(store.read("arrivals"))
         new_quotes, new_agreements = sides(batch)
+        old_quotes = old_quotes.where(
+            within_days_of("created_at", batch, "sub_start", before=within_days)
+        )
+        old_agreements = old_agreements.where(
+            within_days_of("sub_start", batch, "created_at", after=within_days)
+        )
         found = matches(old_quotes.union(new_quotes), new_agreements).union(
             matches(new_quotes, old_agreements)
         )
@@ -70,9 +82,11 @@ def read_conversions(spark: SparkSession, folder: str) -> DataFrame:
     return conversions.unionByName(unconverted, allowMissingColumns=True)
 
 
-def stream_quote_conversion(spark: SparkSession, source: Source) -> DataFrame:
+def stream_quote_conversion(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Replay quotes and agreements through :func:`match_quotes` and return the conversions."""
-    replay, folder = Replay(spark, open_tables(spark, source)), scratch_folder(spark, "conversion")
+    replay = Replay(spark, open_tables(spark, source), output)
     streams = (partial(replay.stream, table) for table in ("sales_quote", "agreement"))
-    replay.run(match_quotes(*run_together(spark, *streams), folder))
-    return read_conversions(spark, folder)
+    replay.run(match_quotes(*run_together(spark, *streams), replay.folder))
+    return read_conversions(spark, replay.folder)

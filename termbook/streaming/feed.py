@@ -8,21 +8,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, open_tables
-from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
-from termbook.workspace import scratch_folder
+from termbook.streaming.runner import (
+    Replay,
+    exactly_once,
+    no_rows_like,
+    start_tables,
+    within_days_of,
+)
 
 
 def days_spanned(batch: DataFrame) -> Column:
     """A condition for the changes that were made within the days that ``batch`` spans.
 
-    A repeated delivery has the time of the original, so no other landed change can matter to the
-    batch. The range reaches the scan, which skips the files of all earlier days.
+    A repeated delivery has the time of the original, so no other landed change can matter to it.
     """
-    span = batch.selectExpr("string(date(min(changed_at)))", "string(date(max(changed_at)) + 1)")
-    first, after = span.first()
-    if first is None:
-        return F.lit(False)
-    return F.expr(f"changed_at >= TIMESTAMP_NTZ '{first}' AND changed_at < TIMESTAMP_NTZ '{after}'")
+    return within_days_of("changed_at", batch, "changed_at")
 
 
 def append_unseen(store: Store, table: str, batch: DataFrame, days: Column) -> None:
@@ -59,12 +59,13 @@ def count_daily_changes(changes: DataFrame, folder: str) -> DataStreamWriter:
     return exactly_once(changes, folder, update)
 
 
-def stream_change_ingest(spark: SparkSession, source: Source) -> DataFrame:
+def stream_change_ingest(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Replay the feed through :func:`land_changes`; return each landed change with its delay."""
-    replay, folder = Replay(spark, open_tables(spark, source)), scratch_folder(spark, "feed")
-    replay.run(land_changes(replay.stream("agreement_change"), folder))
-    landed = Store(spark, folder).read("changes")
-    delays = landed.selectExpr(
+    replay = Replay(spark, open_tables(spark, source), output)
+    store = replay.run(land_changes(replay.stream("agreement_change"), replay.folder))
+    delays = store.read("changes").selectExpr(
         "change_id",
         "agreement_id",
         "change_type",
@@ -74,11 +75,13 @@ def stream_change_ingest(spark: SparkSession, source: Source) -> DataFrame:
     return delays.selectExpr("*", "delay_seconds > 24 * 60 * 60 AS late")
 
 
-def stream_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
+def stream_daily_changes(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Replay the feed through :func:`count_daily_changes` and return the final counts."""
-    replay, folder = Replay(spark, open_tables(spark, source)), scratch_folder(spark, "days")
-    replay.run(count_daily_changes(replay.stream("agreement_change"), folder))
-    return Store(spark, folder).read("days")
+    replay = Replay(spark, open_tables(spark, source), output)
+    job = count_daily_changes(replay.stream("agreement_change"), replay.folder)
+    return replay.run(job).read("days")
 
 
 def _per_day(changes: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from termbook.settings import OPENING_2025, Settings
 from termbook.sinks.store import Store
 from termbook.sources.tables import Source, Tables, open_tables
 from termbook.streaming.runner import Replay, exactly_once, no_rows_like, start_tables
-from termbook.workspace import scratch_folder
 
 _GROUP = ("start_month", "order_type", "product_class")
 
@@ -23,7 +22,8 @@ def track_order_values(
     """Keep the table ``totals`` of ``folder`` current, by start month, order type and class.
 
     The other tables stand still. What a line needs from them is stored once, as a row per order
-    and start month. Totals are kept unrounded, so the limits of the batches cannot move a cent.
+    and start month, sorted so that a batch reads only the range of orders that it spans. Totals are
+    kept unrounded, so the limits of the batches cannot move a cent.
     """
 
     def values_of(batch: DataFrame, orders: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def track_order_values(
         )
 
     def update(store: Store, batch: DataFrame) -> None:
-        added = values_of(batch, store.read("orders"))
+        first, last = batch.selectExpr("min(order_id)", "max(order_id)").first()
+        added = values_of(batch, store.read("orders").where(F.col("order_id").between(first, last)))
         store.write("totals", _totals(added.union(store.read("totals"))))
 
     starts = booked_agreements(tables, settings).groupBy(
@@ -42,18 +43,21 @@ def track_order_values(
     orders = starts.agg(F.expr("count(*) AS agreements"), F.expr("sum(fx) AS rates"))
     orders = orders.join(tables["sales_order"], "order_id", "left")
     nothing = _totals(values_of(no_rows_like(lines), orders))
-    start_tables(lines.sparkSession, folder, orders=orders, totals=nothing)
+    start_tables(lines.sparkSession, folder, orders=orders.orderBy("order_id"), totals=nothing)
     return exactly_once(lines, folder, update)
 
 
 def stream_order_values(
-    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = OPENING_2025,
+    output: str | None = None,
 ) -> DataFrame:
     """Replay the order lines through :func:`track_order_values`; return the totals in cents."""
     tables = open_tables(spark, source)
-    replay, folder = Replay(spark, tables), scratch_folder(spark, "orders")
-    replay.run(track_order_values(replay.stream("order_item"), tables, folder, settings))
-    totals = Store(spark, folder).read("totals")
+    replay = Replay(spark, tables, output)
+    job = track_order_values(replay.stream("order_item"), tables, replay.folder, settings)
+    totals = replay.run(job).read("totals")
     return totals.select(*_GROUP, "line_count", to_cents("exact_usd").alias("value_usd"))
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from termbook.sinks.folder import Folder
-from termbook.sinks.store import Store
+from termbook.sinks.store import Store, hash_of
 from termbook.sources.schemas import SCHEMAS
 from termbook.sources.tables import Tables
-from termbook.workspace import run_together, scratch_folder
+from termbook.workspace import run_together, scratch_folder, scratch_scope
 
 # The column whose order stands for the order of arrival when a table is replayed.
 _ARRIVAL = {
@@ -35,13 +37,14 @@ def exactly_once(
 
     The number of the batch is committed together with its changes. If Spark offers a batch again
     after a failure, it is therefore either skipped or applied to tables that it has not changed.
-    The caller chooses a trigger and starts the writer.
+    Its scratch tables go when it ends. The caller chooses a trigger and starts the writer.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, folder)
         if number > store.notes.get("batch", -1):
-            update(store, batch)
+            with scratch_scope(store.spark):
+                update(store, batch)
             store.commit(batch=number)
 
     return stream.writeStream.foreachBatch(apply).option(
@@ -50,45 +53,84 @@ def exactly_once(
 
 
 class Replay:
-    """Feeds whole archived tables to a streaming job in several deliveries, as a backfill does."""
+    """Feeds archived tables to a streaming job in several deliveries, as a backfill does.
 
-    def __init__(self, spark: SparkSession, tables: Tables, deliveries: int = 3) -> None:
+    The deliveries are kept with the job's tables in ``folder``, or in scratch space without one. A
+    later replay into the same folder delivers only the rows that have not been delivered yet.
+    """
+
+    def __init__(
+        self, spark: SparkSession, tables: Tables, folder: str | None = None, deliveries: int = 3
+    ) -> None:
+        self.folder = folder or scratch_folder(spark, "stream")
         self._spark = spark
         self._tables = tables
         self._deliveries = deliveries
-        self._folder = Folder(spark, scratch_folder(spark, "replay"))
+        self._feed = Folder(spark, f"{self.folder}/replay")
+        self._run = uuid.uuid4().hex
 
     def stream(self, table: str) -> DataFrame:
         """Split ``table`` into deliveries of about equal size and return their stream."""
-        rows = self._tables.raw(table)
+        rows, inbox = self._tables.raw(table), f"{self._feed.path}/inbox/{table}/*"
+        if self._feed.children(f"inbox/{table}"):
+            rows = rows.exceptAll(self._spark.read.schema(rows.schema).parquet(inbox))
         arrival = f"double({_ARRIVAL[table]})"
         shares = [n / self._deliveries for n in range(1, self._deliveries)]
         limits = rows.selectExpr(f"{arrival} AS arrival").approxQuantile("arrival", shares, 0.01)
         delivery = " + ".join(["0", *(f"IF({arrival} > {limit}, 1, 0)" for limit in limits)])
         rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(
-            f"{self._folder.path}/waiting/{table}", partitionBy="delivery"
+            f"{self._feed.path}/{self._run}/{table}", partitionBy="delivery"
         )
-        return read_feed(self._spark, f"{self._folder.path}/inbox/{table}/*", table)
+        return read_feed(self._spark, inbox, table)
+
+    def run(self, job: DataStreamWriter) -> Store:
+        """Hand over one delivery at a time, and return the tables that the job has stored.
 
-    def run(self, job: DataStreamWriter) -> None:
-        """Hand over one delivery at a time. The job stops after each and resumes for the next."""
-        tables = self._folder.children("waiting")
+        The job stops after each delivery and resumes for the next.
+        """
+        tables = self._feed.children(self._run)
         for delivery in range(self._deliveries):
             for table in tables:
-                waiting = f"waiting/{table}/delivery={delivery}"
-                if self._folder.has(waiting):
-                    self._folder.rename(waiting, f"inbox/{table}/{delivery}")
+                waiting = f"{self._run}/{table}/delivery={delivery}"
+                if self._feed.has(waiting):
+                    self._feed.rename(waiting, f"inbox/{table}/{self._run}-{delivery}")
             job.trigger(availableNow=True).start().awaitTermination()
+        return Store(self._spark, self.folder)
 
 
-def start_tables(spark: SparkSession, folder: str, **tables: DataFrame) -> None:
-    """Commit the starting content of a job's tables, unless it has run in ``folder`` before."""
+def start_tables(
+    spark: SparkSession, folder: str, keys: Mapping[str, str] | None = None, **tables: DataFrame
+) -> None:
+    """Commit the starting content of a job's tables, unless it has run in ``folder`` before.
+
+    ``keys`` names the column by which a table is sharded, for those that are looked up by one.
+    """
     store = Store(spark, folder)
     if not store.version:
-        run_together(spark, *(partial(store.write, name, rows) for name, rows in tables.items()))
+        shards = {name: hash_of(tables[name], key) for name, key in (keys or {}).items()}
+        writes = (
+            partial(store.write, name, rows, shard_by=shards.get(name))
+            for name, rows in tables.items()
+        )
+        run_together(spark, *writes)
         store.commit()
 
 
+def within_days_of(
+    column: str, batch: DataFrame, time: str, before: int = 0, after: int = 0
+) -> Column:
+    """Whether ``column`` falls on the days that ``time`` spans in ``batch``, widened on both sides.
+
+    The range reaches the scan of a stored table, which then skips the files of all other days.
+    """
+    first, end = batch.selectExpr(
+        f"string(date(min({time})) - {before})", f"string(date(max({time})) + {after + 1})"
+    ).first()
+    if first is None:
+        return F.lit(False)
+    return F.expr(f"{column} >= TIMESTAMP_NTZ '{first}' AND {column} < TIMESTAMP_NTZ '{end}'")
+
+
 def no_rows_like(stream: DataFrame) -> DataFrame:
     """An empty table with the columns of ``stream``."""
     nulls = (

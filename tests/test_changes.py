@@ -52,7 +52,6 @@ def test_merging_ignores_order_repeats_and_interruptions(spark, messy, batches,
 def test_refreshing_ignores_order_repeats_and_interruptions(
     spark, messy, batches, tmp_path, monkeypatch
 ):
-    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     tables, folder = open_tables(spark, messy), tmp_path / "store"
     reports.start_report(Store(spark, folder), tables, OPENING_2025)
     with pytest.raises(ConnectionError):
@@ -61,16 +60,17 @@ def test_refreshing_ignores_order_repeats_and_interruptions(
 
     monkeypatch.setattr(reports, "MAX_BROADCAST_LINKS", 0)
     for batch in (batches[0].union(batches[1]), batches[2]):
+        before = Store(spark, folder).paths(reports.REPORT)
         reports.refresh_report(Store(spark, folder), batch, tables, OPENING_2025)
 
     store = Store(spark, folder)
     assert_matches_definition(
         store.read(reports.REPORT).toArrow(), "report_incremental_refresh", messy
     )
-    assert spark.read.parquet(store.paths(reports.REPORT)[-1]).isEmpty()
+    assert store.paths(reports.REPORT) == before
 
 
-def test_a_refresh_writes_only_the_rows_that_a_change_touches(spark, messy, tmp_path):
+def test_a_refresh_writes_only_the_shards_that_a_change_touches(spark, messy, tmp_path):
     tables, store = open_tables(spark, messy), Store(spark, tmp_path / "store")
     reports.start_report(store, tables, OPENING_2025)
     reported = {row["agreement_key"] for row in rows_of(store.read(reports.REPORT))}
@@ -86,11 +86,12 @@ def test_a_refresh_writes_only_the_rows_that_a_change_touches(spark, messy, tmp_
         tmp_path / "feed", {"agreement_change": [{**old, **stamps, "revision": 99}]}
     )
 
+    before = set(store.paths(reports.REPORT))
     reports.refresh_report(
         store, open_tables(spark, feed)["agreement_change"], tables, OPENING_2025
     )
 
-    written = {
-        row["agreement_key"] for row in rows_of(spark.read.parquet(store.paths(reports.REPORT)[-1]))
-    }
-    assert written == {f"{old['agreement_num']}:{revision}" for revision in (old["revision"], 99)}
+    after = set(store.paths(reports.REPORT))
+    assert len(before - after) == 1 and len(after - before) <= 2 < len(before)
+    now_reported = {row["agreement_key"] for row in rows_of(store.read(reports.REPORT))}
+    assert now_reported - reported == {f"{old['agreement_num']}:99"}

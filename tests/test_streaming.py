@@ -13,14 +13,20 @@ from termbook import OPENING_2025, open_tables
 from termbook.functions.money import to_cents
 from termbook.settings import APRIL_2025
 from termbook.sinks.store import Store
-from termbook.streaming.alerts import raise_alerts
+from termbook.streaming.alerts import raise_alerts, stream_status_alerts
 from termbook.streaming.commitment import track_commitment
 from termbook.streaming.conversion import match_quotes, read_conversions
 from termbook.streaming.feed import count_daily_changes, land_changes
 from termbook.streaming.orders import track_order_values
-from termbook.streaming.runner import Replay, read_feed
+from termbook.streaming.runner import read_feed
 from tests.messy import messy_tables
-from tests.support import arrow_table, assert_matches_definition, assert_same_rows, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    assert_same_rows,
+    rows_of,
+    scratch_in,
+)
 
 
 class RoughFeed:
@@ -113,8 +119,13 @@ def test_quotes_meet_their_agreements_whichever_comes_first(spark, feed, messy):
     )
 
 
-def test_a_replay_takes_several_batches(spark, tables, tmp_path):
-    replay = Replay(spark, tables)
-    replay.run(land_changes(replay.stream("agreement_change"), str(tmp_path)))
-    assert Store(spark, tmp_path).notes["batch"] == 2
-    assert not spark.streams.active
+def test_a_replay_resumes_from_its_output_and_leaves_no_scratch(spark, tables, messy, tmp_path):
+    output, scratch = str(tmp_path / "alerts"), tmp_path / "scratch"
+    even = tables.raw("agreement_change").where("change_id % 2 = 0")
+    half = tables.replacing(agreement_change=even)
+    with scratch_in(spark, scratch):
+        stream_status_alerts(spark, half, output)
+        assert Store(spark, output).notes["batch"] == 2
+        alerts = stream_status_alerts(spark, tables, output)
+    assert_matches_definition(alerts.toArrow(), "stream_status_alerts", messy)
+    assert not spark.streams.active and not list(scratch.iterdir())
