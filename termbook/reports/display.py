@@ -7,7 +7,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, NumericType, StructField, TimestampNTZType
+from pyspark.sql.types import (
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+)
 
 from termbook.functions.text import display_amount, display_date, sql_text
 from termbook.reports.layout import (
@@ -23,6 +31,9 @@ from termbook.sources.tables import Source, open_tables
 
 _TIME_WIDTH = len("2025-01-01 00:00:00")
 
+# Enough to write out the smallest double.
+_DOUBLE_DECIMALS = 340
+
 
 def format_dates(report: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Write ``columns`` like ``05-Mar-24``."""
@@ -44,6 +55,21 @@ def for_display(report: DataFrame) -> DataFrame:
     return blank_missing(format_amounts(format_dates(report)))
 
 
+def as_text(table: DataFrame) -> DataFrame:
+    """Every column as text. Numbers have neither an exponent nor trailing fractional zeros."""
+
+    def written(field: StructField) -> str:
+        value = _quoted(field)
+        if isinstance(field.dataType, DecimalType) and field.dataType.scale:
+            digits = f"format_number({value}, '0.{'#' * field.dataType.scale}')"
+            return f"{digits} AS {value}"
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            return f"format_number({value} + 0D, '0.{'#' * _DOUBLE_DECIMALS}') AS {value}"
+        return f"string({value}) AS {value}"
+
+    return table.selectExpr(*map(written, table.schema))
+
+
 def column_widths(
     table: DataFrame, labels: Mapping[str, str] = LABELS, padding: int = 5
 ) -> DataFrame:
@@ -60,8 +86,12 @@ def column_widths(
     return table.selectExpr(f"array({widths}) AS widths").selectExpr("inline(widths)")
 
 
+def _quoted(field: StructField) -> str:
+    return "`" + field.name.replace("`", "``") + "`"
+
+
 def _longest(field: StructField) -> str:
-    value = "`" + field.name.replace("`", "``") + "`"
+    value = _quoted(field)
     if isinstance(field.dataType, TimestampNTZType):
         return f"IF(count({value}) > 0, {_TIME_WIDTH}, 0)"
     if isinstance(field.dataType, NumericType):

@@ -5,21 +5,30 @@ from __future__ import annotations
 import secrets
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from termbook.functions.dates import months_after
 from termbook.functions.text import sql_text
-from termbook.reports.display import for_display
+from termbook.operators.ordering import in_blocks, with_place
+from termbook.reports.display import as_text, for_display
 from termbook.reports.layout import LABELS, LOOKUP_SHEET, MONEY_COLUMNS, PRODUCT_SHEET, with_labels
 from termbook.reports.levels import both_reports
 from termbook.settings import OPENING_2025, Settings
-from termbook.sinks.bundle import Bundle, BundleWriter, published_bundles, write_bundle
+from termbook.sinks.bundle import (
+    Bundle,
+    BundleWriter,
+    published_bundles,
+    read_csv_bundle,
+    write_bundle,
+    write_csv_bundle,
+)
 from termbook.sources.lookup import parse_lookup
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import scratch_folder
+from termbook.workspace import run_together, scratch_folder
 
 _MONEY_LABELS = {LABELS[name] for name in MONEY_COLUMNS}
 
@@ -52,6 +61,7 @@ def publish(
     settings: Settings | None = None,
     lookup: DataFrame | None = None,
     display: bool = False,
+    readable: bool = False,
 ) -> dict[str, str]:
     """Build both reports, publish them with the lookup, and return the path of each sheet.
 
@@ -64,9 +74,15 @@ def publish(
         settings: Run time, unit, status, excluded codes and rates. By default the run is as of now.
         lookup: The table to publish as ``Mapping``, if not the source's own lookup records.
         display: Publish dates and amounts as text instead of typed values.
+        readable: Publish formatted CSV that opens without this library. It takes no secret.
     """
+    if readable and secret is not None:
+        raise ValueError("a readable bundle cannot be protected by a secret")
     settings = settings or Settings()
-    with bundle_sheets(open_tables(spark, source), settings, lookup, display) as sheets:
+    with bundle_sheets(open_tables(spark, source), settings, lookup, display or readable) as sheets:
+        if readable:
+            written = {sheet: as_text(rows) for sheet, rows in sheets.items()}
+            return write_csv_bundle(spark, written, output, bundle_name(settings))
         return write_bundle(spark, sheets, output, bundle_name(settings), secret)
 
 
@@ -113,6 +129,23 @@ def sink_report_bundle(
     return control_totals(Bundle(spark, output, bundle_name(settings)))
 
 
+def report_publish_readable(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = OPENING_2025,
+    output: str | None = None,
+) -> DataFrame:
+    """Publish the bundle as formatted CSV for business readers; return its records as read back.
+
+    ``row_no`` is 0 for a sheet's header and counts its records through its files in name order.
+    """
+    output = output or scratch_folder(spark, "bundles")
+    publish(spark, source, output, None, settings, readable=True)
+    sheets = read_csv_bundle(spark, output, bundle_name(settings)).items()
+    records = (partial(_records, n, sheet, rows) for n, (sheet, rows) in enumerate(sheets, 1))
+    return reduce(DataFrame.union, run_together(spark, *records))
+
+
 def report_publish_restart(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025
 ) -> DataFrame:
@@ -159,6 +192,17 @@ def _column_totals(sheet: DataFrame, has_money: bool) -> DataFrame:
     return totalled.selectExpr("inline(totals)")
 
 
+def _records(position: int, sheet: str, rows: DataFrame) -> DataFrame:
+    cells = F.expr("transform(array(*), cell -> coalesce(cell, '')) AS cells")
+    # A CSV file with quoted line breaks is read by one task, from its start.
+    located = rows.select(cells, "_metadata.file_name", F.monotonically_increasing_id().alias("at"))
+    numbered = with_place(in_blocks(located, "file_name", "at"), "row_no").select("row_no", "cells")
+    header = rows.sparkSession.range(0, 1, numPartitions=1).select("id", F.lit(rows.columns))
+    return numbered.union(header).selectExpr(
+        f"{sql_text(sheet)} AS sheet", f"{position} AS sheet_position", "*"
+    )
+
+
 def _published_sheets(
     spark: SparkSession, output: str, secret: str, attempt: int
 ) -> list[DataFrame]:

@@ -1,7 +1,12 @@
-"""Bundles: named, ordered sheets that are published as one, optionally under a secret."""
+"""Bundles: named, ordered sheets that are published as one.
+
+A bundle is protected by a secret, or plain Parquet, or plain CSV. It keeps the form in which it was
+first written, so a protected bundle never holds a readable copy from an earlier or stopped run.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Mapping
 from functools import partial
@@ -10,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from termbook.sinks.dated_csv import read_dataset, write_dataset
 from termbook.sinks.folder import Folder, checked_name
 from termbook.sinks.protection import Key, protect, unprotect
 from termbook.sinks.store import Store
@@ -17,6 +23,13 @@ from termbook.workspace import run_together
 
 _log = logging.getLogger(__name__)
 
+_FORM_FILE = "_form"
+_SHEETS_FILE = "_sheets.json"
+
+
+class BundleFormError(ValueError):
+    """A bundle of that name was written in another form."""
+
 
 class BundleWriter:
     """Writes the bundle ``<root>/<name>``. Readers see nothing of it until it is published.
@@ -25,7 +38,9 @@ class BundleWriter:
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, secret: str | None) -> None:
-        self._store = Store(spark, f"{root}/{checked_name(name)}")
+        folder = Folder(spark, f"{root}/{checked_name(name)}")
+        _claim(folder, "plain Parquet" if secret is None else "protected")
+        self._store = Store(spark, folder.path)
         self._store.start_afresh()
         self._key = None if secret is None else Key(secret)
         self._schemas: dict[str, dict] = {}
@@ -87,7 +102,49 @@ def write_bundle(
     return writer.publish()
 
 
+def write_csv_bundle(
+    spark: SparkSession, sheets: Mapping[str, DataFrame], root: str, name: str
+) -> dict[str, str]:
+    """Publish ``sheets`` as ordinary CSV folders ``<root>/<name>/<sheet>``; return their paths."""
+    published = Folder(spark, f"{root}/{checked_name(name)}")
+    _check_form(published, "CSV")
+    with Folder(spark, root).replacing(name) as draft:
+        _claim(draft, "CSV")
+        writes = (
+            partial(write_dataset, rows, f"{draft.path}/{checked_name(sheet)}")
+            for sheet, rows in sheets.items()
+        )
+        run_together(spark, *writes)
+        draft.create_text(_SHEETS_FILE, json.dumps(list(sheets)))
+    paths = {sheet: f"{published.path}/{sheet}" for sheet in sheets}
+    _log.info("published %s", paths)
+    return paths
+
+
+def read_csv_bundle(spark: SparkSession, root: str, name: str) -> dict[str, DataFrame]:
+    """The sheets of a CSV bundle, in order."""
+    sheets = json.loads(Folder(spark, f"{root}/{name}").read_text(_SHEETS_FILE))
+    return {sheet: read_dataset(spark, f"{root}/{name}/{sheet}") for sheet in sheets}
+
+
 def published_bundles(spark: SparkSession, root: str) -> list[str]:
     """The names of the complete bundles in ``root``."""
-    names = Folder(spark, root).children()
-    return [name for name in names if "schemas" in Store(spark, f"{root}/{name}").notes]
+    folder = Folder(spark, root)
+    return [
+        name
+        for name in folder.children()
+        if folder.has(f"{name}/{_SHEETS_FILE}") or "schemas" in Store(spark, f"{root}/{name}").notes
+    ]
+
+
+def _claim(folder: Folder, form: str) -> None:
+    _check_form(folder, form)
+    if not folder.has(_FORM_FILE):
+        folder.create_text(_FORM_FILE, form)
+
+
+def _check_form(folder: Folder, form: str) -> None:
+    if folder.has(_FORM_FILE) or folder.children():
+        found = folder.read_text(_FORM_FILE) if folder.has(_FORM_FILE) else "unknown"
+        if found != form:
+            raise BundleFormError(f"{folder.path} holds {found} sheets and cannot take {form} ones")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from termbook.sinks.folder import checked_name
-from termbook.sinks.store import Store
+from termbook.sinks.folder import Folder, checked_name
+
+# Readers skip files whose names start with an underscore.
+_SCHEMA_FILE = "_schema.json"
 
 # Standard CSV. Spark's defaults escape with backslashes, trim text and cut times to milliseconds.
 _DIALECT = {
@@ -25,21 +29,33 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, root: str, name: str, day: date) -> str:
-    """Write the dataset ``<root>/<name> <yyyyMMdd>`` and return the folder of its files.
+    """Write the dataset ``<root>/<name> <yyyyMMdd>`` and return its path.
 
-    Each task writes a file of its own, with a header. Once complete, the files take the place of
-    those of an earlier run for that day.
+    Once complete, it takes the place of an earlier run for that day, so the folder holds exactly
+    the current files and any CSV reader can use it.
     """
-    store = _dataset(rows.sparkSession, root, name, day)
-    store.write("csv", rows, format="csv", options=_DIALECT)
-    store.commit()
-    return store.paths("csv")[0]
+    folder = Folder(rows.sparkSession, root)
+    with folder.replacing(_dated(name, day)) as draft:
+        write_dataset(rows, draft.path)
+    return f"{folder.path}/{_dated(name, day)}"
 
 
 def read_csv(spark: SparkSession, root: str, name: str, day: date) -> DataFrame:
+    """The dataset that :func:`write_csv` last wrote for ``day``."""
+    return read_dataset(spark, f"{root}/{_dated(name, day)}")
+
+
+def write_dataset(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` into a new folder. Each task writes a file of its own, with a header."""
+    rows.write.options(**_DIALECT).csv(path)
+    Folder(rows.sparkSession, path).create_text(_SCHEMA_FILE, rows.schema.json())
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     """A dataset in the types it was written with. A wrong heading or damaged record fails."""
-    return _dataset(spark, root, name, day).read("csv")
+    schema = StructType.fromJson(json.loads(Folder(spark, path).read_text(_SCHEMA_FILE)))
+    return spark.read.options(**_DIALECT).schema(schema).csv(path)
 
 
-def _dataset(spark: SparkSession, root: str, name: str, day: date) -> Store:
-    return Store(spark, f"{root}/{checked_name(name)} {day:%Y%m%d}")
+def _dated(name: str, day: date) -> str:
+    return f"{checked_name(name)} {day:%Y%m%d}"

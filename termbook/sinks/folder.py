@@ -21,6 +21,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = str(path).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -62,6 +63,18 @@ class Folder:
         if not self._files.rename(self._at(name), target):
             raise OSError(f"could not create {self.path}/{new_name}")
 
+    @contextmanager
+    def replacing(self, name: str) -> Iterator[Folder]:
+        """A draft folder that takes the place of the subfolder ``name`` if the block succeeds.
+
+        What had that name is kept in the hidden subfolder ``_superseded``, for a retention job.
+        """
+        unique = f"{checked_name(name)} {uuid.uuid4().hex[:8]}"
+        yield Folder(self._spark, f"{self.path}/_drafts/{unique}")
+        if self.has(name):
+            self.rename(name, f"_superseded/{unique}")
+        self.rename(f"_drafts/{unique}", name)
+
     def make_temporary(self, name: str) -> str:
         """Make a new subfolder that is removed when the application ends, and return its path."""
         child = self._at(checked_name(name))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import secrets
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,10 +17,18 @@ from termbook.customers.profiles import customer_profile_pages, customer_profile
 from termbook.reports.exports import record_runs, report_all_units, sink_protected_export
 from termbook.reports.layout import AGREEMENT_SHEET, LABELS, LOOKUP_SHEET, PRODUCT_SHEET
 from termbook.reports.levels import report_agreement_level
-from termbook.reports.publish import publish, report_publish_restart
-from termbook.sinks.bundle import Bundle, published_bundles, write_bundle
+from termbook.reports.publish import publish, report_publish_readable, report_publish_restart
+from termbook.sinks.bundle import (
+    Bundle,
+    BundleFormError,
+    BundleWriter,
+    published_bundles,
+    write_bundle,
+    write_csv_bundle,
+)
 from termbook.sinks.protection import WrongSecretError
 from termbook.sinks.store import Store
+from termbook.workspace import session_settings
 from tests.support import assert_same_rows, defined_result, rows_of, scratch_in
 
 JANUARY = "20250101_agreements"
@@ -89,6 +99,48 @@ def test_a_failed_run_leaves_published_bundles_as_they_were(spark, tmp_path):
     assert before.items() <= files_in(tmp_path).items()
 
 
+def test_a_bundle_never_mixes_plain_and_protected_sheets(spark, tmp_path):
+    secret, sheets = secrets.token_hex(), {"One": spark.range(5)}
+    BundleWriter(spark, tmp_path, "stopped", None).add(sheets)
+    write_csv_bundle(spark, sheets, tmp_path, "csv")
+    write_bundle(spark, sheets, tmp_path, "protected", secret)
+    before = files_in(tmp_path)
+    for name, used in (("stopped", secret), ("csv", secret), ("protected", None)):
+        with pytest.raises(BundleFormError):
+            write_bundle(spark, sheets, tmp_path, name, used)
+    with pytest.raises(BundleFormError):
+        write_csv_bundle(spark, sheets, tmp_path, "protected")
+    assert files_in(tmp_path) == before
+    assert published_bundles(spark, tmp_path) == ["csv", "protected"]
+
+
+def test_a_readable_bundle_opens_in_any_csv_reader(spark, messy, tmp_path):
+    write_csv_bundle(spark, {PRODUCT_SHEET: spark.range(5)}, tmp_path, JANUARY)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        returned = report_publish_readable(spark, messy, output=str(tmp_path))
+    returned, sheets = rows_of(returned.orderBy("row_no")), {}
+    for sheet, definition in SHEETS.items():
+        records = []
+        for file in sorted((tmp_path / JANUARY / sheet).rglob("*.csv")):
+            with file.open(encoding="utf-8", newline="") as lines:
+                header, *more = csv.reader(lines)
+            records += more
+        assert [row["cells"] for row in returned if row["sheet"] == sheet] == [header, *records]
+        assert len(records) == defined_result(definition, messy).num_rows
+        sheets[sheet] = records
+
+    def cells(row: dict) -> list[str]:
+        values = ("" if value is None else value for value in row.values())
+        return [v if isinstance(v, str) else f"{Decimal(str(v)).normalize():f}" for v in values]
+
+    lookup = defined_result("source_csv_lookup", messy).sort_by("record_id")
+    assert sheets[LOOKUP_SHEET] == list(map(cells, lookup.drop_columns("record_id").to_pylist()))
+    displayed = map(cells, defined_result("display_report", messy).to_pylist())
+    assert sorted(sheets[AGREEMENT_SHEET]) == sorted(displayed)
+    codes = [record[0] for record in sheets[PRODUCT_SHEET]]
+    assert codes == sorted(codes, key=lambda code: (not code, code))
+
+
 def test_the_rehearsal_shows_only_complete_bundles(spark, messy):
     found = {
         (row["attempt"], row["bundle"], row["sheet"]): row["row_count"]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 import secrets
 from datetime import datetime
 from decimal import Decimal
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from termbook.sinks.dated_csv import read_csv, write_csv
 from termbook.sinks.protection import Key, WrongSecretError, protect, unprotect
 from termbook.sinks.store import Store
-from termbook.workspace import materialize
-from tests.support import assert_same_rows, frame_of, rows_of, scratch_in
+from termbook.workspace import materialize, run_together, scratch_scope
+from tests.support import assert_same_rows, executed_plan, frame_of, rows_of, scratch_in
 
 AWKWARD = pa.schema(
     {
@@ -71,10 +72,11 @@ def test_csv_is_dated_headed_and_replaced_by_a_second_run(spark, tmp_path):
     write_csv(pairs(spark, (2, "other day")), str(tmp_path), "Report", datetime(2025, 1, 2))
     path = write_csv(pairs(spark, (None, 'a "b"')), str(tmp_path), "Report", datetime(2025, 1, 1))
 
-    assert sorted(child.name for child in tmp_path.iterdir()) == [
-        "Report 20250101", "Report 20250102"
-    ]
-    files = [file.read_text().splitlines() for file in Path(path).glob("*.csv")]
+    assert sorted(tmp_path.glob("[!_]*")) == [Path(path), tmp_path / "Report 20250102"]
+    for recursive in (False, True):
+        assert spark.read.csv(path, header=True, recursiveFileLookup=recursive).count() == 1
+    assert read_csv(spark, tmp_path, "Report", datetime(2025, 1, 2)).collect() == [(2, "other day")]
+    files = [file.read_text().splitlines() for file in Path(path).rglob("*.csv")]
     assert {lines[0] for lines in files} == {"key,value"}
     assert [line for lines in files for line in lines[1:]] == [',"a ""b"""']
     assert read_csv(spark, tmp_path, "Report", datetime(2025, 1, 1)).collect() == [(None, 'a "b"')]
@@ -149,20 +151,18 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     assert Store(spark, tmp_path).notes == {"by": "first"}
 
 
-@pytest.mark.parametrize(("per_merge", "parts"), [(2, 3), (8, 6)])
-def test_updates_add_change_and_remove_rows(spark, tmp_path, monkeypatch, per_merge, parts):
-    monkeypatch.setattr("termbook.sinks.store.PARTS_PER_MERGE", per_merge)
+@pytest.mark.parametrize("shard_by", [None, "pmod(hash(key), 3)"])
+def test_updates_add_change_and_remove_rows(spark, tmp_path, shard_by):
     store = Store(spark, tmp_path)
     expected = [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (None, "d")]
-    store.write("t", pairs(spark, *expected))
-    (first_part,) = store.paths("t")
+    store.write("t", pairs(spark, *expected), shard_by=shard_by)
     for keys, rows in [
         ([1, 4], [(1, "e"), (4, "f"), (4, "f")]),
         ([2, None], [(None, "g")]),
         ([1], []),
         ([2], [(2, "h")]),
     ]:
-        touched = pairs(spark, *((key, None) for key in keys)).select("key")
+        touched = pairs(spark, *((key, None) for key in keys)).selectExpr("bigint(key) AS key")
         store.replace("t", touched, pairs(spark, *rows))
         store.commit()
         expected = sorted([row for row in expected if row[0] not in keys] + rows, key=repr)
@@ -170,10 +170,36 @@ def test_updates_add_change_and_remove_rows(spark, tmp_path, monkeypatch, per_me
 
     store.upsert("t", pairs(spark, (4, "i"), (None, "j")), keys=["key"])
     assert content(store) == [(2, "h"), (3, "c"), (4, "i"), (None, "j")]
-    assert len(store.paths("t")) == parts and store.paths("t")[0] == first_part
+    assert not re.search("Join|Exchange", executed_plan(store.read("t")))
+
+
+def test_an_update_reads_and_rewrites_only_the_shards_it_touches(spark, tmp_path):
+    store, changed = Store(spark, tmp_path), pairs(spark, (5, "new"))
+    store.write("t", pairs(spark, *((key, "old") for key in range(8))), shard_by="key % 4")
+    before = store.paths("t")
+    assert sorted(row.key for row in store.read_shards("t", changed).collect()) == [1, 5]
+    store.upsert("t", changed, keys=["key"])
+    assert store.unused_folders() == [before[1]] == sorted(set(before) - set(store.paths("t")))
+
+
+def test_appends_are_merged_into_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termbook.sinks.store.APPENDS_PER_MERGE", 2)
+    store = Store(spark, tmp_path)
+    store.write("t", pairs(spark), shard_by="key % 2")
+    for key in range(5):
+        store.append("t", pairs(spark, (key, "a")))
+    assert content(store) == [(key, "a") for key in range(5)] and len(store.paths("t")) == 3
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark, tmp_path):
     with scratch_in(spark, tmp_path):
         files = materialize(spark.range(3)).inputFiles()
     assert files and all(str(tmp_path) in file for file in files)
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark, tmp_path):
+    with scratch_in(spark, tmp_path):
+        lasting = materialize(spark.range(3))
+        with scratch_scope(spark):
+            assert run_together(spark, lambda: materialize(lasting).count()) == [3]
+    assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 3
