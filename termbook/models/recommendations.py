@@ -14,10 +14,8 @@ from termbook.sources.tables import Source, open_tables
 # Holders added to every product when estimating what its holders buy, to damp small samples.
 _DAMPING = 10
 
-# Two products are linked if they meet at least twice as often as by chance, and the pull is this
-# strong. The pulls of one product add up to less than 1, so it has at most 200 links.
+# Two products are linked if they meet at least twice as often as by chance.
 _MIN_LIFT = 2
-_MIN_PULL = 0.005
 
 # What being held by every customer would be worth, in pulls.
 _POPULARITY_WEIGHT = 0.2
@@ -43,7 +41,7 @@ def product_recommendations(
         "both_count / holders / share AS lift",
         f"round(weight / (holders + {_DAMPING}), 9) AS pull",
     )
-    links = links.where(f"lift >= {_MIN_LIFT} AND pull >= {_MIN_PULL}")
+    links = links.where(f"lift >= {_MIN_LIFT}")
     linked = held.join(links, "product_id").selectExpr(
         "account_id", "other_product_id AS product_id", "share", "pull"
     )

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Interaction, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,16 +27,23 @@ FEATURES = {
     "f_term_type": "term_type",
     "f_multi_term": "multi_term_flag",
     "f_follows_on": "string(follows_on)",
-    "f_has_origin": "string(origin_quote_id IS NOT NULL)",
     "f_has_aar": "string(aar_pct IS NOT NULL)",
-    "f_aar": "IF(aar_pct IS NULL, NULL, least(greatest(double(aar_pct), -50), 50) / 10)",
+    "f_aar": "asinh(aar_pct / 10D)",
+    "f_aar_squared": "pow(asinh(aar_pct / 10D), 2)",
+    "f_seats": "ln(1 + greatest(seats, 0))",
     "f_term": "ln(1 + greatest(term_months, 0))",
     "f_lines": "ln(1 + line_count)",
     "f_value": "ln(1 + greatest(annualized_usd, 0)) / 10",
 }
 
-# A quoted rise beyond this is taken for a slip in the data, and is not learned from.
-_PLAUSIBLE_RISE = 0.25
+# An account's track record starts with so many average outcomes.
+_USUAL_OUTCOMES = 5
+
+# Customers that differ in these may react differently to the same rise.
+_SEGMENTS = ["f_sector", "f_size"]
+
+# A rise as the model sees it: nearly itself if ordinary, and levelling off if it is absurd.
+_DAMPED = "atan({rise})"
 _RISE_STEP = 0.005
 
 
@@ -48,7 +53,9 @@ def renewal_examples(tables: Tables, settings: Settings) -> DataFrame:
         f"account_id IS NOT NULL AND {COVERS_A_DAY}"
     )
     handovers = earlier.selectExpr("account_id", "end_date + 1 AS start_date", "true AS follows_on")
+    seats = tables["order_item"].groupBy("order_id").agg(F.max("quantity").alias("seats")).dropna()
     rows = with_sector(with_outcome(book(tables, settings), tables, settings), tables)
+    rows = attach(rows, seats, "order_id")
     return attach(rows, handovers.distinct(), ["account_id", "start_date"]).selectExpr(
         "agreement_id",
         "account_id",
@@ -60,26 +67,29 @@ def renewal_examples(tables: Tables, settings: Settings) -> DataFrame:
     )
 
 
-def fit_renewal_model(
-    examples: DataFrame, path: str | None, leading: Sequence[str] = ()
-) -> PipelineModel:
+def fit_renewal_model(examples: DataFrame, path: str | None) -> PipelineModel:
     """Fit a logistic regression of ``renewed``, save it at a new ``path`` and load that copy.
 
-    Its first coefficients are those of the ``leading`` columns. The other features are hashed, so
-    the model has a fixed size and accepts codes it has not seen. One featureless example of each
-    outcome acts as a prior, which keeps the fit defined without data.
+    The features are hashed, so the model has a fixed size and accepts codes it has not seen. If the
+    examples have a ``rise``, it gets a common effect and one for each sector and size. One
+    featureless example of each outcome acts as a prior, which keeps the fit defined without data.
     """
     spark = examples.sparkSession
     path = path or f"{scratch_folder(spark, 'model')}/renewal"
     prior = spark.range(0, 2, numPartitions=1).selectExpr(
-        "double(id) AS label", *(f"0D AS {name}" for name in leading)
+        "double(id) AS label", "0D AS rise", *(f"'' AS {name}" for name in _SEGMENTS)
     )
-    features = [name for name in examples.columns if name in FEATURES]
-    labelled = examples.selectExpr("double(renewed) AS label", *leading, *features)
+    features = [name for name in examples.columns if name.startswith("f_")]
     stages = [FeatureHasher(inputCols=features, outputCol="traits", numFeatures=4096)]
-    if leading:
-        stages.append(VectorAssembler(inputCols=[*leading, "traits"], outputCol="features"))
+    if "rise" in examples.columns:
+        indexes = [f"index_of_{name}" for name in _SEGMENTS]
+        reactions = [f"rise_by_{name}" for name in _SEGMENTS]
+        stages.append(StringIndexer(inputCols=_SEGMENTS, outputCols=indexes, handleInvalid="keep"))
+        for index, reaction in zip(indexes, reactions):
+            stages.append(Interaction(inputCols=["rise", index], outputCol=reaction))
+        stages.append(VectorAssembler(inputCols=["rise", *reactions, "traits"], outputCol="terms"))
     regression = LogisticRegression(featuresCol=stages[-1].getOutputCol(), regParam=0.003, tol=1e-4)
+    labelled = examples.withColumn("label", F.col("renewed").cast("double"))
     pipeline = Pipeline(stages=[*stages, regression])
     pipeline.fit(labelled.unionByName(prior, allowMissingColumns=True)).save(path)
     return PipelineModel.load(path)
@@ -99,6 +109,7 @@ def renewal_likelihood(
     """
     examples = materialize(renewal_examples(open_tables(spark, source), settings))
     cutoff = f"add_months(DATE '{settings.run_date}', -12)"
+    examples = materialize(_with_track_record(examples, cutoff))
     model = fit_renewal_model(examples.where(f"end_date < {cutoff}"), model_path)
     scored = model.transform(examples.where(f"end_date >= {cutoff}"))
     probability = vector_to_array(F.col("probability"))[1].alias("probability")
@@ -110,42 +121,82 @@ def renewal_price_advice(
     source: Source,
     settings: Settings = OPENING_2025,
     model_path: str | None = None,
+    rises: tuple[float, float] = (0.0, 0.3),
+    use_price_test: bool = True,
 ) -> DataFrame:
-    """For each live agreement, the yearly price rise that earns the most expected revenue.
+    """For each live agreement, the price rise within ``rises`` that is expected to earn most.
 
-    The rise of a past quote is measured like for like: on the seat price of the products it kept,
-    per year of the ending term. The renewal model learns its effect beside the other features,
-    except the agreement's annual percentage: quotes follow that, so it would hide the effect.
-    Advice stays between no rise and the 95th percentile of those asked before. Past rises were not
-    assigned at random, so the advice is a starting point for a trial and not a proven effect.
+    The effect of a rise is learned from the source's price test, whose rises were assigned at
+    random. If that has no outcomes, or without ``use_price_test``, it is learned from every past
+    quote. Those rises were chosen by sales, so such advice is a starting point for a trial;
+    ``evidence`` tells which it is. ``quoted_rise`` is measured like for like: on the seat price of
+    the products that the quote keeps, per year of the ending term.
     """
     tables = open_tables(spark, source)
-    examples = renewal_examples(tables, settings).join(
-        _quoted_rises(tables, settings), "agreement_id", "left"
-    )
-    examples = materialize(examples.drop("f_aar", "f_has_aar"))
-    past = examples.where(f"renewed IS NOT NULL AND abs(quoted_rise) <= {_PLAUSIBLE_RISE}")
-    past = past.selectExpr("*", "greatest(quoted_rise, 0) AS rise")
-    model = fit_renewal_model(past, model_path, leading=["rise"])
-    slope = float(model.stages[-1].coefficients[0])
-    highest = max(past.approxQuantile("rise", [0.95], 0.001), default=0)
-
-    live = examples.where("live AND annualized_usd > 0")
-    scored = model.transform(live.selectExpr("*", "0D AS rise"))
-    scored = scored.withColumn("log_odds", vector_to_array(F.col("rawPrediction"))[1])
-    chance = f"1 / (1 + exp(-(log_odds + {slope}D * r)))"
-    rises = f"transform(sequence(0, {int(highest / _RISE_STEP)}), n -> double(n * {_RISE_STEP}))"
-    options = f"transform({rises}, r -> struct((1 + r) * {chance} AS yield, r, {chance} AS chance))"
-    return scored.selectExpr("*", f"{options} AS options", "array_max(options) AS best").selectExpr(
+    examples = materialize(price_examples(tables, settings, use_price_test))
+    model, evidence = fit_price_model(examples, model_path)
+    scored = with_price_response(examples.where("live AND annualized_usd > 0"), model)
+
+    def chance(rise: str) -> str:
+        return f"1 / (1 + exp(-log_odds - slope * {_DAMPED.format(rise=rise)}))"
+
+    lowest, highest = (round(rise / _RISE_STEP) for rise in rises)
+    steps = f"transform(sequence({lowest}, {highest}), n -> double(n * {_RISE_STEP}))"
+    best = f"array_max(transform({steps}, r -> struct((1 + r) * {chance('r')} AS yield, r)))"
+    return scored.withColumn("best", F.expr(best)).selectExpr(
         "agreement_id",
         "account_id",
         "end_date",
         "annualized_usd",
         "quoted_rise",
         "best.r AS advised_rise",
-        "best.chance AS renewal_probability",
+        f"{chance('best.r')} AS renewal_probability",
         f"CAST(annualized_usd * best.yield AS {CENTS}) AS expected_usd",
-        f"CAST(annualized_usd * options[0].yield AS {CENTS}) AS expected_usd_without_rise",
+        f"CAST(annualized_usd * {chance('0')} AS {CENTS}) AS expected_usd_without_rise",
+        f"'{evidence}' AS evidence",
+    )
+
+
+def price_examples(tables: Tables, settings: Settings, use_price_test: bool = True) -> DataFrame:
+    """:func:`renewal_examples` with their ``quoted_rise`` and ``tested_rise``, as fractions."""
+    quoted = _quoted_rises(tables, settings)
+    examples = renewal_examples(tables, settings).join(quoted, "agreement_id", "left")
+    if not use_price_test:
+        return examples.selectExpr("*", "double(NULL) AS tested_rise")
+    tested = tables["price_test"].selectExpr("agreement_id", "rise_pct / 100D AS tested_rise")
+    return examples.join(tested, "agreement_id", "left")
+
+
+def fit_price_model(examples: DataFrame, path: str | None = None) -> tuple[PipelineModel, str]:
+    """A renewal model with the effect of a rise, and the kind of evidence that it rests on."""
+    past, rise, evidence = examples.where("renewed IS NOT NULL"), "tested_rise", "price_test"
+    if past.where("tested_rise IS NOT NULL").isEmpty():
+        # Quotes follow the agreement's annual percentage, which would therefore hide their effect.
+        past, rise, evidence = past.drop("f_aar", "f_has_aar"), "quoted_rise", "quotes"
+    asked = past.where(f"{rise} IS NOT NULL").withColumn("rise", F.expr(_DAMPED.format(rise=rise)))
+    return fit_renewal_model(asked, path), evidence
+
+
+def with_price_response(examples: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add the ``log_odds`` of renewal without a rise, and their ``slope`` in the damped rise."""
+
+    def scored(rows: DataFrame, rise: float, name: str) -> DataFrame:
+        log_odds = vector_to_array(F.col("rawPrediction"))[1].alias(name)
+        return model.transform(rows.withColumn("rise", F.lit(rise))).select(*rows.columns, log_odds)
+
+    both = scored(scored(examples, 0.0, "log_odds"), 1.0, "slope")
+    return both.withColumn("slope", F.expr("slope - log_odds"))
+
+
+def _with_track_record(examples: DataFrame, cutoff: str) -> DataFrame:
+    """Add how far the account's other outcomes before ``cutoff`` lie above the usual rate."""
+    outcome = F.expr(f"IF(end_date < {cutoff}, double(renewed), NULL)")
+    rows = examples.withColumn("surprise", outcome - examples.select(F.avg(outcome)).scalar())
+    accounts = rows.where("account_id IS NOT NULL").groupBy("account_id")
+    records = accounts.agg(F.expr("sum(surprise) AS surprises"), F.expr("count(surprise) AS ended"))
+    others = f"ended - int(surprise IS NOT NULL) + {_USUAL_OUTCOMES}"
+    return attach(rows, records, "account_id").selectExpr(
+        *examples.columns, f"(surprises - coalesce(surprise, 0)) / ({others}) AS f_track_record"
     )
 
 

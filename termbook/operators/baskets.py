@@ -30,40 +30,44 @@ def pair_counts(held: DataFrame, min_count: int) -> DataFrame:
     """Exact counts of the ordered pairs of products that at least ``min_count`` accounts hold.
 
     Returns ``product_id``, ``other_product_id``, ``both_count``, ``holders``, ``other_holders``,
-    and a ``weight`` to which each expanded basket gives one unit per product, shared among its
-    pairs.
+    and a ``weight`` to which every basket gives one unit per product, shared among its pairs.
 
     Every such pair occurs outside the ``min_count - 1`` widest baskets. So those, the costliest by
     far, are never expanded: they only confirm pairs found elsewhere. Of the other baskets, equal
     ones are counted together and rare products are left out. What remains is summed inside the task
     that expands it, so only counts per pair of products are shuffled.
     """
-    sizes = held.groupBy("account_id").count()
-    widest = sizes.orderBy(F.desc("count"), "account_id").limit(min_count - 1)
-    marked = attach(held, widest.selectExpr("account_id", "account_id AS wide_id"), "account_id")
+    sizes = held.groupBy("account_id").agg(F.expr("1 / greatest(count(*) - 1, 1) AS share"))
+    widest = sizes.orderBy("share", "account_id").limit(min_count - 1)
+    widest = widest.selectExpr("account_id", "struct(account_id, share) AS wide")
+    marked = attach(attach(held, sizes, "account_id"), widest, "account_id")
     products = marked.groupBy("product_id").agg(
-        F.expr("count(*) AS holders"), F.expr("collect_list(wide_id) AS wide_holders")
+        F.expr("count(*) AS holders"), F.expr("collect_list(wide) AS wide_holders")
     )
     products = materialize(products.where(f"holders >= {min_count}"))
 
-    ordinary = marked.where("wide_id IS NULL").join(products, "product_id", "semi")
-    slices = _weighted(baskets(ordinary)).selectExpr(
-        "*", f"explode(sequence(1, size(products), {_SLICE})) AS offset"
+    slices = (
+        marked.where("wide IS NULL")
+        .join(products, "product_id", "semi")
+        .groupBy("account_id", "share")
+        .agg(F.expr("sort_array(collect_list(product_id)) AS products"))
+        .groupBy("products")
+        .agg(F.expr("count(*) AS accounts"), F.expr("sum(share) AS weight"))
+        .selectExpr("*", f"explode(sequence(1, size(products), {_SLICE})) AS offset")
     )
     pairs = (
         slices.repartition(shuffle_width(held), "products", "offset")
         .selectExpr("*", f"posexplode(slice(products, offset, {_SLICE})) AS (place, low)")
         .selectExpr("*", "explode(slice(products, offset + place + 1, size(products))) AS high")
         .groupBy("low", "high")
-        .agg(
-            F.expr("sum(accounts) AS accounts"),
-            F.expr("sum(accounts / (size(products) - 1)) AS weight"),
-        )
+        .agg(F.expr("sum(accounts) AS accounts"), F.expr("sum(weight) AS weight"))
     )
     confirmed = (
         pairs.join(products.toDF("low", "low_holders", "low_wide"), "low")
         .join(products.toDF("high", "high_holders", "high_wide"), "high")
-        .withColumn("both_count", F.expr("accounts + size(array_intersect(low_wide, high_wide))"))
+        .withColumn("wide", F.array_intersect("low_wide", "high_wide"))
+        .withColumn("both_count", F.expr("accounts + size(wide)"))
+        .withColumn("weight", F.expr("aggregate(wide.share, weight, (sum, share) -> sum + share)"))
     )
     return confirmed.where(f"both_count >= {min_count}").selectExpr(
         "both_count",

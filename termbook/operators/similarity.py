@@ -1,13 +1,10 @@
 """Finding each basket's most similar other basket, in time linear in the number of baskets.
 
-Of all baskets that contain a given set of products, the smallest is the most similar to any other
-that shares just that set with it. So baskets announce subsets of themselves, and each is compared
-with the smallest basket that announced the same subset. That takes an aggregation instead of
-pairing the baskets of a subset, however many they are.
-
-A small basket announces every subset that could be a large enough overlap, which makes the search
-exact among small baskets. Larger ones announce their first few products under many shared random
-orders, as in MinHash, so similar baskets meet with high probability.
+Baskets announce subsets of themselves: their first few products under many shared random orders, as
+in MinHash, so similar baskets announce the same subset with high probability. Of the baskets that
+announce a subset, the smallest is likely to be the most similar to the others. So each basket is
+compared with the smallest of every size band that could hold a peer, and small baskets cannot crowd
+out large ones. That takes an aggregation instead of pairing the baskets of a subset.
 """
 
 from __future__ import annotations
@@ -20,12 +17,12 @@ from termbook.workspace import materialize, shuffle_width
 
 MIN_SIMILARITY = 0.5
 
-_SMALL_BASKET = 8
+# Baskets with a similarity of 0.5 start with the same three products in one of so many orders with
+# a probability of 99% or more. The longer subsets still single them out where triples are common.
+_RANDOM_ORDERS = 96
+_SUBSET_GROWTH = 1.4
 
-# Baskets with a similarity of 0.5 start with the same three products in one of 48 orders with a
-# probability of 98% or more. The longer subsets still single them out where triples are common.
-_RANDOM_ORDERS = 48
-_SUBSET_SIZES = (3, 4, 6, 9, 14)
+_BAND = "int(log(1.5, {size}))"
 
 
 def nearest_baskets(baskets: DataFrame) -> DataFrame:
@@ -43,10 +40,20 @@ def nearest_baskets(baskets: DataFrame) -> DataFrame:
     )
 
     announced = _announcements(distinct.selectExpr("lowest AS one", "products"))
-    smallest = announced.groupBy("subset").agg(
-        F.expr("min(struct(size, one)).one AS other"), F.expr("min(one) < max(one) AS is_shared")
+    smallest = announced.groupBy("subset", F.expr(f"{_BAND.format(size='size')} AS band")).agg(
+        F.expr("min(struct(size, xxhash64(subset, one), one)) AS leader"), F.expr("count(*) AS n")
+    )
+    leaders = smallest.groupBy("subset").agg(
+        F.expr("collect_list(leader) AS leaders"), F.expr("sum(n) > 1 AS is_shared")
+    )
+    lowest_band = _BAND.format(size=f"size * {MIN_SIMILARITY}D")
+    met = (
+        attach(announced, leaders.where("is_shared"), "subset", "inner")
+        .selectExpr("one", "size", "explode(leaders) AS leader")
+        .where(f"{_BAND.format(size='leader.size')} >= {lowest_band}")
+        .where(f"leader.size * {MIN_SIMILARITY}D <= size AND one != leader.one")
+        .withColumn("other", F.col("leader.one"))
     )
-    met = attach(announced, smallest.where("is_shared"), "subset", "inner").where("one != other")
     compared = (
         met.select("one", "other")
         .distinct()
@@ -65,25 +72,21 @@ def nearest_baskets(baskets: DataFrame) -> DataFrame:
 
 
 def _announcements(distinct: DataFrame) -> DataFrame:
-    """Rows of basket, size and the hash of a subset. Both ways hash a subset to the same value."""
-    spread = distinct.repartition(shuffle_width(distinct), "one")
-    spread = spread.selectExpr("*", "size(products) AS size")
-
-    chosen = (f"IF(getbit(mask, {n}) = 1, products[{n}], NULL)" for n in range(_SMALL_BASKET))
-    every_subset = (
-        spread.where(f"size <= {_SMALL_BASKET}")
-        .selectExpr("*", "explode(sequence(1, shiftleft(1, size) - 1)) AS mask")
-        .where(f"bit_count(mask) >= size * {MIN_SIMILARITY}D")
-        .selectExpr("one", "size", f"xxhash64({', '.join(chosen)}) AS subset")
-    )
-
+    """Rows of basket, size and the hash of a subset that it announces."""
+    # A basket of a few products has so few subsets that further orders would only repeat them.
+    orders = f"least({_RANDOM_ORDERS}, 3L * size * size)"
     shuffled = "sort_array(transform(products, p -> struct(xxhash64(seed, p) AS draw, p))).p"
-    sampled = (
-        spread.where(f"size > {_SMALL_BASKET * MIN_SIMILARITY}D")
-        .selectExpr("*", f"explode(sequence(1, {_RANDOM_ORDERS})) AS seed")
-        .selectExpr("one", "size", f"{shuffled} AS shuffled")
-        .selectExpr("*", f"explode(array{_SUBSET_SIZES}) AS taken")
-        .where("taken <= size")
+    shortest = f"least(ceil(size * {MIN_SIMILARITY}D), 3)"
+    steps = f"sequence(0, ceil(log({_SUBSET_GROWTH}, size / {shortest})))"
+    grown = f"round({shortest} * pow({_SUBSET_GROWTH}, n))"
+    lengths = f"transform({steps}, n -> int(least({grown}, size)))"
+    return materialize(
+        distinct.repartition(shuffle_width(distinct), "one")
+        .selectExpr("*", "size(products) AS size")
+        .selectExpr("*", f"{lengths} AS lengths")
+        .selectExpr("*", f"explode(sequence(1, {orders})) AS seed")
+        .selectExpr("one", "size", "lengths", f"{shuffled} AS shuffled")
+        .selectExpr("*", "explode(lengths) AS taken")
         .selectExpr("one", "size", "xxhash64(sort_array(slice(shuffled, 1, taken))) AS subset")
+        .distinct()
     )
-    return materialize(every_subset.union(sampled))

@@ -100,6 +100,7 @@ SCHEMAS = SALES_TABLES | {
         change_id=_ID, change_type=_TEXT, changed_at=_TIME, received_at=_TIME, **_AGREEMENT
     ),
     "lookup_csv": _table(record_id=_ID, csv_text=_TEXT),
+    "price_test": _table(agreement_id=_ID, rise_pct=DecimalType(9, 4), assigned_at=_TIME),
 }
 
 

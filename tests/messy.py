@@ -222,4 +222,5 @@ def messy_tables(seed: int = 1, size: int = 400) -> dict[str, list[dict]]:
         "quote_item": numbered("quote_item_id", with_copies(quote_lines)),
         "agreement_change": with_copies([change(number) for number in range(size)]),
         "lookup_csv": numbered("record_id", [{"csv_text": record} for record in LOOKUP]),
+        "price_test": [{"agreement_id": n, "rise_pct": one_of(0, 5, 30)} for n in range(-5, size)],
     }

@@ -12,14 +12,21 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from termbook import open_tables
+from termbook import OPENING_2025, open_tables
 from termbook.functions.dates import month_number_of, months_after
 from termbook.models.forecast import forecast_series, revenue_forecast
 from termbook.models.recommendations import product_recommendations
-from termbook.models.renewal import renewal_likelihood, renewal_price_advice
+from termbook.models.renewal import (
+    fit_price_model,
+    price_examples,
+    renewal_likelihood,
+    renewal_price_advice,
+    with_price_response,
+)
 from termbook.models.renewal_value import renewal_value_estimate
 from termbook.models.sectors import subclass_prediction
 from termbook.models.segments import account_segments
+from termbook.workspace import materialize
 from tests.support import assert_same_rows, defined_result, rows_of, write_tables
 
 
@@ -173,6 +180,24 @@ def test_subclass_prediction_beats_the_commonest_label_without_seeing_its_own(sp
     assert_same_rows(rows_of(again.where(is_widest)), [{**widest, "subclass": "Unheard Of"}])
 
 
+def test_hundreds_of_separable_sectors_are_all_predicted(spark, tmp_path):
+    live = {"status": "Active", "sub_start": "2025-01-01", "sub_end": "2025-12-31"}
+    accounts, sectors = range(2500), 250
+    tables = {
+        "customer_account": [{"account_id": n, "subclass": f"s{n % sectors}"} for n in accounts],
+        "agreement": [dict(live, agreement_id=n, account_id=n, order_id=n) for n in accounts],
+        "order_item": [
+            {"order_item_id": n, "order_id": n // 3, "product_id": n % (3 * sectors)}
+            for n in range(3 * len(accounts))
+        ],
+        "product": [{"product_id": n, "product_code": f"Q{n}"} for n in range(3 * sectors)],
+    }
+    rows = rows_of(subclass_prediction(spark, write_tables(tmp_path, tables)))
+    assert len(rows) == len(accounts)
+    assert all(row["predicted_subclass"] == row["subclass"] for row in rows)
+    assert all(row["confidence"] > 0.9 for row in rows)
+
+
 def test_forecast_beats_repeating_the_last_value(spark, sample):
     rows = rows_of(revenue_forecast(spark, sample))
     series = defaultdict(int)
@@ -245,3 +270,18 @@ def test_price_advice_finds_the_best_rise_of_a_known_demand_curve(spark, tmp_pat
     for row in rows:
         assert (1 + row["advised_rise"]) * chance(row["advised_rise"]) >= 0.995 * best
         assert row["expected_usd"] > row["expected_usd_without_rise"]
+
+
+def test_the_price_model_foresees_held_out_reactions_to_a_rise(spark, data_dir):
+    examples = materialize(price_examples(open_tables(spark, data_dir / "sf0.1"), OPENING_2025))
+    model, evidence = fit_price_model(examples.where("year(end_date) < 2024"))
+    held_out = examples.where("year(end_date) = 2024 AND tested_rise IN (0, 0.3)")
+    rows = with_price_response(held_out, model).select("slope", "tested_rise", "renewed").collect()
+    middle = median(row.slope for row in rows)
+
+    def revenue(sensitive: bool, rise: float) -> float:
+        arm = (row for row in rows if (row.slope < middle) == sensitive and row.tested_rise == rise)
+        return (1 + rise) * mean(row.renewed for row in arm)
+
+    assert evidence == "price_test"
+    assert revenue(False, 0.3) > 1.15 * revenue(False, 0) and revenue(True, 0.3) < revenue(True, 0)

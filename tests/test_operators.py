@@ -15,7 +15,8 @@ from termbook.operators.graph import connected_components, find_roots, link_by_s
 from termbook.operators.ranges import at_each_point, stack_ranges
 from termbook.operators.similarity import nearest_baskets
 from termbook.operators.spelling import one_edit_apart
-from tests.support import assert_same_rows, rows_of, spark_settings
+from termbook.workspace import session_settings
+from tests.support import assert_same_rows, rows_of
 
 
 def tuples(result) -> list[tuple]:
@@ -30,7 +31,7 @@ def test_block_functions_equal_window_functions(spark, per):
         "pmod(hash(id, 1), 7) - 3 AS amount",
         "nullif(pmod(hash(id, 2), 3), 0) AS label",
     )
-    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         blocks = ordering.in_blocks(rows, *per, F.desc_nulls_last("label"), "id")
     assert blocks.groupBy("_block").count().agg(F.max("count")).first()[0] < 600
 
@@ -53,7 +54,6 @@ def test_block_functions_equal_window_functions(spark, per):
 
 
 def test_slicing_hot_keys_does_not_change_a_left_join(spark, monkeypatch):
-    monkeypatch.setattr("termbook.workspace.SMALL_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 200)
     many = spark.range(9000).selectExpr(
         "id", "CASE WHEN id < 4000 THEN 0 WHEN id < 6000 THEN id % 40 END AS key"
@@ -63,7 +63,7 @@ def test_slicing_hot_keys_does_not_change_a_left_join(spark, monkeypatch):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "false",
     }
-    with spark_settings(spark, in_parallel):
+    with session_settings(spark, in_parallel):
         joined = joins.left_join_many(rows, many, ["key"], "id")
         got = rows_of(joined.withColumn("task", F.spark_partition_id()))
 
@@ -183,6 +183,9 @@ def test_pair_counts_equal_counting_all_pairs(spark, min_count):
         for (a, b), count in pairs.items()
         if count >= min_count
     )
+    for a, b, weight in tuples(counted.select("product_id", "other_product_id", "weight")):
+        shares = (1 / (len(basket) - 1) for basket in contents if a in basket and b in basket)
+        assert weight == pytest.approx(sum(shares))
 
 
 def test_frequent_sets_equal_counting_all_subsets(spark):
@@ -220,3 +223,12 @@ def test_nearest_baskets_are_true_pairs_and_nearly_always_the_best(spark):
     with_peer = [one for one in accounts if best[one] >= 0.5]
     missed = [one for one in with_peer if found.get(one) != best[one]]
     assert all(len(contents[one]) > 8 for one in missed) and len(missed) <= 6
+
+
+def test_small_baskets_do_not_crowd_out_the_peers_of_large_ones(spark):
+    draw = random.Random(1)
+    pools = [draw.sample(range(40), 16) for _ in range(50)]
+    contents = [pool[start:][:12] for pool in pools for start in (0, 4)]
+    contents += [draw.sample(range(40), 4) for _ in range(30_000)]
+    served = nearest_baskets(baskets(holdings_of(spark, contents))).where("account_id < 100")
+    assert served.count() >= 95
