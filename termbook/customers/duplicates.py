@@ -57,12 +57,28 @@ def audit_duplicate_accounts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def with_master_account(accounts: DataFrame) -> DataFrame:
-    """Add ``master_account_id``: the lowest id reached through equal or nearly equal names."""
+def with_master_account(tables: Tables) -> DataFrame:
+    """The accounts, each with the ``master_account_id`` of its customer's oldest account.
+
+    Accounts of a unit are the same if their names are equal. A name that is one typing error from
+    an older one joins it only if they have the same digits and share a code, a person or an email
+    address. The older name must be a master itself, so errors never add up along a chain.
+    """
+    accounts = tables["customer_account"]
     named, spellings = _spellings(accounts)
-    same = attach(named, spellings.where("accounts > 1"), ["block", "text"], "inner")
-    edges = same.select("account_id", "text_id").union(one_edit_apart(spellings))
-    return _with_master(accounts, edges.toDF("node", "other"), "account_id")
+    members = attach(named, spellings, ["block", "text"]).select("account_id", "text_id", "text")
+    clues = members.join(_clues(tables), "account_id").selectExpr(
+        "text_id", r"concat(regexp_replace(text, r'\P{Nd}', ''), '|', clue) AS clue"
+    )
+    clues = materialize(clues.distinct())
+    suspected = one_edit_apart(spellings).join(clues, "text_id")
+    errors = suspected.join(clues.toDF("other_id", "clue"), ["other_id", "clue"], "semi")
+    errors = materialize(errors.select("text_id", "other_id").distinct())
+    of_masters = errors.join(errors.selectExpr("other_id AS text_id"), "text_id", "anti")
+    masters = of_masters.groupBy("other_id").agg(F.min("text_id")).toDF("text_id", "master")
+    return accounts.join(attach(members, masters, "text_id"), "account_id", "left").selectExpr(
+        *accounts.columns, "coalesce(master, text_id, account_id) AS master_account_id"
+    )
 
 
 def with_master_contact(contacts: DataFrame) -> DataFrame:
@@ -77,7 +93,10 @@ def with_master_contact(contacts: DataFrame) -> DataFrame:
         F.expr("string(person_id)"), F.when(is_usable_email("email") & (last_name != ""), identity)
     )
     members = contacts.select(F.col("contact_id").alias("node"), F.explode(keys).alias("key"))
-    return _with_master(contacts, link_by_shared_key(members), "contact_id")
+    masters = connected_components(link_by_shared_key(members)).toDF("contact_id", "master")
+    return contacts.join(masters, "contact_id", "left").selectExpr(
+        *contacts.columns, "coalesce(master, contact_id) AS master_contact_id"
+    )
 
 
 def customer_master_merge(
@@ -93,7 +112,7 @@ def customer_master_merge(
     tables = open_tables(spark, source)
     accounts, contacts = run_together(
         spark,
-        lambda: materialize(with_master_account(tables["customer_account"])),
+        lambda: materialize(with_master_account(tables)),
         lambda: materialize(with_master_contact(tables["contact"])),
     )
     master_contacts = _master_records(contacts, "contact_id")
@@ -152,10 +171,15 @@ def _spellings(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return named, materialize(spellings)
 
 
-def _with_master(rows: DataFrame, edges: DataFrame, id_column: str) -> DataFrame:
-    components = connected_components(edges).withColumnRenamed("node", id_column)
-    return rows.join(components, id_column, "left").selectExpr(
-        *rows.columns, f"coalesce(component, {id_column}) AS master_{id_column}"
+def _clues(tables: Tables) -> DataFrame:
+    """Each account's code, and the people and email addresses on its agreements, as a ``clue``."""
+    codes = tables["customer_account"].selectExpr("account_id", "'code ' || customer_code AS clue")
+    people = tables["agreement"].select("account_id", "person_id").distinct()
+    emails = people.join(tables["contact"].where(is_usable_email("email")), "person_id")
+    return (
+        codes.union(people.selectExpr("account_id", "'person ' || person_id"))
+        .union(emails.selectExpr("account_id", "'email ' || lower(trim(email))"))
+        .dropna()
     )
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termbook.audits.agreements import audit_stale_revisions
 from termbook.functions.money import line_value
 from termbook.plans.renewals import latest_quotes
+from termbook.plans.report_lines import reported_agreements
 from termbook.reports.levels import report_agreement_level
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
+from termbook.workspace import materialize
 
 
 def report_counted_once(
@@ -18,15 +19,20 @@ def report_counted_once(
 ) -> DataFrame:
     """The agreement-level report with every agreement and line counted once, in the same layout.
 
-    It is the standard report over tables that cannot multiply rows: only the newest entry of each
-    agreement number, the newest contact row of each person and the latest renewal quote are kept,
-    and the lines of one product on an order or quote are merged.
+    It is the standard report over tables that cannot multiply rows. Of the entries of an agreement
+    number that the standard report shows, only the newest is kept, so none of its numbers goes
+    missing. So are only the newest contact row of each person and the latest renewal quote, and the
+    lines of one product on an order or quote are merged.
     """
     tables = open_tables(spark, source)
-    stale = audit_stale_revisions(spark, tables, settings)
+    shown = tables["agreement"].join(reported_agreements(tables, settings), "agreement_id", "semi")
+    unnumbered = F.expr("IF(agreement_num IS NULL, agreement_id, NULL)")
+    numbers = shown.groupBy("agreement_num", unnumbered)
+    entries = numbers.agg(F.expr("max(struct(revision, agreement_id)) AS entry"))
+    entries = materialize(entries.select("entry.agreement_id"))
     newest = tables["contact"].groupBy("person_id").agg(F.max("contact_id").alias("contact_id"))
     unambiguous = tables.replacing(
-        agreement=tables.raw("agreement").join(stale, "agreement_id", "anti"),
+        agreement=tables.raw("agreement").join(entries, "agreement_id", "semi"),
         contact=tables.raw("contact").drop("person_id").join(newest, "contact_id", "left"),
         sales_quote=tables["sales_quote"].join(latest_quotes(tables), "quote_id", "semi"),
         order_item=_one_line_per_product(tables["order_item"], "order"),

@@ -1,7 +1,11 @@
--- uses: report_lines, audit_stale_revisions, latest_quotes
-WITH kept AS (
+-- uses: report_lines, latest_quotes
+WITH newest AS (
+    SELECT agreement_id FROM report_lines
+    QUALIFY agreement_num IS NULL OR rank() OVER (
+        PARTITION BY agreement_num ORDER BY revision DESC NULLS LAST, agreement_id DESC) = 1
+), kept AS (
     SELECT * FROM report_lines
-    WHERE agreement_id NOT IN (SELECT agreement_id FROM audit_stale_revisions)
+    WHERE agreement_id IN (SELECT agreement_id FROM newest)
       AND contact_id IN (SELECT max(contact_id) FROM contact GROUP BY person_id)
       AND (quote_id IS NULL OR quote_id IN (SELECT quote_id FROM latest_quotes))
 ), lines AS (

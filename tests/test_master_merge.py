@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from termbook.customers.duplicates import customer_master_merge
+from termbook import open_tables
+from termbook.customers.duplicates import customer_master_merge, with_master_account
 from termbook.sinks.store import Store
 from tests.support import rows_of, write_tables
 
+MEDIA = {"subclass": "Media", "customer_code": "C2"}
 ACCOUNTS = [
     {"account_id": 1, "bu_id": 1, "customer_name": "Alder & Birch", "customer_code": ""},
     {"account_id": 2, "bu_id": 1, "customer_name": "ALDER-BIRCK", "customer_code": "C2"},
-    {"account_id": 3, "bu_id": 1, "customer_name": "Alder Bircks", "customer_code": "C3"},
-    {"account_id": 4, "bu_id": 1, "customer_name": "alder birch", "subclass": "Media"},
+    {"account_id": 3, "bu_id": 1, "customer_name": "Alder Birchs", "customer_code": "C3"},
+    {"account_id": 4, "bu_id": 1, "customer_name": "alder birch", **MEDIA},
     {"account_id": 5, "bu_id": 2, "customer_name": "Alder & Birch"},
     {"account_id": 6, "bu_id": 1, "customer_name": "Elm"},
     {"account_id": 7, "bu_id": 1, "customer_name": "Elm"},
@@ -31,6 +33,7 @@ AGREEMENTS = [
     {"agreement_id": 2, "account_id": 5, "person_id": 40},
     {"agreement_id": 3, "account_id": 99, "person_id": 99},
     {"agreement_id": 4},
+    {"agreement_id": 5, "account_id": 1, "person_id": 10},
 ]
 
 
@@ -44,6 +47,7 @@ def test_duplicates_merge_and_their_agreements_follow(spark, tmp_path):
         (2, 5, 5, "Alder & Birch", 40, 40, 4, "kim@elm.example"),
         (3, 99, 99, None, 99, 99, None, None),
         (4, None, None, None, None, None, None, None),
+        (5, 1, 1, "Alder & Birch", 10, 10, 1, "kim@alder.example"),
     ]
     store = Store(spark, output)
     assert dict(store.read("account_map").collect()) == {
@@ -56,3 +60,15 @@ def test_duplicates_merge_and_their_agreements_follow(spark, tmp_path):
     assert (accounts.keys(), contacts.keys()) == ({1, 5, 6, 7, 8}, {1, 4, 5, 6, 7})
     assert (accounts[1]["customer_code"], accounts[1]["subclass"]) == ("C2", "Media")
     assert contacts[1]["phone"] == "+999 1"
+
+
+def test_a_near_name_needs_evidence_equal_numbers_and_a_master(spark, tmp_path):
+    named = [("Alder Birch", "C1"), ("Alder Birck", "C1"), ("Alder Bircks", "C1")]
+    named += [("Elder Birch", "C2"), *((f"Northgate Store {n}", "N") for n in range(1, 121))]
+    accounts = [
+        {"account_id": n, "bu_id": 1, "customer_name": name, "customer_code": code}
+        for n, (name, code) in enumerate(named)
+    ]
+    tables = open_tables(spark, write_tables(tmp_path, {"customer_account": accounts}))
+    merged = with_master_account(tables).where("account_id != master_account_id")
+    assert merged.select("account_id", "master_account_id").collect() == [(1, 0)]
