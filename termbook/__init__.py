@@ -5,13 +5,14 @@ Every job is a function ``job(spark, source, ...) -> DataFrame``. ``source`` is
 """
 
 from termbook.settings import OPENING_2025, STANDARD_RATES, Rates, Settings
-from termbook.sources.tables import Database, Extracts, Tables, open_tables
+from termbook.sources.tables import Database, Extracts, Frames, Tables, open_tables
 
 __all__ = [
     "OPENING_2025",
     "STANDARD_RATES",
     "Database",
     "Extracts",
+    "Frames",
     "Rates",
     "Settings",
     "Tables",

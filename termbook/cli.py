@@ -13,14 +13,16 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from termbook.changes.capture import capture_changes
+from termbook.customers.erasure import erase_lapsed_contacts
 from termbook.jobs import all_jobs
 from termbook.reports.publish import publish
 from termbook.session import build_session
 from termbook.settings import Rates, Settings
-from termbook.sinks.bundle import Bundle
+from termbook.sinks.bundle import Bundle, BundleFormError
 from termbook.sinks.protection import WrongSecretError
 from termbook.sources.lookup import read_lookup
-from termbook.sources.schemas import SchemaError
+from termbook.sources.schemas import SALES_TABLES, SchemaError
 from termbook.sources.snapshot import open_snapshot
 from termbook.sources.tables import Database, Extracts, Source
 
@@ -30,7 +32,14 @@ class UsageError(Exception):
 
 
 # Errors whose message is all that the user needs.
-_EXPLAINED = (UsageError, SchemaError, WrongSecretError, FileNotFoundError, AnalysisException)
+_EXPLAINED = (
+    UsageError,
+    SchemaError,
+    WrongSecretError,
+    BundleFormError,
+    FileNotFoundError,
+    AnalysisException,
+)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -48,10 +57,26 @@ def _publish(args: argparse.Namespace) -> None:
     spark = build_session()
     lookup = read_lookup(spark, args.lookup) if args.lookup else None
     source = _source(spark, args)
-    paths = publish(spark, source, args.output, secret, settings, lookup, args.display)
+    form = {"display": args.display, "readable": args.readable}
+    paths = publish(spark, source, args.output, secret, settings, lookup, **form)
     print(json.dumps(paths, indent=2))
 
 
+def _diff(args: argparse.Namespace) -> None:
+    spark = build_session()
+    old, new = (
+        Extracts(folder, args.format, text_ids=args.text_ids).read(spark, args.table)
+        for folder in (args.old, args.new)
+    )
+    capture_changes(old, new, old.columns[:1], args.output)
+
+
+def _erase(args: argparse.Namespace) -> None:
+    spark = build_session()
+    superseded = erase_lapsed_contacts(spark, _source(spark, args), args.history, args.cutoff)
+    print(json.dumps({"superseded_folders": superseded}, indent=2))
+
+
 def _open(args: argparse.Namespace) -> None:
     bundle = Bundle(build_session(), args.folder, args.bundle, _secret(args))
     if args.sheet not in bundle.sheets:
@@ -90,7 +115,7 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> Source:
         return Database(**json.loads(Path(args.database).read_text(encoding="utf-8")))
     if args.snapshot:
         return open_snapshot(spark, args.snapshot)
-    return Extracts(args.extracts, args.format)
+    return Extracts(args.extracts, args.format, text_ids=args.text_ids)
 
 
 def _settings(args: argparse.Namespace) -> Settings | None:
@@ -147,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     protection = command.add_mutually_exclusive_group(required=True)
     protection.add_argument("--secret-file", help="file holding the secret that readers will need")
     protection.add_argument("--unprotected", action="store_true", help="publish plain Parquet")
+    protection.add_argument("--readable", action="store_true", help="publish formatted, plain CSV")
 
     command = commands.add_parser("open", help="read one sheet of a published bundle")
     command.set_defaults(command=_open)
@@ -162,16 +188,39 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--output", help="folder for the tables that the job stores")
     _add_result_arguments(command)
 
+    command = commands.add_parser("diff", help="derive a change feed from two extracts of a table")
+    command.set_defaults(command=_diff)
+    command.add_argument("table", choices=SALES_TABLES)
+    command.add_argument("old", help="folder of the earlier extracts")
+    command.add_argument("new", help="folder of the later extracts")
+    _add_extract_arguments(command)
+    command.add_argument("--output", required=True, help="new folder for the changes, as Parquet")
+
+    command = commands.add_parser("erase", help="erase lapsed contacts from the stored history")
+    command.set_defaults(command=_erase)
+    command.add_argument("history", help="the output of report_run_history")
+    _add_source_arguments(command)
+    command.add_argument("--cutoff", required=True, type=datetime.fromisoformat)
+
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
     return parser
 
 
-def _add_run_arguments(command: argparse.ArgumentParser) -> None:
+def _add_source_arguments(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--extracts", metavar="FOLDER", help="files named <table>.<format>")
     source.add_argument("--snapshot", metavar="FOLDER", help="the output of source_table_scan")
     source.add_argument("--database", metavar="FILE", help="JSON with the JDBC url and options")
+    _add_extract_arguments(command)
+
+
+def _add_extract_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--format", default="parquet", help="of the extracts (default: parquet)")
+    command.add_argument("--text-ids", action="store_true", help="the extracts' row ids are text")
+
+
+def _add_run_arguments(command: argparse.ArgumentParser) -> None:
+    _add_source_arguments(command)
     command.add_argument("--as-of", type=datetime.fromisoformat, help="run time (default: now)")
     command.add_argument("--unit", help=f"(default: {Settings.business_unit})")
     command.add_argument("--status", help=f"(default: {Settings.status})")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termbook.functions.dates import term_months
 from termbook.functions.money import annualize
 from termbook.operators.joins import attach
-from termbook.plans.book import book, counted_lines
+from termbook.plans.book import book, counted_lines, live_book
 from termbook.settings import Settings
 from termbook.sources.tables import Tables
 
@@ -22,6 +22,14 @@ def renewal_quotes(tables: Tables) -> DataFrame:
     return tables["sales_quote"].where("origin_quote_id IS NOT NULL")
 
 
+def unquoted_renewals(tables: Tables, settings: Settings, months_ahead: int) -> DataFrame:
+    """The live rows of the book that end within ``months_ahead`` and have no renewal quote."""
+    horizon = f"add_months(DATE '{settings.run_date}', {months_ahead})"
+    due = live_book(tables, settings).where(f"end_date < {horizon}")
+    quoted = renewal_quotes(tables).select("origin_quote_id").distinct()
+    return attach(due, quoted, "origin_quote_id", "anti")
+
+
 def latest_quotes(tables: Tables) -> DataFrame:
     """Per ``origin_quote_id``: ``quote_count``, and the latest ``quote_id`` with its term."""
     per_origin = renewal_quotes(tables).groupBy("origin_quote_id")
@@ -71,6 +79,12 @@ def with_outcome(valued: DataFrame, tables: Tables, settings: Settings) -> DataF
     )
 
 
+def ended_agreements(tables: Tables, settings: Settings) -> DataFrame:
+    """The rows of the book that ended before the run, with their outcome."""
+    ended = book(tables, settings).where(f"end_date < DATE '{settings.run_date}'")
+    return with_outcome(ended, tables, settings)
+
+
 def _first_successors(tables: Tables, settings: Settings) -> DataFrame:
     """The two earliest agreements made from the quotes of each quoted origin.
 

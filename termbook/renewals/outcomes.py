@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.functions.money import total_or_zero
+from termbook.operators.joins import attach
 from termbook.plans.accounts import with_sector
-from termbook.plans.book import book
-from termbook.plans.renewals import with_outcome
+from termbook.plans.renewals import ended_agreements
 from termbook.settings import OPENING_2025, Settings
-from termbook.sources.tables import Source, Tables, open_tables
+from termbook.sources.tables import Source, open_tables
 
 
 def renewal_outcomes(
@@ -20,7 +20,7 @@ def renewal_outcomes(
 
     ``gap_days`` is 0 for a seamless renewal and negative where the terms overlap.
     """
-    return _ended(open_tables(spark, source), settings).selectExpr(
+    return ended_agreements(open_tables(spark, source), settings).selectExpr(
         "agreement_id",
         "account_id",
         "end_date",
@@ -40,7 +40,7 @@ def renewal_rates(
     The rate by value sets the successors against what was due, so it can exceed 1.
     """
     tables = open_tables(spark, source)
-    ended = with_sector(_ended(tables, settings), tables)
+    ended = with_sector(ended_agreements(tables, settings), tables)
     quarter = F.trunc("end_date", "quarter").alias("due_quarter")
     totals = ended.groupBy(quarter, "subclass", "term_type").agg(
         F.expr("count(*) AS due_count"),
@@ -56,6 +56,28 @@ def renewal_rates(
     )
 
 
-def _ended(tables: Tables, settings: Settings) -> DataFrame:
-    ended = book(tables, settings).where(f"end_date < DATE '{settings.run_date}'")
-    return with_outcome(ended, tables, settings)
+def price_test_results(
+    spark: SparkSession, source: Source, settings: Settings = OPENING_2025
+) -> DataFrame:
+    """Per sector and randomly assigned price rise, the renewal rate and what the rise earned.
+
+    ``revenue_index`` is the revenue that renews per unit due, rise included, and ``margin`` the
+    half width of its 95% interval. ``gain`` sets the index against that of the sector's terms
+    without a rise.
+    """
+    tables = open_tables(spark, source)
+    tested = tables["price_test"].where("rise_pct IS NOT NULL")
+    ended = with_sector(ended_agreements(tables, settings), tables).join(tested, "agreement_id")
+    arms = ended.groupBy("subclass", "rise_pct").agg(
+        F.expr("count(*) AS due_count"), F.expr("count(successor_id) / count(*) AS renewal_rate")
+    )
+    price = "(1 + rise_pct / 100D)"
+    indexed = arms.selectExpr(
+        "*",
+        f"{price} * renewal_rate AS revenue_index",
+        f"1.96D * {price} * sqrt(renewal_rate * (1 - renewal_rate) / due_count) AS margin",
+    )
+    control = indexed.where("rise_pct = 0").selectExpr("subclass", "revenue_index AS control")
+    return attach(indexed, control, "subclass").selectExpr(
+        *indexed.columns, "revenue_index - control AS gain"
+    )

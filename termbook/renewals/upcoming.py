@@ -10,7 +10,7 @@ from termbook.operators.joins import attach
 from termbook.operators.ordering import in_blocks, with_row_number
 from termbook.plans.accounts import account_owners, with_unit
 from termbook.plans.book import live_book
-from termbook.plans.renewals import renewal_quotes, with_latest_quote
+from termbook.plans.renewals import unquoted_renewals, with_latest_quote
 from termbook.plans.report_lines import with_owner
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
@@ -40,11 +40,7 @@ def renewal_call_list(
     an owner form a list of their own.
     """
     tables = open_tables(spark, source)
-    due = live_book(tables, settings).where(
-        f"end_date < add_months(DATE '{settings.run_date}', {months_ahead})"
-    )
-    quoted = renewal_quotes(tables).select("origin_quote_id").distinct()
-    unquoted = attach(due, quoted, "origin_quote_id", "anti")
+    unquoted = unquoted_renewals(tables, settings, months_ahead)
     people = tables["contact"].where("person_id IS NOT NULL").groupBy("person_id")
     people = people.agg(
         F.max_by("email", "contact_id").alias("contact_email"),

@@ -18,7 +18,8 @@ from termbook.workspace import materialize
 class Extracts:
     """Files named ``<folder>/<table>.<format>``, checked against the declared schemas when read.
 
-    ``format`` is any that Spark reads, and ``options`` go to its reader.
+    ``format`` is any that Spark reads, and ``options`` go to its reader. With ``text_ids`` the
+    row identifiers are opaque text, which compares exactly.
     """
 
     folder: str
@@ -32,6 +33,18 @@ class Extracts:
         return conform(reader.load(f"{self.folder}/{table}.{self.format}"), table, self.text_ids)
 
 
+@dataclass(frozen=True)
+class Frames:
+    """The caller's own DataFrames by table name, checked against the declared schemas when read."""
+
+    frames: Mapping[str, DataFrame]
+    text_ids: bool = False
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The rows of ``table`` in its declared types."""
+        return conform(self.frames[table], table, self.text_ids)
+
+
 @dataclass(frozen=True)
 class Database:
     """A database reached over JDBC under the caller's login.
@@ -124,7 +137,7 @@ class Tables:
         return self._shared[key]
 
 
-Source = str | os.PathLike | Extracts | Database | Tables | Mapping[str, DataFrame]
+Source = str | os.PathLike | Extracts | Frames | Database | Tables | Mapping[str, DataFrame]
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -136,7 +149,7 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     if isinstance(source, Tables):
         return source
     if isinstance(source, Mapping):
-        return Tables(lambda name: conform(source[name], name))
-    if isinstance(source, (Extracts, Database)):
+        source = Frames(source)
+    if isinstance(source, (Extracts, Frames, Database)):
         return Tables(lambda name: source.read(spark, name))
     return Tables(lambda name: spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"))

@@ -9,14 +9,22 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from termbook import Database, Extracts, open_tables
+from termbook import Database, Extracts, Frames, open_tables
 from termbook.functions.scope import has_status
+from termbook.reports.levels import report_agreement_level, report_product_level
 from termbook.sinks.store import Store
 from termbook.sources.lookup import read_lookup, source_csv_lookup
 from termbook.sources.query import source_sql_query
 from termbook.sources.schemas import SALES_TABLES, SchemaError, conform, text_columns
 from termbook.sources.snapshot import load_snapshot, open_snapshot
-from tests.support import arrow_table, assert_same_rows, executed_plan, frame_of, rows_of
+from tests.support import (
+    arrow_table,
+    assert_matches_definition,
+    assert_same_rows,
+    executed_plan,
+    frame_of,
+    rows_of,
+)
 
 
 def one_agreement(spark, **values: object):
@@ -166,3 +174,15 @@ def test_any_headed_csv_file_can_be_the_lookup(spark, tmp_path):
     assert read_lookup(
         spark, str(file), "code string, rank string, note string"
     ).first()["rank"] == "1"
+
+
+@pytest.mark.parametrize("report", [report_agreement_level, report_product_level])
+def test_reports_run_on_own_tables_with_text_ids(spark, messy, report):
+    tables = open_tables(spark, messy)
+
+    def with_text_ids(rows):
+        ids = (name for name in rows.columns if name.endswith("_id"))
+        return rows.withColumns({name: F.expr(f"coalesce('1-x' || {name}, '')") for name in ids})
+
+    own = Frames({name: with_text_ids(tables.raw(name)) for name in SALES_TABLES}, text_ids=True)
+    assert_matches_definition(report(spark, own).toArrow(), report.__name__, messy)
