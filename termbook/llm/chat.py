@@ -27,15 +27,15 @@ def rotate_perspectives(messages: DataFrame, max_turns: int = 512) -> DataFrame:
     its mask ``loss_spans``: the ``start`` and ``end`` in code points of each of the speaker's
     messages with its end mark.
 
-    No row holds more than ``max_turns`` messages, and none is dropped. A longer conversation goes on
-    in the next ``part``, which is ``turn`` divided by ``max_turns``; a part that repeated turn
+    No row holds more than ``max_turns`` messages, and none is dropped. A longer conversation goes
+    on in the next ``part``, which is ``turn`` divided by ``max_turns``; a part that repeated turn
     numbers overfill goes on in the next ``piece``. Each is rendered for those who speak in it, or
     once with a null speaker and no spans if it has only system messages.
 
-    Messages are ordered by turn, role and text; a null turn comes first in part 0, and repeated rows
-    are all rendered. Null text is empty, a null or empty role is ``unknown``, and rows without
-    ``conv_id`` form one conversation. ``<|`` in texts and names becomes ``<\\|``, so that no message
-    can forge a mark. Further columns are ignored, and no messages give no rows.
+    Messages are ordered by turn, role and text; a null turn comes first in part 0, and repeated
+    rows are all rendered. Null text is empty, a null or empty role is ``unknown``, and rows without
+    ``conv_id`` form one conversation. ``<|`` in texts and names becomes ``<\\|``, so that no
+    message can forge a mark. Further columns are ignored, and no messages give no rows.
     """
     rows = messages.selectExpr(
         "conv_id",

@@ -1,12 +1,12 @@
 """Exact deduplication of a stream of Parquet files, with built-in functions only.
 
 Spark's RocksDB state store keeps one small entry per digest, for ever: the id of the first document
-that had it, and the file and row where that document lies. Texts never enter the state. When a later
-document hits an entry, both texts are fetched from where they lie and compared in full, so the result
-does not rest on the digest. Each batch appends its outcomes to a ledger, exactly once.
+that had it, and the file and row where that document lies. Texts never enter the state. When a
+later document hits an entry, both texts are fetched from where they lie and compared in full, so
+the result does not rest on the digest. Each batch appends its outcomes to a ledger, exactly once.
 
-Copies are combined before the shuffle to the state store, and a much-copied text is fetched once and
-compared in as many tasks as it takes.
+Copies are combined before the shuffle to the state store, and a much-copied text is fetched once
+and compared in as many tasks as it takes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from termbook.operators.joins import attach
 from termbook.sinks.store import Store
-from termbook.workspace import scratch_folder, session_settings, temporary_table
+from termbook.workspace import materialize, scratch_folder, scratch_scope, session_settings
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,7 +74,7 @@ class StreamingDeduplicator:
         return Store(self._spark, self._folder).read("ledger")
 
     def report(self) -> DataFrame:
-        """``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256`` and ``locator`` by row.
+        """By row: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, ``text_sha256``, ``locator``.
 
         Of equal texts the row with the smallest id is kept, whenever it arrived. Null ids come
         last, and of repeated rows only the first by file and row is kept. Further columns of the
@@ -101,16 +101,15 @@ class StreamingDeduplicator:
         return rows.join(self.report().where("kept"), "locator", "semi").select("row.*")
 
     def _record(self, batch: DataFrame, number: int) -> None:
-        # Writing the batch is what updates the state, so that happens even for a repeated batch.
-        with temporary_table(batch, self._spark) as rows:
-            store = Store(self._spark, self._folder)
+        with scratch_scope(self._spark):
+            # Computing the batch is what updates the state, so even a repeated batch is computed.
+            rows, store = materialize(batch, self._spark), Store(self._spark, self._folder)
             if number <= store.notes.get("batch", -1):
                 return
-            arrivals = rows.where("first IS NULL").drop("first")
-            matched = attach(arrivals, rows.where("first IS NOT NULL").select("key", "first"), "key")
-            with temporary_table(matched) as matched, temporary_table(self._fetch(matched)) as texts:
-                add = store.append if store.version else store.write
-                add("ledger", _compared(matched, texts))
+            entries = rows.where("first IS NOT NULL").select("key", "first")
+            matched = materialize(attach(rows.where("first IS NULL").drop("first"), entries, "key"))
+            add = store.append if store.version else store.write
+            add("ledger", _compared(matched, materialize(self._fetch(matched))))
             store.commit(batch=number)
 
     def _fetch(self, matched: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ A word is what white space sets apart, lower-cased and reduced to its letters an
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -95,8 +95,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` and ``stretches`` for every row of ``docs``.
 
     ``lang_pred`` is the language with the largest expected share of the words, the first by name in
-    a tie, and ``score`` is that share. ``stretches`` lists the runs of words of one language. A text
-    that is null or has no letter is ``und`` with score 0. Rows with null or repeated ids are
+    a tie, and ``score`` is that share. ``stretches`` lists the runs of words of one language. A
+    text that is null or has no letter is ``und`` with score 0. Rows with null or repeated ids are
     labelled like any other, and further columns are ignored.
     """
     rows = _by_length(texts_of(docs))

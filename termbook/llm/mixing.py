@@ -60,7 +60,8 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     named ``epoch`` is replaced. No documents give no rows.
     """
     used = _used_rows(docs, recipe).selectExpr("row", "explode(sequence(0, uses - 1)) AS epoch")
-    return used.select(*(used["row"][name].alias(name) for name in docs.drop("epoch").columns), "epoch")
+    kept = (used["row"][name].alias(name) for name in docs.drop("epoch").columns)
+    return used.select(*kept, "epoch")
 
 
 def select_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:

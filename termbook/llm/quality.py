@@ -124,7 +124,8 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row of :data:`FEATURES` for each text."""
     data, offsets = utf8(texts)
-    histograms = np.array([np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])])
+    each_text = np.split(data, offsets[1:-1])
+    histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
     size = np.maximum(np.diff(offsets), 1)
     features = {name: histograms[:, list(kind)].sum(1) / size for name, kind in _BYTE_KINDS.items()}
 

@@ -158,7 +158,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the secrets in all documents, each of which is a repository owned by its source."""
 
     def spans(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        span = "concat_ws(':', f.kind, f.start, f.end)"
+        return f"array_join(transform({findings}, f -> {span}), ',')"
 
     def counts(field: str, *values: str) -> list[str]:
         return [f"bigint(size(filter(findings, f -> f.{field} = '{v}'))) AS n_{v}" for v in values]
@@ -199,8 +200,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
     A page whose path ends in the id of a labelled document is bad if that is poor or toxic.
     """
-    doc_id = r"try_cast(regexp_extract(url, r'^[^?#]*/(\d+)(\.\w+|/)?([?#]|$)') AS BIGINT) AS doc_id"
-    pages = read_table(spark, folder, "pages").selectExpr("page_id", "url", doc_id)
+    doc_id = F.regexp_extract("url", r"^[^?#]*/(\d+)(\.\w+|/)?([?#]|$)", 1).try_cast("long")
+    pages = read_table(spark, folder, "pages").select("page_id", "url", doc_id.alias("doc_id"))
     labels = read_table(spark, folder, "labels").where("doc_id IS NOT NULL").groupBy("doc_id")
     outcomes = labels.agg(F.expr("max(greatest(1 - quality, toxic)) AS bad"))
     return judge_urls(attach(pages, outcomes, "doc_id"), URL_RULES)

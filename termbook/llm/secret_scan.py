@@ -12,7 +12,6 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -92,8 +91,8 @@ def scan_secrets(
     - ``live``: otherwise, if a single owner has it;
     - ``shared``: otherwise.
 
-    Matches of one detector are leftmost and do not overlap; those of different detectors may. A null
-    or empty text has no findings. All null owners count as one owner, and an owner's null
+    Matches of one detector are leftmost and do not overlap; those of different detectors may. A
+    null or empty text has no findings. All null owners count as one owner, and an owner's null
     repositories as one repository. Rows with null or repeated ids each get their own result and do
     not raise the counts. Further columns are ignored.
     """
@@ -120,9 +119,9 @@ def scan_secrets(
         WHEN owners = 1 THEN 'live'
         ELSE 'shared' END""")
     judged = attach(found, spread, "fingerprint").withColumn("verdict", verdict)
-    finding = "struct(start, detector, end, kind, certain, fingerprint, repositories, owners, verdict)"
+    finding = "start, detector, end, kind, certain, fingerprint, repositories, owners, verdict"
     reported = judged.where("certain OR verdict IN ('live', 'shared')").groupBy("row")
-    reported = reported.agg(F.expr(f"sort_array(collect_list({finding})) AS findings"))
+    reported = reported.agg(F.expr(f"sort_array(collect_list(struct({finding}))) AS findings"))
     return scanned.join(reported, "row", "left").selectExpr(
         "doc_id", "coalesce(findings, array()) AS findings"
     )

@@ -1,16 +1,16 @@
 """Exact top-k inner-product search by the three-phase uniform threshold (Cao and Wang, 2004).
 
-A score is the sum of partial scores over a few slices of the dimensions, and each shard of rows holds
-one list of partial scores per slice and query.
+A score is the sum of partial scores over a few slices of the dimensions, and each shard of rows
+holds one list of partial scores per slice and query.
 
 1. The heads of all lists are gathered and scored. The k-th best of them is a safe cutoff.
-2. The cutoff goes out to every shard. A row that reaches it has at least an even share of it in some
-   list, so only the entries above that uniform threshold are collected.
+2. The cutoff goes out to every shard. A row that reaches it has at least an even share of it in
+   some list, so only the entries above that uniform threshold are collected.
 3. Their missing partial scores are looked up, and the rows that reach the cutoff are ranked.
 
-A shard holds all slices of its rows, so the lookups need no shuffle, and little more than k rows per
-query leave the shards in the end. Queries visit the shards in blocks of bounded size, taking their
-cutoffs along, so neither side has to fit one machine.
+A shard holds all slices of its rows, so the lookups need no shuffle, and little more than k rows
+per query leave the shards in the end. Queries visit the shards in blocks of bounded size, taking
+their cutoffs along, so neither side has to fit one machine.
 """
 
 from __future__ import annotations
@@ -45,11 +45,12 @@ def top_k_inner_products(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` best ``rows``.
 
-    Both tables have a ``vec_id`` and an integer ``vector``. A query never finds its own id, gets all
-    rows if there are fewer than ``k``, and ties go to the smaller id. Shorter vectors, empty ones
-    included, count as padded with zeros. A row takes no part if its id, its vector or a component is
-    null, or if its squared norm exceeds 2**62, as its scores might not fit a long. Of rows with the
-    same id the smallest vector counts. Further columns are ignored; an empty table gives no rows.
+    Both tables have a ``vec_id`` and an integer ``vector``. A query never finds its own id, gets
+    all rows if there are fewer than ``k``, and ties go to the smaller id. Shorter vectors, empty
+    ones included, count as padded with zeros. A row takes no part if its id, its vector or a
+    component is null, or if its squared norm exceeds 2**62, as its scores might not fit a long. Of
+    rows with the same id the smallest vector counts. Further columns are ignored; an empty table
+    gives no rows.
     """
     shards = max(math.ceil(rows.count() / shard_rows), 1)
     blocks = max(math.ceil(queries.count() / block_queries), 1)

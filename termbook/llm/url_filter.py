@@ -1,10 +1,10 @@
 """Judging URLs by rules and by the reputation of their hosts, with built-in functions only.
 
-A host's rate of bad pages is estimated by empirical Bayes. Its labelled pages are binomial draws from
-a rate that has a beta prior centred on its registered domain, whose own prior is centred on its
-suffix, and that on the whole crawl. How firmly each level holds to the one above is estimated from
-how much its members differ. A host with few labels thus takes after its domain, and one bad page
-condemns nobody: a host is blocked only if a lower bound on its rate is too high.
+A host's rate of bad pages is estimated by empirical Bayes. Its labelled pages are binomial draws
+from a rate that has a beta prior centred on its registered domain, whose own prior is centred on
+its suffix, and that on the whole crawl. How firmly each level holds to the one above is estimated
+from how much its members differ. A host with few labels thus takes after its domain, and one bad
+page condemns nobody: a host is blocked only if a lower bound on its rate is too high.
 
 Pages are counted per host before anything is joined, and their contents are never read.
 """
@@ -32,7 +32,7 @@ _PRIOR_PAGES = (2, 1000)
 
 
 class Rule(NamedTuple):
-    """Gives its ``verdict`` to ``host`` and all its subdomains, for paths that start with ``path``."""
+    """A ``verdict`` for ``host`` and all its subdomains, on paths that start with ``path``."""
 
     verdict: str
     host: str
@@ -137,8 +137,9 @@ def _posteriors(hosts: DataFrame) -> DataFrame:
 def _prior_pages(excess: float, widest: float) -> float:
     """The strength of a beta prior by the method of moments.
 
-    ``excess`` sums unbiased estimates of how far the true rates lie from their prior means, squared.
-    A prior worth k pages lets them vary by one part in k + 1 of the ``widest`` possible variance.
+    ``excess`` sums unbiased estimates of how far the true rates lie from their prior means,
+    squared. A prior worth k pages lets them vary by one part in k + 1 of the ``widest`` possible
+    variance.
     """
     fewest, most = _PRIOR_PAGES
     if not widest:
