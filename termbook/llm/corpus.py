@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text")
 
 
+def bounded_sample(rows: DataFrame, size: int, population: Column, seed: int = 0) -> DataFrame:
+    """At most ``size`` rows, chosen by a hash of ``doc_id`` and shared evenly among strata.
+
+    ``population`` is the size of a row's stratum. Times a uniform draw it estimates the row's rank
+    there, which rules out all but a few rows before any are sorted.
+    """
+    rank = population * (F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5)
+    return rows.where(rank <= 2 * size).orderBy(rank, "doc_id").limit(size)
+
+
 def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` is null or not in ``dropped``."""
     rows = docs.select("doc_id", F.struct("*").alias("row"))

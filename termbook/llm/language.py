@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termbook.llm.arrays import mix, offsets_of, owners_of, ranges, runs
-from termbook.llm.corpus import texts_of
+from termbook.llm.corpus import bounded_sample, texts_of
 from termbook.llm.words import bytes_at, in_slices, utf8, wrapped
 from termbook.operators.joins import attach
 
@@ -130,10 +130,8 @@ def _sampled_stretches(docs: DataFrame, max_documents: int, seed: int) -> DataFr
     labelled = docs.selectExpr("doc_id", "string(lang) AS lang", "text").dropna(
         subset=["doc_id", "lang"]
     )
-    # A uniform draw times the size of its language estimates a document's rank in that language.
-    rank = F.expr(f"double(shiftrightunsigned(xxhash64({seed}, doc_id), 1)) * count")
-    sample = attach(labelled.drop("text"), labelled.groupBy("lang").count(), "lang")
-    sample = sample.orderBy(rank, "doc_id").limit(max_documents).select("doc_id")
+    counted = attach(labelled.drop("text"), labelled.groupBy("lang").count(), "lang")
+    sample = bounded_sample(counted, max_documents, F.col("count"), seed).select("doc_id")
     draws = f"transform(sequence(1, {_STRETCHES_PER_DOCUMENT}), n -> xxhash64({seed}, doc_id, n))"
     first_word = f"1 + int(pmod(draw, greatest(size(words) - {_STRETCH_WORDS - 1}, 1)))"
     return (

@@ -70,7 +70,7 @@ def select_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def leaf_quotas(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """The ``path``, available ``tokens`` and ``quota`` of every leaf, to review a recipe."""
+    """The ``path``, available ``tokens`` and ``quota`` of every leaf, to try out a recipe."""
     return _quotas(_sizes(docs, recipe), recipe)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.llm.arrays import owners_of, runs, tally
-from termbook.llm.corpus import texts_of
+from termbook.llm.corpus import bounded_sample, texts_of
 from termbook.llm.words import hash_words, hashed_shingles, in_slices, utf8
 
 # Kinds of bytes; the share of each in a text is a feature.
@@ -72,7 +72,7 @@ class AdditiveModel:
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, rounds: int = 40, pairs: int = 6
+    docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, cycles: int = 40, pairs: int = 6
 ) -> AdditiveModel:
     """Learn from the ``docs`` that have a ``quality`` of 0 or 1 in ``labels``.
 
@@ -80,13 +80,9 @@ def fit_quality_model(
     null ids are ignored, repeated rows count once, and of conflicting labels the lower counts.
     Without labels every text scores 0.5.
     """
-    sample = (
-        labels.where("doc_id IS NOT NULL AND quality IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.expr("int(min(quality)) AS quality"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    labelled = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
+    labelled = labelled.agg(F.expr("int(min(quality)) AS quality"))
+    sample = bounded_sample(labelled, max_rows, population=F.lit(labelled.count()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
@@ -103,7 +99,7 @@ def fit_quality_model(
         .sort_by("doc_id")
     )
     features = examples["features"].combine_chunks().flatten().to_numpy()
-    return boost(features.reshape(-1, len(FEATURES)), examples["quality"].to_numpy(), rounds, pairs)
+    return boost(features.reshape(-1, len(FEATURES)), examples["quality"].to_numpy(), cycles, pairs)
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
@@ -150,7 +146,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([features[name] for name in FEATURES])
 
 
-def boost(features: np.ndarray, labels: np.ndarray, rounds: int, pairs: int) -> AdditiveModel:
+def boost(features: np.ndarray, labels: np.ndarray, cycles: int, pairs: int) -> AdditiveModel:
     """Fit a table for each feature, then for the ``pairs`` that best explain what is left."""
     edges = [_bin_edges(column) for column in features.T]
     bins = _binned(features, edges)
@@ -168,7 +164,7 @@ def boost(features: np.ndarray, labels: np.ndarray, rounds: int, pairs: int) ->
         return leaves, (leaves * gradient).sum()
 
     def cycle(terms: list[Term]) -> None:
-        for term in terms * rounds:
+        for term in terms * cycles:
             step = _LEARNING_RATE * tree(term)[0]
             tables[term] = tables.get(term, 0) + step
             log_odds[:] += step.ravel()[_cells(bins, term)]

@@ -104,8 +104,8 @@ def scan_secrets(
     scanned = materialize(
         docs.select(
             "doc_id",
-            F.xxhash64(F.struct(F.lit(1), owner)).alias("owner"),
-            F.xxhash64(F.struct(F.lit(1), owner, F.lit(2), repository)).alias("repository"),
+            F.xxhash64(owner).alias("owner"),
+            F.xxhash64(repository).alias("repository"),
             scan(F.col("text").cast("string")).alias("candidates"),
         ).withColumn("row", F.monotonically_increasing_id())
     )
