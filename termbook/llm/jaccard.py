@@ -108,8 +108,9 @@ def _surveyed(texts: DataFrame, scheme: Scheme) -> DataFrame:
 def _contested(texts: DataFrame, scheme: Scheme, sizes: DataFrame) -> DataFrame:
     """For each ``group`` of texts, at least the number of its segments ``shared`` with others.
 
-    Every shared segment votes for the lowest group that has it, and a clear winner is the group's
-    ``hub``. Signatures travel as packed 32-bit keys, whose collisions only add to the count.
+    Every shared segment votes for the lowest group that has it. If a quarter of the votes go to
+    other groups, the winner among those is the group's ``hub``. Signatures travel as packed 32-bit
+    keys, whose collisions only add to the count.
     """
     total_bytes = sizes.agg(F.sum("bytes")).first()[0] or 0
     buckets = max(shuffle_width(texts), total_bytes // _BUCKET_BYTES)
@@ -134,9 +135,10 @@ def _contested(texts: DataFrame, scheme: Scheme, sizes: DataFrame) -> DataFrame:
     )
     totals = votes.groupBy("group").agg(
         F.expr("sum(count) AS shared"),
-        F.expr("max(IF(hub < group, struct(count, hub), NULL)) AS best"),
+        F.expr("sum(count) FILTER (WHERE hub < group) AS for_others"),
+        F.expr("max_by(hub, struct(count, ~hub)) FILTER (WHERE hub < group) AS hub"),
     )
-    return totals.selectExpr("group", "shared", "IF(8 * best.count >= shared, best.hub, NULL) hub")
+    return totals.selectExpr("group", "shared", "IF(4 * for_others >= shared, hub, NULL) AS hub")
 
 
 def _salted(signatures: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -205,7 +207,8 @@ def _regrouped(members: DataFrame, cell_bytes: int) -> DataFrame:
         "IF(slices > 1, group, NULL) AS party",
         "shiftleft(floor(log2(slices)), 57) + shiftrightunsigned(xxhash64(group), 7) AS side",
     )
-    cell = "xxhash64(root, party IS NULL, party, pmod(xxhash64(doc_id), slices)) AS cell"
+    dealt = "pmod(xxhash64(IF(party IS NULL, group, doc_id)), slices)"
+    cell = f"xxhash64(root, party IS NULL, party, {dealt}) AS cell"
     placed = _with_slices(sized, ["root", "party"], cell_bytes)
     return placed.selectExpr("doc_id", "component", "side", cell)
 
@@ -245,12 +248,18 @@ def _index(members: DataFrame, scheme: Scheme) -> DataFrame:
 
 
 def _candidate_tiles(index: DataFrame) -> DataFrame:
-    """The pairs of cells in which a probe meets another group, as rows of ``(tile, cell)``."""
-    lists = index.groupBy("signature").agg(
+    """The pairs of cells in which a probe meets another group, as rows of ``(tile, cell)``.
+
+    Whole cells are verified, so the cost of an index list is the number of cells in it.
+    """
+    entries = index.groupBy("signature", "whole", "cell").agg(
+        F.expr("min(side) AS smallest"), F.expr("max(side) AS largest")
+    )
+    lists = entries.groupBy("signature").agg(
         F.expr("count_if(whole) AS wholes"),
         F.expr("count_if(NOT whole) AS deletions"),
-        F.expr("min(side) AS smallest"),
-        F.expr("max(side) AS largest"),
+        F.expr("min(smallest) AS smallest"),
+        F.expr("max(largest) AS largest"),
     )
     lists = materialize(lists.where("wholes > 0 AND smallest < largest"))
     hits = materialize(attach(index, lists, "signature", "inner"))
