@@ -30,6 +30,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
     # RocksDB would otherwise reserve megabytes of disk for every partition, however small.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # An open store holds native memory, which the jobs that follow on the executor need.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 

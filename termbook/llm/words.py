@@ -35,6 +35,8 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterato
         cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    # Python workers are reused, and Arrow would keep what this task has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
