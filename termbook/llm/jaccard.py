@@ -19,7 +19,7 @@ Hashes only propose candidates; every link is verified on the words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from termbook.llm.arrays import mix, offsets_of, ranges, runs
 from termbook.llm.corpus import texts_of
-from termbook.llm.segments import Scheme
+from termbook.llm.segments import Entries, Scheme
 from termbook.llm.words import in_slices
 from termbook.operators.graph import connected_components, find_roots
 from termbook.operators.joins import attach
@@ -41,6 +41,8 @@ _BUCKET_BYTES = 32 << 20
 # What a document weighs in a cell beyond its text, which bounds the number of tiny ones.
 _DOCUMENT_BYTES = 256
 
+_LIST_OF_CELL = "signature long, whole boolean, cell long, side_min long, side_max long"
+
 
 def jaccard_components(
     docs: DataFrame, percent: int = 80, width: int = 5, cell_bytes: int = 2 << 20
@@ -70,7 +72,7 @@ def jaccard_components(
     contested = _contested(with_texts(members.select("doc_id", "group")), scheme, members)
     unsettled = attach(members, contested, "group").where("coalesce(shared, 0) > slack")
     unsettled = materialize(with_texts(_regrouped(materialize(unsettled), cell_bytes)))
-    tiles = _candidate_tiles(_index(unsettled, scheme))
+    tiles = _candidate_tiles(unsettled, scheme)
     far = _verified(unsettled.join(tiles, "cell"), scheme)
     components = connected_components(far.union(near))
     return _labelled(surveyed, components).selectExpr(
@@ -120,7 +122,7 @@ def _contested(texts: DataFrame, scheme: Scheme, sizes: DataFrame) -> DataFrame:
             cuts = list(scheme.cut(*scheme.sets(batch["text"])))
             if cuts:
                 signatures = np.concatenate([cut.sums[cut.filled] for cut in cuts])
-                owners = np.concatenate([cut.texts.repeat(cut.counts)[cut.filled] for cut in cuts])
+                owners = np.concatenate([cut.owners[cut.filled] for cut in cuts])
                 yield _packed(*_salted(signatures, batch["group"].to_numpy()[owners]), buckets)
 
     # Sorting makes the batches, and so the salts, the same if a task has to run again.
@@ -213,89 +215,64 @@ def _regrouped(members: DataFrame, cell_bytes: int) -> DataFrame:
     return placed.selectExpr("doc_id", "component", "side", cell)
 
 
-def _index(members: DataFrame, scheme: Scheme) -> DataFrame:
-    """The ``signature`` of every segment, ``whole`` or with one shingle deleted.
+def _candidate_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
+    """The pairs of cells in which a probe meets another group, as rows of ``(tile, cell)``.
 
-    A set probes only in its own band, for partners that are no larger. There ``spare`` is how many
-    of its two units of allowance per segment it can leave unspent.
+    Whole cells are verified, so a cell enters an index list only once however many of its texts
+    belong there, and the cost of a list is its number of cells. All texts have words.
     """
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            shingles, sizes = scheme.sets(batch["text"])
-            for step, cut in enumerate(scheme.cut(shingles, sizes)):
-                spare = 2 * cut.counts - scheme.distance(sizes, sizes)[cut.texts] - 1
-                for whole, signatures, segment in (
-                    (True, cut.sums, np.arange(len(cut.sums))),
-                    (False, cut.sums[cut.homes] - cut.shingles, cut.homes),
-                ):
-                    rows = batch.drop_columns("text").take(cut.texts.repeat(cut.counts)[segment])
-                    added = {
-                        "signature": signatures.view(np.int64),
-                        "whole": np.full(len(rows), whole),
-                        "probing": np.full(len(rows), step == 0),
-                        "segment": ranges(0, cut.counts)[segment],
-                        "spare": spare.repeat(cut.counts)[segment],
-                    }
-                    yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | added)
-
-    sets = members.selectExpr("xxhash64(doc_id, text) AS set", "side", "cell", "text")
-    return sets.repartition(shuffle_width(members), "set").mapInArrow(
-        entries,
-        "set long, side long, cell long, signature long, whole boolean, probing boolean,"
-        " segment long, spare long",
-    )
+    def index(cell: pa.Table) -> pa.Table:
+        return _by_list(cell, scheme.postings(cell["text"].combine_chunks()))
 
+    def allocate(cell: pa.Table, lists: pa.Table) -> pa.Table:
+        def look_up(signatures: np.ndarray, column: str) -> pa.ChunkedArray:
+            return lists[column].take(pc.index_in(signatures.view(np.int64), lists["signature"]))
 
-def _candidate_tiles(index: DataFrame) -> DataFrame:
-    """The pairs of cells in which a probe meets another group, as rows of ``(tile, cell)``.
+        def cost(signatures: np.ndarray, whole: bool) -> np.ndarray:
+            return look_up(signatures, "wholes" if whole else "deletions").fill_null(0).to_numpy()
 
-    Whole cells are verified, so the cost of an index list is the number of cells in it.
-    """
-    entries = index.groupBy("signature", "whole", "cell").agg(
-        F.expr("min(side) AS smallest"), F.expr("max(side) AS largest")
-    )
-    lists = entries.groupBy("signature").agg(
+        read = _by_list(cell, scheme.probes(cell["text"].combine_chunks(), cost))
+        largest = look_up(read["signature"].to_numpy(), "largest")
+        return read.append_column("largest", largest).drop_null()
+
+    cells = members.select("cell", "side", "text").groupBy("cell")
+    postings = materialize(cells.applyInArrow(index, _LIST_OF_CELL))
+    lists = postings.groupBy("signature").agg(
         F.expr("count_if(whole) AS wholes"),
         F.expr("count_if(NOT whole) AS deletions"),
-        F.expr("min(smallest) AS smallest"),
-        F.expr("max(largest) AS largest"),
+        F.expr("min(side_min) AS smallest"),
+        F.expr("max(side_max) AS largest"),
     )
-    lists = materialize(lists.where("wholes > 0 AND smallest < largest"))
-    hits = materialize(attach(index, lists, "signature", "inner"))
-    keys = ["signature", "whole", "for_largest"]
-
-    def by_cell(entries: DataFrame, for_largest: str, name: str) -> DataFrame:
-        cells = entries.withColumn("for_largest", F.expr(for_largest)).groupBy(*keys, "cell")
-        only_side = "IF(min(side) = max(side), min(side), NULL) AS side"
-        return cells.agg(F.expr(f"struct(cell, {only_side}) AS {name}")).drop("cell")
-
-    # The largest group of a list is not shown its own entries, which might be most of the corpus.
-    probes = by_cell(_allocated(hits.where("probing")), "side = largest", "probe")
-    shown = by_cell(hits, "explode(IF(side = largest, array(false), array(false, true)))", "found")
-    met = probes.join(shown, keys).where("(probe.side = found.side) IS NOT TRUE")
-    cells = met.selectExpr("array_distinct(sort_array(array(probe.cell, found.cell))) AS cells")
-    return cells.distinct().selectExpr("xxhash64(cells) AS tile", "explode(cells) AS cell")
-
-
-def _allocated(hits: DataFrame) -> DataFrame:
-    """The lists that each set still reads once it has left out its ``spare`` dearest units.
-
-    A segment's first unit looks for equal segments. Its second looks for those with a shingle more
-    or fewer, and includes the cost of the first. Units that meet no other group are free.
-    """
-    lookups = """inline(IF(whole,
-        array(struct(1, true, wholes), struct(2, false, deletions AS wholes)),
-        array(struct(2, true, wholes)))) AS (unit, whole, cost)"""
-    unit_cost = "sum(cost) OVER (PARTITION BY set, segment ORDER BY unit)"
-    dearness = "dense_rank() OVER (PARTITION BY set ORDER BY unit_cost DESC, unit DESC, segment)"
-    return (
-        hits.selectExpr("set", "side", "cell", "signature", "largest", "segment", "spare", lookups)
-        .repartition("set")
-        .withColumn("unit_cost", F.expr(unit_cost))
-        .withColumn("dearness", F.expr(dearness))
-        .where("dearness > spare AND cost > 0")
+    # A list that only one group is in costs nothing and need not be read.
+    contested = lists.where("wholes > 0 AND smallest < largest")
+    hits = materialize(attach(postings, contested, "signature", "inner"))
+    costed = cells.cogroup(hits.groupBy("cell"))
+    probes = costed.applyInArrow(allocate, f"{_LIST_OF_CELL}, largest long")
+
+    # The largest group of a list is not shown its own cells, which might be most of the corpus.
+    keys, place = ["signature", "whole"], "struct(cell, side_min, side_max)"
+    asking = probes.selectExpr(*keys, f"{place} AS probe", "side_min = largest AS for_largest")
+    audiences = "explode(IF(side_min = largest, array(false), array(false, true))) AS for_largest"
+    shown = hits.selectExpr(*keys, f"{place} AS found", audiences)
+    met = asking.join(shown, [*keys, "for_largest"]).where(
+        "least(probe.side_min, found.side_min) < greatest(probe.side_max, found.side_max)"
+    )
+    pairs = met.selectExpr("array_distinct(sort_array(array(probe.cell, found.cell))) AS cells")
+    return pairs.distinct().selectExpr("xxhash64(cells) AS tile", "explode(cells) AS cell")
+
+
+def _by_list(cell: pa.Table, entries: Iterable[Entries]) -> pa.Table:
+    """One row for each list among a cell's ``entries``, with the range of the groups in it."""
+    parts = (
+        cell.select(["cell", "side"])
+        .take(texts)
+        .append_column("signature", [signatures.view(np.int64)])
+        .append_column("whole", [np.full(len(texts), whole)])
+        for texts, signatures, whole in entries
     )
+    lists = pa.concat_tables(parts).group_by(["signature", "whole", "cell"], use_threads=False)
+    return lists.aggregate([("side", "min"), ("side", "max")])
 
 
 def _verified(rows: DataFrame, scheme: Scheme) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -32,6 +32,27 @@ class Segments(NamedTuple):
         """Whether each segment has a shingle."""
         return np.bincount(self.homes, minlength=len(self.sums)) > 0
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The text of each segment."""
+        return self.texts.repeat(self.counts)
+
+    @property
+    def deletions(self) -> np.ndarray:
+        """For each shingle, the sum of its segment without it."""
+        return self.sums[self.homes] - self.shingles
+
+
+class Entries(NamedTuple):
+    """Index lists with the ``texts`` that are in them, or that read them.
+
+    A list holds the segments that have its signature either ``whole`` or after one deletion.
+    """
+
+    texts: np.ndarray
+    signatures: np.ndarray
+    whole: bool
+
 
 @dataclass(frozen=True)
 class Scheme:
@@ -81,6 +102,35 @@ class Scheme:
             slack[cut.texts] = np.minimum(slack[cut.texts], filled - distance - 1)
         return slack
 
+    def postings(self, texts: pa.Array) -> Iterator[Entries]:
+        """The lists that the texts are in: those of their segments and one-deletion neighbours."""
+        for cut in self.cut(*self.sets(texts)):
+            yield Entries(cut.owners, cut.sums, whole=True)
+            yield Entries(cut.owners[cut.homes], cut.deletions, whole=False)
+
+    def probes(
+        self, texts: pa.Array, cost: Callable[[np.ndarray, bool], np.ndarray]
+    ) -> Iterator[Entries]:
+        """The cheapest lists in which each text is sure to meet all partners that are no larger.
+
+        A segment's first unit of allowance looks for equal segments. Its second looks for those
+        with a shingle more or fewer, and includes the ``cost`` of the first.
+        """
+        shingles, sizes = self.sets(texts)
+        cut = next(self.cut(shingles, sizes))
+        first = cost(cut.sums, True)
+        fewer = np.bincount(cut.homes, cost(cut.deletions, True), len(first))
+        second = first + cost(cut.sums, False) + fewer
+        cheapest = np.lexsort((np.append(first, second), np.tile(cut.owners, 2)))
+        needed = self.distance(sizes, sizes)[cut.texts] + 1
+        spent = np.zeros(len(cheapest), bool)
+        spent[cheapest[ranges(2 * offsets_of(cut.counts)[:-1], needed)]] = True
+        once, twice = spent.reshape(2, -1)
+        deleting = twice[cut.homes]
+        yield Entries(cut.owners[once], cut.sums[once], whole=True)
+        yield Entries(cut.owners[twice], cut.sums[twice], whole=False)
+        yield Entries(cut.owners[cut.homes[deleting]], cut.deletions[deleting], whole=True)
+
     def connect(self, texts: pa.Array, known: np.ndarray) -> np.ndarray:
         """For each text, the lowest of the ``known`` labels that it reaches by verified links.
 

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from termbook.llm.jaccard import _candidate_tiles, _index, jaccard_components
+from termbook.llm.jaccard import _candidate_tiles, jaccard_components
 from termbook.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
 from termbook.llm.segments import Scheme
 from tests.llm.support import edited, prose, sorted_rows, sql_rows, table
@@ -61,9 +61,9 @@ def test_components_are_exact_with_odd_rows(spark, percent, width, cell_bytes):
 
 
 def test_allocated_probes_alone_meet_every_linked_pair_and_few_others(spark):
-    rows = borderline_corpus()
+    rows = [row for row in borderline_corpus() if row[1]]
     members = table(spark, rows).selectExpr("doc_id", "text", "doc_id AS side", "doc_id AS cell")
-    tiles = _candidate_tiles(_index(members, Scheme())).groupBy("tile")
+    tiles = _candidate_tiles(members, Scheme()).groupBy("tile")
     candidates = {tuple(sorted(row[1])) for row in tiles.agg({"cell": "collect_list"}).collect()}
     assert true_links(rows, 80, 5) <= candidates
     assert len(candidates - true_links(rows, 50, 5)) < 0.01 * len(rows) ** 2 / 2
