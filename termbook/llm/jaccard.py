@@ -1,18 +1,19 @@
 """An exact Jaccard self-join on word shingles, by pigeonholes (Deng, Li, Wen and Feng, 2015).
 
-Within a size band, shingles are hashed into segments. Linked sets differ in at most H shingles, so if
-the segments get allowances of 0, 1 or 2 that sum to H + 1, some segment differs in fewer shingles than
-its allowance: it is equal, or equal after one deletion. Each set spends its allowances where the
-index lists are shortest, which steers around boilerplate.
+Within a size band, shingles are hashed into segments. Linked sets differ in at most H shingles, so
+if the segments get allowances of 0, 1 or 2 that sum to H + 1, some segment differs in fewer
+shingles than its allowance: it is equal, or equal after one deletion. Each set spends its
+allowances where the index lists are shortest, which steers around boilerplate.
 
 The join takes the cheapest cases first, and never lists the pairs within a group of copies.
 
-1. A set that can spend everything on segments that nobody else has is done. That is most of a corpus.
+1. A set that can spend everything on segments that nobody else has is done. That is most of a
+   corpus.
 2. The others gather around the document with which they share most segments, and each such
    neighbourhood is verified in cells of bounded size.
 3. A set that can spend everything on segments private to its verified group is done too.
-4. The rest are indexed with their one-deletion neighbourhoods and allocate by cost. Wherever a probe
-   meets another group, the two cells are verified together.
+4. The rest are indexed with their one-deletion neighbourhoods and allocate by cost. Wherever a
+   probe meets another group, the two cells are verified together.
 
 Hashes only propose candidates; every link is verified on the words.
 """
@@ -53,18 +54,18 @@ def jaccard_components(
     union in common, and ``component_id`` is the smallest id that a document reaches by links.
     ``cell_bytes`` is about how much text is verified at a time; it does not change the result.
 
-    A text with fewer words is one shingle. One that is null or has no words links to nothing, and so
-    does a row without id, whose component is null. Rows with the same id are one document that has
-    the links of all its texts. Further columns are ignored, and no documents give no rows.
+    A text with fewer words is one shingle. One that is null or has no words links to nothing, and
+    so does a row without id, whose component is null. Rows with the same id are one document that
+    has the links of all its texts. Further columns are ignored, and no documents give no rows.
     """
     scheme = Scheme(percent, width)
-    surveyed = materialize(_surveyed(texts_of(docs), scheme))
-    suspects = surveyed.where("text IS NOT NULL")
+    screened = materialize(_screened(texts_of(docs), scheme))
+    suspects = screened.where("text IS NOT NULL")
 
     def with_texts(members: DataFrame) -> DataFrame:
         return members.join(suspects.select("doc_id", "text"), "doc_id").distinct()
 
-    members = materialize(_in_neighbourhoods(surveyed.where("bytes > 0"), cell_bytes))
+    members = materialize(_in_neighbourhoods(screened.where("bytes > 0"), cell_bytes))
     near = materialize(connected_components(_verified(with_texts(_own_cells(members)), scheme)))
     members = materialize(
         _labelled(members, near).withColumn("group", F.expr("IF(slices = 1, root, component)"))
@@ -75,7 +76,7 @@ def jaccard_components(
     tiles = _candidate_tiles(unsettled, scheme)
     far = _verified(unsettled.join(tiles, "cell"), scheme)
     components = connected_components(far.union(near))
-    return _labelled(surveyed, components).selectExpr(
+    return _labelled(screened, components).selectExpr(
         "doc_id", "n_shingles", "component AS component_id"
     )
 
@@ -85,10 +86,10 @@ def _labelled(docs: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", "doc_id"))
 
 
-def _surveyed(texts: DataFrame, scheme: Scheme) -> DataFrame:
+def _screened(texts: DataFrame, scheme: Scheme) -> DataFrame:
     """Every row's ``n_shingles``, with ``text`` and ``bytes`` only where it may have a link."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
             shingles, sizes = scheme.sets(batch["text"])
             slack = scheme.slack(shingles, sizes)
@@ -102,7 +103,7 @@ def _surveyed(texts: DataFrame, scheme: Scheme) -> DataFrame:
     contested = _contested(named, scheme, named.selectExpr("octet_length(text) AS bytes"))
     return (
         attach(texts, contested.withColumnRenamed("group", "doc_id"), "doc_id")
-        .mapInArrow(survey, "doc_id long, hub long, n_shingles long, slack long, text string")
+        .mapInArrow(screen, "doc_id long, hub long, n_shingles long, slack long, text string")
         .withColumn("bytes", F.octet_length("text") + _DOCUMENT_BYTES)
     )
 
@@ -174,11 +175,12 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lowest = np.minimum.reduceat(groups, firsts)
         contested = lowest != np.maximum.reduceat(groups, firsts)
         voters = groups[ranges(firsts[contested], holders[contested])]
-        yield pa.record_batch({"group": voters, "hub": lowest[contested].repeat(holders[contested])})
+        hubs = lowest[contested].repeat(holders[contested])
+        yield pa.record_batch({"group": voters, "hub": hubs})
 
 
 def _in_neighbourhoods(suspects: DataFrame, cell_bytes: int) -> DataFrame:
-    """Each document with the ``root`` that its hubs lead to, and the ``slices`` around that root."""
+    """Each document with the ``root`` that its hubs lead to, and that root's ``slices``."""
     members = suspects.groupBy("doc_id", "hub").agg(
         F.expr("min(slack) AS slack"), F.expr("max(bytes) AS bytes")
     )
