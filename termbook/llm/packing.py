@@ -13,8 +13,8 @@ mean length come from the whole corpus, in a fixed number of hashed counters. Te
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 
 from termbook.llm.arrays import offsets_of, owners_of, ranges, runs, tally
 from termbook.llm.corpus import texts_of
-from termbook.llm.tokens import encode
+from termbook.llm.tokens import load_encoder
 from termbook.llm.words import Words, hash_words, in_slices
 
 _COUNTERS = 1 << 18
+_COUNTER_PARTS = 512
 
 # What a document weighs in a shard beyond its text, which bounds the number of tiny ones.
 _DOCUMENT_BYTES = 256
@@ -54,7 +55,7 @@ def pack_by_retrieval(
     end_id: int,
     window: int = 2048,
     query_terms: int = 48,
-    shard_bytes: int = 12 << 20,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Cut the tokens of all ``docs``, each followed by ``end_id``, into pieces that fill sequences.
 
@@ -67,8 +68,7 @@ def pack_by_retrieval(
     lower id, and rows with null or repeated ids are each packed as a document. Further columns are
     ignored, and no documents give no rows. The result does not depend on how ``docs`` is partitioned.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    texts = texts_of(docs)
+    encode, texts = load_encoder(tokenizer_file), texts_of(docs)
     statistics = _statistics(texts)
     topic_starts = offsets_of(statistics.topic_bytes)
     shards = max(math.ceil(topic_starts[-1] / shard_bytes), 1)
@@ -84,7 +84,7 @@ def pack_by_retrieval(
         if received := list(batches):
             order = [("doc_id", "ascending"), ("text", "ascending")]
             shard = pa.concat_batches(received).sort_by(order)
-            ids, counts = encode(definition, shard["text"])
+            ids, counts = encode(shard["text"])
             ids = np.insert(ids, offsets_of(counts)[1:], end_id)
             index = InvertedIndex(shard, statistics, query_terms)
             yield _pieces(shard, ids, counts + 1, fill_order(index, counts + 1, window), window)
@@ -103,7 +103,7 @@ class InvertedIndex:
         damping = _K1 * (1 - _B + _B * words.counts / corpus.mean_words)
         self._impacts = corpus.idf[_counter(terms)] * frequency * (_K1 + 1)
         self._impacts /= frequency + damping[docs]
-        by_term = np.argsort(terms, kind="stable")
+        by_term = np.argsort(terms)
         self._posted_docs, self._posted_impacts = docs[by_term], self._impacts[by_term]
         starts, lengths = runs(terms[by_term])
         self._starts, self._lengths = np.empty((2, len(terms)), np.int64)
@@ -163,24 +163,33 @@ def _pieces(
 
 
 def _statistics(texts: DataFrame) -> CorpusStatistics:
-    names = ["holders", "topic_bytes", "topic_documents", "topic_words"]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(names), _COUNTERS), np.int64)
+        counters = np.zeros(2 * _COUNTERS + 2, np.int64)
+        holders, topic_bytes, totals = np.split(counters, [_COUNTERS, -2])
         for batch in in_slices(batches):
-            words = hash_words(batch["text"])
-            np.add.at(sums[0], _counter(tally(words.hashes, words.counts)[1]), 1)
-            size = pc.binary_length(batch["text"]).to_numpy() + _DOCUMENT_BYTES
-            amounts = np.stack([size, np.ones_like(size), words.counts])
-            np.add.at(sums[1:], (slice(None), _topics(words)), amounts)
-        used = np.flatnonzero(sums.any(0))
-        yield pa.record_batch([used, *sums[:, used]], ["counter", *names])
-
-    counted = texts.mapInArrow(count, ", ".join(f"{name} long" for name in ["counter", *names]))
-    used, *sums = counted.groupBy("counter").sum(*names).toArrow().columns
-    totals = np.zeros((len(names), _COUNTERS), np.int64)
-    totals[:, used.to_numpy()] = [column.to_numpy() for column in sums]
-    holders, topic_bytes, documents, words = totals[0], totals[1], totals[2].sum(), totals[3].sum()
+            words, sizes = hash_words(batch["text"]), pc.binary_length(batch["text"]).to_numpy()
+            np.add.at(holders, _counter(tally(words.hashes, words.counts)[1]), 1)
+            np.add.at(topic_bytes, _topics(words), sizes + _DOCUMENT_BYTES)
+            totals += len(batch), len(words.hashes)
+        yield as_rows(dict(enumerate(np.array_split(counters, _COUNTER_PARTS))))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(int)
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
+                sums[part] += counts.values.to_numpy()
+        if sums:
+            yield as_rows(sums)
+
+    def as_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"part": list(parts), "counts": list(parts.values())})
+
+    # Each task fills one vector of fixed size, and the vectors are added up part by part.
+    schema, counters = "part long, counts array<long>", np.zeros(2 * _COUNTERS + 2, np.int64)
+    summed = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add_up, schema)
+    found = pc.list_flatten(summed.toArrow().sort_by("part")["counts"]).to_numpy()
+    counters[: len(found)] = found
+    holders, topic_bytes, (documents, words) = np.split(counters, [_COUNTERS, -2])
     idf = np.log1p((np.maximum(documents - holders, 0) + 0.5) / (holders + 0.5))
     return CorpusStatistics(idf, topic_bytes, max(words, 1) / max(documents, 1))
 

@@ -1,57 +1,95 @@
-"""Token ids for many texts at once, for use inside tasks."""
+"""Token ids for many texts at once."""
 
 from __future__ import annotations
 
-import os
+import json
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from termbook.llm.arrays import offsets_of
 from termbook.llm.words import utf8
 
-_WORDS_PER_CALL = 64
+# How the byte-level pre-tokenizer of the tokenizers library splits text.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+_WORDS_PER_CALL = 256
 
-def encode(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all ``texts`` under a tokenizer's JSON ``definition``, and each text's count.
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-    No special tokens are added. A plain byte-level tokenizer never merges across the space that
-    follows a word, so there each distinct word is encoded only once, with the same result.
+
+def load_encoder(tokenizer_file: str) -> Encoder:
+    """A function, fit to be sent to tasks, that gives all ids of some texts and each text's count.
+
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``. A plain byte-level BPE
+    gets them several times faster: it never merges across the space after a word, so each distinct
+    word is encoded once, and tiktoken applies the merges.
     """
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    if not _splits_at_spaces(tokenizer):
-        return _encode_each(tokenizer, texts)
+    definition = json.loads(tokenizer.to_str())
+    plainly = partial(_encode_texts, tokenizer.to_str())
+    if not _is_plain_byte_bpe(definition):
+        return plainly
+    # In the vocabulary, a printable byte stands for itself and the others for code points from 256.
+    hidden = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+    to_bytes = dict(enumerate(hidden, 256))
+    vocabulary = definition["model"]["vocab"].items()
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    ranks = {t.translate(to_bytes).encode("latin-1"): n for t, n in vocabulary if t not in special}
+    return partial(_encode_by_word, ranks, special, plainly)
+
+
+def _is_plain_byte_bpe(definition: dict) -> bool:
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    unusual = [
+        definition["normalizer"],
+        (model["type"], splitter.get("type")) != ("BPE", "ByteLevel"),
+        splitter.get("add_prefix_space") or not splitter.get("use_regex"),
+        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"]),
+    ]
+    if any(unusual):
+        return False
+    merged_ids = [model["vocab"][left + right] for left, right in model["merges"]]
+    return merged_ids == sorted(set(merged_ids))
+
+
+def _encode_texts(definition: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    tokenizer = Tokenizer.from_str(definition)
+    ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+
+
+def _encode_by_word(
+    ranks: dict[bytes, int], special: dict[str, int], plainly: Encoder, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    merger = tiktoken.Encoding("", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=special)
+    sizes = np.zeros(merger.n_vocab, np.int64)
+    sizes[[*ranks.values(), *special.values()]] = [*map(len, [*ranks, *map(str.encode, special)])]
+
+    def encode(run: str) -> np.ndarray:
+        # tiktoken's pattern matcher can run out of stack on a huge word.
+        if len(run) > 100_000:
+            return plainly(pa.array([run]))[0]
+        return merger.encode_to_numpy(run, allowed_special="all")
 
     data, offsets = utf8(texts)
     is_cut = _word_ends(data)
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = _cut_at(data, cuts).dictionary_encode()
-    ids, id_offsets = _encode_words(tokenizer, words.dictionary)
-    encoded = pa.LargeListArray.from_arrays(id_offsets, ids).take(words.indices)
+    encoded = _ids_of_words(words.dictionary, encode, sizes).take(words.indices)
     text_offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
     return encoded.values.to_numpy(), np.diff(text_offsets)
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.content.isascii() and " " not in token.content for token in added)
-        and not any(token.lstrip or token.rstrip for token in added)
-    )
-
-
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each place between bytes, whether a space follows a character that is surely not blank."""
     visible = (data > 0x20) & (data < 0x7F)
@@ -67,19 +105,13 @@ def _cut_at(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Encode many words per call, and tell their ids apart by the bytes that each id stands for."""
+def _ids_of_words(
+    words: pa.Array, encode: Callable[[str], np.ndarray], sizes: np.ndarray
+) -> pa.LargeListArray:
+    """Encode many words per call, and tell their ids apart by the byte ``sizes`` of the ids."""
     data, offsets = utf8(words)
     breaks = ~_word_ends(data)[offsets]
     breaks[::_WORDS_PER_CALL] = True
-    ids, _ = _encode_each(tokenizer, _cut_at(data, offsets[breaks]))
-    vocabulary = tokenizer.get_vocab()
-    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
-    return ids, np.searchsorted(offsets_of(sizes[ids]), offsets)
-
-
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
-    return ids, np.array(list(map(len, encodings)), np.int64)
+    runs = filter(None, _cut_at(data, offsets[breaks]).to_pylist())
+    ids = np.concatenate([np.zeros(0, np.uint32), *map(encode, runs)])
+    return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(sizes[ids]), offsets), ids)
