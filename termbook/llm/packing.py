@@ -5,9 +5,10 @@ fill its window one after the other. The neighbour that overflows is cut, and it
 seed of the next window, so no space is lost.
 
 The index is sharded, and each task packs one shard of bounded size. A document's shard follows from
-the lowest hash among its words, which two documents share with a chance equal to the overlap of their
-vocabularies; a hash that too many share is dealt over several shards. Document frequencies and the
-mean length come from the whole corpus, in a fixed number of hashed counters. Texts are shuffled once.
+the lowest hash among its words, which two documents share with a chance equal to the overlap of
+their vocabularies; a hash that too many share is dealt over several shards. Document frequencies
+and the mean length come from the whole corpus, in a fixed number of hashed counters. Texts are
+shuffled once.
 """
 
 from __future__ import annotations
@@ -59,14 +60,16 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Cut the tokens of all ``docs``, each followed by ``end_id``, into pieces that fill sequences.
 
-    A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that document,
-    its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian unsigned 32-bit
-    integers. All sequences hold ``window`` tokens, except the last of each shard. A seed's query is
-    its ``query_terms`` most telling words; when they find nothing unused, the lowest unused id goes on.
+    A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that
+    document, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
+    unsigned 32-bit integers. All sequences hold ``window`` tokens, except the last of each shard. A
+    seed's query is its ``query_terms`` most telling words; when they find nothing unused, the
+    lowest unused id goes on.
 
-    Null text is empty and yields just the end id. Very long texts span many sequences. Ties go to the
-    lower id, and rows with null or repeated ids are each packed as a document. Further columns are
-    ignored, and no documents give no rows. The result does not depend on how ``docs`` is partitioned.
+    Null text is empty and yields just the end id. Very long texts span many sequences. Ties go to
+    the lower id, and rows with null or repeated ids are each packed as a document. Further columns
+    are ignored, and no documents give no rows. The result does not depend on how ``docs`` is
+    partitioned.
     """
     encode, texts = load_encoder(tokenizer_file), texts_of(docs)
     statistics = _statistics(texts)
@@ -118,7 +121,8 @@ class InvertedIndex:
         terms = terms[self._lengths[terms] > 1]
         terms = terms[np.argsort(-self._impacts[terms], kind="stable")[: self._query_terms]]
         postings = ranges(self._starts[terms], self._lengths[terms])
-        scores = np.bincount(self._posted_docs[postings], self._posted_impacts[postings], len(unused))
+        docs, impacts = self._posted_docs[postings], self._posted_impacts[postings]
+        scores = np.bincount(docs, impacts, len(unused))
         found = np.flatnonzero((scores > 0) & unused)
         return found[np.argsort(-scores[found], kind="stable")]
 

@@ -26,9 +26,9 @@ Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 def load_encoder(tokenizer_file: str) -> Encoder:
     """A function, fit to be sent to tasks, that gives all ids of some texts and each text's count.
 
-    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``. A plain byte-level BPE
-    gets them several times faster: it never merges across the space after a word, so each distinct
-    word is encoded once, and tiktoken applies the merges.
+    The ids are those of ``Tokenizer.encode(text, add_special_tokens=False)``. A plain byte-level
+    BPE gets them several times faster: it never merges across the space after a word, so each
+    distinct word is encoded once, and tiktoken applies the merges.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
@@ -52,7 +52,7 @@ def _is_plain_byte_bpe(definition: dict) -> bool:
         definition["normalizer"],
         (model["type"], splitter.get("type")) != ("BPE", "ByteLevel"),
         splitter.get("add_prefix_space") or not splitter.get("use_regex"),
-        *(model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
+        *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
         *(" " in t["content"] or t["lstrip"] or t["rstrip"] for t in definition["added_tokens"]),
     ]
     if any(unusual):
@@ -91,7 +91,7 @@ def _encode_by_word(
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """For each place between bytes, whether a space follows a character that is surely not blank."""
+    """For each place between bytes, whether a space follows a surely visible character."""
     visible = (data > 0x20) & (data < 0x7F)
     # No two-byte character from U+00C0 on is white space.
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
