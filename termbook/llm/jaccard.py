@@ -21,6 +21,7 @@ Hashes only propose candidates; every link is verified on the words.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,9 @@ from termbook.operators.graph import connected_components, find_roots
 from termbook.operators.joins import attach
 from termbook.workspace import materialize, shuffle_width
 
-# The signatures of this much text are compared in one task.
+# The signatures of this much text are compared in one task, without and with their deletions.
 _BUCKET_BYTES = 32 << 20
+_INDEX_BUCKET_BYTES = 4 << 20
 
 # What a document weighs in a cell beyond its text, which bounds the number of tiny ones.
 _DOCUMENT_BYTES = 256
@@ -220,13 +222,10 @@ def _regrouped(members: DataFrame, cell_bytes: int) -> DataFrame:
 def _candidate_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
     """The pairs of cells in which a probe meets another group, as rows of ``(tile, cell)``.
 
-    Whole cells are verified, so a cell enters an index list only once however many of its texts
-    belong there, and the cost of a list is its number of cells. All texts have words.
+    Whole cells are verified, so the texts of a cell share their entries in the index lists, and
+    the cost of a list is its number of entries. All texts have words.
     """
 
-    def index(cell: pa.Table) -> pa.Table:
-        return _by_list(cell, scheme.postings(cell["text"].combine_chunks()))
-
     def allocate(cell: pa.Table, lists: pa.Table) -> pa.Table:
         def look_up(signatures: np.ndarray, column: str) -> pa.ChunkedArray:
             return lists[column].take(pc.index_in(signatures.view(np.int64), lists["signature"]))
@@ -238,18 +237,9 @@ def _candidate_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
         largest = look_up(read["signature"].to_numpy(), "largest")
         return read.append_column("largest", largest).drop_null()
 
-    cells = members.select("cell", "side", "text").groupBy("cell")
-    postings = materialize(cells.applyInArrow(index, _LIST_OF_CELL))
-    lists = postings.groupBy("signature").agg(
-        F.expr("count_if(whole) AS wholes"),
-        F.expr("count_if(NOT whole) AS deletions"),
-        F.expr("min(side_min) AS smallest"),
-        F.expr("max(side_max) AS largest"),
-    )
-    # A list that only one group is in costs nothing and need not be read.
-    contested = lists.where("wholes > 0 AND smallest < largest")
-    hits = materialize(attach(postings, contested, "signature", "inner"))
-    costed = cells.cogroup(hits.groupBy("cell"))
+    texts = members.select("cell", "side", "text")
+    hits = materialize(_index(texts, scheme))
+    costed = texts.groupBy("cell").cogroup(hits.groupBy("cell"))
     probes = costed.applyInArrow(allocate, f"{_LIST_OF_CELL}, largest long")
 
     # The largest group of a list is not shown its own cells, which might be most of the corpus.
@@ -264,10 +254,71 @@ def _candidate_tiles(members: DataFrame, scheme: Scheme) -> DataFrame:
     return pairs.distinct().selectExpr("xxhash64(cells) AS tile", "explode(cells) AS cell")
 
 
-def _by_list(cell: pa.Table, entries: Iterable[Entries]) -> pa.Table:
-    """One row for each list among a cell's ``entries``, with the range of the groups in it."""
+def _index(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """The entries of the lists worth reading, each with the totals of its list.
+
+    Most one-deletion signatures match nothing. So the entries are shuffled once, packed by bucket,
+    and only those of contested lists are stored. A task sweeps over its bucket twice, first for the
+    totals and then for the entries, and so holds one row per list however long a list is.
+    """
+    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = total_bytes // _INDEX_BUCKET_BYTES + 1
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_slices(batches):
+            entries = _by_list(pa.table(batch), scheme.postings(batch["text"]))
+            bucket = (entries["signature"].to_numpy() % buckets).astype(np.int32)
+            used, counts = np.unique(bucket, return_counts=True)
+            dealt = entries.take(np.argsort(bucket)).to_struct_array().combine_chunks()
+            packed = pa.ListArray.from_arrays(offsets_of(counts), dealt)
+            yield pa.record_batch({"bucket": used, "entries": packed})
+
+    return (
+        texts.repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(post, f"bucket int, entries array<struct<{_LIST_OF_CELL}>>")
+        .repartitionById(buckets, "bucket")
+        .selectExpr("entries", "explode(array(1, 2)) AS sweep")
+        .sortWithinPartitions("sweep")
+        .mapInArrow(_sweep, f"{_LIST_OF_CELL}, wholes long, deletions long, largest long")
+    )
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (b.slice(*run) for b in batches for run in zip(*runs(b["sweep"].to_numpy())))
+    for sweep, swept in groupby(parts, key=lambda part: part["sweep"][0].as_py()):
+        blocks = (pa.Table.from_struct_array(part["entries"].flatten()) for part in swept)
+        if sweep == 1:
+            lists = _contested_lists(blocks)
+        else:
+            for entries in blocks:
+                hits = entries.join(lists, "signature", join_type="inner", use_threads=False)
+                yield from hits.to_batches()
+
+
+def _contested_lists(blocks: Iterable[pa.Table]) -> pa.Table:
+    """The totals of the lists that hold a whole segment and more than one group."""
+    totals = {"wholes": "sum", "deletions": "sum", "smallest": "min", "largest": "max"}
+
+    def merged(parts: list[pa.Table]) -> pa.Table:
+        lists = pa.concat_tables(parts).group_by("signature", use_threads=False)
+        return lists.aggregate(list(totals.items())).rename_columns(["signature", *totals])
+
+    parts: list[pa.Table] = []
+    for entries in blocks:
+        whole = entries["whole"].to_numpy().astype(np.int64)
+        columns = [entries["signature"], whole, 1 - whole, entries["side_min"], entries["side_max"]]
+        parts.append(pa.table(columns, ["signature", *totals]))
+        if sum(map(len, parts)) > 3 * len(parts[0]):
+            parts = [merged(parts)]
+    contested = (pc.field("wholes") > 0) & (pc.field("smallest") < pc.field("largest"))
+    return merged(parts).filter(contested).drop_columns("smallest")
+
+
+def _by_list(cells: pa.Table, entries: Iterable[Entries]) -> pa.Table:
+    """One row for each list and cell among the ``entries``, with the range of the groups in it."""
     parts = (
-        cell.select(["cell", "side"])
+        cells.select(["cell", "side"])
         .take(texts)
         .append_column("signature", [signatures.view(np.int64)])
         .append_column("whole", [np.full(len(texts), whole)])

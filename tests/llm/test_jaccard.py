@@ -8,9 +8,10 @@ from itertools import combinations
 
 import pytest
 
-from termbook.llm.jaccard import _candidate_tiles, jaccard_components
+from termbook.llm.jaccard import _candidate_tiles, _index, jaccard_components
 from termbook.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
 from termbook.llm.segments import Scheme
+from termbook.workspace import session_settings
 from tests.llm.support import edited, prose, sorted_rows, sql_rows, table
 from tests.llm.test_words import shingle_set
 
@@ -69,6 +70,15 @@ def test_allocated_probes_alone_meet_every_linked_pair_and_few_others(spark):
     assert len(candidates - true_links(rows, 50, 5)) < 0.01 * len(rows) ** 2 / 2
 
 
+def test_the_index_does_not_depend_on_buckets_and_batches(spark, monkeypatch):
+    rows = [row for row in borderline_corpus() if row[1]]
+    texts = table(spark, rows).selectExpr("doc_id AS cell", "doc_id AS side", "text")
+    at_once = sorted_rows(_index(texts, Scheme()))
+    monkeypatch.setattr("termbook.llm.jaccard._INDEX_BUCKET_BYTES", 50_000)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert at_once and sorted_rows(_index(texts, Scheme())) == at_once
+
+
 def test_query_matches_its_sql(spark, data_dir):
     folder = data_dir / "sf0.01"
     found = sorted_rows(near_duplicate_components(spark, str(folder)))
