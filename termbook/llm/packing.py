@@ -38,6 +38,9 @@ _DOCUMENT_BYTES = 256
 # The customary saturation of term frequency and weight of document length in BM25.
 _K1, _B = 1.2, 0.75
 
+# A word is common if more than one in so many documents of a shard have it.
+_COMMON = 16
+
 _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     token_ids binary"""
 
@@ -55,7 +58,6 @@ def pack_by_retrieval(
     tokenizer_file: str,
     end_id: int,
     window: int = 2048,
-    query_terms: int = 48,
     shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Cut the tokens of all ``docs``, each followed by ``end_id``, into pieces that fill sequences.
@@ -63,8 +65,7 @@ def pack_by_retrieval(
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that
     document, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
     unsigned 32-bit integers. All sequences hold ``window`` tokens, except the last of each shard. A
-    seed's query is its ``query_terms`` most telling words; when they find nothing unused, the
-    lowest unused id goes on.
+    seed's query is all of its words; when they find nothing unused, the lowest unused id goes on.
 
     Null text is empty and yields just the end id. Very long texts span many sequences. Ties go to
     the lower id, and rows with null or repeated ids are each packed as a document. Further columns
@@ -89,7 +90,7 @@ def pack_by_retrieval(
             shard = pa.concat_batches(received).sort_by(order)
             ids, counts = encode(shard["text"])
             ids = np.insert(ids, offsets_of(counts)[1:], end_id)
-            index = InvertedIndex(shard, statistics, query_terms)
+            index = InvertedIndex(shard, statistics)
             yield _pieces(shard, ids, counts + 1, fill_order(index, counts + 1, window), window)
 
     routed = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
@@ -97,34 +98,43 @@ def pack_by_retrieval(
 
 
 class InvertedIndex:
-    """The BM25 weight of every word in every ``text`` of a shard, listed by word."""
+    """The BM25 weight of every word in every ``text`` of a shard, listed by word.
+
+    The list of a common word is a dense row with a place for every document. Adding up such rows is
+    much faster than following their postings, which is what lets a query use all words of its seed.
+    """
 
-    def __init__(self, shard: pa.RecordBatch, corpus: CorpusStatistics, query_terms: int) -> None:
+    def __init__(self, shard: pa.RecordBatch, corpus: CorpusStatistics) -> None:
         parts = (hash_words(part["text"]) for part in in_slices([shard]))
         words = Words(*map(np.concatenate, zip(*parts)))
-        docs, terms, frequency = tally(words.hashes, words.counts)
+        docs, hashes, frequency = tally(words.hashes, words.counts)
         damping = _K1 * (1 - _B + _B * words.counts / corpus.mean_words)
-        self._impacts = corpus.idf[_counter(terms)] * frequency * (_K1 + 1)
-        self._impacts /= frequency + damping[docs]
-        by_term = np.argsort(terms)
-        self._posted_docs, self._posted_impacts = docs[by_term], self._impacts[by_term]
-        starts, lengths = runs(terms[by_term])
-        self._starts, self._lengths = np.empty((2, len(terms)), np.int64)
-        self._starts[by_term] = starts.repeat(lengths)
-        self._lengths[by_term] = lengths.repeat(lengths)
-        self._first_terms = np.searchsorted(docs, np.arange(len(shard) + 1))
-        self._query_terms = query_terms
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """The ``unused`` documents that share a query word with ``seed``, best first."""
-        terms = np.arange(*self._first_terms[seed : seed + 2])
-        terms = terms[self._lengths[terms] > 1]
-        terms = terms[np.argsort(-self._impacts[terms], kind="stable")[: self._query_terms]]
-        postings = ranges(self._starts[terms], self._lengths[terms])
+        impacts = corpus.idf[_counter(hashes)] * frequency * (_K1 + 1) / (frequency + damping[docs])
+
+        by_term = np.argsort(hashes)
+        self._posted_docs, self._posted_impacts = docs[by_term], impacts[by_term]
+        self._starts, self._lengths = runs(hashes[by_term])
+        terms = np.empty(len(hashes), np.int64)
+        terms[by_term] = owners_of(self._lengths)
+        self._terms_of = np.split(terms, np.searchsorted(docs, np.arange(1, len(shard))))
+
+        self._common = self._lengths > max(len(shard) // _COMMON, 1)
+        self._rows, posted = np.cumsum(self._common) - 1, self._common[terms]
+        self._dense = np.zeros((self._common.sum(), len(shard)), np.float32)
+        self._dense[self._rows[terms[posted]], docs[posted]] = impacts[posted]
+
+    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
+        """The ``unused`` documents that share a word with ``seed``, best first."""
+        terms = self._terms_of[seed]
+        common, rare = terms[self._common[terms]], terms[~self._common[terms]]
+        postings = ranges(self._starts[rare], self._lengths[rare])
         docs, impacts = self._posted_docs[postings], self._posted_impacts[postings]
-        scores = np.bincount(docs, impacts, len(unused))
-        found = np.flatnonzero((scores > 0) & unused)
-        return found[np.argsort(-scores[found], kind="stable")]
+        scores = np.bincount(docs, impacts, len(unused)) + self._dense[self._rows[common]].sum(0)
+        scores *= unused
+        # A window takes only a few of them, so they are picked one by one instead of sorted.
+        while scores[best := int(scores.argmax())] > 0:
+            yield best
+            scores[best] = 0
 
 
 def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.ndarray:
@@ -139,7 +149,7 @@ def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.nda
         order.append(doc)
         unused[doc], filled = False, (filled + lengths[doc]) % window
         if is_seed:
-            neighbours = iter(index.neighbours(doc, unused))
+            neighbours = index.neighbours(doc, unused)
     return np.array(order)
 
 

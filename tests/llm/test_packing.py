@@ -78,7 +78,7 @@ def test_neighbours_are_ranked_by_bm25(spark):
     docs = [[f"w{n}" for n in dice.zipf(1.5, dice.integers(3, 30)) % 40] for _ in range(30)]
     texts = [" ".join(words) for words in docs]
     statistics = _statistics(texts_of(table(spark, enumerate(texts))))
-    index = InvertedIndex(pa.record_batch({"text": texts}), statistics, query_terms=100)
+    index = InvertedIndex(pa.record_batch({"text": texts}), statistics)
 
     def weight(word: str, words: list[str]) -> float:
         holders, count = sum(word in other for other in docs), words.count(word)
@@ -88,7 +88,16 @@ def test_neighbours_are_ranked_by_bm25(spark):
     scores = np.array([sum(weight(word, words) for word in set(docs[0])) for words in docs])
     unused = np.arange(30) % 3 > 0
     best_first = -np.sort(-scores[unused & (scores > 0)])
-    assert np.allclose(scores[index.neighbours(0, unused)], best_first)
+    assert np.allclose(scores[list(index.neighbours(0, unused))], best_first)
+
+
+def test_every_word_of_a_long_seed_finds_neighbours(spark):
+    rare = [f"w{n}" for n in range(200)]
+    texts = [" ".join([*rare, "the"]), *rare, *["the"] * 50, "unrelated"]
+    statistics = _statistics(texts_of(table(spark, enumerate(texts))))
+    index = InvertedIndex(pa.record_batch({"text": texts}), statistics)
+    found = list(index.neighbours(0, np.arange(len(texts)) > 0))
+    assert sorted(found[:200]) + found[200:] == list(range(1, 251))
 
 
 def test_empty_table(spark):
