@@ -1,56 +1,45 @@
 """Packing documents into training sequences so that related ones share a context window.
 
-A seed document is a query to a BM25 inverted index, and the best neighbours that are still unused
-fill its window one after the other. The neighbour that overflows is cut, and its remainder is the
-seed of the next window, so no space is lost.
-
-The index is sharded, and each task packs one shard of bounded size. A document's shard follows from
-the lowest hash among its words, which two documents share with a chance equal to the overlap of
-their vocabularies; a hash that too many share is dealt over several shards. Document frequencies
-and the mean length come from the whole corpus, in a fixed number of hashed counters. Texts are
-shuffled once.
+A seed document is a query to a BM25 index of the whole corpus, and the best neighbours that are
+still unused fill its window one after the other. The neighbour that overflows is cut, and its
+remainder is the seed of the next window, so no space is lost.
+
+Many such chains of windows grow side by side, so that their seeds can search the index as a block.
+The chains then take turns, in one place that keeps a few numbers for each document. A seed whose
+answers have all been taken asks again, so it always gets the best unused document of the corpus.
 """
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termbook.llm.arrays import offsets_of, owners_of, ranges, runs, tally
+from termbook.llm.arrays import offsets_of, owners_of, ranges
 from termbook.llm.corpus import texts_of
+from termbook.llm.retrieval import CorpusIndex, stored_rows
 from termbook.llm.tokens import load_encoder
-from termbook.llm.words import Words, hash_words, in_slices
-
-_COUNTERS = 1 << 18
-_COUNTER_PARTS = 512
-
-# What a document weighs in a shard beyond its text, which bounds the number of tiny ones.
-_DOCUMENT_BYTES = 256
 
-# The customary saturation of term frequency and weight of document length in BM25.
-_K1, _B = 1.2, 0.75
+# There is a chain for so many windows or documents, whichever are fewer, up to a block of seeds.
+_CHAIN_LENGTH, _BLOCK = 32, 2048
 
-# A word is common if more than one in so many documents of a shard have it.
-_COMMON = 16
+# So many neighbours of a seed are fetched at a time.
+_PAGE = 256
 
 _PIECES = """doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     token_ids binary"""
 
 
-class CorpusStatistics(NamedTuple):
-    """By word hash, the ``idf`` and the ``topic_bytes`` of the documents whose lowest it is."""
+class Layout(NamedTuple):
+    """By document, its ``chain`` and its ``start`` in tokens there; by chain, its ``tokens``."""
 
-    idf: np.ndarray
-    topic_bytes: np.ndarray
-    mean_words: float
+    chain: np.ndarray
+    start: np.ndarray
+    tokens: np.ndarray
 
 
 def pack_by_retrieval(
@@ -64,155 +53,111 @@ def pack_by_retrieval(
 
     A piece has its ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of that
     document, its ``sequence_id`` and ``offset`` there, and its ``token_ids`` as little-endian
-    unsigned 32-bit integers. All sequences hold ``window`` tokens, except the last of each shard. A
-    seed's query is all of its words; when they find nothing unused, the lowest unused id goes on.
+    unsigned 32-bit integers. The upper half of a ``sequence_id`` numbers the chain. The windows
+    that are open at the end are joined into a further chain, so all sequences but the very last
+    hold ``window`` tokens. A seed's query is all of its words; when they find nothing unused in the
+    whole corpus, the lowest unused id goes on.
 
     Null text is empty and yields just the end id. Very long texts span many sequences. Ties go to
     the lower id, and rows with null or repeated ids are each packed as a document. Further columns
-    are ignored, and no documents give no rows. The result does not depend on how ``docs`` is
-    partitioned.
-    """
-    encode, texts = load_encoder(tokenizer_file), texts_of(docs)
-    statistics = _statistics(texts)
-    topic_starts = offsets_of(statistics.topic_bytes)
-    shards = max(math.ceil(topic_starts[-1] / shard_bytes), 1)
-
-    @F.arrow_udf("int")
-    def shard_of(text: pa.Array, draw: pa.Array) -> pa.Array:
-        parts = in_slices([pa.record_batch({"text": text})])
-        topics = np.concatenate([_topics(hash_words(part["text"])) for part in parts])
-        places = topic_starts[topics] + draw.to_numpy() % statistics.topic_bytes[topics]
-        return pa.array(places // math.ceil(topic_starts[-1] / shards), pa.int32())
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            order = [("doc_id", "ascending"), ("text", "ascending")]
-            shard = pa.concat_batches(received).sort_by(order)
-            ids, counts = encode(shard["text"])
-            ids = np.insert(ids, offsets_of(counts)[1:], end_id)
-            index = InvertedIndex(shard, statistics)
-            yield _pieces(shard, ids, counts + 1, fill_order(index, counts + 1, window), window)
-
-    routed = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
-    return routed.repartitionById(shards, "shard").mapInArrow(pack, _PIECES)
-
-
-class InvertedIndex:
-    """The BM25 weight of every word in every ``text`` of a shard, listed by word.
-
-    The list of a common word is a dense row with a place for every document. Adding up such rows is
-    much faster than following their postings, which is what lets a query use all words of its seed.
+    are ignored, and no documents give no rows. The result depends neither on how ``docs`` is
+    partitioned nor on ``shard_bytes``, the amount of text that a task works on at a time.
     """
+    encode = load_encoder(tokenizer_file)
+
+    def encode_with_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, counts = encode(texts)
+        return np.insert(ids, offsets_of(counts)[1:], end_id), counts + 1
+
+    index = CorpusIndex(texts_of(docs), encode_with_end, shard_bytes)
+    layout = docs.sparkSession.sparkContext.broadcast(_lay_out(index, window))
+    numbers = index.numbers
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in stored_rows(batches):
+            yield _pieces(shard, numbers.value[shard["shard"].as_py()], layout.value, window)
+
+    tokens = index.shards.select("shard", "doc_ids", "doc_tokens", "token_ids")
+    return tokens.mapInArrow(cut, _PIECES)
+
 
-    def __init__(self, shard: pa.RecordBatch, corpus: CorpusStatistics) -> None:
-        parts = (hash_words(part["text"]) for part in in_slices([shard]))
-        words = Words(*map(np.concatenate, zip(*parts)))
-        docs, hashes, frequency = tally(words.hashes, words.counts)
-        damping = _K1 * (1 - _B + _B * words.counts / corpus.mean_words)
-        impacts = corpus.idf[_counter(hashes)] * frequency * (_K1 + 1) / (frequency + damping[docs])
-
-        by_term = np.argsort(hashes)
-        self._posted_docs, self._posted_impacts = docs[by_term], impacts[by_term]
-        self._starts, self._lengths = runs(hashes[by_term])
-        terms = np.empty(len(hashes), np.int64)
-        terms[by_term] = owners_of(self._lengths)
-        self._terms_of = np.split(terms, np.searchsorted(docs, np.arange(1, len(shard))))
-
-        self._common = self._lengths > max(len(shard) // _COMMON, 1)
-        self._rows, posted = np.cumsum(self._common) - 1, self._common[terms]
-        self._dense = np.zeros((self._common.sum(), len(shard)), np.float32)
-        self._dense[self._rows[terms[posted]], docs[posted]] = impacts[posted]
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[int]:
-        """The ``unused`` documents that share a word with ``seed``, best first."""
-        terms = self._terms_of[seed]
-        common, rare = terms[self._common[terms]], terms[~self._common[terms]]
-        postings = ranges(self._starts[rare], self._lengths[rare])
-        docs, impacts = self._posted_docs[postings], self._posted_impacts[postings]
-        scores = np.bincount(docs, impacts, len(unused)) + self._dense[self._rows[common]].sum(0)
-        scores *= unused
-        # A window takes only a few of them, so they are picked one by one instead of sorted.
-        while scores[best := int(scores.argmax())] > 0:
-            yield best
-            scores[best] = 0
-
-
-def fill_order(index: InvertedIndex, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The order in which documents of these token ``lengths`` go into consecutive windows."""
+def fill_order(index: CorpusIndex, chains: int, window: int) -> Iterator[tuple[int, int]]:
+    """Every document as ``(chain, number)``, in the order in which the chains take them."""
+    lengths = index.doc_tokens
     unused = np.ones(len(lengths), bool)
     in_turn = (doc for doc in range(len(lengths)) if unused[doc])
-    order, neighbours, filled = [], iter(()), 0
-    for _ in lengths:
-        doc = next(neighbours, None)
-        is_seed = doc is None or filled == 0 or filled + lengths[doc] > window
-        doc = next(in_turn) if doc is None else doc
-        order.append(doc)
-        unused[doc], filled = False, (filled + lengths[doc]) % window
-        if is_seed:
-            neighbours = index.neighbours(doc, unused)
-    return np.array(order)
-
-
-def _pieces(
-    shard: pa.RecordBatch, ids: np.ndarray, lengths: np.ndarray, order: np.ndarray, window: int
-) -> pa.RecordBatch:
-    """Lay the documents end to end in ``order`` and cut them wherever a window ends."""
-    doc_starts = offsets_of(lengths[order])
-    cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], window))
-    turn = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-    laid_out = pa.LargeListArray.from_arrays(offsets_of(lengths), ids).take(order).values
-    buffers = [None, pa.py_buffer(4 * cuts), laid_out.buffers()[1]]
-    token_ids = pa.Array.from_buffers(pa.large_binary(), len(turn), buffers)
+    seeds, filled, pages = [None] * chains, [0] * chains, {None: np.zeros(0, np.int64)}
+    ready, restarts, left = deque(range(chains)), 0, len(lengths)
+    while left:
+        if not ready:
+            # The next ids in turn ask ahead, or each document without neighbours would cost a pass.
+            ahead = np.flatnonzero(unused)[: min(2 * restarts, _BLOCK) if left > _PAGE else left]
+            asking = np.union1d(seeds, ahead)
+            pages = dict(zip(asking.tolist(), index.neighbours(asking, unused, _PAGE)))
+            ready, restarts = deque(range(chains)), 0
+        chain = ready.popleft()
+        if (page := pages.get(seeds[chain])) is None:
+            continue
+        free = page[unused[page]]
+        if not len(free) and len(page) == _PAGE:
+            continue
+        doc = int(free[0]) if len(free) else next(in_turn)
+        yield chain, doc
+        restarts += not len(free) and seeds[chain] is not None
+        if not len(free) or filled[chain] == 0 or filled[chain] + lengths[doc] > window:
+            seeds[chain] = doc
+            ready.append(chain)
+        else:
+            ready.appendleft(chain)
+        unused[doc], filled[chain] = False, (filled[chain] + lengths[doc]) % window
+        left -= 1
+
+
+def _lay_out(index: CorpusIndex, window: int) -> Layout:
+    lengths = index.doc_tokens
+    chains = int(np.clip(min(lengths.sum() // window, len(lengths)) // _CHAIN_LENGTH, 1, _BLOCK))
+    layout = Layout(np.zeros(len(lengths), np.int32), np.zeros_like(lengths), np.zeros(chains, int))
+    for chain, doc in fill_order(index, chains, window):
+        layout.chain[doc], layout.start[doc] = chain, layout.tokens[chain]
+        layout.tokens[chain] += lengths[doc]
+    return layout
+
+
+def _pieces(shard: dict, numbers: np.ndarray, layout: Layout, window: int) -> pa.RecordBatch:
+    """Cut the documents of a shard wherever a window ends."""
+    doc_tokens = shard["doc_tokens"].values.to_numpy()
+    docs, places, lengths = _cut(layout.start[numbers], doc_tokens, window)
+    chains = layout.chain[numbers][docs].astype(np.int64)
+
+    # The open windows are laid end to end, and their pieces cut once more.
+    full, rest = np.divmod(layout.tokens, window)
+    is_open = places // window == full[chains]
+    places = np.where(is_open, offsets_of(rest)[chains] + places % window, places)
+    chains[is_open] = len(layout.tokens)
+    origins, places, lengths = _cut(places, lengths, window)
+    docs, cuts = docs[origins], offsets_of(lengths)
+
+    buffers = [None, pa.py_buffer(4 * cuts), pa.py_buffer(shard["token_ids"].astype("<u4"))]
+    token_ids = pa.Array.from_buffers(pa.large_binary(), len(docs), buffers)
     return pa.record_batch(
         {
-            "doc_id": shard["doc_id"].take(order[turn]),
-            "start": cuts[:-1] - doc_starts[turn],
-            "length": np.diff(cuts),
-            "doc_tokens": lengths[order[turn]],
-            "sequence_id": (shard["shard"][0].as_py() << 32) + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
+            "doc_id": shard["doc_ids"].values.take(docs),
+            "start": cuts[:-1] - offsets_of(doc_tokens)[docs],
+            "length": lengths,
+            "doc_tokens": doc_tokens[docs],
+            "sequence_id": (chains[origins] << 32) + places // window,
+            "offset": places % window,
             "token_ids": token_ids.cast(pa.binary()),
         }
     )
 
 
-def _statistics(texts: DataFrame) -> CorpusStatistics:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = np.zeros(2 * _COUNTERS + 2, np.int64)
-        holders, topic_bytes, totals = np.split(counters, [_COUNTERS, -2])
-        for batch in in_slices(batches):
-            words, sizes = hash_words(batch["text"]), pc.binary_length(batch["text"]).to_numpy()
-            np.add.at(holders, _counter(tally(words.hashes, words.counts)[1]), 1)
-            np.add.at(topic_bytes, _topics(words), sizes + _DOCUMENT_BYTES)
-            totals += len(batch), len(words.hashes)
-        yield as_rows(dict(enumerate(np.array_split(counters, _COUNTER_PARTS))))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = defaultdict(int)
-        for batch in batches:
-            for part, counts in zip(batch["part"].to_pylist(), batch["counts"]):
-                sums[part] += counts.values.to_numpy()
-        if sums:
-            yield as_rows(sums)
-
-    def as_rows(parts: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch({"part": list(parts), "counts": list(parts.values())})
-
-    # Each task fills one vector of fixed size, and the vectors are added up part by part.
-    schema, counters = "part long, counts array<long>", np.zeros(2 * _COUNTERS + 2, np.int64)
-    summed = texts.mapInArrow(count, schema).repartition("part").mapInArrow(add_up, schema)
-    found = pc.list_flatten(summed.toArrow().sort_by("part")["counts"]).to_numpy()
-    counters[: len(found)] = found
-    holders, topic_bytes, (documents, words) = np.split(counters, [_COUNTERS, -2])
-    idf = np.log1p((np.maximum(documents - holders, 0) + 0.5) / (holders + 0.5))
-    return CorpusStatistics(idf, topic_bytes, max(words, 1) / max(documents, 1))
-
-
-def _counter(hashes: np.ndarray) -> np.ndarray:
-    return hashes.view(np.int64) & (_COUNTERS - 1)
-
-
-def _topics(words: Words) -> np.ndarray:
-    lowest = np.full(len(words.counts), 2**64 - 1, np.uint64)
-    np.minimum.at(lowest, owners_of(words.counts), words.hashes)
-    return _counter(lowest)
+def _cut(
+    starts: np.ndarray, lengths: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut spans at the multiples of ``window``, giving ``(span number, start, length)``."""
+    ends = starts + lengths
+    counts = (ends - 1) // window - starts // window + 1
+    spans, edges = owners_of(counts), window * ranges(starts // window, counts)
+    firsts = np.maximum(starts[spans], edges)
+    return spans, firsts, np.minimum(ends[spans], edges + window) - firsts

@@ -7,13 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from termbook.llm.corpus import texts_of
-from termbook.llm.packing import InvertedIndex, _statistics, pack_by_retrieval
+from termbook.llm.packing import fill_order, pack_by_retrieval
 from termbook.llm.queries import packed_sequences
+from termbook.llm.retrieval import CorpusIndex
+from termbook.llm.tokens import load_encoder
 from tests.llm.support import prose, sorted_rows, sql_rows, table, tokenizer_file
 
 
@@ -31,6 +32,15 @@ def sequence_lengths(pieces) -> list[int]:
     return list(filled.values())
 
 
+def index_of(spark, texts: list[str]) -> CorpusIndex:
+    docs = texts_of(table(spark, enumerate(texts)))
+    return CorpusIndex(docs, load_encoder(tokenizer_file()), shard_bytes=5_000)
+
+
+def neighbours_of_first(index: CorpusIndex, unused: np.ndarray) -> list[int]:
+    return index.neighbours(np.array([0]), unused, len(unused))[0].tolist()
+
+
 def test_query_cuts_every_document_into_full_sequences(spark, data_dir, ids_of):
     folder = data_dir / "sf0.001"
     ids = {n: ids_of(text) for n, text in sql_rows("SELECT doc_id, text FROM documents", folder)}
@@ -77,8 +87,7 @@ def test_neighbours_are_ranked_by_bm25(spark):
     dice = np.random.default_rng(0)
     docs = [[f"w{n}" for n in dice.zipf(1.5, dice.integers(3, 30)) % 40] for _ in range(30)]
     texts = [" ".join(words) for words in docs]
-    statistics = _statistics(texts_of(table(spark, enumerate(texts))))
-    index = InvertedIndex(pa.record_batch({"text": texts}), statistics)
+    index = index_of(spark, texts)
 
     def weight(word: str, words: list[str]) -> float:
         holders, count = sum(word in other for other in docs), words.count(word)
@@ -88,17 +97,50 @@ def test_neighbours_are_ranked_by_bm25(spark):
     scores = np.array([sum(weight(word, words) for word in set(docs[0])) for words in docs])
     unused = np.arange(30) % 3 > 0
     best_first = -np.sort(-scores[unused & (scores > 0)])
-    assert np.allclose(scores[list(index.neighbours(0, unused))], best_first)
+    assert np.allclose(scores[neighbours_of_first(index, unused)], best_first)
 
 
 def test_every_word_of_a_long_seed_finds_neighbours(spark):
     rare = [f"w{n}" for n in range(200)]
     texts = [" ".join([*rare, "the"]), *rare, *["the"] * 50, "unrelated"]
-    statistics = _statistics(texts_of(table(spark, enumerate(texts))))
-    index = InvertedIndex(pa.record_batch({"text": texts}), statistics)
-    found = list(index.neighbours(0, np.arange(len(texts)) > 0))
+    index = index_of(spark, texts)
+    found = neighbours_of_first(index, np.arange(len(texts)) > 0)
     assert sorted(found[:200]) + found[200:] == list(range(1, 251))
 
 
+def test_copies_share_a_window_whichever_shards_hold_them(spark, ids_of):
+    animals = "cat dog bird fish horse cow sheep goat".split()
+    texts = [f"the {one} {other}" for one in animals for other in animals if one < other]
+    length, _ = Counter(len(ids_of(text)) for text in texts).most_common(1)[0]
+    texts = 2 * [text for text in texts if len(ids_of(text)) == length]
+    docs, found = table(spark, enumerate(texts)), defaultdict(list)
+    for piece in pack_by_retrieval(docs, tokenizer_file(), 1, 2 * length, 1_000).collect():
+        found[piece.sequence_id].append(texts[piece.doc_id])
+    assert sorted(found.values()) == [[text, text] for text in sorted(set(texts))]
+
+
+def test_competing_seeds_each_get_the_best_unused_document_of_the_corpus(spark, monkeypatch):
+    # Short pages run out often, so that seeds have to ask again.
+    monkeypatch.setattr("termbook.llm.packing._PAGE", 3)
+    monkeypatch.setattr("termbook.llm.retrieval._COLLECTED_BYTES", 0)
+    texts = [prose(n % 30, 25) for n in range(40)] + ["", "alone"]
+    index, everyone = index_of(spark, texts), np.arange(len(texts))
+    ranked = index.neighbours(everyone, everyone >= 0, len(texts))
+    unused, seeds, filled = set(range(len(texts))), {}, Counter()
+    for chain, doc in fill_order(index, 6, 400):
+        free = [n for n in ranked[seeds[chain]] if n in unused] if chain in seeds else []
+        assert doc == (free[0] if free else min(unused))
+        if not free or not filled[chain] or filled[chain] + index.doc_tokens[doc] > 400:
+            seeds[chain] = doc
+        filled[chain] = (filled[chain] + index.doc_tokens[doc]) % 400
+        unused.remove(doc)
+    assert not unused
+
+
+def test_documents_without_words_follow_their_ids(spark):
+    pieces = pack_by_retrieval(table(spark, [(2, ""), (None, ""), (1, None)]), tokenizer_file(), 1)
+    assert sorted_rows(pieces.select("offset", "doc_id")) == [(0, 1), (1, 2), (2, None)]
+
+
 def test_empty_table(spark):
     assert pack_by_retrieval(table(spark, []), tokenizer_file(), 1).isEmpty()
