@@ -19,18 +19,22 @@ SYSTEM, UNKNOWN = "system", "unknown"
 
 _PART = ["conv_id", "part"]
 
+# Appending copies an array, so spans are gathered for so many messages at a time.
+_SPAN_RUN = 256
 
-def rotate_perspectives(messages: DataFrame, max_turns: int = 512) -> DataFrame:
+
+def rotate_perspectives(messages: DataFrame, max_turns: int | None = None) -> DataFrame:
     """Render ``(conv_id, turn, role, text)`` once for each ``role`` other than ``system``.
 
     Returns ``conv_id``, ``part``, ``piece``, ``speaker``, ``n_messages``, the rendered ``text`` and
     its mask ``loss_spans``: the ``start`` and ``end`` in code points of each of the speaker's
     messages with its end mark.
 
-    No row holds more than ``max_turns`` messages, and none is dropped. A longer conversation goes
-    on in the next ``part``, which is ``turn`` divided by ``max_turns``; a part that repeated turn
-    numbers overfill goes on in the next ``piece``. Each is rendered for those who speak in it, or
-    once with a null speaker and no spans if it has only system messages.
+    A conversation is rendered whole, as part 0 and piece 0, unless it has more messages than a
+    given ``max_turns``. Then each ``part`` has that many of its turns, however they are numbered,
+    and a part that repeated turn numbers overfill goes on in the next ``piece``. The system
+    messages that open the first piece are repeated at the head of all later ones. Each is rendered
+    for those who speak in it, or once with a null speaker and no spans if nobody does.
 
     Messages are ordered by turn, role and text; a null turn comes first in part 0, and repeated
     rows are all rendered. Null text is empty, a null or empty role is ``unknown``, and rows without
@@ -39,13 +43,14 @@ def rotate_perspectives(messages: DataFrame, max_turns: int = 512) -> DataFrame:
     """
     rows = messages.selectExpr(
         "conv_id",
-        f"floor(coalesce(turn, 0) / {max_turns}) AS part",
         "turn",
         f"coalesce(nullif(role, ''), '{UNKNOWN}') AS role",
         "coalesce(text, '') AS text",
     )
-    dialogues = _in_pieces(rows, max_turns).groupBy(*_PART, "piece")
-    dialogues = dialogues.agg(F.expr("sort_array(collect_list(struct(turn, role, text))) AS said"))
+    if max_turns is None:
+        dialogues = _gathered(rows.selectExpr("*", "0L AS part", "0L AS piece"))
+    else:
+        dialogues = _with_prompts(_gathered(_in_pieces(_in_parts(rows, max_turns), max_turns)))
     speakers = F.array_remove(F.array_distinct("said.role"), SYSTEM)
     views = dialogues.withColumn("speaker", F.explode_outer(speakers))
     views = views.withColumn("shown", F.transform("said", _as_seen_by_speaker))
@@ -60,6 +65,30 @@ def rotate_perspectives(messages: DataFrame, max_turns: int = 512) -> DataFrame:
     )
 
 
+def _gathered(rows: DataFrame) -> DataFrame:
+    said = F.expr("sort_array(collect_list(struct(turn, role, text))) AS said")
+    return rows.groupBy(*_PART, "piece").agg(said)
+
+
+def _with_prompts(dialogues: DataFrame) -> DataFrame:
+    """Start all later pieces of a conversation with the system messages that open its first."""
+    is_first = "part = 0 AND piece = 0"
+    spoken = f"array_append(transform(said, message -> message.role != '{SYSTEM}'), true)"
+    prompts = dialogues.where(is_first).selectExpr(
+        "conv_id", f"slice(said, 1, int(array_position({spoken}, true)) - 1) AS prompt"
+    )
+    return attach(dialogues, prompts, "conv_id").selectExpr(
+        *_PART, "piece", f"IF({is_first}, said, concat(prompt, said)) AS said"
+    )
+
+
+def _in_parts(rows: DataFrame, max_turns: int) -> DataFrame:
+    """Add ``part``, from the rank of a message's turn within its conversation."""
+    keys = ["conv_id", "turn"]
+    turns = with_row_number(in_blocks(rows.select(*keys).distinct(), *keys), "number", ["conv_id"])
+    return attach(rows, turns.selectExpr(*keys, f"(number - 1) DIV {max_turns} AS part"), keys)
+
+
 def _in_pieces(rows: DataFrame, max_turns: int) -> DataFrame:
     """Add ``piece``. Counting needs no texts, so only the texts of overfull parts are sorted."""
     sizes = materialize(rows.groupBy(*_PART).count().where(F.col("count") > max_turns))
@@ -99,4 +128,14 @@ def _loss_spans(shown: Column) -> Column:
     nothing_yet = F.struct(F.lit(0), F.array()).cast(
         "struct<at: long, spans: array<struct<start: long, end: long>>>"
     )
-    return F.aggregate(shown, nothing_yet, advance)["spans"]
+
+    def advance_run(state: Column, first: Column) -> Column:
+        afresh = nothing_yet.withField("at", state["at"])
+        run = F.aggregate(F.slice(shown, first, _SPAN_RUN), afresh, advance)
+        return F.aggregate(F.array(run), state, extend)
+
+    def extend(state: Column, run: Column) -> Column:
+        return run.withField("spans", F.concat(state["spans"], run["spans"]))
+
+    firsts = F.sequence(F.lit(1), F.size(shown), F.lit(_SPAN_RUN))
+    return F.aggregate(firsts, nothing_yet, advance_run)["spans"]

@@ -63,5 +63,21 @@ def test_odd_rows_and_overlong_conversations(spark):
     }
 
 
+def test_long_and_sparsely_numbered_conversations_stay_whole(spark):
+    turns = {1: range(1300), 2: (0, 1000, 2000), 3: range(510, 514)}
+    rows = [(conv_id, n, "a", str(n)) for conv_id, own in turns.items() for n in own]
+    views = rotate_perspectives(table(spark, rows, MESSAGES)).collect()
+    found = sorted((row.conv_id, trained_on(row)) for row in views)
+    assert found == [(conv_id, list(map(str, own))) for conv_id, own in turns.items()]
+
+
+def test_requested_parts_go_by_rank_and_repeat_the_system_prompt(spark):
+    rows = [(1, -5, "system", "Be brief."), *((1, 1000 * n, "a", str(n)) for n in range(4))]
+    views = sorted(rotate_perspectives(table(spark, rows, MESSAGES), max_turns=3).collect())
+    assert list(map(trained_on, views)) == [["0", "1"], ["2", "3"]]
+    assert all(row.text.startswith(f"{START}system\nBe brief.{END}\n") for row in views)
+    assert [row.n_messages for row in views] == [3, 3]
+
+
 def test_empty_table(spark):
     assert rotate_perspectives(table(spark, [], MESSAGES)).isEmpty()
