@@ -11,7 +11,10 @@ Pages are counted per host before anything is joined, and their contents are nev
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
+from functools import cache
+from importlib.resources import files
 from statistics import NormalDist
 from typing import NamedTuple
 
@@ -21,12 +24,6 @@ from pyspark.sql import functions as F
 from termbook.operators.joins import attach
 from termbook.workspace import materialize, materialize_measured
 
-# Common suffixes of more than one label under which anybody can register a domain.
-COMPOUND_SUFFIXES = (
-    "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au",
-    "com.br", "com.cn", "com.mx", "com.tr", "edu.au", "gov.uk", "net.au", "org.au", "org.uk",
-)
-
 # A prior counts as at least and at most so many labelled pages.
 _PRIOR_PAGES = (2, 1000)
 
@@ -39,12 +36,24 @@ class Rule(NamedTuple):
     path: str = "/"
 
 
+@cache
+def public_suffixes() -> frozenset[str]:
+    """All rules of the bundled Public Suffix List, those of other scripts in Punycode too."""
+
+    def as_ascii(label: str) -> str:
+        return label if label.isascii() else f"xn--{label.encode('punycode').decode()}"
+
+    lines = files(__package__).joinpath("public_suffix_list.dat").read_text("utf-8").splitlines()
+    rules = {line.split()[0] for line in lines if line.strip() and not line.startswith("//")}
+    return frozenset(rules | {".".join(map(as_ascii, rule.split("."))) for rule in rules})
+
+
 def judge_urls(
     pages: DataFrame,
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    suffixes: Collection[str] = COMPOUND_SUFFIXES,
+    suffixes: Collection[str] | None = None,
 ) -> DataFrame:
     """A ``verdict`` for every row of ``(page_id, url, bad)``, where ``bad`` is null if unlabelled.
 
@@ -53,10 +62,14 @@ def judge_urls(
     ``confidence``. The result also has ``host``, ``path``, the posterior mean ``bad_rate`` and its
     lower bound ``bad_rate_low``, by Wilson's formula on the posterior's counts.
 
+    Registered domains follow from ``suffixes``, by default :func:`public_suffixes`. As in that
+    list, a leading ``*`` stands for any label, and ``!`` marks a name that is no suffix after all.
+
     A URL that is null or lacks ``://`` has an empty host and path, and all these count as one host.
     Rows with null or repeated ids are judged and counted like any other, and further columns are
     ignored. Without any labels only rules block.
     """
+    suffixes = public_suffixes() if suffixes is None else suffixes
     located = pages.select("page_id", F.col("bad").cast("int"), *_host_and_path())
     hosts = located.groupBy("host").agg(
         F.expr("count(bad) AS labelled"), F.expr("coalesce(sum(bad), 0) AS bad")
@@ -98,11 +111,9 @@ def _best_rule(rules: Sequence[Rule]) -> Column:
 def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     """Add ``domain`` and ``suffix``, ignoring login and port. An IP address is its own domain."""
     name = F.regexp_replace("host", r"^.*@|\.?(:\d*)?$", "")
-    labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        listed = F.substring_index(name, ".", -count).isin(list(suffixes))
-        labels = F.when(listed, count).otherwise(labels)
-    named = hosts.withColumns({"name": name, "labels": labels, "ip": name.rlike(r"^[\d.]+$|^\[")})
+    named = hosts.withColumn("name", name).withColumns(
+        {"labels": _suffix_labels(suffixes), "ip": F.col("name").rlike(r"^[\d.]+$|^\[")}
+    )
     return named.selectExpr(
         *hosts.columns,
         "IF(ip, name, substring_index(name, '.', -labels - 1)) AS domain",
@@ -111,6 +122,22 @@ def _with_ancestors(hosts: DataFrame, suffixes: Collection[str]) -> DataFrame:
     )
 
 
+def _suffix_labels(suffixes: Collection[str]) -> Column:
+    """How many labels the suffix of ``name`` has: an exception decides, else the longest rule."""
+    endings = defaultdict(list)
+    for rule in sorted(suffixes):
+        is_exception, ending = rule.startswith("!"), rule.removeprefix("!").removeprefix("*.")
+        quoted = "'" + ending.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        length = rule.count(".") + 1 - is_exception
+        endings[is_exception, length, ending.count(".") + 1].append(quoted)
+    labels = F.lit(1)
+    for (_, length, compared), listed in sorted(endings.items()):
+        # As SQL, thousands of literals reach the JVM in one call.
+        fits = F.expr(f"substring_index(name, '.', -{compared}) IN ({', '.join(listed)})")
+        labels = F.when(fits, length).otherwise(labels)
+    return labels
+
+
 def _posteriors(hosts: DataFrame) -> DataFrame:
     """Each host's beta posterior, as its mean ``rate`` and the ``weight`` of pages behind it."""
     hosts = materialize(hosts)

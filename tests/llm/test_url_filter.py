@@ -49,6 +49,17 @@ def test_hosts_with_few_labels_take_after_their_registered_domain(spark):
     assert all(0 <= row.bad_rate_low <= row.bad_rate <= 1 for row in judged)
 
 
+def test_sites_under_any_public_suffix_have_their_own_reputation(spark):
+    suffixes = "co.il com.sg gov.au k12.ca.us github.io any.ck 公司.cn xn--55qx5d.hk".split()
+    sites = {f"spam.{suffix}": (40, 0) for suffix in suffixes} | {"city.kobe.jp": (40, 0)}
+    sites |= {f"site{n}.{suffix}": (0, 40) for suffix in suffixes for n in range(3)}
+    outcomes = {f"h{n}.{site}": counts for site, counts in sites.items() for n in range(3)}
+    outcomes |= {f"new.{site}": (0, 0) for site in sites}
+    judged = judge_urls(labelled_pages(spark, outcomes)).where("host LIKE 'new.%'").collect()
+    suspect = {row.host for row in judged if row.bad_rate > 0.5}
+    assert suspect == {f"new.{site}" for site, (bad, _) in sites.items() if bad}
+
+
 def test_shrunken_rates_are_closer_to_the_truth_than_raw_ones(spark):
     dice, truth = np.random.default_rng(0), {}
     for site, centre in enumerate(dice.beta(2, 3, 30)):
