@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termbook.llm.language import (
+    _labels_of,
     fit_language_model,
     forward_backward,
     identify_languages,
@@ -74,6 +77,19 @@ def test_odd_rows_are_labelled_and_filtered(spark, model):
     assert [row[0] for row in sorted_rows(kept)] == [None, 4, 6, 6]
 
 
+def test_a_large_vocabulary_is_labelled_in_little_memory(model):
+    words = ["".join(letters) for letters in product("aeklos", repeat=7)]
+    texts = pa.array([" ".join(words[start::2000]) for start in range(2000)])
+    tracemalloc.start()
+    try:
+        labels = _labels_of(texts, model)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sum(labels.field("stretches").flatten().field("words").to_pylist()) == len(words)
+    assert peak < 25 * texts.nbytes
+
+
 def test_empty_tables(spark):
     nothing = table(spark, [], LABELLED)
     model = fit_language_model(nothing)
