@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.operators.baskets import first_missing, pair_counts
+from termbook.operators.links import strongest_linked
 from termbook.operators.ordering import in_blocks, with_row_number
 from termbook.products.affinity import held_products
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, open_tables
+from termbook.workspace import materialize, sized_for
 
 # Holders added to every product when estimating what its holders buy, to damp small samples.
 _DAMPING = 10
@@ -20,6 +22,9 @@ _MIN_LIFT = 2
 # What being held by every customer would be worth, in pulls.
 _POPULARITY_WEIGHT = 0.2
 
+# Scores are added up in whole billionths, whose sums are the same in any order.
+_POINTS = "bigint(round(round({score}, 9) * 1e9))"
+
 
 def product_recommendations(
     spark: SparkSession, source: Source, settings: Settings = OPENING_2025, offers: int = 10
@@ -39,27 +44,30 @@ def product_recommendations(
         "other_product_id",
         f"other_holders / {accounts} AS share",
         "both_count / holders / share AS lift",
-        f"round(weight / (holders + {_DAMPING}), 9) AS pull",
+        f"weight / (holders + {_DAMPING}) AS pull",
     )
-    links = links.where(f"lift >= {_MIN_LIFT}")
-    linked = held.join(links, "product_id").selectExpr(
-        "account_id", "other_product_id AS product_id", "share", "pull"
+    head_start = _POINTS.format(score=f"{_POPULARITY_WEIGHT} * share")
+    links = links.where(f"lift >= {_MIN_LIFT}").selectExpr(
+        "product_id",
+        "other_product_id",
+        f"{_POINTS.format(score='pull')} AS pull",
+        f"{head_start} AS head_start",
     )
+    linked = strongest_linked(held, links, offers)
 
     shares = held.groupBy("product_id").agg(F.expr(f"count(*) / {accounts} AS share"))
     ranking = with_row_number(in_blocks(shares, F.desc("share"), "product_id"), "place")
-    popular = first_missing(held, ranking, offers).selectExpr(
-        "account_id", "product_id", "share", "0D"
-    )
+    ranking = ranking.selectExpr("product_id", "place", f"{head_start} AS points")
+    popular = first_missing(held, ranking, offers).select(linked.columns)
 
     candidates = linked.union(popular).groupBy("account_id", "product_id")
-    scored = candidates.agg(
-        F.expr(f"round({_POPULARITY_WEIGHT} * max(share) + sum(pull), 9) AS score")
-    )
-    ranked = scored.join(held, ["account_id", "product_id"], "anti").selectExpr(
+    scored = candidates.agg(F.expr("max(points) / 1e9 AS score"))
+    ranked = scored.selectExpr(
         "account_id",
         "row_number() OVER (PARTITION BY account_id ORDER BY score DESC, product_id) AS offer_rank",
         "product_id",
         "score",
     )
-    return ranked.where(f"offer_rank <= {offers}")
+    # Each account has its linked and its popular candidates.
+    with sized_for(spark, 2 * offers * accounts):
+        return materialize(ranked.where(f"offer_rank <= {offers}"))
