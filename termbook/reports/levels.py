@@ -15,6 +15,7 @@ from termbook.plans.report_lines import (
     agreement_totals,
     with_product_flag,
     with_terms,
+    within_reach,
 )
 from termbook.reports.layout import (
     AGREEMENT_COLUMNS,
@@ -84,7 +85,7 @@ def both_reports(tables: Tables, settings: Settings) -> Iterator[dict[str, DataF
     The lines are cached on the executors while the block runs. They are not written to shared
     storage, where a stopped run of a protected export would leave them readable.
     """
-    lines = _lines(tables, settings)
+    lines = _lines(within_reach(tables, settings), settings)
     needed = {*LABELS, *AGREEMENT_GRAIN, "renewal_months", "line_value", "renewal_value"}
     lines = lines.selectExpr(*(name for name in lines.columns if name in needed)).persist()
     try:

@@ -17,7 +17,13 @@ from pyspark.sql.types import StructType
 
 from termbook.sinks.dated_csv import read_dataset, write_dataset
 from termbook.sinks.folder import Folder, checked_name
-from termbook.sinks.protection import Key, protect, unprotect
+from termbook.sinks.protection import (
+    Key,
+    protect,
+    protected_row_count,
+    unprotect,
+    unprotect_single_rows,
+)
 from termbook.sinks.store import Store
 from termbook.workspace import run_together
 
@@ -56,7 +62,8 @@ class BundleWriter:
 
     def publish(self) -> dict[str, str]:
         """Show the bundle to readers and return the path of each sheet."""
-        self._store.commit(schemas=self._schemas, lock=self._key.lock if self._key else None)
+        lock = self._key.lock if self._key else None
+        self._store.commit(schemas=self._schemas, lock=lock, in_blocks=lock is not None)
         paths = {sheet: self._store.paths(sheet)[0] for sheet in self._schemas}
         _log.info("published %s", paths)
         return paths
@@ -72,6 +79,7 @@ class Bundle:
             raise FileNotFoundError(f"no bundle {name!r} is published in {root}")
         lock = self._store.notes["lock"]
         self._key = Key.unlock(lock, secret) if lock else None
+        self._in_blocks = self._store.notes.get("in_blocks", False)
 
     @property
     def sheets(self) -> list[str]:
@@ -86,11 +94,15 @@ class Bundle:
             rows = rows.orderBy(file_number, "_metadata.file_name", "_metadata.row_index")
         if self._key is None:
             return rows
-        return unprotect(rows, self._key, StructType.fromJson(self._store.notes["schemas"][sheet]))
+        unseal = unprotect if self._in_blocks else unprotect_single_rows
+        return unseal(rows, self._key, StructType.fromJson(self._store.notes["schemas"][sheet]))
 
     def row_count(self, sheet: str) -> DataFrame:
         """One row with the sheet's ``row_count``, counted from its files without unsealing."""
-        return self._store.read(sheet).selectExpr("count(*) AS row_count")
+        stored = self._store.read(sheet)
+        if self._in_blocks:
+            return protected_row_count(stored)
+        return stored.selectExpr("count(*) AS row_count")
 
 
 def write_bundle(

@@ -1,8 +1,9 @@
 """Encryption of rows under a caller's secret, done by the executors before they write them.
 
-Each row is sealed as a whole with AES-256-GCM. Sealing values one by one would cost a cipher call
-and 28 bytes each, and their lengths would give away codes such as ``Fixed`` and ``Rolling``. What
-stays visible is the number of rows and the length of each.
+Consecutive rows are compressed together, and each such block is sealed with AES-256-GCM. Sealed
+bytes cannot be compressed, so sealing rows or values one by one would take many times the space,
+and their lengths would give away codes such as ``Fixed`` and ``Rolling``. What stays visible is the
+number of rows in each block and its compressed length.
 """
 
 from __future__ import annotations
@@ -10,13 +11,18 @@ from __future__ import annotations
 import hashlib
 import hmac
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+_BLOCK_ROWS = 2048
+
+# A block starts with its number of rows, which is readable but cannot be altered unnoticed.
+_COUNT_BYTES = 4
+
 # JSON keeps only milliseconds by default.
 _EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -59,14 +65,46 @@ class Key:
 
 
 def protect(rows: DataFrame, key: Key) -> DataFrame:
-    """Replace every row by one binary column, ``sealed``. Equal rows are sealed differently."""
-    text = F.to_json(F.struct("*"), _EXACT_TIMES).cast("binary")
-    sealed = F.aes_encrypt(text, key.column(rows.sparkSession))
-    return rows.toDF(*_compact(rows.schema).names).select(sealed.alias("sealed"))
+    """``rows`` in their order, as blocks in one binary column, ``sealed``. No two look alike."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        for batch in batches:
+            for start in range(0, len(batch), _BLOCK_ROWS):
+                block, packed = batch.slice(start, _BLOCK_ROWS), pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, block.schema, options=options) as writer:
+                    writer.write_batch(block)
+                count = len(block).to_bytes(_COUNT_BYTES, "big")
+                yield pa.record_batch({"count": [count], "block": [packed.getvalue().to_pybytes()]})
+
+    blocks = rows.toDF(*_compact(rows.schema).names).mapInArrow(pack, "count binary, block binary")
+    sealed = F.aes_encrypt("block", key.column(rows.sparkSession), aad=F.col("count"))
+    return blocks.select(F.concat("count", sealed).alias("sealed"))
 
 
 def unprotect(sealed: DataFrame, key: Key, schema: StructType) -> DataFrame:
-    """The rows that :func:`protect` was given. A row that was tampered with fails the read."""
+    """The rows that :func:`protect` was given. A block that was tampered with fails the read."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        for batch in batches:
+            for block in batch["block"]:
+                yield from pa.ipc.open_stream(block.as_py(), options=options)
+
+    count = F.expr(f"substring(sealed, 1, {_COUNT_BYTES})")
+    body = F.expr(f"substring(sealed, {_COUNT_BYTES + 1})")
+    block = F.aes_decrypt(body, key.column(sealed.sparkSession), aad=count).alias("block")
+    return sealed.select(block).mapInArrow(unpack, _compact(schema)).toDF(*schema.names)
+
+
+def protected_row_count(sealed: DataFrame) -> DataFrame:
+    """One row with the ``row_count`` that :func:`protect` was given. It takes no key."""
+    count = f"bigint(conv(hex(substring(sealed, 1, {_COUNT_BYTES})), 16, 10))"
+    return sealed.selectExpr(f"coalesce(sum({count}), 0) AS row_count")
+
+
+def unprotect_single_rows(sealed: DataFrame, key: Key, schema: StructType) -> DataFrame:
+    """Like :func:`unprotect`, for older exports in which each row was sealed alone, as JSON."""
     text = F.aes_decrypt("sealed", key.column(sealed.sparkSession)).cast("string")
     row = F.from_json(text, _compact(schema), {"mode": "FAILFAST"})
     return sealed.select(F.inline(F.array(row))).toDF(*schema.names)

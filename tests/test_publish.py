@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from termbook import OPENING_2025, open_tables
 from termbook.customers.profiles import customer_profile_pages, customer_profiles
@@ -26,7 +27,7 @@ from termbook.sinks.bundle import (
     write_bundle,
     write_csv_bundle,
 )
-from termbook.sinks.protection import WrongSecretError
+from termbook.sinks.protection import Key, WrongSecretError
 from termbook.sinks.store import Store
 from termbook.workspace import session_settings
 from tests.support import assert_same_rows, defined_result, rows_of, scratch_in
@@ -79,6 +80,28 @@ def test_sheets_keep_their_row_order_across_files(spark, tmp_path, protected):
     assert [row["n"] for row in rows] == list(range(0, -600, -1))
 
 
+def test_a_protected_sheet_is_compressed_and_keeps_its_rows(spark, tmp_path):
+    secret, count = secrets.token_hex(), 25_000
+    rows = spark.range(0, count, numPartitions=2).selectExpr("id", "repeat('Rolling ', 20) AS term")
+    write_bundle(spark, {"Sheet": rows, "Empty": rows.limit(0)}, tmp_path, "b", secret)
+    assert sum(map(len, files_in(tmp_path).values())) < 20 * count
+
+    bundle = Bundle(spark, tmp_path, "b", secret)
+    assert [bundle.row_count(sheet).first().row_count for sheet in bundle.sheets] == [count, 0]
+    assert rows_of(bundle.read("Sheet", in_order=True)) == rows_of(rows)
+
+
+def test_a_bundle_whose_rows_were_sealed_one_by_one_stays_readable(spark, tmp_path):
+    secret, rows, store = secrets.token_hex(), spark.range(5), Store(spark, tmp_path / "b")
+    key, text = Key(secret), F.to_json(F.struct(F.col("id").alias("0"))).cast("binary")
+    store.write("Sheet", rows.select(F.aes_encrypt(text, key.column(spark)).alias("sealed")))
+    store.commit(schemas={"Sheet": rows.schema.jsonValue()}, lock=key.lock)
+
+    bundle = Bundle(spark, tmp_path, "b", secret)
+    assert rows_of(bundle.read("Sheet", in_order=True)) == rows_of(rows)
+    assert bundle.row_count("Sheet").first().row_count == 5
+
+
 def test_a_failed_run_leaves_published_bundles_as_they_were(spark, tmp_path):
     secret, rows = secrets.token_hex(), spark.range(5)
     failing = {"One": rows.limit(1), "Two": rows.selectExpr("string(raise_error('lost')) AS id")}
