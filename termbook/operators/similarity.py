@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termbook.operators.joins import attach
-from termbook.workspace import materialize, shuffle_width
+from termbook.workspace import materialize, materialize_measured, shuffle_width, sized_for
 
 MIN_SIMILARITY = 0.5
 
@@ -22,6 +22,9 @@ MIN_SIMILARITY = 0.5
 _RANDOM_ORDERS = 96
 _SUBSET_GROWTH = 1.4
 
+# A pair is compared with both its baskets at hand, and then counts for each of them.
+_ROWS_PER_PAIR = 2
+
 _BAND = "int(log(1.5, {size}))"
 
 
@@ -31,7 +34,7 @@ def nearest_baskets(baskets: DataFrame) -> DataFrame:
     The similarity is the true Jaccard index of the pair, and at least :data:`MIN_SIMILARITY`.
     Accounts with equal baskets are each other's peers, and enter the search as one.
     """
-    baskets = materialize(baskets)
+    spark, baskets = baskets.sparkSession, materialize(baskets)
     distinct = baskets.groupBy("products").agg(
         F.expr("min(account_id) AS lowest"), F.expr("max(account_id) AS highest")
     )
@@ -39,7 +42,20 @@ def nearest_baskets(baskets: DataFrame) -> DataFrame:
         "account_id", "IF(account_id = lowest, highest, lowest) AS peer", "1D AS similarity"
     )
 
-    announced = _announcements(distinct.selectExpr("lowest AS one", "products"))
+    planned, counts = materialize_measured(
+        _with_draws(distinct.selectExpr("lowest AS one", "products")),
+        draws="coalesce(sum(orders * size(lengths)), 0)",
+    )
+    with sized_for(spark, counts["draws"]):
+        announced, counts = materialize_measured(_announcements(planned), subsets="count(*)")
+    with sized_for(spark, counts["subsets"]):
+        met, counts = materialize_measured(_meetings(announced), pairs="count(*)")
+    with sized_for(spark, _ROWS_PER_PAIR * counts["pairs"]):
+        return materialize(_best_peers(twins.union(_compared(met, baskets))))
+
+
+def _meetings(announced: DataFrame) -> DataFrame:
+    """The distinct pairs of a basket, ``one``, and an ``other`` that leads one of its subsets."""
     smallest = announced.groupBy("subset", F.expr(f"{_BAND.format(size='size')} AS band")).agg(
         F.expr("min(struct(size, xxhash64(subset, one), one)) AS leader"), F.expr("count(*) AS n")
     )
@@ -54,39 +70,47 @@ def nearest_baskets(baskets: DataFrame) -> DataFrame:
         .where(f"leader.size * {MIN_SIMILARITY}D <= size AND one != leader.one")
         .withColumn("other", F.col("leader.one"))
     )
-    compared = (
-        met.select("one", "other")
-        .distinct()
-        .join(baskets.toDF("one", "ours"), "one")
+    return met.select("one", "other").distinct()
+
+
+def _compared(met: DataFrame, baskets: DataFrame) -> DataFrame:
+    return (
+        met.join(baskets.toDF("one", "ours"), "one")
         .join(baskets.toDF("other", "theirs"), "other")
         .selectExpr(
             "stack(2, one, other, other, one) AS (account_id, peer)",
             "size(array_intersect(ours, theirs)) / size(array_union(ours, theirs)) AS similarity",
         )
     )
-    best = twins.union(compared).groupBy("account_id")
-    best = best.agg(F.expr("max(struct(similarity, peer)) AS best"))
+
+
+def _best_peers(compared: DataFrame) -> DataFrame:
+    best = compared.groupBy("account_id").agg(F.expr("max(struct(similarity, peer)) AS best"))
     return best.where(f"best.similarity >= {MIN_SIMILARITY}").selectExpr(
         "account_id", "best.peer AS peer_account_id", "best.similarity"
     )
 
 
-def _announcements(distinct: DataFrame) -> DataFrame:
-    """Rows of basket, size and the hash of a subset that it announces."""
+def _with_draws(distinct: DataFrame) -> DataFrame:
+    """Add each basket's ``size``, its number of ``orders`` and the ``lengths`` taken from each."""
     # A basket of a few products has so few subsets that further orders would only repeat them.
     orders = f"least({_RANDOM_ORDERS}, 3L * size * size)"
-    shuffled = "sort_array(transform(products, p -> struct(xxhash64(seed, p) AS draw, p))).p"
     shortest = f"least(ceil(size * {MIN_SIMILARITY}D), 3)"
     steps = f"sequence(0, ceil(log({_SUBSET_GROWTH}, size / {shortest})))"
     grown = f"round({shortest} * pow({_SUBSET_GROWTH}, n))"
     lengths = f"transform({steps}, n -> int(least({grown}, size)))"
-    return materialize(
-        distinct.repartition(shuffle_width(distinct), "one")
-        .selectExpr("*", "size(products) AS size")
-        .selectExpr("*", f"{lengths} AS lengths")
-        .selectExpr("*", f"explode(sequence(1, {orders})) AS seed")
-        .selectExpr("one", "size", "lengths", f"{shuffled} AS shuffled")
-        .selectExpr("*", "explode(lengths) AS taken")
-        .selectExpr("one", "size", "xxhash64(sort_array(slice(shuffled, 1, taken))) AS subset")
-        .distinct()
-    )
+    sized = distinct.selectExpr("*", "size(products) AS size")
+    return sized.selectExpr("*", f"{orders} AS orders", f"{lengths} AS lengths")
+
+
+def _announcements(planned: DataFrame) -> DataFrame:
+    """Rows of basket, size and the hash of a subset that it announces.
+
+    Repeats are dropped within a basket's own row, so a task holds one basket's subsets at a time.
+    """
+    shuffled = "sort_array(transform(products, p -> struct(xxhash64(seed, p) AS draw, p AS p))).p"
+    orders = f"transform(sequence(1, orders), seed -> {shuffled})"
+    subsets = "transform(lengths, taken -> xxhash64(sort_array(slice(shuffled, 1, taken))))"
+    distinct = f"array_distinct(flatten(transform({orders}, shuffled -> {subsets})))"
+    spread = planned.repartition(shuffle_width(planned), "one")
+    return spread.selectExpr("one", "size", f"explode({distinct}) AS subset")

@@ -6,6 +6,7 @@ import random
 from collections import Counter
 from itertools import combinations, permutations, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from termbook.operators.ranges import at_each_point, stack_ranges
 from termbook.operators.similarity import nearest_baskets
 from termbook.operators.spelling import one_edit_apart
 from termbook.workspace import session_settings
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, scratch_in
 
 
 def tuples(result) -> list[tuple]:
@@ -232,3 +233,16 @@ def test_small_baskets_do_not_crowd_out_the_peers_of_large_ones(spark):
     contents += [draw.sample(range(40), 4) for _ in range(30_000)]
     served = nearest_baskets(baskets(holdings_of(spark, contents))).where("account_id < 100")
     assert served.count() >= 95
+
+
+def test_more_baskets_are_searched_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("termbook.workspace.ROWS_PER_TASK", 10_000)
+    contents = [range(10 * n + shift, 10 * n + shift + 8) for n in range(150) for shift in (0, 1)]
+    with (
+        scratch_in(spark, tmp_path),
+        session_settings(spark, {"spark.sql.shuffle.partitions": "1"}),
+    ):
+        found = tuples(nearest_baskets(baskets(holdings_of(spark, contents))))
+    assert found == [(n, n ^ 1, 7 / 9) for n in range(300)]
+    by_task = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")]
+    assert max(by_task) <= 10_000 < sum(by_task)
