@@ -17,7 +17,7 @@ from termbook.plans.renewals import with_outcome
 from termbook.renewals.quotes import bridge
 from termbook.settings import OPENING_2025, Settings
 from termbook.sources.tables import Source, Tables, open_tables
-from termbook.workspace import materialize, scratch_folder
+from termbook.workspace import materialize, scratch_folder, sized_for
 
 # What is known about an agreement while it runs. Its status, its quotes and later agreements are
 # not, since they give the outcome away. A missing value simply contributes nothing.
@@ -133,7 +133,8 @@ def renewal_price_advice(
     the products that the quote keeps, per year of the ending term.
     """
     tables = open_tables(spark, source)
-    examples = materialize(price_examples(tables, settings, use_price_test))
+    with sized_for(spark, tables["order_item"].count() + tables["quote_item"].count()):
+        examples = materialize(price_examples(tables, settings, use_price_test))
     model, evidence = fit_price_model(examples, model_path)
     scored = with_price_response(examples.where("live AND annualized_usd > 0"), model)
 

@@ -8,6 +8,7 @@ from functools import cache
 from statistics import mean, median
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from termbook.models.renewal import (
 from termbook.models.renewal_value import renewal_value_estimate
 from termbook.models.sectors import subclass_prediction
 from termbook.models.segments import account_segments
-from termbook.workspace import materialize
-from tests.support import assert_same_rows, defined_result, rows_of, write_tables
+from termbook.workspace import materialize, session_settings
+from tests.support import assert_same_rows, defined_result, rows_of, scratch_in, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -272,6 +273,20 @@ def test_price_advice_finds_the_best_rise_of_a_known_demand_curve(spark, tmp_pat
         assert row["expected_usd"] > row["expected_usd_without_rise"]
 
 
+def test_price_advice_spreads_more_lines_over_more_tasks(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr("termbook.workspace.ROWS_PER_TASK", 4_000)
+    narrow = {
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with scratch_in(spark, tmp_path), session_settings(spark, narrow):
+        renewal_price_advice(spark, sample)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
+    by_task = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("rows/*.parquet")]
+    assert sum(by_task) == len(defined("agreement_book", sample)) > 4 * max(by_task)
+
+
 def test_the_price_model_foresees_held_out_reactions_to_a_rise(spark, data_dir):
     examples = materialize(price_examples(open_tables(spark, data_dir / "sf0.1"), OPENING_2025))
     model, evidence = fit_price_model(examples.where("year(end_date) < 2024"))
