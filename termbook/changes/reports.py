@@ -16,9 +16,10 @@ from termbook.changes.upsert import (
 )
 from termbook.functions.dates import months_after
 from termbook.functions.money import total
-from termbook.functions.scope import is_live
+from termbook.functions.scope import in_business_unit, is_live
 from termbook.functions.text import agreement_key
 from termbook.operators.joins import attach
+from termbook.plans.report_lines import referred_by, with_business_unit, within_reach
 from termbook.reports.layout import AGREEMENT_COLUMNS
 from termbook.reports.levels import agreement_rows
 from termbook.settings import OPENING_2025, Settings
@@ -51,7 +52,7 @@ _NARROWED_BY = {
 
 def start_report(store: Store, tables: Tables, settings: Settings) -> None:
     """Store the agreements and their report, for :func:`refresh_report` to keep current."""
-    report = _report(tables, settings)
+    report = _report(within_reach(tables, settings), settings)
     run_together(
         store.spark,
         lambda: start_state(store, tables["agreement"]),
@@ -74,6 +75,7 @@ def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: S
         touched = stored.join(effective, "agreement_id", "semi").union(changed)
         affected = materialize(attach(stored, touched.select(ROW_KEY).distinct(), ROW_KEY, "semi"))
         current = affected.join(effective, "agreement_id", "anti").union(changed)
+        current = materialize(_of_unit(current, tables, settings))
         rows = _report(_narrowed(tables, current), settings)
         store.replace(REPORT, affected.select(ROW_KEY).distinct(), rows)
 
@@ -141,19 +143,26 @@ def _live(state: DataFrame, settings: Settings) -> DataFrame:
     return existing(state).where(is_live(settings)).withColumn("agreement_key", agreement_key())
 
 
+def _of_unit(agreements: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    units = tables.where("business_unit", in_business_unit(settings.business_unit))
+    accounts = with_business_unit(tables["customer_account"], units)
+    return agreements.join(accounts, "account_id", "semi")
+
+
 def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:
     """``tables`` with only ``agreements``, and the large tables cut down to what those refer to.
 
-    For a small batch the lines are thereby filtered in their scans instead of being shuffled whole.
+    The lines are thereby filtered in their scans instead of being shuffled whole: for a small batch
+    by its very ids, and for a large one by filters of bounded size.
     """
-    whole = tables.replacing(agreement=agreements)
-    links = agreements.join(tables["sales_quote"], "origin_quote_id").select("quote_id")
+    near = referred_by(agreements, tables)
+    links = agreements.join(near["sales_quote"], "origin_quote_id").select("quote_id")
     links = links.unionByName(agreements.select("account_id", "order_id"), allowMissingColumns=True)
     links, counts = materialize_measured(links, links="count(*)")
     if counts["links"] > MAX_BROADCAST_LINKS:
-        return whole
+        return near
     referred = {
         name: tables.raw(name).join(F.broadcast(links.select(key)), key, "semi")
         for name, key in _NARROWED_BY.items()
     }
-    return whole.replacing(**referred)
+    return near.replacing(**referred)

@@ -70,6 +70,16 @@ def test_refreshing_ignores_order_repeats_and_interruptions(
     assert store.paths(reports.REPORT) == before
 
 
+def test_a_batch_too_large_to_broadcast_still_joins_only_its_own_lines(spark, messy, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_BROADCAST_LINKS", 0)
+    tables = open_tables(spark, messy)
+    batch = tables["agreement"].where("agreement_id % 20 = 0")
+    own = rows_of(tables["order_item"].join(batch, "order_id", "semi").select("order_item_id"))
+    joined = reports._narrowed(tables, batch)["order_item"].select("order_item_id")
+    assert_same_rows(rows_of(joined), own)
+    assert 0 < len(own) < tables["order_item"].count()
+
+
 def test_a_refresh_writes_only_the_shards_that_a_change_touches(spark, messy, tmp_path):
     tables, store = open_tables(spark, messy), Store(spark, tmp_path / "store")
     reports.start_report(store, tables, OPENING_2025)
