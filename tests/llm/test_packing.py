@@ -7,14 +7,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from termbook.llm.corpus import texts_of
 from termbook.llm.packing import fill_order, pack_by_retrieval
 from termbook.llm.queries import packed_sequences
-from termbook.llm.retrieval import CorpusIndex
+from termbook.llm.retrieval import CorpusIndex, stored_rows
 from termbook.llm.tokens import load_encoder
+from termbook.llm.words import hash_words
 from tests.llm.support import prose, sorted_rows, sql_rows, table, tokenizer_file
 
 
@@ -137,6 +139,50 @@ def test_competing_seeds_each_get_the_best_unused_document_of_the_corpus(spark,
     assert not unused
 
 
+def test_searches_stop_reading_documents_that_are_used_up(spark, monkeypatch):
+    texts = [prose(n, 40) for n in range(200)]
+    index, everyone = index_of(spark, texts), np.arange(len(texts))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for row in stored_rows(batches):
+            read.add(len(row.get("posted", ())))
+            yield row
+
+    def search(unused: np.ndarray) -> tuple[list[int], int]:
+        before = read.value
+        return neighbours_of_first(index, unused), read.value - before
+
+    monkeypatch.setattr("termbook.llm.retrieval.stored_rows", counted)
+    ranked, whole = search(everyone >= 0)
+    assert search(everyone % 10 == 1)[0] == [n for n in ranked if n % 10 == 1]
+    found, rest = search(everyone % 20 == 1)
+    assert found == [n for n in ranked if n % 20 == 1] and 0 < rest < whole / 5
+    assert search(everyone >= 0)[0] == ranked
+
+
+@pytest.mark.parametrize("count", [1, 7, 300])
+def test_best_neighbours_in_a_large_partition_match_brute_force(spark, count):
+    # Each text has five distinct words, so a word's weight is its idf, and there are many ties.
+    dice, shares = np.random.default_rng(0), 1 / np.arange(1, 201)
+    picks = np.argsort(dice.exponential(size=(20_000, 200)) / shares)[:, :5]
+    holds = np.zeros((len(picks), 200))
+    np.put_along_axis(holds, picks, 1, axis=1)
+    counters = hash_words(pa.array([f"w{n}" for n in range(200)])).hashes % 2**18
+    holders = (counters[:, None] == counters) @ holds.sum(axis=0)
+    idf = np.log1p((len(picks) - holders + 0.5) / (holders + 0.5))
+    weights = holds * np.ceil(idf * 2**24).astype(np.float32)
+
+    texts = [" ".join(f"w{n}" for n in words) for words in picks]
+    docs = texts_of(table(spark, enumerate(texts))).coalesce(1)
+    index = CorpusIndex(docs, load_encoder(tokenizer_file()), shard_bytes=1 << 20)
+    seeds, unused = np.arange(0, len(texts), 100), np.arange(len(texts)) % 10 > 0
+    found = index.neighbours(seeds, unused, count)
+    for scores, neighbours in zip(holds[seeds] @ weights.T * unused, found, strict=True):
+        best = np.argsort(-scores, kind="stable")[:count]
+        assert neighbours.tolist() == best[scores[best] > 0].tolist()
+
+
 def test_documents_without_words_follow_their_ids(spark):
     pieces = pack_by_retrieval(table(spark, [(2, ""), (None, ""), (1, None)]), tokenizer_file(), 1)
     assert sorted_rows(pieces.select("offset", "doc_id")) == [(0, 1), (1, 2), (2, None)]
