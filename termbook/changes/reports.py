report_incremental_refresh: sum the lines once for all batches

Symptom: Every batch scanned and joined the order lines, quotes and quote lines again, although those tables do not change during a run.
Evidence: At sf0.01 a run of four batches scanned quote_item 10 times, sales_quote 11 times and order_item 5 times, which made 470,332 of the 693,502 rows read.
Fix: The lines that the feed can reach are summed once per account, order and origin quote, and each batch rebuilds its own report rows from those sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2085 -> 1710 s, shuffle 5.47 -> 5.86 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 7.78 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 151 -> 155 MB; at 6 GB of input CPU 6208 -> 4361 s, shuffle 37.07 -> 40.32 GB, spill 0.00 -> 0.00 GB, read 57.34 -> 44.35 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1437 -> 1337 s, shuffle 4.89 -> 5.28 GB, spill 0.00 -> 0.00 GB, read 9.76 -> 7.61 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -11,6 +11,7 @@ from termbook.changes.upsert import (
     apply_changes,
     effective_changes,
     existing,
+    initial_state,
     monthly_batches,
     start_state,
 )
@@ -18,10 +19,17 @@ from termbook.functions.dates import months_after
 from termbook.functions.money import total
 from termbook.functions.scope import in_business_unit, is_live
 from termbook.functions.text import agreement_key
+from termbook.operators.bloom import may_match
 from termbook.operators.joins import attach
-from termbook.plans.report_lines import referred_by, with_business_unit, within_reach
+from termbook.plans.report_lines import (
+    line_sums,
+    referred_by,
+    totals_from_sums,
+    with_business_unit,
+    within_reach,
+)
 from termbook.reports.layout import AGREEMENT_COLUMNS
-from termbook.reports.levels import agreement_rows
+from termbook.reports.levels import agreement_rows, sum_by_agreement, with_agreement_measures
 from termbook.settings import OPENING_2025, Settings
 from termbook.sinks.store import Store, hash_of
 from termbook.sources.tables import Source, Tables, open_tables
@@ -61,22 +69,38 @@ def start_report(store: Store, tables: Tables, settings: Settings) -> None:
     store.commit()
 
 
-def refresh_report(store: Store, changes: DataFrame, tables: Tables, settings: Settings) -> None:
+def sums_for_feed(store: Store, feed: DataFrame, tables: Tables, settings: Settings) -> DataFrame:
+    """A scratch table of all :func:`line_sums` that the batches of ``feed`` need, in any order."""
+    changed = _live(initial_state(feed), settings)
+    ids = feed.select("agreement_id").distinct()
+    reached = _affected(_live(store.read(STATE), settings), ids, changed).union(changed)
+    reached = materialize(_of_unit(reached, tables, settings))
+    return materialize(line_sums(referred_by(reached, tables), settings))
+
+
+def refresh_report(
+    store: Store,
+    changes: DataFrame,
+    tables: Tables,
+    settings: Settings,
+    sums: DataFrame | None = None,
+) -> None:
     """Apply a batch of changes to the stored agreements and their report, in one commit.
 
     Only live agreements that agree in :data:`ROW_KEY` can share a report row. So the rows to
     rebuild are those of the keys that a changed agreement had before or has now, and only their
-    shards are rewritten.
+    shards are rewritten. With the ``sums`` that :func:`sums_for_feed` gave for a feed that holds
+    the batch, no order lines, quotes or quote lines are read.
     """
     state = store.read(STATE)
 
     def rebuild(effective: DataFrame) -> None:
         stored, changed = _live(state, settings), _live(effective, settings)
-        touched = stored.join(effective, "agreement_id", "semi").union(changed)
-        affected = materialize(attach(stored, touched.select(ROW_KEY).distinct(), ROW_KEY, "semi"))
+        affected = materialize(_affected(stored, effective, changed))
         current = affected.join(effective, "agreement_id", "anti").union(changed)
         current = materialize(_of_unit(current, tables, settings))
-        rows = _report(_narrowed(tables, current), settings)
+        near = _narrowed(tables, current, with_quotes=sums is None)
+        rows = _report(near, settings) if sums is None else _report_from_sums(near, sums, settings)
         store.replace(REPORT, affected.select(ROW_KEY).distinct(), rows)
 
     with scratch_scope(store.spark):
@@ -96,8 +120,12 @@ def report_incremental_refresh(
     store = Store(spark, output or scratch_folder(spark, "report"))
     if REPORT not in store.names:
         start_report(store, tables, settings)
-    for batch in monthly_batches(tables["agreement_change"]):
-        refresh_report(store, batch, tables, settings)
+    feed = tables["agreement_change"]
+    batches = list(monthly_batches(feed))
+    with scratch_scope(spark):
+        sums = sums_for_feed(store, feed, tables, settings) if len(batches) > 1 else None
+        for batch in batches:
+            refresh_report(store, batch, tables, settings, sums)
     return store.read(REPORT)
 
 
@@ -139,6 +167,18 @@ def _report(tables: Tables, settings: Settings) -> DataFrame:
     return agreement_rows(tables, settings).selectExpr(*AGREEMENT_COLUMNS)
 
 
+def _report_from_sums(tables: Tables, sums: DataFrame, settings: Settings) -> DataFrame:
+    near = may_match(sums, order_id=tables["agreement"].select("order_id"))
+    rows = sum_by_agreement(totals_from_sums(tables, near, settings))
+    return with_agreement_measures(rows, settings).selectExpr(*AGREEMENT_COLUMNS)
+
+
+def _affected(stored: DataFrame, ids: DataFrame, changed: DataFrame) -> DataFrame:
+    """The ``stored`` agreements with the row key of one among ``ids``, or of a ``changed`` one."""
+    touched = stored.join(ids, "agreement_id", "semi").union(changed)
+    return attach(stored, touched.select(ROW_KEY).distinct(), ROW_KEY, "semi")
+
+
 def _live(state: DataFrame, settings: Settings) -> DataFrame:
     return existing(state).where(is_live(settings)).withColumn("agreement_key", agreement_key())
 
@@ -149,20 +189,24 @@ def _of_unit(agreements: DataFrame, tables: Tables, settings: Settings) -> DataF
     return agreements.join(accounts, "account_id", "semi")
 
 
-def _narrowed(tables: Tables, agreements: DataFrame) -> Tables:
+def _narrowed(tables: Tables, agreements: DataFrame, with_quotes: bool = True) -> Tables:
     """``tables`` with only ``agreements``, and the large tables cut down to what those refer to.
 
     The lines are thereby filtered in their scans instead of being shuffled whole: for a small batch
-    by its very ids, and for a large one by filters of bounded size.
+    by its very ids, and for a large one by filters of bounded size. The ids of quotes take a scan
+    of their own, and are only looked up ``with_quotes``.
     """
     near = referred_by(agreements, tables)
-    links = agreements.join(near["sales_quote"], "origin_quote_id").select("quote_id")
-    links = links.unionByName(agreements.select("account_id", "order_id"), allowMissingColumns=True)
+    links = agreements.select("account_id", "order_id")
+    if with_quotes:
+        quotes = agreements.join(near["sales_quote"], "origin_quote_id").select("quote_id")
+        links = quotes.unionByName(links, allowMissingColumns=True)
     links, counts = materialize_measured(links, links="count(*)")
     if counts["links"] > MAX_BROADCAST_LINKS:
         return near
     referred = {
         name: tables.raw(name).join(F.broadcast(links.select(key)), key, "semi")
         for name, key in _NARROWED_BY.items()
+        if key in links.columns
     }
     return near.replacing(**referred)

@@ -23,6 +23,9 @@ from termbook.operators.joins import attach, left_join_many
 from termbook.settings import Settings
 from termbook.sources.tables import Tables
 
+# All that the lines of an agreement depend on.
+_LINKS = ["account_id", "order_id", "origin_quote_id"]
+
 
 def with_account(agreements: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each agreement with its customer."""
@@ -160,6 +163,29 @@ def agreement_totals(tables: Tables, settings: Settings) -> DataFrame:
     return _headers(agreements, accounts, tables).join(sums, "agreement_id")
 
 
+def line_sums(tables: Tables, settings: Settings) -> DataFrame:
+    """The values of live agreements summed per account, order, origin quote and renewal period.
+
+    They hold for any agreement with those three links, whatever else about it changes.
+    """
+    agreements, accounts = _in_scope(tables, settings)
+    # The id only labels the lines, here with their account.
+    links = agreements.select(_LINKS).distinct().withColumn("agreement_id", F.col("account_id"))
+    return (
+        _bare_lines(links, accounts, tables, settings)
+        .withColumnRenamed("agreement_id", "account_id")
+        .groupBy(*_LINKS, "renewal_start", "renewal_end")
+        .agg(F.expr("sum(line_value) AS line_value"), F.expr("sum(renewal_value) AS renewal_value"))
+    )
+
+
+def totals_from_sums(tables: Tables, sums: DataFrame, settings: Settings) -> DataFrame:
+    """:func:`agreement_totals` from :func:`line_sums` that cover the agreements' links."""
+    agreements, accounts = _in_scope(tables, settings)
+    own = attach(agreements.select("agreement_id", *_LINKS), sums, _LINKS, "inner").drop(*_LINKS)
+    return _headers(agreements, accounts, tables).join(own, "agreement_id")
+
+
 def reported_agreements(tables: Tables, settings: Settings) -> DataFrame:
     """The id, order and origin quote of each agreement in :func:`agreement_lines`, once."""
     ids = ("agreement_id", "order_id", "origin_quote_id")

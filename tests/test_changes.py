@@ -10,6 +10,7 @@ from termbook import OPENING_2025, open_tables
 from termbook.changes import reports
 from termbook.changes.upsert import STATE, existing, initial_state, merge_batch
 from termbook.sinks.store import Store
+from tests.ledger import Ledger, lines_of
 from tests.messy import messy_tables
 from tests.support import assert_matches_definition, assert_same_rows, rows_of, write_tables
 
@@ -70,6 +71,44 @@ def test_refreshing_ignores_order_repeats_and_interruptions(
     assert store.paths(reports.REPORT) == before
 
 
+def test_batches_share_their_line_sums_whatever_the_links(spark, tmp_path, monkeypatch):
+    ledger, term = Ledger(), ("2025-01-01", "2025-12-31")
+    ledger.quote(1, 7, 11)
+    ledger.quote(2, 7, 13)
+    ledger.agree(1, *term, 100, agreement_num="Shared")
+    ledger.agree(1, *term, 20, agreement_num="Shared")
+    ledger.agree(1, *term, 3, origin_quote_id=7)
+    ledger.agree(1, *term, 40, agreement_id=4, agreement_num=None)
+    ledger.agree(1, *term, 5, agreement_id=4, agreement_num=None)
+    ledger.agree(1, *term, 600, status="Pending")
+    ledger.add("customer_account", account_id=2, bu_id=1, position_id=1)
+    first, _, quoted, _, _, pending = ledger.tables["agreement"]
+    changes = [
+        ("2025-01-05", first | {"agreement_num": "Alone"}),
+        ("2025-01-06", quoted | {"account_id": 3}),
+        ("2025-01-07", pending | {"status": "Active", "order_id": None}),
+        ("2025-02-05", quoted | {"account_id": 2}),
+        ("2025-02-06", pending | {"status": "Active", "agreement_num": ""}),
+        ("2025-02-07", first | {"agreement_id": 8, "account_id": None}),
+    ]
+    for n, (day, row) in enumerate(changes):
+        ledger.add("agreement_change", change_id=n, changed_at=day, received_at=day, **row)
+
+    read, replace = [], Store.replace
+
+    def noting_files(store, name, keys, rows):
+        read.extend(rows.inputFiles())
+        replace(store, name, keys, rows)
+
+    monkeypatch.setattr(Store, "replace", noting_files)
+    report = reports.report_incremental_refresh(spark, ledger.written(tmp_path))
+    # Each repeated row of an account or an agreement meets the lines of all its repeats.
+    assert lines_of(report.select("agreement_key", "value_doc", "renewal_doc")) == [
+        ": 690.00 None", "A3: 24.00 96.00", "Alone: 100.00 None", "Shared: 20.00 None"
+    ]
+    assert read and not [file for file in read if file.endswith(("item.parquet", "quote.parquet"))]
+
+
 def test_a_batch_too_large_to_broadcast_still_joins_only_its_own_lines(spark, messy, monkeypatch):
     monkeypatch.setattr(reports, "MAX_BROADCAST_LINKS", 0)
     tables = open_tables(spark, messy)
