report_publish_restart: join the source once for all four publications

Symptom: Last month's bundle and each of the three attempts read and joined all ten source tables again.
Evidence: At sf0.01 each join read 141,910 rows in 44 stages; the run had read 429,710 rows in 145 stages when it outgrew a 1500 MB Spark driver during attempt 2.
Fix: The lines that last month's run already caches on the executors are kept, and the attempts filter out the ended terms; each attempt still sorts, seals and writes its own sheets, and the source is joined again only if a repeated agreement id has partly ended.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1894 -> 1120 s, shuffle 6.32 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 13.37 -> 7.93 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 210 -> 210 MB; at 6 GB of input CPU 6002 -> 3854 s, shuffle 39.54 -> 22.31 GB, spill 0.00 -> 0.00 GB, read 80.45 -> 47.44 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1808 -> 1202 s, shuffle 5.36 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 12.32 -> 7.03 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termbook.functions.money import annualize, fx_rate, monthly_commitment, to_cents, to_usd
+from termbook.functions.scope import ends_after, is_live
 from termbook.functions.text import agreement_key
 from termbook.plans.report_lines import (
     agreement_lines,
@@ -79,25 +81,51 @@ def report_product_level(
 
 
 @contextmanager
-def both_reports(tables: Tables, settings: Settings) -> Iterator[dict[str, DataFrame]]:
+def both_reports(
+    tables: Tables, settings: Settings, lines: DataFrame | None = None
+) -> Iterator[dict[str, DataFrame]]:
     """Both reports by sheet name, from one reading and joining of the source.
 
-    The lines are cached on the executors while the block runs. They are not written to shared
-    storage, where a stopped run of a protected export would leave them readable.
+    A caller that already holds the run's :func:`cached_lines` passes them as ``lines``.
+    """
+    with cached_lines(tables, settings) if lines is None else nullcontext(lines) as held:
+        yield {
+            PRODUCT_SHEET: product_report(held, settings),
+            AGREEMENT_SHEET: agreement_report(held, settings),
+        }
+
+
+@contextmanager
+def cached_lines(tables: Tables, settings: Settings) -> Iterator[DataFrame]:
+    """The lines behind both reports, cached on the executors while the block runs.
+
+    They are not written to shared storage, where a stopped run of a protected export would leave
+    them readable.
     """
     lines = _lines(within_reach(tables, settings), settings)
     needed = {*LABELS, *AGREEMENT_GRAIN, "renewal_months", "line_value", "renewal_value"}
     lines = lines.selectExpr(*(name for name in lines.columns if name in needed)).persist()
     try:
         lines.count()
-        yield {
-            PRODUCT_SHEET: product_report(lines, settings),
-            AGREEMENT_SHEET: agreement_report(lines, settings),
-        }
+        yield lines
     finally:
         lines.unpersist()
 
 
+def remaining_lines(
+    lines: DataFrame, tables: Tables, earlier: Settings, as_of: datetime
+) -> DataFrame | None:
+    """The :func:`cached_lines` of a later run at ``as_of``, taken from those of an ``earlier`` one.
+
+    The runs differ only in which terms have ended. But agreements with the same id share their
+    lines, so if only some of them have ended, the lines cannot be told apart and this is ``None``.
+    """
+    running = ends_after(as_of)
+    by_id = tables.where("agreement", is_live(earlier)).groupBy("agreement_id")
+    partly_ended = by_id.agg((F.bool_or(running) & F.bool_or(~running)).alias("partly_ended"))
+    return None if partly_ended.where("partly_ended").count() else lines.where(running)
+
+
 def agreement_report(lines: DataFrame, settings: Settings) -> DataFrame:
     """The agreement-level report of ``lines``, or of partial sums of them, in published order."""
     ordered = sum_by_agreement(lines).orderBy(*ascending(*AGREEMENT_ORDER))

@@ -16,7 +16,7 @@ from termbook.functions.text import sql_text
 from termbook.operators.ordering import in_blocks, with_place
 from termbook.reports.display import as_text, for_display
 from termbook.reports.layout import LABELS, LOOKUP_SHEET, MONEY_COLUMNS, PRODUCT_SHEET, with_labels
-from termbook.reports.levels import both_reports
+from termbook.reports.levels import both_reports, cached_lines, remaining_lines
 from termbook.settings import OPENING_2025, Settings
 from termbook.sinks.bundle import (
     Bundle,
@@ -40,12 +40,16 @@ def bundle_name(settings: Settings) -> str:
 
 @contextmanager
 def bundle_sheets(
-    tables: Tables, settings: Settings, lookup: DataFrame | None = None, display: bool = False
+    tables: Tables,
+    settings: Settings,
+    lookup: DataFrame | None = None,
+    display: bool = False,
+    lines: DataFrame | None = None,
 ) -> Iterator[dict[str, DataFrame]]:
     """The three sheets of a run, in order and under their headings."""
     if lookup is None:
         lookup = parse_lookup(tables["lookup_csv"]).orderBy("record_id").drop("record_id")
-    with both_reports(tables, settings) as reports:
+    with both_reports(tables, settings, lines) as reports:
         sheets = {
             sheet: with_labels(for_display(report) if display else report)
             for sheet, report in reports.items()
@@ -62,6 +66,7 @@ def publish(
     lookup: DataFrame | None = None,
     display: bool = False,
     readable: bool = False,
+    lines: DataFrame | None = None,
 ) -> dict[str, str]:
     """Build both reports, publish them with the lookup, and return the path of each sheet.
 
@@ -75,11 +80,12 @@ def publish(
         lookup: The table to publish as ``Mapping``, if not the source's own lookup records.
         display: Publish dates and amounts as text instead of typed values.
         readable: Publish formatted CSV that opens without this library. It takes no secret.
+        lines: The run's :func:`cached_lines`, if the caller holds them for several publications.
     """
     if readable and secret is not None:
         raise ValueError("a readable bundle cannot be protected by a secret")
-    settings = settings or Settings()
-    with bundle_sheets(open_tables(spark, source), settings, lookup, display or readable) as sheets:
+    tables, settings = open_tables(spark, source), settings or Settings()
+    with bundle_sheets(tables, settings, lookup, display or readable, lines) as sheets:
         if readable:
             written = {sheet: as_text(rows) for sheet, rows in sheets.items()}
             return write_csv_bundle(spark, written, output, bundle_name(settings))
@@ -152,19 +158,23 @@ def report_publish_restart(
     """Rehearse recovery from a failed publication, and list what readers find after each attempt.
 
     Beside last month's bundle, attempt 1 stops after its first sheet, attempt 2 starts again and
-    finishes, and attempt 3 repeats the finished run. All of it happens in scratch space.
+    finishes, and attempt 3 repeats the finished run. All of it happens in scratch space. The
+    source is joined once, and each attempt builds and writes its own sheets from those lines.
     """
     tables = open_tables(spark, source)
     output, secret = destination(spark, None, None)
-    publish(spark, tables, output, secret, settings.at(months_after(settings.run_date, -1)))
-
-    with bundle_sheets(tables, settings) as sheets:
-        unfinished = BundleWriter(spark, output, bundle_name(settings), secret)
-        unfinished.add({PRODUCT_SHEET: sheets[PRODUCT_SHEET]})
-    found = _published_sheets(spark, output, secret, attempt=1)
-    for attempt in (2, 3):
-        publish(spark, tables, output, secret, settings)
-        found += _published_sheets(spark, output, secret, attempt)
+    last_month = settings.at(months_after(settings.run_date, -1))
+    with cached_lines(tables, last_month) as earlier:
+        publish(spark, tables, output, secret, last_month, lines=earlier)
+        lines = remaining_lines(earlier, tables, last_month, settings.as_of)
+
+        with bundle_sheets(tables, settings, lines=lines) as sheets:
+            unfinished = BundleWriter(spark, output, bundle_name(settings), secret)
+            unfinished.add({PRODUCT_SHEET: sheets[PRODUCT_SHEET]})
+        found = _published_sheets(spark, output, secret, attempt=1)
+        for attempt in (2, 3):
+            publish(spark, tables, output, secret, settings, lines=lines)
+            found += _published_sheets(spark, output, secret, attempt)
     return reduce(DataFrame.union, found)
 
 

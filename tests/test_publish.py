@@ -8,6 +8,7 @@ import secrets
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from termbook import OPENING_2025, open_tables
 from termbook.customers.profiles import customer_profile_pages, customer_profiles
+from termbook.reports import levels
 from termbook.reports.exports import record_runs, report_all_units, sink_protected_export
 from termbook.reports.layout import AGREEMENT_SHEET, LABELS, LOOKUP_SHEET, PRODUCT_SHEET
 from termbook.reports.levels import report_agreement_level
@@ -30,6 +32,7 @@ from termbook.sinks.bundle import (
 from termbook.sinks.protection import Key, WrongSecretError
 from termbook.sinks.store import Store
 from termbook.workspace import session_settings
+from tests.ledger import Ledger, lines_of
 from tests.support import assert_same_rows, defined_result, rows_of, scratch_in
 
 JANUARY = "20250101_agreements"
@@ -179,6 +182,31 @@ def test_the_rehearsal_shows_only_complete_bundles(spark, messy):
         assert december > january or sheet == LOOKUP_SHEET
 
 
+@pytest.mark.parametrize(("ended_id", "joins", "december"), [(2, 1, 4), (1, 4, 7)])
+def test_the_rehearsal_joins_once_unless_an_id_has_partly_ended(
+    spark, tmp_path, monkeypatch, ended_id, joins, december
+):
+    ledger = Ledger()
+    ledger.agree(1, "2024-06-01", "2025-05-31", 10, 20, agreement_num=None)
+    ledger.agree(1, "2024-01-01", "2025-01-01", 30, agreement_id=ended_id)
+    ledger.agree(1, "2024-01-01", "2024-12-15", 40, agreement_num="")
+    ledger.agree(1, "2024-01-01", None, 50)
+    ledger.agree(None, "2024-01-01", "2025-05-31", 60)
+    joining = Mock(wraps=levels.agreement_lines)
+    monkeypatch.setattr(levels, "agreement_lines", joining)
+    spark.catalog.clearCache()
+
+    found = report_publish_restart(spark, ledger.written(tmp_path))
+    assert lines_of(found.where(f"attempt = 3 AND sheet != '{LOOKUP_SHEET}'").drop("attempt")) == [
+        f"20241201_agreements {AGREEMENT_SHEET} 3",
+        f"20241201_agreements {PRODUCT_SHEET} {december}",
+        f"{JANUARY} {AGREEMENT_SHEET} 1",
+        f"{JANUARY} {PRODUCT_SHEET} 2",
+    ]
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert joining.call_count == joins
+
+
 def test_a_lasting_export_is_never_sealed_with_a_secret_nobody_knows(spark, messy, tmp_path):
     with pytest.raises(ValueError, match="secret"):
         sink_protected_export(spark, messy, output=str(tmp_path))
